@@ -1,6 +1,6 @@
 """Batch loads of the order feed, the order history and the billing changes."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -63,6 +63,20 @@ def roll_back_order_refresh(spark: SparkSession, output_dir: str) -> DataFrame:
     return table.restore(replaced_version)
 
 
+def _unfinished_months(
+    loaded: Mapping[str, Sequence[str]], first_day: date, last_day: date, reload_months: Collection[date]
+) -> dict[date, tuple[date, date]]:
+    """The months to load, with their first and last day. A month never loses days that it already covers."""
+    reloads = {day.replace(day=1) for day in reload_months}
+    unfinished = {}
+    for month in month_starts(last_day, HISTORY_MONTHS):
+        covered = tuple(map(date.fromisoformat, loaded.get(str(month), ())))
+        days = (max(month, first_day), min(month_end(month), last_day), *covered)
+        if month in reloads or (min(days), max(days)) != covered:
+            unfinished[month] = min(days), max(days)
+    return unfinished
+
+
 def historical_order_backfill(
     spark: SparkSession,
     source_dir: str,
@@ -74,30 +88,25 @@ def historical_order_backfill(
     """Migrate two years of logged equipment orders into ``order_history``, one folder per month.
 
     Each pass publishes its months together with the days that they cover, so a later run loads only the
-    months that are missing or cover other days, and those in ``reload_months``. Rows without a readable
-    date go to ``undated_orders``. Returns monthly counts of what was stored, for reconciliation.
+    months that still lack days, and those in ``reload_months``. Rows without a readable date go to
+    ``undated_orders``. Returns monthly counts of what is stored for the two years, for reconciliation.
     """
     order_log, outputs = Sources(spark, source_dir).order_log, Outputs(spark, output_dir)
     history = outputs.table("order_history", folder_column="order_month")
     first_day = months_before(report_date, HISTORY_MONTHS)
-    spans = {
-        month: (max(month, first_day), min(month_end(month), report_date))
-        for month in month_starts(report_date, HISTORY_MONTHS)
-    }
-    labels = {month: f"{first}/{last}" for month, (first, last) in spans.items()}
     loaded = history.note("loaded_days") or {}
-    reloads = {day.replace(day=1) for day in reload_months}
-    pending = [month for month in spans if month in reloads or loaded.get(str(month)) != labels[month]]
+    spans = _unfinished_months(loaded, first_day, report_date, reload_months)
 
-    for start in range(0, len(pending), months_per_pass):
-        months = pending[start : start + months_per_pass]
+    for start in range(0, len(spans), months_per_pass):
+        months = list(spans)[start : start + months_per_pass]
         in_pass = F.col("order_month").isin(months)
         rows = order_history.history_rows(order_log, spans[months[0]][0], spans[months[-1]][1]).where(in_pass)
-        loaded |= {str(month): labels[month] for month in months}
+        loaded |= {str(month): [str(day) for day in spans[month]] for month in months}
         history.replace_where(rows, in_pass, loaded_days=loaded)
 
     undated = outputs.table("undated_orders").replace(order_history.undated_orders(order_log))
-    return order_history.reconcile_history(history.read().where(F.col("order_month").isin(list(spans))), undated)
+    migrated = history.read().where(F.col("order_day").between(first_day, report_date))
+    return order_history.reconcile_history(migrated, undated)
 
 
 def undated_orders(spark: SparkSession, source_dir: str) -> DataFrame:

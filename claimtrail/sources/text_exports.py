@@ -36,6 +36,8 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> tuple[D
     reader = spark.read.schema(StructType([*schema, StructField("raw_record", StringType())])).options(
         **_FORMAT,
         multiLine=True,
+        # This accepts a bare line feed too. Left to detect line ends, Spark would rewrite those inside values.
+        lineSep="\r\n",
         enforceSchema=False,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="raw_record",
@@ -43,6 +45,6 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> tuple[D
         nullValue=uuid.uuid4().hex,
     )
     # Spark parses only the columns that a query needs, so a record's faults show only if all are read at once.
-    records = materialize(reader.csv(folder, lineSep="\n").withColumn("export_file", F.col("_metadata.file_name")))
+    records = materialize(reader.csv(folder).withColumn("export_file", F.col("_metadata.file_name")))
     is_parsed = F.col("raw_record").isNull()
     return records.where(is_parsed).select(*schema.names), records.where(~is_parsed).select("export_file", "raw_record")
