@@ -47,7 +47,7 @@ class _Versioned:
         name = f"versions/{self.version() if version is None else version:010d}.json"
         if not self._folder.is_file(name):
             raise FileNotFoundError(f"Nothing is stored as {self._folder.location(name)}")
-        return json.loads(self._folder.read_text(name))
+        return json.loads(self._folder.read_bytes(name))
 
     def _publish(self, description: dict[str, Any]) -> None:
         self._folder.publish_text(f"versions/{self.version() + 1:010d}.json", json.dumps(description))

@@ -69,11 +69,11 @@ class Folder:
         matches = self._file_system.globStatus(self._hadoop_path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_text(self, name: str) -> str:
-        """The content of a small text file."""
+    def read_bytes(self, name: str, limit: int | None = None) -> bytes:
+        """The content of a small file, or the first ``limit`` bytes of any file."""
         stream = self._file_system.open(self._hadoop_path(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 

@@ -5,13 +5,15 @@ and a quoted one is empty text.
 """
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from claimtrail.sources.storage import materialize
+from claimtrail.sources.storage import Folder, materialize
 
+_HEADER_BYTES = 1 << 16
 _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
@@ -28,16 +30,25 @@ def write_export(rows: DataFrame, folder: str, records_per_file: int = 1_000_000
     ).csv(folder, lineSep="\n")
 
 
+def _line_end(spark: SparkSession, folder: str) -> str:
+    """How the header line of an export ends. Left to detect it, Spark would rewrite line ends inside values."""
+    files = spark.read.text(folder).inputFiles()
+    if not files:
+        return "\n"
+    parent, _, name = unquote(files[0]).rpartition("/")
+    header, _, _ = Folder(spark, parent).read_bytes(name, _HEADER_BYTES).partition(b"\n")
+    return "\r\n" if header.endswith(b"\r") else "\n"
+
+
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """The records of a folder of export files that fit ``schema``, and the text and file of the others.
 
-    Fails if the header of a file doesn't list the schema's columns in order.
+    Fails if the header of a file doesn't list the schema's columns in order, or if the files mix line ends.
     """
     reader = spark.read.schema(StructType([*schema, StructField("raw_record", StringType())])).options(
         **_FORMAT,
         multiLine=True,
-        # This accepts a bare line feed too. Left to detect line ends, Spark would rewrite those inside values.
-        lineSep="\r\n",
+        lineSep=_line_end(spark, folder),
         enforceSchema=False,
         mode="PERMISSIVE",
         columnNameOfCorruptRecord="raw_record",

@@ -48,7 +48,7 @@ def test_a_published_file_is_never_replaced(spark, output_dir):
     folder.publish_text("note", "première")
     with pytest.raises(FileExistsError):
         folder.publish_text("note", "second")
-    assert folder.read_text("note") == "première"
+    assert folder.read_bytes("note").decode() == "première"
 
 
 @pytest.fixture
