@@ -13,6 +13,7 @@ from claimtrail.session import build_session
 _COMMANDS = {
     **JOBS,
     "import_order_export": loads.import_order_export,
+    "compact_table": loads.compact_table,
     "roll_back_order_refresh": loads.roll_back_order_refresh,
 }
 
@@ -21,6 +22,7 @@ _OPTIONS = {
     "source_dir": {"help": "folder of the source tables"},
     "export_dir": {"help": "folder of exported text files"},
     "output_dir": {"help": "folder of the stored tables; use the same one for every run"},
+    "table_name": {"help": "a stored table in the output folder"},
     "report_date": {**_DAY, "help": "day from which lookbacks are counted"},
     "threshold": {"type": float, "help": "score that a match needs"},
     "thresholds": {"type": json.loads, "metavar": "JSON", "help": "alert thresholds by check name"},

@@ -89,6 +89,7 @@ def order_outcomes(sources: Sources, report_date: date, holdout_from: date) -> D
 
     linkable = F.col("mrn_known") & F.col("link_key").isNotNull()
     known = _tokens(linkable=linkable, city_known=F.col("city_known"), facility=F.col("facility_id"))
+    tokens = F.when(linkable, F.concat(known, _words("order_name"))).otherwise(_tokens(linkable=linkable))
     is_open = is_window_open(F.col("order_day"), report_date)
     return materialize(
         orders.select(
@@ -96,7 +97,7 @@ def order_outcomes(sources: Sources, report_date: date, holdout_from: date) -> D
             "order_day",
             first_label([("open", is_open), (TRAIN, F.col("order_day") < holdout_from)], HOLDOUT).alias("split"),
             F.when(~is_open, F.col("matched").cast("int")).alias("label"),
-            F.when(linkable, F.concat(known, _words("order_name"))).otherwise(_tokens(linkable=linkable)).alias("tokens"),
+            tokens.alias("tokens"),
         )
     )
 

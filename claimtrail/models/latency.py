@@ -39,7 +39,11 @@ def latency_anomalies(
     """
     months = _with_facility_baseline(_with_shared_season(materialize(_monthly_latency(first_claims, report_date))))
     z_score = (F.col("observed") - F.col("expected")) / F.sqrt(F.col("variance") + F.col("baseline_variance"))
-    verdicts = [("too_few_orders", F.col("orders") < min_orders), ("slow", z_score > z_limit), ("fast", z_score < -z_limit)]
+    verdicts = [
+        ("too_few_orders", F.col("orders") < min_orders),
+        ("slow", z_score > z_limit),
+        ("fast", z_score < -z_limit),
+    ]
     return months.select(
         "facility_id",
         "order_month",
@@ -121,6 +125,8 @@ def _with_facility_baseline(months: DataFrame) -> DataFrame:
         wave * 2 * F.sum(F.col("orders") * clipped * wave).over(facility) / (orders + _WAVE_PRIOR_ORDERS)
         for wave in _waves()
     )
-    return months.withColumn("expected", F.col("expected") + level).withColumns(
-        {"expected": F.col("expected") + own_wave, "baseline_variance": F.col("spread") / (orders + _LEVEL_PRIOR_ORDERS)}
+    return (
+        months.withColumn("expected", F.col("expected") + level)
+        .withColumn("expected", F.col("expected") + own_wave)
+        .withColumn("baseline_variance", F.col("spread") / (orders + _LEVEL_PRIOR_ORDERS))
     )

@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions import codes
 from claimtrail.functions.rates import percent, share_of_total
-from claimtrail.functions.rules import first_label, flag, holds
+from claimtrail.functions.rules import any_of, first_label, flag, holds
 from claimtrail.functions.text import fold
 from claimtrail.operators.claim_windows import line_count, with_window_totals
+from claimtrail.operators.constraints import constraint_violations
 from claimtrail.operators.matching import compare_with_baseline
-from claimtrail.relational.lookups import mark_members
+from claimtrail.relational.lookups import mark_members, stacked
+from claimtrail.sources.storage import materialize
+
+CODE_SETS = ("current", "expanded", "governed")
 
 _CODE_VOLUME = ("procedure_code", "procedure_description", "claim_count", "unique_patients")
 
 
-def code_inventory(lines: DataFrame, patients: DataFrame | None = None, locations: DataFrame | None = None) -> DataFrame:
+def code_inventory(
+    lines: DataFrame, patients: DataFrame | None = None, locations: DataFrame | None = None
+) -> DataFrame:
     """Per code and description: its lines, dates, family, and whether it currently counts as equipment.
 
     The costly distinct counts, ``unique_patients`` and ``unique_facilities``, are made only if the
@@ -170,14 +176,16 @@ def _governed_periods(code_reference: DataFrame) -> DataFrame:
 def with_governing_entry(lines: DataFrame, code_reference: DataFrame) -> DataFrame:
     """Add the ``reference_id`` and ``dme_category`` that governed each line's code on its day, or nulls.
 
-    Overlaps are settled within the small list, so the lines are neither multiplied nor grouped again.
+    Overlaps are settled within the list, which is materialized so that Spark sees how small it is. The
+    lines are then neither multiplied nor shuffled.
     """
     covers = [
         fold("procedure_code") == F.col("governed_code"),
         F.col("service_date") >= F.col("period_start"),
         ~holds(F.col("service_date") >= F.col("next_start")),
     ]
-    return lines.join(_governed_periods(code_reference), covers, "left").select(*lines.columns, "reference_id", "dme_category")
+    periods = materialize(_governed_periods(code_reference))
+    return lines.join(periods, covers, "left").select(*lines.columns, "reference_id", "dme_category")
 
 
 def governed_claims(lines: DataFrame, code_reference: DataFrame) -> DataFrame:
@@ -190,18 +198,45 @@ def governed_claims(lines: DataFrame, code_reference: DataFrame) -> DataFrame:
     )
 
 
-def code_set_fulfillment_lift(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The order-level match rate under each code set, in one pass over the `lines_of_any_code_set`."""
-    code_sets = ("current", "expanded", "governed")
-    counts = with_window_totals(orders, lines, ["link_key"], **{name: line_count(F.col(name)) for name in code_sets})
-    return compare_with_baseline(counts.select(*(F.col(name).isNotNull().alias(name) for name in code_sets)), "code_set")
+def lines_of_any_code_set(lines: DataFrame, code_reference: DataFrame) -> DataFrame:
+    """The lines that belong to any of the `CODE_SETS`, with a flag for each."""
+    members = codes.is_current_code(), codes.is_expanded_code(), F.col("reference_id").isNotNull()
+    return with_governing_entry(lines, code_reference).where(any_of(members)).withColumns(dict(zip(CODE_SETS, members)))
 
 
-def lines_of_any_code_set(lines: DataFrame, code_reference: DataFrame) -> DataFrame:
-    """The lines that are ``current``, ``expanded`` or ``governed``, with those three flags."""
-    code_sets = {
-        "current": codes.is_current_code(),
-        "expanded": codes.is_expanded_code(),
-        "governed": F.col("reference_id").isNotNull(),
+def code_set_fulfillment_lift(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The order-level match rate under each code set, in one pass over the `lines_of_any_code_set`."""
+    counts = with_window_totals(orders, lines, ["link_key"], **{name: line_count(F.col(name)) for name in CODE_SETS})
+    verdicts = counts.select(*(F.col(name).isNotNull().alias(name) for name in CODE_SETS))
+    return compare_with_baseline(verdicts, "code_set")
+
+
+def code_list_review(code_reference: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The codes whose entries overlap or leave gaps, or that are billed or ordered without any entry."""
+    by_start = Window.partitionBy(fold("hcpcs_code")).orderBy("effective_date", "reference_id")
+    last_day = F.coalesce("expiration_date", F.lit(date.max))
+    covered_until = F.max(last_day).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    mentions = [
+        code_reference.select("hcpcs_code", "reference_id", F.datediff("effective_date", covered_until).alias("step")),
+        lines.select(F.col("procedure_code").alias("hcpcs_code"), "transaction_id"),
+        orders.select("hcpcs_code", "order_id"),
+    ]
+    per_code = (
+        stacked(mentions)
+        .groupBy(fold("hcpcs_code").alias("hcpcs_code"))
+        .agg(
+            F.count("reference_id").alias("entries"),
+            F.count("transaction_id").alias("billed_lines"),
+            F.count("order_id").alias("order_count"),
+            F.bool_or(F.col("step") < 1).alias("has_overlap"),
+            F.bool_or(F.col("step") > 1).alias("has_gap"),
+        )
+    )
+    unlisted = F.col("entries") == 0
+    rules = {
+        "overlapping_periods": F.col("has_overlap"),
+        "gap_between_periods": F.col("has_gap"),
+        "billed_but_unlisted": unlisted & (F.col("billed_lines") > 0),
+        "ordered_but_unlisted": unlisted & (F.col("order_count") > 0),
     }
-    return with_governing_entry(lines, code_reference).withColumns(code_sets).where("expanded OR governed")
+    return constraint_violations(per_code, rules).drop("has_overlap", "has_gap")

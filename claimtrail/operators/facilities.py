@@ -260,7 +260,9 @@ def has_active_mapping() -> Column:
     return holds("mapping_active") & F.col("mapped_location_key").isNotNull()
 
 
-def mapping_delay_alerts(orders: DataFrame, facilities: DataFrame, report_date: date, grace_days: int = 30) -> DataFrame:
+def mapping_delay_alerts(
+    orders: DataFrame, facilities: DataFrame, report_date: date, grace_days: int = 30
+) -> DataFrame:
     """The facilities that waited, or still wait, too long for a mapping after their first order."""
     is_mapped = has_active_mapping() & F.col("mapped_date").isNotNull()
     wait_end = F.when(is_mapped, F.col("mapped_date")).otherwise(report_date)

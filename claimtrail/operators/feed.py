@@ -9,8 +9,10 @@ from claimtrail.functions.dates import exact_timestamp, midnight
 from claimtrail.functions.rules import first_label
 from claimtrail.functions.text import fold, standard_spelling
 from claimtrail.operators.constraints import constraint_violations, required, valid_rows
+from claimtrail.relational.lookups import splittable
 from claimtrail.relational.ordering import without_copies
 from claimtrail.relational.versions import latest_versions
+from claimtrail.sources.storage import materialize
 
 # The values that the staging table allows, in the spelling in which it stores them.
 ORDER_STATUSES = ("Placed", "Sent_to_Vendor", "In_Progress", "Delivered", "Cancelled", "Denied")
@@ -76,7 +78,8 @@ def orders_loaded_since(feed: DataFrame, day: date) -> DataFrame:
     Only orders with such a record are resolved, so a daily run doesn't sort the whole feed.
     """
     is_new = F.col("load_ts") >= midnight(day)
-    return current_orders(feed.join(feed.where(is_new).select("order_id"), "order_id", "left_semi")).where(is_new)
+    touched = materialize(feed.where(is_new).select("order_id").distinct())
+    return current_orders(splittable(feed.join(touched, "order_id", "left_semi"))).where(is_new)
 
 
 def order_changes(new: DataFrame, old: DataFrame) -> DataFrame:

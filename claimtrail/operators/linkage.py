@@ -1,48 +1,75 @@
-"""How well state and MRN link the two systems, and what other keys would do."""
+"""How well state and MRN link the two systems, and what other keys would do.
+
+``billed`` is the result of `claimtrail.operators.extracts.billed_days`.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions.rules import as_rows
-from claimtrail.functions.text import fold, non_empty
+from claimtrail.functions.text import fold, fold_name, non_empty
 from claimtrail.operators.claim_windows import with_first_claim
+from claimtrail.operators.facilities import has_active_mapping
 from claimtrail.operators.matching import compare_with_baseline
 from claimtrail.sources.storage import materialize, materialize_together
 
-STRATEGIES = ("state_mrn", "normalized_mrn", "state_normalized_mrn", "crosswalk")
+_Link = dict[str, Column | str]
 
 
-def _link(strategy: str, identifier: Column, scope: Column | str = "") -> dict[str, Column | str]:
-    return {"strategy": strategy, "scope": scope, "identifier": identifier}
+def _link(strategy: str, identifier: Column, scope: Column | str = "") -> _Link:
+    """A row's key under one strategy: an identifier that counts only within a scope, such as a state."""
+    return {"identifier": identifier.cast("string"), "scope": F.lit(scope).cast("string"), "strategy": strategy}
 
 
-def link_strategy_comparison(orders: DataFrame, lines: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The order-level match rate under each way of linking, and the orders gained over state and MRN.
+def _compare_strategies(orders: DataFrame, links: Sequence[_Link], linked_days: DataFrame) -> DataFrame:
+    """Compare each strategy with the first. Both sides list all their keys, so one as-of join tests them all."""
+    strategies = [link["strategy"] for link in links]
+    verdicts = (
+        with_first_claim(orders.select("order_number", "order_day", as_rows(links)), linked_days, list(links[0]))
+        .groupBy("order_number")
+        .agg(*(F.bool_or(F.col("matched") & (F.col("strategy") == name)).alias(name) for name in strategies))
+    )
+    return compare_with_baseline(verdicts.select(*strategies), "strategy")
+
 
-    Both sides list their key under every strategy, so that a single as-of join tests them all.
-    """
+def link_strategy_comparison(orders: DataFrame, billed: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The order-level match rate under each way of linking patients, and the orders gained over state and MRN."""
     by_number = [
         _link("state_mrn", F.col("link_key")),
         _link("normalized_mrn", non_empty("mrn_normalized")),
         _link("state_normalized_mrn", non_empty("mrn_normalized"), scope=fold("facility_state")),
     ]
-    by_chart = [_link("crosswalk", F.col("patient_id").cast("string"))]
+    by_chart = [_link("crosswalk", F.col("patient_id"))]
     system = fold("source_system").alias("system")
-
-    service_days = materialize(
-        lines.select("patient_key", "service_date", "facility_state", "link_key", "mrn_normalized", system).distinct()
+    days = materialize(
+        billed.select("patient_key", "service_date", "facility_state", "link_key", "mrn_normalized", system)
     )
     mappings = crosswalk.where("is_active").select("patient_id", "patient_key", system)
-    linked_days = service_days.select("service_date", as_rows(by_number)).unionByName(
-        service_days.join(mappings, ["patient_key", "system"]).select("service_date", as_rows(by_chart))
+    linked_days = days.select("service_date", as_rows(by_number)).unionByName(
+        days.join(mappings, ["patient_key", "system"]).select("service_date", as_rows(by_chart))
     )
-    linked_orders = orders.select("order_number", "order_day", as_rows(by_number + by_chart))
-    verdicts = (
-        with_first_claim(linked_orders, linked_days, ["strategy", "scope", "identifier"])
-        .groupBy("order_number")
-        .agg(*(F.bool_or(F.col("matched") & (F.col("strategy") == name)).alias(name) for name in STRATEGIES))
+    return _compare_strategies(orders, by_number + by_chart, linked_days).drop("lost_orders")
+
+
+def facility_crosswalk_lift(orders: DataFrame, billed: DataFrame, refreshed: DataFrame) -> DataFrame:
+    """The order-level match rate if a claim must come from the ordering site, as found by equal names, by
+    the hand-kept crosswalk, or by the ``refreshed`` one."""
+
+    def links(mrn: str, stored_key: Column) -> list[_Link]:
+        sites = {
+            "facility_name": fold_name("facility_name"),
+            "stored_crosswalk": stored_key,
+            "refreshed_crosswalk": F.col("location_key"),
+        }
+        return [_link(strategy, non_empty(fold(mrn)), site) for strategy, site in sites.items()]
+
+    return _compare_strategies(
+        orders.join(refreshed.select("facility_id", "location_key"), "facility_id", "left"),
+        links("mrn", F.when(has_active_mapping(), F.col("mapped_location_key"))),
+        billed.select("service_date", as_rows(links("patient_number", F.col("location_key")))),
     )
-    return compare_with_baseline(verdicts.select(*STRATEGIES), "strategy").drop("lost_orders")
 
 
 def identifier_conflicts(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -70,20 +97,17 @@ def identifier_conflicts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def cross_state_fulfillment(orders: DataFrame, lines: DataFrame) -> DataFrame:
+def cross_state_fulfillment(orders: DataFrame, billed: DataFrame) -> DataFrame:
     """Per pair of states, the unmatched orders of the one whose MRN was billed in time in the other."""
     order_keys = {"number": fold("mrn"), "order_state": fold("facility_state")}
     line_keys = {"number": non_empty(fold("patient_number")), "claim_state": fold("facility_state")}
-    linked, service_days = materialize_together(
-        orders.dropna(subset="link_key").withColumns(order_keys).select("link_key", "patient_id", "order_day", *order_keys),
-        lines.withColumns(line_keys)
-        .groupBy("link_key", "service_date", *line_keys)
-        .agg(F.min("transaction_id").alias("transaction_id")),
-    )
-    unmatched = with_first_claim(linked, service_days).where("NOT matched").select(*linked.columns)
-    billed_elsewhere = service_days.join(linked.select(*order_keys).distinct(), "number").where(
-        F.col("claim_state") != F.col("order_state")
+    linked, days = materialize_together(
+        orders.withColumns(order_keys).select("link_key", "patient_id", "order_day", *order_keys).dropna(),
+        billed.withColumns(line_keys).select("link_key", "transaction_id", "service_date", *line_keys).dropna(),
     )
+    unmatched = with_first_claim(linked, days).where("NOT matched").select(*linked.columns)
+    order_states = linked.select(*order_keys).distinct()
+    billed_elsewhere = days.join(order_states, "number").where(F.col("claim_state") != F.col("order_state"))
     return (
         with_first_claim(unmatched, billed_elsewhere, list(order_keys), details=["transaction_id", "claim_state"])
         .where("matched")

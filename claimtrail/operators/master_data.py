@@ -4,37 +4,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions.rates import total
-from claimtrail.functions.rules import any_of
 from claimtrail.functions.text import compact_identifier, fold_name, non_empty
 from claimtrail.relational.components import connected_components, shared_identifier_edges
 from claimtrail.relational.lookups import lookup
+from claimtrail.sources.storage import materialize
 
-# "billing" sorts before "clinical", which makes a billing record the master wherever there is one.
 BILLING, CLINICAL = "billing", "clinical"
 
 
-def _node(side: str, member_id: str) -> Column:
-    return F.struct(F.lit(side).alias("side"), F.col(member_id).alias("member_id")).alias("node")
+def _member(side: str, member_id: str) -> list[Column]:
+    return [F.lit(side).alias("side"), F.col(member_id).alias("member_id")]
 
 
-def _identifiers(records: DataFrame, *kinds: list[Column]) -> DataFrame:
-    """One row per record and kind of identifier of which it has every piece."""
-    identifiers = (
-        F.when(
-            ~any_of(non_empty(piece).isNull() for piece in pieces),
-            F.struct(F.lit(kind).alias("kind"), F.array(*pieces).alias("pieces")),
-        )
-        for kind, pieces in enumerate(kinds)
-    )
-    return records.select("node", F.explode(F.array(*identifiers)).alias("identifier")).dropna()
+def _identifiers(*kinds: list[Column]) -> Column:
+    """One text per kind of identifier, or null if a piece of it is missing. Lengths keep the pieces apart."""
+
+    def spelled(piece: Column) -> Column:
+        return F.concat(F.length(piece), F.lit(":"), non_empty(piece))
+
+    texts = (F.concat(F.lit(f"{kind}/"), *map(spelled, pieces)) for kind, pieces in enumerate(kinds))
+    return F.array(*texts).alias("identifiers")
+
 
+def _numbered(clinical: DataFrame, billing: DataFrame) -> DataFrame:
+    """The records of both sides, whose ids may collide, each with a ``node`` number of its own."""
+    records = billing.unionByName(clinical, allowMissingColumns=True)
+    return materialize(records.withColumn("node", F.monotonically_increasing_id()))
 
-def _with_masters(members: DataFrame, *totals: Column) -> DataFrame:
-    """Give each member the least member of its component, and the component's ``totals``."""
-    groups = members.groupBy("component").agg(F.min("node").alias("master"), F.struct(*totals).alias("totals"))
-    return lookup(members, groups, ["component"], "inner").select(
-        "node.*", F.col("master.side").alias("master_side"), F.col("master.member_id").alias("master_id"), "totals.*"
+
+def _identifier_edges(records: DataFrame, max_holders: int | None = None) -> DataFrame:
+    held = records.select("node", F.explode("identifiers").alias("identifier")).dropna()
+    return shared_identifier_edges(held, max_holders)
+
+
+def _with_masters(members: DataFrame, **totals: Column) -> DataFrame:
+    """Give each member its component's totals and least member, a billing record if there is any."""
+    members = materialize(members)
+    least_billing_id = F.min(F.when(F.col("side") == BILLING, F.col("member_id")))
+    groups = members.groupBy("component").agg(
+        F.when(least_billing_id.isNull(), CLINICAL).otherwise(BILLING).alias("master_side"),
+        F.coalesce(least_billing_id, F.min("member_id")).alias("master_id"),
+        *(value.alias(name) for name, value in totals.items()),
     )
+    return lookup(members, groups, ["component"]).select("side", "member_id", "master_side", "master_id", *totals)
 
 
 def patient_clusters(patients: DataFrame, billing_patients: DataFrame, max_holders: int = 20) -> DataFrame:
@@ -42,48 +54,45 @@ def patient_clusters(patients: DataFrame, billing_patients: DataFrame, max_holde
 
     An identifier on more than ``max_holders`` records is a placeholder, such as an ssn of all zeros.
     """
-    shared = ["mrn", "ssn", "date_of_birth", "first_name", "last_name"]
-    accounts = billing_patients.withColumnRenamed("patient_number", "mrn")
-    records = patients.select(_node(CLINICAL, "patient_id"), *shared).unionByName(
-        accounts.select(_node(BILLING, "patient_key"), *shared, "person_id"), allowMissingColumns=True
-    )
-    identifiers = _identifiers(
-        records,
-        [compact_identifier("mrn")],
-        [compact_identifier("ssn")],
-        [F.col("person_id").cast("string")],
-        [F.col("date_of_birth").cast("string"), fold_name("first_name"), fold_name("last_name")],
+
+    def identifiers(mrn: str, person: Column) -> Column:
+        birth_and_name = [F.col("date_of_birth").cast("string"), fold_name("first_name"), fold_name("last_name")]
+        numbers = [compact_identifier(mrn)], [compact_identifier("ssn")], [person.cast("string")]
+        return _identifiers(*numbers, birth_and_name)
+
+    records = _numbered(
+        patients.select(*_member(CLINICAL, "patient_id"), identifiers("mrn", F.lit(None))),
+        billing_patients.select(*_member(BILLING, "patient_key"), identifiers("patient_number", F.col("person_id"))),
     )
-    members = connected_components(records.select("node"), shared_identifier_edges(identifiers, max_holders))
-    return _with_masters(members, F.count("*").alias("cluster_size"))
+    members = connected_components(records.drop("identifiers"), _identifier_edges(records, max_holders))
+    return _with_masters(members, cluster_size=F.count("*"))
 
 
 def facility_registry(
     facilities: DataFrame, locations: DataFrame, order_log: DataFrame, transactions: DataFrame
 ) -> DataFrame:
     """Every facility and location with its site: all records tied to it by name, address or active mapping."""
-    facility, location = _node(CLINICAL, "facility_id"), _node(BILLING, "location_key")
-    records = (
-        facilities.select(facility, "facility_state", "facility_name", "city", "zip_code")
-        .union(locations.select(location, "location_state", "location_name", "location_city", "location_zip"))
-        .toDF("node", "state", "name", "city", "zip")
-    )
-    identifiers = _identifiers(
-        records,
-        [fold_name("state"), fold_name("name")],
-        [fold_name("state"), fold_name("city"), F.substring(fold_name("zip"), 1, 5)],
-    )
-    mappings = (
-        facilities.where("mapping_active")
-        .join(locations, F.col("mapped_location_key") == F.col("location_key"))
-        .select(facility, location.alias("neighbour"))
+
+    def identifiers(*columns: str) -> Column:
+        state, name, city, zip_code = map(fold_name, columns)
+        return _identifiers([state, name], [state, city, F.substring(zip_code, 1, 5)])
+
+    facility, location = _member(CLINICAL, "facility_id"), _member(BILLING, "location_key")
+    mapped_to = F.when(F.col("mapping_active"), F.col("mapped_location_key")).alias("mapped_to")
+    records = _numbered(
+        facilities.select(*facility, identifiers("facility_state", "facility_name", "city", "zip_code"), mapped_to),
+        locations.select(*location, identifiers("location_state", "location_name", "location_city", "location_zip")),
     )
-    order_rows = order_log.groupBy("facility_id").count().select(facility, "count")
-    transaction_rows = transactions.groupBy("location_key").count().select(location, "count")
-    members = connected_components(records.select("node"), shared_identifier_edges(identifiers).unionByName(mappings))
+    location_nodes = records.where(F.col("side") == BILLING).select("member_id", "node").toDF("mapped_to", "neighbour")
+    mappings = records.join(location_nodes, "mapped_to").select("node", "neighbour")
+    edges = _identifier_edges(records).unionByName(mappings)
+    members = connected_components(records.select("node", "side", "member_id"), edges)
+
+    order_rows = order_log.groupBy("facility_id").count().select(*facility, "count")
+    transaction_rows = transactions.groupBy("location_key").count().select(*location, "count")
     return _with_masters(
-        members.join(order_rows.unionByName(transaction_rows), "node", "left"),
-        F.count("*").alias("site_size"),
-        total("count", where=F.col("node.side") == CLINICAL).alias("site_order_rows"),
-        total("count", where=F.col("node.side") == BILLING).alias("site_transaction_rows"),
+        members.join(order_rows.unionByName(transaction_rows), ["side", "member_id"], "left"),
+        site_size=F.count("*"),
+        site_order_rows=total("count", where=F.col("side") == CLINICAL),
+        site_transaction_rows=total("count", where=F.col("side") == BILLING),
     )

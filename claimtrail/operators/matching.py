@@ -4,6 +4,7 @@ Pair-level figures count an order once for every line that it pairs with, as the
 are worked out from daily counts, without listing the pairs. Order-level figures count each order once.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from claimtrail.defaults import CLAIM_WINDOW_DAYS
 from claimtrail.functions.dates import month_starts
 from claimtrail.functions.rates import day_percentiles, exact_count, percent, rate_difference, total
-from claimtrail.functions.rules import as_rows, flag
+from claimtrail.functions.rules import as_rows, flag, holds
 from claimtrail.operators.claim_windows import (
     EVER_AFTER,
     EVER_BEFORE,
@@ -98,9 +99,9 @@ def match_rate_summary(orders: DataFrame, lines: DataFrame, days: int = CLAIM_WI
     )
 
 
-def match_window_breakdown(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row: all pairs of an order and a line with its key, split by how far apart they are."""
-    daily = daily_window_totals(
+def daily_pair_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per link key and order day, its order rows and the key's lines: in all, before, and in each half window."""
+    return daily_window_totals(
         orders,
         lines,
         ["link_key"],
@@ -109,6 +110,10 @@ def match_window_breakdown(orders: DataFrame, lines: DataFrame) -> DataFrame:
         early=line_count(first_day=0, last_day=90),
         late=line_count(first_day=91, last_day=180),
     )
+
+
+def match_window_breakdown(daily: DataFrame) -> DataFrame:
+    """One row from the `daily_pair_counts`: all pairs with equal keys, split by how far apart they are."""
     pairs = total(F.col("order_rows") * F.coalesce("ever", F.lit(1)))
     before, early, late = (total(F.col("order_rows") * F.col(name)) for name in ("before", "early", "late"))
     return daily.agg(
@@ -123,15 +128,16 @@ def match_window_breakdown(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def facility_match_rates(orders: DataFrame, lines: DataFrame, min_rows: int = 10, review_count: int = 10) -> DataFrame:
-    """The pair-level match rate of each facility with enough pairs, ranked from the worst up."""
+def facility_match_rates(orders: DataFrame, daily: DataFrame, min_rows: int = 10, review_count: int = 10) -> DataFrame:
+    """From the `daily_pair_counts`, the match rate of each facility with enough pairs, ranked from the worst."""
+    pairs = F.zeroifnull("early") + F.zeroifnull("late")
     place = ["facility_state", "facility_name"]
     # The ranking sorts one row per facility, however many orders there are.
     worst_first = Window.orderBy("match_rate_pct", F.desc("total_orders"), *map(F.asc_nulls_last, place))
     return (
-        with_window_totals(orders, lines, ["link_key"], pairs=line_count())
+        orders.join(daily, ["link_key", "order_day"], "left")
         .groupBy(*place)
-        .agg(*match_counts(total(F.coalesce("pairs", F.lit(1))), total("pairs")))
+        .agg(*match_counts(total(F.greatest(pairs, F.lit(1))), total(pairs)))
         .where(F.col("total_orders") >= min_rows)
         .withColumn("review_rank", F.row_number().over(worst_first))
         .withColumn("for_review", F.col("review_rank") <= review_count)
@@ -145,8 +151,9 @@ def facilities_for_review(rates: DataFrame) -> DataFrame:
 
 def volume_rate_correlation(rates: DataFrame) -> DataFrame:
     """One row: the Pearson correlation of facility volume and match rate; null if either is constant."""
-    spread = F.stddev_pop("total_orders") * F.stddev_pop("match_rate_pct")
-    correlation = F.try_divide(F.covar_pop("total_orders", "match_rate_pct"), spread)
+    volume, rate = F.col("total_orders"), F.col("match_rate_pct")
+    both_vary = (F.min(volume) < F.max(volume)) & (F.min(rate) < F.max(rate))
+    correlation = F.when(both_vary, F.try_divide(F.covar_pop(volume, rate), F.stddev_pop(volume) * F.stddev_pop(rate)))
     return rates.agg(F.count("*").alias("facilities"), correlation.alias("correlation"))
 
 
@@ -204,6 +211,17 @@ def time_to_claim_curve(claimed_orders: DataFrame, report_date: date, days: int
     )
 
 
+def claim_window_sensitivity(
+    orders: DataFrame, lines: DataFrame, other_windows: Sequence[int] = (30, 60, 90, 270, 365)
+) -> DataFrame:
+    """The order-level match rate per length of the claim window, compared with the standard length."""
+    windows = (CLAIM_WINDOW_DAYS, *other_windows)
+    verdicts = with_first_claim(orders, lines, days=max(windows)).select(
+        *(holds(F.col("days_to_claim") <= days).alias(str(days)) for days in windows)
+    )
+    return compare_with_baseline(verdicts, "window_days").withColumn("window_days", F.col("window_days").cast("int"))
+
+
 def match_rate_history(orders: DataFrame, lines: DataFrame, report_date: date, months: int = 12) -> DataFrame:
     """Per facility and past month end, the match rate of the orders then open: as known then, and now."""
     month_ends = [start - timedelta(days=1) for start in month_starts(report_date, months - 1)]

@@ -28,6 +28,7 @@ from claimtrail.operators.claim_windows import (
 from claimtrail.operators.coverage import included_codes
 from claimtrail.operators.extracts import coded_lines
 from claimtrail.operators.matching import match_counts
+from claimtrail.relational.lookups import having_keys, splittable
 from claimtrail.relational.ordering import first_per_key
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.storage import materialize
@@ -41,6 +42,7 @@ MATCH_THRESHOLD = 0.7
 ORDER_COLUMNS = ("order_id", "patient_id", "facility_id", "order_ts", "hcpcs_code", "dme_category")
 
 _ACCOUNT = ("patient_key", "location_key")
+_ALL_CODES = "*"
 
 
 def _score(same_code: Column, in_time: Column) -> Column:
@@ -91,7 +93,7 @@ def scored_matches(mapped: DataFrame, charges: DataFrame, threshold: float = MAT
     near_in_time = F.col("cell.period").between(period_of("first_day"), period_of("last_day"))
     in_time = F.col("service_date").between(F.col("first_day"), F.col("last_day"))
     return (
-        mapped.join(charges.select(*_ACCOUNT, "cell").distinct(), list(_ACCOUNT))
+        mapped.join(splittable(charges.select(*_ACCOUNT, "cell").distinct()), list(_ACCOUNT))
         .where(_passes(same_code, near_in_time, threshold))
         .join(charges, [*_ACCOUNT, "cell"])
         .where(_passes(same_code, in_time, threshold))
@@ -116,9 +118,7 @@ def scored_matches(mapped: DataFrame, charges: DataFrame, threshold: float = MAT
 
 def _scopes(code: str, any_code: Column) -> Column:
     """Generator: the scope of one code and, where ``any_code`` holds, the scope of all codes; else nulls."""
-    of_code = F.when(F.col(code).isNotNull(), F.struct(F.col(code).alias("code")))
-    of_all = F.when(any_code, F.struct(F.lit(None).cast("string").alias("code")))
-    return F.explode(F.array(of_code, of_all))
+    return F.explode(F.array(F.concat(F.lit("="), code), F.when(any_code, _ALL_CODES)))
 
 
 def match_evidence(mapped: DataFrame, charges: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
@@ -135,15 +135,16 @@ def match_evidence(mapped: DataFrame, charges: DataFrame, threshold: float = MAT
     )
     # A charge without a date is neither in time nor premature, just like one at the end of time.
     dated = charges.withColumn("service_date", F.coalesce("service_date", F.lit(date.max)))
+    scoped = dated.withColumn("scope", _scopes("billed_code", any_code=F.lit(True)))
     counted = with_window_totals(
         probes,
-        dated.withColumn("scope", _scopes("billed_code", any_code=F.lit(True))),
+        having_keys(scoped, probes, keys),
         keys,
         charged=line_count(first_day=EVER_BEFORE, last_day=EVER_AFTER),
         earlier=line_count(first_day=EVER_BEFORE, last_day=-1),
         next_service=WindowTotal(F.min, F.col("service_date")),
     )
-    same_code = F.col("scope.code").isNotNull()
+    same_code = F.col("scope") != _ALL_CODES
     in_time = F.col("next_service") <= F.col("last_day")
     # An early charge counts in the widest scope in which it passes, and only there.
     is_widest_scope = same_code != _passes(False, False, threshold)

@@ -9,6 +9,7 @@ from claimtrail.functions import codes
 from claimtrail.functions.dates import lookback_start
 from claimtrail.operators import coverage, estimates
 from claimtrail.operators.extracts import claim_lines, distinct_orders, with_account
+from claimtrail.operators.feed import current_orders
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.outputs import Outputs
 
@@ -99,6 +100,13 @@ def code_set_fulfillment_lift(spark: SparkSession, source_dir: str, report_date:
     return coverage.code_set_fulfillment_lift(distinct_orders(sources, report_date), relevant)
 
 
+def code_list_review(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Prepare the periodic review of the governed list: overlaps, gaps, and codes in use that it lacks."""
+    sources = Sources(spark, source_dir)
+    lines = _year_of_lines(sources, report_date, codes.is_current_code())
+    return coverage.code_list_review(sources.code_reference, lines, current_orders(sources.order_feed))
+
+
 def approx_code_patient_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimate the distinct patients of each equipment code, by month and overall."""
     lines = claim_lines(Sources(spark, source_dir), since=None, codes=codes.is_candidate_code())

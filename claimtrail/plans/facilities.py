@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from claimtrail.defaults import REPORT_DATE, REPORT_MONTHS
 from claimtrail.functions.codes import is_current_code
 from claimtrail.functions.dates import lookback_start
-from claimtrail.operators import crosswalks, extracts, facilities, master_data
+from claimtrail.operators import crosswalks, extracts, facilities, linkage, master_data
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.outputs import Outputs
 from claimtrail.sources.storage import materialize, run_together
@@ -22,6 +22,12 @@ def _enforcement_impact(sources: Sources, report_date: date) -> DataFrame:
     return facilities.mapping_enforcement_impact(orders, extracts.with_account(lines, sources), sources.dim_location)
 
 
+def _mapping_decisions(sources: Sources, report_date: date) -> DataFrame:
+    ordering, billing = facilities.site_catalogs(sources, report_date)
+    candidates = facilities.facility_crosswalk(ordering, billing)
+    return crosswalks.facility_crosswalk_decisions(sources.facility, ordering, candidates, report_date)
+
+
 def ordering_facilities(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Catalog the clinical facilities that ordered equipment in the last year."""
     return facilities.ordering_facilities(Sources(spark, source_dir), report_date)
@@ -101,9 +107,7 @@ def facility_crosswalk_refresh(
     mapping and the action taken.
     """
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
-    ordering, billing = facilities.site_catalogs(sources, report_date)
-    candidates = facilities.facility_crosswalk(ordering, billing)
-    decisions = crosswalks.facility_crosswalk_decisions(sources.facility, ordering, candidates, report_date)
+    decisions = _mapping_decisions(sources, report_date)
     named = materialize(crosswalks.with_site_names(decisions, sources.facility, sources.dim_location))
 
     table = outputs.table("facility_crosswalk")
@@ -118,6 +122,13 @@ def facility_crosswalk_refresh(
     return named.select(*decisions.columns)
 
 
+def facility_crosswalk_lift(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Measure how many more orders match at their own site through the crosswalk than through equal names."""
+    sources = Sources(spark, source_dir)
+    orders, billed = extracts.distinct_orders(sources, report_date), extracts.billed_days(sources, report_date)
+    return linkage.facility_crosswalk_lift(orders, billed, materialize(_mapping_decisions(sources, report_date)))
+
+
 def facility_registry(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build one registry of sites from both systems' records, with each site's order and billing volume."""
     sources = Sources(spark, source_dir)

@@ -19,6 +19,10 @@ def _orders_and_lines(sources: Sources, report_date: date) -> tuple[DataFrame, D
     return extracts.distinct_orders(sources, report_date), extracts.claim_extract(sources, report_date)
 
 
+def _orders_and_days(sources: Sources, report_date: date) -> tuple[DataFrame, DataFrame]:
+    return extracts.distinct_orders(sources, report_date), extracts.billed_days(sources, report_date)
+
+
 def order_extract(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Extract 18 months of equipment orders with their patient, facility and link key."""
     return extracts.order_extract(Sources(spark, source_dir), report_date).select(*extracts.ORDER_EXTRACT_COLUMNS)
@@ -34,17 +38,20 @@ def match_rate_analysis(
 ) -> DataFrame:
     """Run the whole match study, and return its headline match rate and latency.
 
-    Stores both extracts, and from those the summary, the window breakdown and the facility rates.
+    Stores both extracts, and from those the summary, the daily pair counts and their two breakdowns.
     """
     outputs = Outputs(spark, output_dir)
     orders, lines = outputs.replace_all(
         order_extract=order_extract(spark, source_dir, report_date),
         claim_extract=claim_extract(spark, source_dir, report_date),
     )
-    summary, _, _ = outputs.replace_all(
+    summary, daily = outputs.replace_all(
         match_rate_summary=matching.match_rate_summary(orders, lines),
-        match_window_breakdown=matching.match_window_breakdown(orders, lines),
-        facility_match_rates=matching.facility_match_rates(orders, lines),
+        daily_pair_counts=matching.daily_pair_counts(orders, lines),
+    )
+    outputs.replace_all(
+        match_window_breakdown=matching.match_window_breakdown(daily),
+        facility_match_rates=matching.facility_match_rates(orders, daily),
     )
     return summary
 
@@ -56,12 +63,14 @@ def order_claim_pairs(spark: SparkSession, source_dir: str, report_date: date =
 
 def match_window_breakdown(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Split order-claim pairs into 0-90 days, 91-180 days and claims that precede their order."""
-    return matching.match_window_breakdown(*_order_rows_and_lines(Sources(spark, source_dir), report_date))
+    orders, lines = _order_rows_and_lines(Sources(spark, source_dir), report_date)
+    return matching.match_window_breakdown(matching.daily_pair_counts(orders, lines))
 
 
 def facility_match_rates(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Rank the facilities from the worst match rate up, and mark the first ten for review."""
-    return matching.facility_match_rates(*_order_rows_and_lines(Sources(spark, source_dir), report_date))
+    orders, lines = _order_rows_and_lines(Sources(spark, source_dir), report_date)
+    return matching.facility_match_rates(orders, matching.daily_pair_counts(orders, lines))
 
 
 def facilities_for_review(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -99,6 +108,11 @@ def time_to_claim_curve(spark: SparkSession, source_dir: str, report_date: date
     return matching.time_to_claim_curve(first_claim_per_order(spark, source_dir, report_date), report_date)
 
 
+def claim_window_sensitivity(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Show how many orders a shorter or longer claim window would lose or gain."""
+    return matching.claim_window_sensitivity(*_orders_and_lines(Sources(spark, source_dir), report_date))
+
+
 def match_rate_history(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Rebuild each facility's match rate as known at past month ends, to show how late billing revises it."""
     return matching.match_rate_history(*_orders_and_lines(Sources(spark, source_dir), report_date), report_date)
@@ -112,7 +126,7 @@ def exclusive_claim_attribution(spark: SparkSession, source_dir: str, report_dat
 def link_strategy_comparison(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Compare the match rate under four ways of linking patients across the two systems."""
     sources = Sources(spark, source_dir)
-    return linkage.link_strategy_comparison(*_orders_and_lines(sources, report_date), sources.patient_crosswalk)
+    return linkage.link_strategy_comparison(*_orders_and_days(sources, report_date), sources.patient_crosswalk)
 
 
 def identifier_conflicts(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -122,4 +136,4 @@ def identifier_conflicts(spark: SparkSession, source_dir: str, report_date: date
 
 def cross_state_fulfillment(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Count the orders that look unfilled only because they were billed in another state."""
-    return linkage.cross_state_fulfillment(*_orders_and_lines(Sources(spark, source_dir), report_date))
+    return linkage.cross_state_fulfillment(*_orders_and_days(Sources(spark, source_dir), report_date))

@@ -44,17 +44,17 @@ def _match_readings(sources: Sources, report_date: date) -> list[DataFrame]:
         extracts.claim_extract(sources, report_date).select("link_key", "service_date"),
     )
     first_claims = with_first_claim(extracts.distinct_orders(sources, report_date), lines)
-    latencies, facility_rates, breakdown = materialize_together(
-        first_claims.select("order_day", "matched", "days_to_claim"),
-        matching.facility_match_rates(order_rows, lines).select("match_rate_pct"),
-        matching.match_window_breakdown(order_rows, lines).select("claims_before_order"),
+    latencies, daily = materialize_together(
+        first_claims.select("order_day", "matched", "days_to_claim"), matching.daily_pair_counts(order_rows, lines)
     )
-    rate, overall = F.col("match_rate_pct"), matching.latency_distribution(latencies)
+    overall, monthly = matching.latency_distribution(latencies), matching.monthly_match_trend(latencies)
+    by_facility, by_gap = matching.facility_match_rates(order_rows, daily), matching.match_window_breakdown(daily)
+    rate, slow_days = F.col("match_rate_pct"), F.col("p90_days")
     return [
-        quality.readings(overall, report_date, match_rate_critical=rate, match_rate_low=rate, latency_high=F.col("p90_days")),
-        quality.readings(facility_rates, report_date, facility_spread=rate_difference(F.max(rate), F.min(rate))),
-        quality.readings(breakdown, report_date, claims_before_order=F.col("claims_before_order")),
-        quality.readings(matching.monthly_match_trend(latencies), F.col("order_month"), monthly_shift=F.abs("rate_change")),
+        quality.readings(overall, report_date, match_rate_critical=rate, match_rate_low=rate, latency_high=slow_days),
+        quality.readings(by_facility, report_date, facility_spread=rate_difference(F.max(rate), F.min(rate))),
+        quality.readings(by_gap, report_date, claims_before_order=F.col("claims_before_order")),
+        quality.readings(monthly, F.col("order_month"), monthly_shift=F.abs("rate_change")),
     ]
 
 

@@ -50,7 +50,9 @@ def fulfillment_summary_report(
 def fulfillment_rates(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Give the conversion from ordered to filled, by facility and by provider."""
     flags = fulfillment.fulfillment_flags(_details(Sources(spark, source_dir), report_date))
-    return fulfillment.fulfillment_rates(flags, facility=["facility_state", "facility_name"], provider=["provider_name"])
+    return fulfillment.fulfillment_rates(
+        flags, facility=["facility_state", "facility_name"], provider=["provider_name"]
+    )
 
 
 def latest_code_audit(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -3,7 +3,8 @@ FROM (
     UNPIVOT (
         SELECT crosswalk_id, patient_id, patient_key,
                match_confidence NOT BETWEEN 0 AND 1 AS bad_confidence,
-               upper(rtrim(match_method)) NOT IN ('EXACT_MRN', 'DOB_NAME', 'SSN', 'FUZZY_MATCH', 'MANUAL') AS bad_method,
+               upper(rtrim(match_method)) NOT IN ('EXACT_MRN', 'DOB_NAME', 'SSN', 'FUZZY_MATCH', 'MANUAL')
+                   AS bad_method,
                is_active AND count(*) OVER (PARTITION BY patient_id, is_active) > 1 AS duplicate_active,
                is_active AND NOT EXISTS (
                    SELECT 1 FROM patient p WHERE p.patient_id = x.patient_id

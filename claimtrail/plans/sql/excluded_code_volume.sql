@@ -1,8 +1,12 @@
 -- uses: code_coverage_analysis
 -- The kinds of equipment with their keywords, in order of precedence.
 WITH kinds (precedence, keywords, label) AS (VALUES
-    (1, 'WHEELCHAIR', 'Wheelchair'), (2, 'CPAP|SLEEP', 'Sleep Equipment'), (3, 'OXYGEN|CONCENTRATOR', 'Oxygen Equipment'),
-    (4, 'WALKER|CANE', 'Mobility Aids'), (5, 'MASK|TUBING', 'DME Supplies'), (6, 'BATTERY|CHARGER', 'DME Accessories')
+    (1, 'WHEELCHAIR', 'Wheelchair'),
+    (2, 'CPAP|SLEEP', 'Sleep Equipment'),
+    (3, 'OXYGEN|CONCENTRATOR', 'Oxygen Equipment'),
+    (4, 'WALKER|CANE', 'Mobility Aids'),
+    (5, 'MASK|TUBING', 'DME Supplies'),
+    (6, 'BATTERY|CHARGER', 'DME Accessories')
 ), frequent AS (
     SELECT *, sum(claim_count) OVER () AS total,
            row_number() OVER (ORDER BY claim_count DESC, procedure_code, procedure_description NULLS LAST) AS place

@@ -5,10 +5,9 @@ This is randomised contraction (Bögeholz, Brand and Todor, "In-database connect
 each pass shrink even a long chain by a constant factor, and finished components leave the edge list.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.functions.rules import as_rows
 from claimtrail.relational.lookups import lookup
 from claimtrail.sources.storage import materialize
 
@@ -19,22 +18,24 @@ def shared_identifier_edges(identifiers: DataFrame, max_holders: int | None = No
     Each holder is tied to the least one, so an identifier gives one edge per holder and not one per pair.
     An identifier with more than ``max_holders`` holders is taken for a placeholder, and links nothing.
     """
-    hubs = identifiers.groupBy("identifier").agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
-    hubs = hubs.where(F.col("holders") > 1)
-    if max_holders is not None:
-        hubs = hubs.where(F.col("holders") <= max_holders)
+    holders = F.col("holders")
+    hubs = (
+        identifiers.groupBy("identifier")
+        .agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
+        .where(holders > 1 if max_holders is None else holders.between(2, max_holders))
+    )
     return lookup(identifiers, hubs, ["identifier"], "inner").select("node", "neighbour")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: the same one of its members for all nodes of a connected group.
 
-    ``nodes`` has a ``node`` column of any orderable type; ``edges`` has ``node`` and ``neighbour``.
+    ``nodes`` has an integer column ``node``; ``edges`` has ``node`` and ``neighbour``.
     """
     passes = []
     edges = materialize(_proper_edges(edges))
     while not edges.isEmpty():
-        merges = materialize(_choose_merges(edges, seed=len(passes)))
+        merges = _choose_merges(edges, seed=len(passes))
         passes.append(merges)
         edges = materialize(_proper_edges(_follow(_follow(edges, "node", merges), "neighbour", merges)))
 
@@ -56,14 +57,17 @@ def _proper_edges(edges: DataFrame) -> DataFrame:
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     """For each ``source`` node with an edge, the ``target`` that it merges into; possibly itself."""
-    ends = F.col("node"), F.col("neighbour")
-    # Identifiers tie their holders to the least one, so ranking by the node itself finishes most at once.
-    ranked = [F.struct((F.xxhash64(F.lit(seed), end) if seed else F.lit(0)).alias("rank"), end.alias("end")) for end in ends]
-    offers = edges.select(as_rows({"source": end, "offer": F.least(*ranked)} for end in ends))
-    return offers.groupBy("source").agg(F.min("offer")["end"].alias("target"))
+
+    def rank(column: str) -> Column:
+        # Identifiers tie their holders to the least one, so a first pass by id finishes most components.
+        return F.xxhash64(F.lit(seed), column) if seed else F.col(column)
+
+    lower_end = F.when(rank("node") < rank("neighbour"), F.col("node")).otherwise(F.col("neighbour"))
+    offers = edges.select(F.explode(F.array("node", "neighbour")).alias("source"), lower_end.alias("offer"))
+    return offers.groupBy("source").agg(F.min_by("offer", rank("offer")).alias("target"))
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by the one that it merged into, if any."""
-    merged = rows.join(merges.select("source", "target").toDF(column, "merged_into"), column, "left")
+    merged = lookup(rows, merges.select("source", "target").toDF(column, "merged_into"), [column])
     return merged.withColumn(column, F.coalesce("merged_into", column)).drop("merged_into")

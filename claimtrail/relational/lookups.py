@@ -13,27 +13,33 @@ from pyspark.sql import functions as F
 _MORE_THAN_ANY_SHUFFLE = 1 << 24
 
 
-def _splittable(table: DataFrame) -> DataFrame:
-    """Hide how ``table`` is partitioned, without merging or moving any partition.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Hide how ``rows`` are partitioned, without merging or moving any partition.
 
-    Adaptive execution splits a hot join key only if both sides come straight from a shuffle. A side that
-    was just grouped by the join key would skip its shuffle, and leave the hot key to a single task.
+    Adaptive execution splits a hot join key only if both sides come straight from a shuffle, and no later
+    step counts on the join's partitioning. Grouping by the join key just before or after the join would
+    skip a shuffle, and so leave the hot key to a single task.
     """
-    return table.coalesce(_MORE_THAN_ANY_SHUFFLE)
+    return rows.coalesce(_MORE_THAN_ANY_SHUFFLE)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` to a ``table`` that was reduced to one row per key."""
-    return rows.join(_splittable(table), list(keys), how)
+    """Join ``rows``, which may have a hot key, to a ``table`` that was reduced to one row per key."""
+    return rows.join(splittable(table), list(keys), how)
+
+
+def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys occur in ``others``, either of which may have a hot key."""
+    return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
 def mark_members(rows: DataFrame, name: str, value: Column, members: DataFrame) -> DataFrame:
     """Add the column ``name``: whether ``value`` occurs in the one-column ``members``; false for null."""
-    distinct_members = _splittable(members.toDF("member").distinct())
+    distinct_members = splittable(members.toDF("member").distinct())
     marked = rows.join(distinct_members, value == F.col("member"), "left")
     return marked.withColumn(name, F.col("member").isNotNull()).drop("member")
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of several DataFrames with the same columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+    """All rows of several DataFrames, with nulls in the columns that a DataFrame lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -4,6 +4,7 @@ Each join derives signatures such that every true pair must share one, joins on
 verifies the few candidates on their whole texts. Null texts and null keys match nothing.
 """
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,9 @@ from claimtrail.relational.lookups import lookup
 from claimtrail.sources.storage import materialize
 
 _ANCHOR_LENGTH = 8
-_GRAM_LENGTH = 3
+
+# Looks ahead at three characters from every position that isn't inside a surrogate pair.
+_TRIGRAM_PATTERN = r"(?s)(?![\x{DC00}-\x{DFFF}])(?=(...))"
 
 # Keeps floating-point error from making a lower bound too strict.
 _TOLERANCE = 1e-9
@@ -58,46 +61,45 @@ def edit_distance_join(
     signatures than a right one, so the smaller side belongs on the left.
     """
     pieces = max_edits + 1
-
-    def signed(rows: DataFrame, text: Column, probes: Sequence[tuple[int, int, int]]) -> DataFrame:
-        """One row per probe: a piece, how much longer the text is than the cut one, and the piece's shift."""
-        listed = ", ".join(f"struct({piece} AS piece, {extra} AS extra, {shift} AS shift)" for piece, extra, shift in probes)
-        cut_length = F.length(text) - F.col("extra")
-        start, end = (F.floor(cut_length * piece / pieces).cast("int") for piece in (F.col("piece"), F.col("piece") + 1))
-        return (
-            rows.where(text.isNotNull())
-            .select("*", F.inline(F.expr(f"array({listed})")))
-            .withColumns({"cut_length": cut_length, "letters": text.substr(start + F.col("shift") + 1, end - start)})
-            .drop("extra", "shift")
-        )
-
     # Some piece survives with at most as many edits before it as there are pieces before it, and likewise after.
     left_probes = [
-        (piece, extra, shift)
+        [piece, extra, shift]
         for piece in range(pieces)
         for extra in range(-max_edits, max_edits + 1)
         for shift in range(-piece, piece + 1)
         if abs(extra - shift) <= max_edits - piece
     ]
-    right_probes = [(piece, 0, 0) for piece in range(pieces)]
-    signature = ["cut_length", "piece", "letters"]
+    right_probes = [[piece, 0, 0] for piece in range(pieces)]
     return (
-        signed(left, F.col(left_text), left_probes)
-        .join(signed(right, F.col(right_text), right_probes), [*keys, *signature])
+        _with_piece_signatures(left, left_text, pieces, left_probes)
+        .join(_with_piece_signatures(right, right_text, pieces, right_probes), ["signature", *keys])
         .withColumn("edits", F.levenshtein(left_text, right_text, max_edits))
         .where(F.col("edits") >= 0)
-        .drop(*signature)
+        .drop("signature")
         .distinct()
     )
 
 
+def _with_piece_signatures(rows: DataFrame, text: str, pieces: int, probes: list[list[int]]) -> DataFrame:
+    """One row per probe, which gives a piece, how much longer the text is than the cut one, and a shift."""
+    piece, extra, shift = (F.col("probe")[index] for index in range(3))
+    cut_length = F.length(text) - extra
+    start, end = (F.floor(cut_length * boundary / pieces).cast("int") for boundary in (piece, piece + 1))
+    return (
+        rows.dropna(subset=text)
+        .withColumn("probe", F.explode(F.from_json(F.lit(json.dumps(probes)), "array<array<int>>")))
+        .withColumn("signature", F.xxhash64(cut_length, piece, F.substr(text, start + shift + 1, end - start)))
+        .drop("probe")
+    )
+
+
 def trigram_join(left: DataFrame, right: DataFrame, left_text: str, right_text: str, threshold: float) -> DataFrame:
-    """The pairs of rows whose texts' sets of three consecutive characters have a Jaccard index of at least
-    ``threshold``, which must be above 0. Adds that index as ``similarity``.
+    """The pairs of rows whose texts have a ``similarity`` of at least ``threshold``, which must be above 0.
 
-    Each distinct text is compared once, however many rows hold it. Similar texts must share two of their
-    rarest trigrams (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Single trigrams would
-    not do as signatures: there are so few of them that each would be shared by a fixed part of all texts.
+    The similarity is the Jaccard index of the texts' sets of three consecutive characters. Each distinct
+    text is compared once, however many rows hold it. Similar texts must share two of their rarest trigrams
+    (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012). Single trigrams would not do as
+    signatures: there are so few of them that each would be shared by a fixed part of all texts.
     """
     texts = (
         left.select(F.col(left_text).alias("text"), F.lit(True).alias("is_left"))
@@ -106,25 +108,29 @@ def trigram_join(left: DataFrame, right: DataFrame, left_text: str, right_text:
         .agg(F.bool_or("is_left").alias("on_left"), F.bool_or(~F.col("is_left")).alias("on_right"))
     )
     ranked = materialize(_with_trigrams_rarest_first(texts))
-    ours = _trigram_signatures(ranked.where("on_left"), threshold).toDF(left_text, "size", "room", "signature")
-    theirs = _trigram_signatures(ranked.where("on_right"), threshold).toDF(
-        right_text, "their_size", "their_room", "signature"
+    ours, theirs = (
+        _trigram_signatures(ranked.where(f"on_{side}"), threshold).toDF(text, f"{side}_size", f"{side}_room", "pair")
+        for side, text in (("left", left_text), ("right", right_text))
     )
-    overlap_needed = (F.col("size") + F.col("their_size")) * (threshold / (1 + threshold)) - _TOLERANCE
-    shared = F.size(F.array_intersect(*(_substrings(F.col(text), F.lit(_GRAM_LENGTH)) for text in (left_text, right_text))))
+    sizes = F.col("left_size") + F.col("right_size")
+    shared = F.size(F.array_intersect(_trigrams(left_text), _trigrams(right_text)))
     similar = (
-        ours.join(theirs, "signature")
-        .where(F.least("room", "their_room") >= overlap_needed)
-        .groupBy(left_text, right_text)
-        .agg(F.max(F.col("size") + F.col("their_size")).alias("sizes"))
+        ours.join(theirs, "pair")
+        .where(F.least("left_room", "right_room") >= sizes * (threshold / (1 + threshold)) - _TOLERANCE)
+        .select(left_text, right_text, sizes.alias("sizes"))
+        .distinct()
         .select(left_text, right_text, (shared / (F.col("sizes") - shared)).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )
     return similar.join(left, left_text).join(right, right_text)
 
 
+def _trigrams(text: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(_TRIGRAM_PATTERN), 1))
+
+
 def _with_trigrams_rarest_first(texts: DataFrame) -> DataFrame:
-    grams = texts.withColumn("gram", F.explode(_substrings(F.col("text"), F.lit(_GRAM_LENGTH))))
+    grams = texts.withColumn("gram", F.explode(_trigrams("text")))
     return (
         lookup(grams, grams.groupBy("gram").count(), ["gram"], "inner")
         .groupBy(*texts.columns)

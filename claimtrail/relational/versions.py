@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.relational.lookups import having_keys
 from claimtrail.relational.ordering import first_per_key
 
 
@@ -22,7 +23,7 @@ def newer_versions(offered: DataFrame, stored: DataFrame, key: str, version: Seq
     A null in a stored version counts as older than any value. The stored table is first narrowed to the
     offered keys, so that a small batch doesn't shuffle it.
     """
-    held = stored.join(offered, key, "left_semi").select(key, F.struct(*version).alias("held_version"))
+    held = having_keys(stored, offered, [key]).select(key, F.struct(*version).alias("held_version"))
     return (
         latest_versions(offered, key, version)
         .join(held, key, "left")

@@ -4,6 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail.sources.schemas import SCHEMAS
 from claimtrail.sources.storage import Folder
+from claimtrail.sources.text_exports import reader_options
+
+CATALOG_PREFIX = "catalog:"
 
 
 class MissingColumnsError(ValueError):
@@ -17,45 +20,65 @@ def conform(rows: DataFrame, name: str) -> DataFrame:
     reports would come out empty rather than fail.
     """
     declared = SCHEMAS[name]
-    found = {field.name.lower(): field.dataType for field in rows.schema}
-    missing = [column for column in declared.names if column not in found]
-    if missing:
+    if rows.schema == declared:
+        return rows
+    found = {column.lower() for column in rows.columns}
+    if missing := [column for column in declared.names if column not in found]:
         raise MissingColumnsError(f"Source table {name} lacks the columns: {', '.join(missing)}")
-    return rows if rows.schema == declared else rows.to(declared)
+    return rows.to(declared)
 
 
 def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read a Parquet file or folder as the source table ``name``."""
+    """Read the source table ``name`` from ``catalog:<table>``, a path that ends in ``.csv``, or Parquet.
+
+    Text files are checked as they are read: a wrong header or an unparsable record fails the job.
+    """
+    if location.startswith(CATALOG_PREFIX):
+        return conform(spark.table(location.removeprefix(CATALOG_PREFIX)), name)
+    if location.endswith(".csv"):
+        return spark.read.schema(SCHEMAS[name]).options(**reader_options(spark, location)).csv(location)
     return conform(spark.read.parquet(location), name)
 
 
 class Sources:
-    """The source tables of one folder, as attributes: ``sources.order_log`` is ``order_log.parquet``.
+    """The source tables in one place, as attributes such as ``sources.order_log``.
 
-    A table is opened on first use, so a job needs only the tables that it reads. A DataFrame given by
-    keyword, say from a catalog, takes the place of the folder's table.
+    The place is a folder in which each table is a file or subfolder named ``<table>.parquet`` or
+    ``<table>.csv``, or else a database, given as ``catalog:<database>``. A table is opened on first use, so
+    a job needs only the tables that it reads. A DataFrame given by keyword stands in for its table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, place: str, **tables: DataFrame) -> None:
         self.spark = spark
-        self._folder = Folder(spark, folder)
+        self._folder = Folder(spark, place)
         self._tables = {name: conform(rows, name) for name, rows in tables.items()}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(f"{name} is not a source table")
         if name not in self._tables:
-            self._tables[name] = read_source(self.spark, name, self._folder.location(f"{name}.parquet"))
+            self._tables[name] = read_source(self.spark, name, self._location(name))
         return self._tables[name]
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its arriving files. Its columns are checked if any file is there yet."""
-        entry = f"{name}.parquet"
-        single_file = self._folder.is_file(entry)
-        if single_file or self._folder.last_match(f"{entry}/[^_.]*"):
-            read_source(self.spark, name, self._folder.location(entry))
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        location, reader = self._location(name), self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if location.startswith(CATALOG_PREFIX):
+            return conform(reader.table(location.removeprefix(CATALOG_PREFIX)), name)
+
+        entry = location.rpartition("/")[2]
+        is_lone_file = self._folder.is_file(entry)
         # A file stream watches a folder or a pattern, so a lone file is given as a pattern.
-        return reader.parquet(self._folder.location(f"{{{entry}}}" if single_file else entry))
+        watched = self._folder.location(f"{{{entry}}}") if is_lone_file else location
+        if entry.endswith(".csv"):
+            return reader.schema(SCHEMAS[name]).options(**reader_options(self.spark, location)).csv(watched)
+        if is_lone_file or self._folder.last_match(f"{entry}/[^_.]*"):
+            read_source(self.spark, name, location)
+        return reader.schema(SCHEMAS[name]).parquet(watched).select(*SCHEMAS[name].names)
+
+    def _location(self, name: str) -> str:
+        if self._folder.path.startswith(CATALOG_PREFIX):
+            return f"{self._folder.path}.{name}"
+        return self._folder.location(self._folder.last_match(f"{name}.csv") or f"{name}.parquet")

@@ -83,12 +83,10 @@ class StoredTable(_Versioned):
         return self._store(rows, self._describe()["files"] if self.exists() else [], notes)
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those ``rows`` whose keys aren't stored. The table is narrowed to the offered keys first, so that
-        a small batch doesn't shuffle it."""
+        """Those ``rows`` whose keys aren't stored."""
         if not self.exists():
             return rows
-        present = self.read().join(rows, list(keys), "left_semi")
-        return rows.join(present, list(keys), "left_anti").select(*rows.columns)
+        return rows.join(self._sharing_keys(rows, keys), list(keys), "left_anti").select(*rows.columns)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add those ``rows`` whose keys aren't stored yet, and return the table."""
@@ -102,7 +100,7 @@ class StoredTable(_Versioned):
         """
         touched, other_files = initial_rows, []
         if self.exists():
-            touched, other_files = self._split(self._with_file().join(rows, list(keys), "left_semi"))
+            touched, other_files = self._split(self._sharing_keys(rows, keys))
         if touched is not None:
             rows = rows.unionByName(touched.join(rows, list(keys), "left_anti"))
         return self._store(rows, other_files, {})
@@ -119,6 +117,10 @@ class StoredTable(_Versioned):
         of_day = F.col(date_column) == day
         return self.replace_where(rows, of_day, **notes).where(of_day)
 
+    def compact(self) -> DataFrame:
+        """Rewrite the small files that many batches leave behind as a few large ones, and return the table."""
+        return self.replace(self.read().hint("rebalance"), **self._describe()["notes"])
+
     def restore(self, version: int) -> DataFrame:
         """Make an earlier version current again without copying rows, and return the table."""
         self._publish(self._describe(version))
@@ -127,6 +129,11 @@ class StoredTable(_Versioned):
     def _with_file(self) -> DataFrame:
         return self.read().withColumn("stored_file", F.col("_metadata.file_path"))
 
+    def _sharing_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with the keys of ``rows``. Files outside the range of the first key are skipped."""
+        least, greatest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+        return self._with_file().where(F.col(keys[0]).between(least, greatest)).join(rows, list(keys), "left_semi")
+
     def _split(self, affected: DataFrame) -> tuple[DataFrame, list[str]]:
         """All rows of the files that hold an affected row, and the names of the other files."""
         description = self._describe()
@@ -140,7 +147,9 @@ class StoredTable(_Versioned):
     def _store(self, rows: DataFrame, kept_files: Sequence[str], notes: dict[str, Any]) -> DataFrame:
         fresh, writer = uuid.uuid4().hex, rows.write
         if self._folder_column:
-            writer = rows.withColumn("part", F.col(self._folder_column)).hint("rebalance", "part").write.partitionBy("part")
+            # A copy of the column names the folders, so that each file stays complete on its own.
+            foldered = rows.withColumn("part", F.col(self._folder_column))
+            writer = foldered.hint("rebalance", "part").write.partitionBy("part")
         writer.parquet(self._data(fresh))
         written = self._scan([fresh], rows.schema)
         files = [*kept_files, *sorted(map(_data_file, written.inputFiles()))]

@@ -1,4 +1,4 @@
-"""Storage that every executor can reach: small control files and reliable checkpoints."""
+"""Storage that every executor can reach, for small control files and intermediate results."""
 
 import tempfile
 import uuid
@@ -19,20 +19,24 @@ T = TypeVar("T")
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="claimtrail-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimtrail-"))
+    return context.getCheckpointDir()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive the loss of any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Write ``rows`` to a new scratch table in the shared folder, which lasts until the application ends.
+
+    The rows then outlive the loss of any executor and carry no lineage. Unlike with a checkpoint, Spark
+    also knows their true size, so it broadcasts them if, and only if, they are small.
+    """
+    spark = rows.sparkSession
+    scratch = Folder(spark, shared_folder(spark)).new_scratch_folder()
+    rows.write.parquet(scratch.location("rows"))
+    return spark.read.schema(rows.schema).parquet(scratch.location("rows"))
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
@@ -44,9 +48,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     """Materialize independent DataFrames side by side."""
-    spark = frames[0].sparkSession
-    shared_folder(spark)
-    return run_together(spark, *(partial(materialize, frame) for frame in frames))
+    return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
 class Folder:
@@ -60,6 +62,13 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
+    def new_scratch_folder(self) -> "Folder":
+        """Make a subfolder with a fresh name, which is removed when the application ends."""
+        name = f"claimtrail-scratch-{uuid.uuid4().hex}"
+        self._file_system.mkdirs(self._hadoop_path(name))
+        self._file_system.deleteOnExit(self._hadoop_path(name))
+        return Folder(self._spark, self.location(name))
+
     def is_file(self, name: str) -> bool:
         """Whether the entry exists and is a file."""
         return self._file_system.isFile(self._hadoop_path(name))

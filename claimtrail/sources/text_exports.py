@@ -40,22 +40,27 @@ def _line_end(spark: SparkSession, folder: str) -> str:
     return "\r\n" if header.endswith(b"\r") else "\n"
 
 
+def reader_options(spark: SparkSession, folder: str) -> dict[str, str | bool]:
+    """The options with which Spark reads the export files of a folder exactly, and fails on any fault."""
+    return {
+        **_FORMAT,
+        "multiLine": True,
+        "lineSep": _line_end(spark, folder),
+        "enforceSchema": False,
+        "mode": "FAILFAST",
+        # Spark reads any value that equals this as null. With its default, empty text would be lost.
+        "nullValue": uuid.uuid4().hex,
+    }
+
+
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
     """The records of a folder of export files that fit ``schema``, and the text and file of the others.
 
     Fails if the header of a file doesn't list the schema's columns in order, or if the files mix line ends.
     """
-    reader = spark.read.schema(StructType([*schema, StructField("raw_record", StringType())])).options(
-        **_FORMAT,
-        multiLine=True,
-        lineSep=_line_end(spark, folder),
-        enforceSchema=False,
-        mode="PERMISSIVE",
-        columnNameOfCorruptRecord="raw_record",
-        # Spark reads any value that equals this as null. With its default, empty text would be lost.
-        nullValue=uuid.uuid4().hex,
-    )
+    reader = spark.read.schema(StructType([*schema, StructField("raw_record", StringType())]))
+    lenient = {**reader_options(spark, folder), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_record"}
     # Spark parses only the columns that a query needs, so a record's faults show only if all are read at once.
-    records = materialize(reader.csv(folder).withColumn("export_file", F.col("_metadata.file_name")))
+    records = materialize(reader.options(**lenient).csv(folder).withColumn("export_file", F.col("_metadata.file_name")))
     is_parsed = F.col("raw_record").isNull()
     return records.where(is_parsed).select(*schema.names), records.where(~is_parsed).select("export_file", "raw_record")

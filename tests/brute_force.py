@@ -62,6 +62,9 @@ def resolve(chart: dict, accounts: Sequence[dict]) -> tuple:
     def born_alike(account: dict) -> bool:
         return _both(chart["date_of_birth"], account["date_of_birth"])
 
+    def same_family(account: dict) -> bool:
+        return _both(clean(chart["last_name"]), clean(account["last_name"]))
+
     def named_alike(account: dict) -> bool:
         names = full_name(chart), full_name(account)
         return all(names) and edits(*names) <= 2
@@ -71,7 +74,7 @@ def resolve(chart: dict, accounts: Sequence[dict]) -> tuple:
 
     rules = [
         ("Exact_MRN", "1.00", lambda other: _both(clean(chart["mrn"]), clean(other["patient_number"]))),
-        ("DOB_Name", "0.80", lambda other: born_alike(other) and _both(clean(chart["last_name"]), clean(other["last_name"]))),
+        ("DOB_Name", "0.80", lambda other: born_alike(other) and same_family(other)),
         ("SSN", "0.80", lambda other: _both(ssn(chart), ssn(other))),
         ("Fuzzy_Match", "0.50", lambda other: born_alike(other) and named_alike(other)),
     ]

@@ -5,7 +5,7 @@ and padding, and one patient holds a third of the rows. Any optional value may b
 """
 
 import random
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 from decimal import Decimal
 
 from tests.support import day, governed, mapping, moment
@@ -13,7 +13,9 @@ from tests.support import day, governed, mapping, moment
 _BOUNDARIES = ("2021-08-19", "2023-08-19", "2024-02-19", "2024-08-01", "2024-08-19", "2025-02-20", "2025-08-19")
 _STATES = ("VA", "VA", "VA", "va", "VA ", "MD", "MD", "")
 _SITES = ("North", "NORTH ", " North", "North Annex", "Nörth", "Sooth End", "South End", "", "East%", "Lakeside Clinic")
-_CODES = ("E0601", "e0601 ", "E0143", "L0650", "L8680", "l8680 ", "A7030", "a4611", "A4607", "K0001", "B4034", " E1", "")
+_CODES = (
+    "E0601", "e0601 ", "E0143", "L0650", "L8680", "l8680 ", "A7030", "a4611", "A4607", "K0001", "B4034", " E1", "",
+)
 _DESCRIPTIONS = ("CPAP mask", "Wheelchair seat cushion", "Hurricane lamp", "scooter battery", "Spare filter", "")
 _FIRST_NAMES = ("Ana", "ANA ", "Anna", "Éna", "Bo", "Carolina", "Caroline", "Dmitri", "")
 _LAST_NAMES = ("Lee", " lee", "Lea", "Okonkwo", "Okonkwa", "Vanderberg", "Van derberg", "X", "")

@@ -13,7 +13,7 @@ def test_every_job_is_a_subcommand():
 
 def test_options_take_the_types_of_the_job_parameters():
     parser = cli.build_parser()
-    options = parser.parse_args(["claim_denial_model", "--source-dir", "x", "--no-retrain", "--report-date", "2025-01-31"])
+    options = parser.parse_args("claim_denial_model --source-dir tables --no-retrain --report-date 2025-01-31".split())
     assert (options.retrain, options.report_date) == (False, day("2025-01-31"))
     with pytest.raises(SystemExit):
         parser.parse_args(["claim_denial_model"])

@@ -10,7 +10,8 @@ from tests.support import assert_matches_sql, clinic, day, governed, line, rows_
 def billed(**counts):
     codes = [code for code, count in counts.items() for _ in range(count)]
     patients = {code: patient for patient, code in enumerate(counts, 1)}
-    return clinic(fact_transactions=[line(key, day("2025-01-01"), code, patients[code]) for key, code in enumerate(codes)])
+    lines = [line(key, day("2025-01-01"), code, patients[code]) for key, code in enumerate(codes)]
+    return clinic(fact_transactions=lines)
 
 
 def test_shares_are_taken_among_the_frequent_codes_only(spark, make_sources):

@@ -28,7 +28,8 @@ def sites(make_sources):
 
 
 def test_equal_names_are_high_and_contained_untrimmed_names_medium(spark, sites):
-    pairs = rows_of(facilities.facility_mapping_audit(spark, sites), "facility_id", "location_key", "mapping_confidence")
+    audit = facilities.facility_mapping_audit(spark, sites)
+    pairs = rows_of(audit, "facility_id", "location_key", "mapping_confidence")
     assert pairs == [(0, 0, "High"), (0, 1, "Medium"), (1, 0, "High"), (2, 1, "Medium"), (4, 2, "High")]
     assert rows_of(facilities.fuzzy_facility_matches(spark, sites)) == [(3, "Lakesyde", 2, "Lakeside", 1)]
 
@@ -46,7 +47,7 @@ def test_a_refresh_routes_each_facility_and_a_later_one_changes_nothing(spark, s
 
 
 def test_without_billing_sites_each_named_facility_is_a_pair_that_matches_nothing(spark, make_sources):
-    source_dir = make_sources(**clinic(order_log=[order("R1", "2025-01-01", site=1), order("R2", "2025-01-01", site=2)]))
+    source_dir = make_sources(**clinic(order_log=[order("R1", "2025-01-01", site=site) for site in (1, 2)]))
     assert rows_of(facilities.name_match_strategies(spark, source_dir)) == [(2, 0, 0, 0, 0, 0, 0)]
 
 
@@ -84,16 +85,14 @@ def test_fuzzy_matches_equal_a_search_of_all_pairs(spark, odd_dir, test_data, ta
 
 
 def test_the_registry_equals_linking_all_pairs(spark, odd, odd_dir):
-    def identifiers(state, name, city, zip_code):
-        return [(clean(state), clean(name)), (clean(state), clean(city), (clean(zip_code) or "")[:5] or None)]
-
-    records = {
-        ("clinical", row["facility_id"]): identifiers(*map(row.get, ("facility_state", "facility_name", "city", "zip_code")))
-        for row in odd["facility"]
-    } | {
-        ("billing", row["location_key"]): identifiers(*(row[f"location_{part}"] for part in ("state", "name", "city", "zip")))
-        for row in odd["dim_location"]
-    }
+    def identifiers(row, columns):
+        state, name, city, zip_code = (clean(row[column]) for column in columns)
+        return [(state, name), (state, city, zip_code and zip_code[:5])]
+
+    ours = "facility_state", "facility_name", "city", "zip_code"
+    theirs = "location_state", "location_name", "location_city", "location_zip"
+    records = {("clinical", row["facility_id"]): identifiers(row, ours) for row in odd["facility"]}
+    records |= {("billing", row["location_key"]): identifiers(row, theirs) for row in odd["dim_location"]}
     mappings = [
         (("clinical", row["facility_id"]), ("billing", row["mapped_location_key"]))
         for row in odd["facility"]

@@ -15,7 +15,8 @@ from tests.support import assert_same_rows, clinic, day, mapping, moment, rows_o
 def people(request, odd_dir, test_data):
     """A source folder with its charts and its billing records."""
     source_dir = odd_dir if request.param == "odd" else str(test_data / request.param)
-    return source_dir, *(pq.read_table(f"{source_dir}/{name}.parquet").to_pylist() for name in ("patient", "dim_patient"))
+    charts, accounts = (pq.read_table(f"{source_dir}/{name}.parquet") for name in ("patient", "dim_patient"))
+    return source_dir, charts.to_pylist(), accounts.to_pylist()
 
 
 def test_resolution_equals_trying_every_rule_on_every_pair(spark, people, output_dir):
@@ -45,8 +46,8 @@ def test_the_first_rule_that_finds_a_candidate_wins(spark, make_sources):
         patient=[{"patient_id": key, **known, **changed} for key, changed in enumerate(differences)],
         dim_patient=[{"patient_key": 1, "patient_number": "M1", **known}],
     )
-    resolution = rows_of(identity.patient_identity_resolution(spark, source_dir), "patient_id", "match_method", "outcome")
-    assert [row[1:] for row in resolution] == [
+    resolution = identity.patient_identity_resolution(spark, source_dir)
+    assert [row[1:] for row in rows_of(resolution, "patient_id", "match_method", "outcome")] == [
         ("Exact_MRN", "linked"),
         ("DOB_Name", "linked"),
         ("SSN", "linked"),
@@ -105,8 +106,8 @@ def test_a_refresh_equals_applying_each_proposal_in_turn(spark, odd, odd_dir):
             if row["is_active"] and row["patient_key"] != key:
                 row |= {"is_active": False, "updated_ts": now, "action": "deactivated"}
         if not any(row["is_active"] for row in own):
-            new = {"match_method": method, "created_ts": now, "updated_ts": now, "stored_id": None, "action": "inserted"}
-            rows.append(mapping(-1, patient, key, confidence) | new)
+            new = mapping(-1, patient, key, confidence, match_method=method, created_ts=now, updated_ts=now)
+            rows.append({**new, "stored_id": None, "action": "inserted"})
     result = identity.patient_crosswalk_refresh(spark, odd_dir)
     assert_same_rows(rows_of(result), [tuple(row[name] for name in result.columns) for row in rows])
 

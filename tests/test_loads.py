@@ -29,8 +29,8 @@ def test_overlapping_loads_stage_or_quarantine_each_record_once(spark, odd, odd_
 def test_a_nightly_refresh_is_all_or_nothing_and_can_be_rolled_back(spark, make_sources, output_dir):
     tonight = {"load_ts": moment("2025-08-19")}
     earlier = [record(1, "same"), record(2, "resent"), record(3, "updated")]
-    later = [record(4, "resent", **tonight), record(5, "updated", vendor_id="V1", **tonight), record(6, "new", **tonight)]
-    source_dir = make_sources(order_feed=earlier + later)
+    later = [record(4, "resent", **tonight), record(5, "updated", vendor_id="V1", **tonight)]
+    source_dir = make_sources(order_feed=[*earlier, *later, record(6, "new", **tonight)])
 
     with stopping_before("current_orders", after_versions=1):
         loads.nightly_order_refresh(spark, source_dir, output_dir)
@@ -54,7 +54,8 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_months(spark, odd_dir, o
     with stopping_before("order_history", after_versions=1):
         loads.historical_order_backfill(spark, odd_dir, output_dir, months_per_pass=12)
     finished = history_files(spark, output_dir)
-    assert_matches_sql(loads.historical_order_backfill(spark, odd_dir, output_dir), "historical_order_backfill", odd_dir)
+    counts = loads.historical_order_backfill(spark, odd_dir, output_dir)
+    assert_matches_sql(counts, "historical_order_backfill", odd_dir)
     assert finished and finished < history_files(spark, output_dir)
 
 
@@ -70,7 +71,8 @@ def test_reloading_a_month_replaces_that_month_only(spark, make_sources, output_
 
 
 def test_a_later_backfill_completes_the_month_that_was_still_open(spark, make_sources, output_dir):
-    source_dir = make_sources(order_log=[order("R1", "2025-08-19"), order("R2", "2025-08-25"), order("R3", "2023-09-01")])
+    orders = [order("R1", "2025-08-19"), order("R2", "2025-08-25"), order("R3", "2023-09-01")]
+    source_dir = make_sources(order_log=orders)
     loads.historical_order_backfill(spark, source_dir, output_dir)
     loads.historical_order_backfill(spark, source_dir, output_dir, day("2025-09-10"))
     assert rows_of(stored(spark, output_dir, "order_history"), "order_number") == [("R1",), ("R2",), ("R3",)]
@@ -87,4 +89,5 @@ def test_changes_merge_to_the_same_table_in_any_order_and_despite_a_stop(spark,
     assert rows_of(stored(spark, output_dir, "transactions")) == after_newer
 
     for source_dir in (older, odd_dir):
-        assert_matches_sql(loads.transaction_change_merge(spark, source_dir, output_dir), "transaction_change_merge", odd_dir)
+        merged = loads.transaction_change_merge(spark, source_dir, output_dir)
+        assert_matches_sql(merged, "transaction_change_merge", odd_dir)

@@ -45,15 +45,18 @@ def test_care_in_another_state_is_found_only_without_the_state_in_the_key(spark,
 def test_a_recent_order_leaves_the_curve_without_counting_as_unfilled(spark, make_sources):
     orders = [order("R1", "2025-01-01", 1), order("R2", "2025-01-01", 2), order("R3", "2025-08-14", 3)]
     lines = [line(1, day("2025-01-03"), patient=1), line(2, day("2025-01-11"), patient=2)]
-    curve = rows_of(matching.time_to_claim_curve(spark, make_sources(**clinic(order_log=orders, fact_transactions=lines))))
+    source_dir = make_sources(**clinic(order_log=orders, fact_transactions=lines))
+    curve = rows_of(matching.time_to_claim_curve(spark, source_dir))
     assert (curve[2], curve[10]) == ((2, 3, 1, pytest.approx(1 / 3)), (10, 1, 1, 1.0))
 
 
 def test_the_best_line_in_the_window_decides_the_status(spark, make_sources):
     orders = [order(f"R{patient}", "2025-02-19", patient) for patient in range(1, 5)] + [order("R5", "2025-02-20", 5)]
     decisions = [(1, "Denied"), (1, "paid "), (2, "Denied"), (2, "Under Review"), (3, "Denied"), (4, "Void")]
-    lines = [line(key, day("2025-03-01"), patient=who, line_status=status) for key, (who, status) in enumerate(decisions)]
-    statuses = outcomes.order_fulfillment_status(spark, make_sources(**clinic(order_log=orders, fact_transactions=lines)))
+    served = day("2025-03-01")
+    lines = [line(key, served, patient=who, line_status=status) for key, (who, status) in enumerate(decisions)]
+    source_dir = make_sources(**clinic(order_log=orders, fact_transactions=lines))
+    statuses = outcomes.order_fulfillment_status(spark, source_dir)
     assert dict(rows_of(statuses, "order_number", "fulfillment_status")) == {
         "R1": "filled",
         "R2": "pending",
@@ -66,7 +69,8 @@ def test_the_best_line_in_the_window_decides_the_status(spark, make_sources):
 def test_an_order_that_finds_no_claim_does_not_hold_up_later_ones(spark, make_sources):
     orders = [order("R1", "2024-04-01"), order("R2", "2024-04-01"), order("R3", "2025-01-01")]
     lines = [line(0, day("2024-03-01")), line(1, day("2024-04-02")), line(2, day("2025-01-05"))]
-    result = matching.exclusive_claim_attribution(spark, make_sources(**clinic(order_log=orders, fact_transactions=lines)))
+    source_dir = make_sources(**clinic(order_log=orders, fact_transactions=lines))
+    result = matching.exclusive_claim_attribution(spark, source_dir)
     assert rows_of(result, "order_number", "claim_id") == [("R1", "C1"), ("R2", None), ("R3", "C2")]
 
 
@@ -74,7 +78,9 @@ def test_an_order_that_finds_no_claim_does_not_hold_up_later_ones(spark, make_so
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
 def test_attribution_equals_choosing_one_order_at_a_time(spark, odd_dir, test_data, tables):
     source_dir = odd_dir if tables == "odd" else str(test_data / tables)
-    _, orders = run_sql(source_dir, f"SELECT order_day, order_number, link_key FROM ({sql_definition('distinct_orders')})")
+    _, orders = run_sql(
+        source_dir, f"SELECT order_day, order_number, link_key FROM ({sql_definition('distinct_orders')})"
+    )
     _, claims = run_sql(
         source_dir,
         f"""SELECT min(service_date), claim_id, link_key FROM ({sql_definition("claim_extract")})

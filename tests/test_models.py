@@ -93,8 +93,8 @@ def test_a_misfiled_order_is_suspect_whatever_the_case_of_its_description(spark,
     feed += [record(8, "misfiled", product_description="KNEE BRACE, unseen"), record(9, "undescribed")]
     source_dir = make_sources(order_feed=feed)
     for retrain in (True, False):
-        holdout = predictions.order_category_model(spark, source_dir, output_dir, retrain=retrain).where("split = 'holdout'")
-        assert rows_of(holdout) == [("misfiled", "holdout", "CPAP", "Bracing", True)]
+        scored = predictions.order_category_model(spark, source_dir, output_dir, retrain=retrain)
+        assert rows_of(scored.where("split = 'holdout'")) == [("misfiled", "holdout", "CPAP", "Bracing", True)]
 
 
 def test_planted_months_are_flagged_but_slow_sites_seasons_and_recent_months_are_not(spark, make_sources):

@@ -24,7 +24,8 @@ def skewed() -> list[tuple]:
 
 
 def by_key(rows):
-    return {key: list(group) for key, group in groupby(sorted(rows, key=lambda row: (str(row[0]), row[1:])), lambda row: row[0])}
+    ordered = sorted(rows, key=lambda row: (str(row[0]), row[1:]))
+    return {key: list(group) for key, group in groupby(ordered, lambda row: row[0])}
 
 
 def test_rows_are_numbered_across_slices(spark, skewed):
@@ -50,7 +51,8 @@ def test_distribution_interpolates_like_numpy(spark, skewed):
     rows = frame(spark, [*skewed, ("hot", None, -1)], "key string, value double, id long")
     values = {key: [row[1] for row in group] for key, group in by_key(skewed).items()}
     expected = [
-        (key, len(group), float(np.mean(group)), *np.quantile(group, [0.5, 0.93]).tolist()) for key, group in values.items()
+        (key, len(group), float(np.mean(group)), *np.quantile(group, [0.5, 0.93]).tolist())
+        for key, group in values.items()
     ]
     assert_same_rows(rows_of(ordering.distribution(rows, ["key"], "value", median=0.5, high=0.93)), expected)
 
@@ -58,12 +60,13 @@ def test_distribution_interpolates_like_numpy(spark, skewed):
 def test_components_follow_long_chains_and_large_stars(spark):
     dice = random.Random(2)
     nodes = dice.sample(range(-500, 500), 1000)
-    edges = [*pairwise(sorted(nodes[:200])), *pairwise(nodes[200:400]), *((nodes[400], node) for node in nodes[400:700])]
+    edges = [*pairwise(sorted(nodes[:200])), *pairwise(nodes[200:400])]
+    edges += [(nodes[400], node) for node in nodes[400:700]]
     edges += [tuple(dice.choices(nodes[700:], k=2)) for _ in range(120)]
     result = components.connected_components(
         frame(spark, [(node,) for node in nodes], "node long"), frame(spark, edges, "node long, neighbour long")
     )
-    found = {frozenset(members) for (members,) in result.groupBy("component").agg(F.collect_list("node")).drop("component").collect()}
+    found = {frozenset(members) for _, members in rows_of(result.groupBy("component").agg(F.collect_list("node")))}
     assert found == set(brute_force.groups(nodes, edges).values())
 
 
@@ -80,7 +83,8 @@ def texts() -> tuple[list[tuple], list[tuple]]:
 
 
 def sides(spark, texts):
-    return frame(spark, texts[0], "a long, block long, ours string"), frame(spark, texts[1], "b long, block long, theirs string")
+    columns = "a long, block long, ours string", "b long, block long, theirs string"
+    return [frame(spark, rows, names) for rows, names in zip(texts, columns)]
 
 
 def comparable_pairs(texts, blocked=True):
@@ -106,5 +110,6 @@ def test_edit_distance_join_finds_every_pair_once(spark, texts, max_edits):
 def test_trigram_join_finds_every_pair_once(spark, texts, threshold):
     left, right = (side.drop("block") for side in sides(spark, texts))
     result = similarity.trigram_join(left, right, "ours", "theirs", threshold)
-    scores = [(a, b, brute_force.jaccard(ours, theirs)) for a, b, ours, theirs in comparable_pairs(texts, blocked=False)]
+    pairs = comparable_pairs(texts, blocked=False)
+    scores = [(a, b, brute_force.jaccard(ours, theirs)) for a, b, ours, theirs in pairs]
     assert_same_rows(rows_of(result, "a", "b", "similarity"), [pair for pair in scores if pair[2] >= threshold])

@@ -96,15 +96,15 @@ def test_activity_classes_and_the_appointment_that_describes_each_person(activit
     assert (recent.total_recent_pat_cnt, recent.last_appt_month, recent.scheduled_provider) == (1, "202408", None)
     assert (lapsed.inactive_patient_cnt, lapsed.active_patient_cnt, lapsed.scheduled_provider) == (1, 0, "Provider 4")
     assert (awaited.active_patient_cnt, awaited.pat_never_seen_cnt, awaited.scheduled_provider) == (1, 0, "Provider 5")
-    assert (due_today.last_sched_appt, due_today.next_appt, due_today.pat_never_seen_cnt) == (day("2025-08-19"), None, 1)
+    assert (due_today.last_sched_appt, due_today.next_appt) == (day("2025-08-19"), None)
+    assert due_today.pat_never_seen_cnt == 1
     assert not activity
 
 
 def test_nulls_remove_a_patient_from_activity_but_not_from_the_authorization_list(spark, make_sources):
     kinds = [None, "Tele", "np "]
-    tables = clinic(
-        fact_appointments=[appointment(key, 1, "2025-01-01", "Scheduled", encounter_type=kind) for key, kind in enumerate(kinds)]
-    )
+    bookings = [appointment(key, 1, "2025-01-01", "Scheduled", encounter_type=kind) for key, kind in enumerate(kinds)]
+    tables = clinic(fact_appointments=bookings)
     tables["dim_patient"][0]["discharge_reason"] = None
     source_dir = make_sources(**tables)
     assert reports.patient_activity_report(spark, source_dir).isEmpty()

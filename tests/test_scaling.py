@@ -42,7 +42,8 @@ def test_a_hot_key_is_split_when_it_meets_a_grouped_table(spark):
 def test_a_hot_link_key_is_split_in_the_claim_window_joins(spark):
     key = F.when(F.col("id") % 4 > 0, "hot").otherwise(F.col("id").cast("string")).alias("link_key")
     rows = spark.range(20_000, numPartitions=8).select(key, F.md5(F.col("id").cast("string")).alias("payload"))
-    orders, lines = (rows.withColumn(name, F.date_add(F.lit(day("2025-01-01")), F.length("link_key"))) for name in ("order_day", "service_date"))
+    dated = F.date_add(F.lit(day("2025-01-01")), F.length("link_key"))
+    orders, lines = rows.withColumn("order_day", dated), rows.withColumn("service_date", dated)
     assert "skew=true" in final_plan(claim_windows.with_first_claim(orders, lines))
     counted = claim_windows.with_window_totals(orders, lines, ["link_key"], found=claim_windows.line_count())
     assert "skew=true" in final_plan(counted)
@@ -60,7 +61,7 @@ def one_key(spark):
 def test_pairs_of_a_hot_key_are_counted_without_being_listed(one_key):
     pairs_in_window = 400 * 400 * sum(min(181, 500 - start) for start in range(500))
     assert rows_of(matching.match_rate_summary(*one_key), "matched_orders") == [(pairs_in_window,)]
-    breakdown = matching.match_window_breakdown(*one_key)
+    breakdown = matching.match_window_breakdown(matching.daily_pair_counts(*one_key))
     assert rows_of(breakdown, "total_orders", "total_matched") == [(HOT_ROWS**2, pairs_in_window)]
 
 

@@ -6,11 +6,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from claimtrail.plans import reports
+from claimtrail.plans import mart, reports
 from claimtrail.sources.inputs import MissingColumnsError, Sources
 from claimtrail.sources.outputs import Outputs
 from claimtrail.sources.storage import Folder, shared_folder
-from tests.support import frame, rows_of, stopping_before
+from claimtrail.sources.text_exports import write_export
+from claimtrail.streaming import orders
+from tests.support import assert_matches_sql, frame, rows_of, stopping_before
 
 
 def test_a_missing_column_fails_batch_and_stream_reads(spark, make_sources):
@@ -26,12 +28,29 @@ def test_a_missing_column_fails_batch_and_stream_reads(spark, make_sources):
 def test_sources_are_conformed_to_the_declared_names_order_and_types(spark, make_sources):
     source_dir = make_sources()
     columns = {"extra": [0], "PROCEDURE_CODE": ["E1"], "procedure_description": ["Bed"]}
-    pq.write_table(pa.table({**columns, "procedure_key": pa.array([7], pa.int32())}), f"{source_dir}/dim_procedure.parquet")
+    columns["procedure_key"] = pa.array([7], pa.int32())
+    pq.write_table(pa.table(columns), f"{source_dir}/dim_procedure.parquet")
     procedures = Sources(spark, source_dir).dim_procedure
     assert procedures.dtypes[:2] == [("procedure_key", "bigint"), ("procedure_code", "string")]
     assert rows_of(procedures) == [(7, "E1", "Bed")]
 
 
+def test_jobs_and_streams_read_text_files_and_catalog_tables_like_parquet(spark, odd_dir, tmp_path):
+    feed = Sources(spark, odd_dir).order_feed
+    write_export(feed, str(tmp_path / "order_feed.csv"))
+    spark.sql(f"CREATE DATABASE clinic LOCATION '{tmp_path}/database'")
+    feed.write.saveAsTable("clinic.order_feed")
+    for place in (str(tmp_path), "catalog:clinic"):
+        assert_matches_sql(mart.vendor_performance(spark, place), "vendor_performance", odd_dir)
+        assert_matches_sql(orders.incremental_order_load(spark, place), "incremental_order_load", odd_dir)
+
+
+def test_a_text_source_without_a_declared_column_fails(spark, odd_dir, tmp_path):
+    write_export(Sources(spark, odd_dir).order_feed.drop("diagnosis_code"), str(tmp_path / "order_feed.csv"))
+    with pytest.raises(Exception, match="header"):
+        mart.vendor_performance(spark, str(tmp_path)).collect()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -99,3 +118,10 @@ def test_replace_where_keeps_rows_for_which_the_condition_is_null(table, pairs):
 def test_append_missing_keeps_the_stored_row(table, pairs):
     table.append_missing(pairs((1, "first")), ["key"])
     assert rows_of(table.append_missing(pairs((1, "again"), (2, "new")), ["key"])) == [(1, "first"), (2, "new")]
+
+
+def test_compaction_keeps_the_rows_and_the_notes(table, pairs):
+    for batch in range(3):
+        table.append(pairs((batch, "a")), batch=batch)
+    compacted = table.compact()
+    assert (len(compacted.inputFiles()), compacted.count(), table.note("batch")) == (1, 3, 2)

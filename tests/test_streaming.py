@@ -22,7 +22,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_survives_shuffled_arrivals_redeliveries_and_stops(spark, odd, odd_dir, make_sources, output_dir, name):
+def test_a_stream_survives_disorder_redeliveries_and_stops(spark, odd, odd_dir, make_sources, output_dir, name):
     streamed, written = STREAMS[name]
     source_dir = make_sources(**{**odd, **dict.fromkeys(streamed)})
     deliveries = len(written) + 1

@@ -12,7 +12,7 @@ from tests.support import moment, record, rows_of, stored
 # Made-up values that text files tend to damage.
 AWKWARD_TEXTS = [
     None, "", " ", "  padded  ", '"', '""', ",", "\\", '\\"', "\\N", "null", "007", "a\nb", "a\r\nb", "\r", "\n",
-    "\t", "#note", "﻿marked", "señor 😀", "\x00", " ", '",\n"',
+    "\t", "#note", "\N{BYTE ORDER MARK}marked", "señor 😀", "\x00", "\N{LINE SEPARATOR}", '",\n"',
 ]
 
 
@@ -50,8 +50,9 @@ def test_unparsable_records_are_set_aside(spark, tmp_path, output_dir):
 
 
 def test_a_file_with_windows_line_ends_is_read(spark, tmp_path, output_dir):
-    lines = "﻿" + ",".join(ORDER_FEED.names), export_line(record_id="1", mrn='"a\r\nb"', source_file="last")
-    folder = write_by_hand(tmp_path / "export", *lines, line_end="\r\n")
+    header = "\N{BYTE ORDER MARK}" + ",".join(ORDER_FEED.names)
+    only_record = export_line(record_id="1", mrn='"a\r\nb"', source_file="last")
+    folder = write_by_hand(tmp_path / "export", header, only_record, line_end="\r\n")
     imported = import_order_export(spark, folder, output_dir)
     assert rows_of(imported, "record_id", "mrn", "source_file") == [(1, "a\r\nb", "last")]
 
