@@ -41,6 +41,17 @@ def _periods_between(first_day: Column | str, last_day: Column | str, days: int)
     return F.explode(F.sequence(period_of(first_day, days), period_of(last_day, days)))
 
 
+def outermost_days(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's first and last service day in each period, which is enough to tell whether an order matches.
+
+    A claim window is the end of one period and the start of the next. So if it holds any of the key's
+    lines, it holds the last one of the first period or the first one of the second.
+    """
+    ends = F.array_distinct(F.array(F.min("service_date"), F.max("service_date")))
+    periods = lines.groupBy(*keys, period_of("service_date")).agg(ends.alias("ends"))
+    return periods.select(*keys, F.explode("ends").alias("service_date"))
+
+
 def with_first_claim(
     orders: DataFrame,
     lines: DataFrame,

@@ -12,7 +12,7 @@ from claimtrail.functions.text import fold, is_one_of
 from claimtrail.operators.constraints import constraint_violations
 from claimtrail.operators.facilities import HIGH, MEDIUM, best_candidates, has_active_mapping
 from claimtrail.operators.identity import CONFIDENCE
-from claimtrail.relational.lookups import lookup, mark_members
+from claimtrail.relational.lookups import mark_members, splittable
 from claimtrail.relational.ordering import number_rows
 from claimtrail.sources.storage import materialize
 
@@ -43,22 +43,24 @@ def patient_crosswalk_changes(stored: DataFrame, proposals: DataFrame, report_da
     ``proposals`` are `crosswalk_entries`. Decisions by staff always win: a proposal is dropped if the chart
     has a confirmed mapping, or if that very mapping was rejected. New rows continue the stored ids.
     """
-    proposed = proposals.withColumnRenamed("patient_key", "proposed_key")
-    history = stored.select("patient_id", "patient_key", "is_active", is_manual_mapping()).distinct()
-    active, same_pair = F.col("active"), F.col("patient_key") == F.col("proposed_key")
-    accepted = materialize(
-        proposed.join(history.toDF("patient_id", "patient_key", "active", "manual"), "patient_id", "left")
-        .groupBy(*proposed.columns)
-        .agg(
-            holds(F.bool_or(F.col("manual") & (active | same_pair))).alias("overruled"),
-            holds(F.bool_or(active & same_pair)).alias("present"),
-            holds(F.bool_or(active & ~same_pair)).alias("replaces"),
-        )
-        .where("NOT overruled AND (replaces OR NOT present)")
+    proposed = materialize(proposals.withColumnRenamed("patient_key", "proposed_key"))
+    active, same_pair = F.col("is_active"), F.col("patient_key") == F.col("proposed_key")
+    findings = {
+        "overruled": is_manual_mapping() & (active | same_pair),
+        "present": active & same_pair,
+        "replaces": active & ~same_pair,
+    }
+    history = (
+        splittable(stored.join(proposed.select("patient_id", "proposed_key"), "patient_id"))
+        .groupBy("patient_id")
+        .agg(*(F.bool_or(finding).alias(name) for name, finding in findings.items()))
     )
+    judged = proposed.join(history, "patient_id", "left").fillna(False, list(findings))
+    accepted = materialize(judged.where("NOT overruled AND (replaces OR NOT present)"))
+
     deactivated = (
-        lookup(stored.where("is_active"), accepted.select("patient_id", "proposed_key"), ["patient_id"], "inner")
-        .where(~same_pair)
+        stored.join(accepted.select("patient_id", "proposed_key"), "patient_id")
+        .where(findings["replaces"])
         .withColumns({"is_active": F.lit(False), "updated_ts": midnight(report_date), "action": F.lit("deactivated")})
     )
     last_id = stored.agg(F.coalesce(F.max("crosswalk_id"), F.lit(0))).scalar()

@@ -116,9 +116,3 @@ def with_account(lines: DataFrame, sources: Sources) -> DataFrame:
 def claim_extract(sources: Sources, report_date: date, months: int = STUDY_MONTHS) -> DataFrame:
     """Every equipment claim line of the lookback, with its account."""
     return with_account(equipment_claim_lines(sources, report_date, months), sources)
-
-
-def billed_days(sources: Sources, report_date: date) -> DataFrame:
-    """The `claim_extract` reduced to the least ``transaction_id`` of each patient, location and day."""
-    days = equipment_claim_lines(sources, report_date).groupBy("patient_key", "location_key", "service_date")
-    return with_account(days.agg(F.min("transaction_id").alias("transaction_id")), sources)

@@ -1,23 +1,29 @@
-"""How well state and MRN link the two systems, and what other keys would do.
-
-``billed`` is the result of `claimtrail.operators.extracts.billed_days`.
-"""
+"""How well state and MRN link the two systems, and what other keys would do."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions.rules import as_rows
 from claimtrail.functions.text import fold, fold_name, non_empty
-from claimtrail.operators.claim_windows import with_first_claim
+from claimtrail.operators.claim_windows import outermost_days, with_first_claim
+from claimtrail.operators.extracts import equipment_claim_lines, with_account
 from claimtrail.operators.facilities import has_active_mapping
 from claimtrail.operators.matching import compare_with_baseline
+from claimtrail.sources.inputs import Sources
 from claimtrail.sources.storage import materialize, materialize_together
 
 _Link = dict[str, Column | str]
 
 
+def billed_days(sources: Sources, report_date: date) -> DataFrame:
+    """The few days per patient and location that decide which orders match, with their account."""
+    lines = equipment_claim_lines(sources, report_date)
+    return with_account(outermost_days(lines, ["patient_key", "location_key"]), sources)
+
+
 def _link(strategy: str, identifier: Column, scope: Column | str = "") -> _Link:
     """A row's key under one strategy: an identifier that counts only within a scope, such as a state."""
     return {"identifier": identifier.cast("string"), "scope": F.lit(scope).cast("string"), "strategy": strategy}
@@ -35,27 +41,28 @@ def _compare_strategies(orders: DataFrame, links: Sequence[_Link], linked_days:
 
 
 def link_strategy_comparison(orders: DataFrame, billed: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """The order-level match rate under each way of linking patients, and the orders gained over state and MRN."""
+    """The match rate against the `billed_days` under each way of linking patients, and the gain over link keys."""
     by_number = [
         _link("state_mrn", F.col("link_key")),
         _link("normalized_mrn", non_empty("mrn_normalized")),
         _link("state_normalized_mrn", non_empty("mrn_normalized"), scope=fold("facility_state")),
     ]
     by_chart = [_link("crosswalk", F.col("patient_id"))]
-    system = fold("source_system").alias("system")
-    days = materialize(
-        billed.select("patient_key", "service_date", "facility_state", "link_key", "mrn_normalized", system)
-    )
-    mappings = crosswalk.where("is_active").select("patient_id", "patient_key", system)
+    account = ["patient_key", "source_system", "facility_state", "link_key", "mrn_normalized"]
+    system = {"source_system": fold("source_system")}
+    days = materialize(billed.withColumns(system).select(*account, "service_date"))
+    mappings = crosswalk.where("is_active").withColumns(system).select("patient_id", "patient_key", "source_system")
     linked_days = days.select("service_date", as_rows(by_number)).unionByName(
-        days.join(mappings, ["patient_key", "system"]).select("service_date", as_rows(by_chart))
+        days.join(mappings, ["patient_key", "source_system"]).select("service_date", as_rows(by_chart))
     )
     return _compare_strategies(orders, by_number + by_chart, linked_days).drop("lost_orders")
 
 
 def facility_crosswalk_lift(orders: DataFrame, billed: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """The order-level match rate if a claim must come from the ordering site, as found by equal names, by
-    the hand-kept crosswalk, or by the ``refreshed`` one."""
+    """The match rate against the `billed_days` if a claim must come from the site that placed the order.
+
+    The site is found by equal names, by the hand-kept crosswalk, or by the ``refreshed`` one.
+    """
 
     def links(mrn: str, stored_key: Column) -> list[_Link]:
         sites = {
@@ -97,13 +104,15 @@ def identifier_conflicts(orders: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def cross_state_fulfillment(orders: DataFrame, billed: DataFrame) -> DataFrame:
+def cross_state_fulfillment(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per pair of states, the unmatched orders of the one whose MRN was billed in time in the other."""
     order_keys = {"number": fold("mrn"), "order_state": fold("facility_state")}
     line_keys = {"number": non_empty(fold("patient_number")), "claim_state": fold("facility_state")}
     linked, days = materialize_together(
         orders.withColumns(order_keys).select("link_key", "patient_id", "order_day", *order_keys).dropna(),
-        billed.withColumns(line_keys).select("link_key", "transaction_id", "service_date", *line_keys).dropna(),
+        lines.withColumns(line_keys)
+        .groupBy("link_key", "service_date", *line_keys)
+        .agg(F.min("transaction_id").alias("transaction_id")),
     )
     unmatched = with_first_claim(linked, days).where("NOT matched").select(*linked.columns)
     order_states = linked.select(*order_keys).distinct()

@@ -5,6 +5,7 @@ window. A fully confident mapping with an equal code passes the default threshol
 before the order; `timing_violations` counts those.
 """
 
+import math
 from datetime import date
 from decimal import Decimal
 
@@ -33,25 +34,29 @@ from claimtrail.relational.ordering import first_per_key
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.storage import materialize
 
-# The weights of the match score, and the score that a match needs.
-CONFIDENCE_WEIGHT = Decimal("0.4")
-CODE_WEIGHT = Decimal("0.3")
-TIMING_WEIGHT = Decimal("0.3")
+# The weights of the match score in thousandths, which keeps it exact, and the score that a match needs.
+CONFIDENCE_POINTS = 400
+CODE_POINTS = 300
+TIMING_POINTS = 300
 MATCH_THRESHOLD = 0.7
 
 ORDER_COLUMNS = ("order_id", "patient_id", "facility_id", "order_ts", "hcpcs_code", "dme_category")
 
 _ACCOUNT = ("patient_key", "location_key")
 _ALL_CODES = "*"
+_POINT = Decimal("0.001")
 
 
-def _score(same_code: Column, in_time: Column) -> Column:
-    evidence = flag(same_code) * CODE_WEIGHT + flag(in_time) * TIMING_WEIGHT
-    return (F.col("match_confidence") * CONFIDENCE_WEIGHT + evidence).cast("decimal(5,3)")
+def _with_mapping_points(mapped: DataFrame) -> DataFrame:
+    return mapped.withColumn("mapping_points", (F.col("match_confidence") * CONFIDENCE_POINTS).cast("int"))
+
+
+def _points(same_code: Column, in_time: Column) -> Column:
+    return F.col("mapping_points") + flag(same_code) * CODE_POINTS + flag(in_time) * TIMING_POINTS
 
 
 def _passes(same_code: Column | bool, in_time: Column | bool, threshold: float) -> Column:
-    return _score(F.lit(same_code), F.lit(in_time)) >= Decimal(str(threshold))
+    return _points(F.lit(same_code), F.lit(in_time)) >= math.ceil(Decimal(str(threshold)) / _POINT)
 
 
 def billed_charges(sources: Sources) -> DataFrame:
@@ -93,7 +98,8 @@ def scored_matches(mapped: DataFrame, charges: DataFrame, threshold: float = MAT
     near_in_time = F.col("cell.period").between(period_of("first_day"), period_of("last_day"))
     in_time = F.col("service_date").between(F.col("first_day"), F.col("last_day"))
     return (
-        mapped.join(splittable(charges.select(*_ACCOUNT, "cell").distinct()), list(_ACCOUNT))
+        _with_mapping_points(mapped)
+        .join(splittable(charges.select(*_ACCOUNT, "cell").distinct()), list(_ACCOUNT))
         .where(_passes(same_code, near_in_time, threshold))
         .join(charges, [*_ACCOUNT, "cell"])
         .where(_passes(same_code, in_time, threshold))
@@ -110,7 +116,7 @@ def scored_matches(mapped: DataFrame, charges: DataFrame, threshold: float = MAT
             "match_confidence",
             flag(in_time).alias("valid_timing"),
             flag(same_code).alias("exact_code_match"),
-            _score(same_code, in_time).alias("match_score"),
+            (_points(same_code, in_time) * _POINT).cast("decimal(5,3)").alias("match_score"),
             "line_status",
         )
     )
@@ -129,9 +135,10 @@ def match_evidence(mapped: DataFrame, charges: DataFrame, threshold: float = MAT
     """
     keys = [*_ACCOUNT, "scope"]
     probes = materialize(
-        mapped.withColumn("scope", _scopes("hcpcs_code", any_code=_passes(False, True, threshold)))
+        _with_mapping_points(mapped)
+        .withColumn("scope", _scopes("hcpcs_code", any_code=_passes(False, True, threshold)))
         .dropna(subset=keys)
-        .select("order_id", *keys, "match_confidence", F.col("first_day").alias("order_day"), "last_day")
+        .select("order_id", *keys, "mapping_points", F.col("first_day").alias("order_day"), "last_day")
     )
     # A charge without a date is neither in time nor premature, just like one at the end of time.
     dated = charges.withColumn("service_date", F.coalesce("service_date", F.lit(date.max)))

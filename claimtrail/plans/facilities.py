@@ -125,7 +125,7 @@ def facility_crosswalk_refresh(
 def facility_crosswalk_lift(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Measure how many more orders match at their own site through the crosswalk than through equal names."""
     sources = Sources(spark, source_dir)
-    orders, billed = extracts.distinct_orders(sources, report_date), extracts.billed_days(sources, report_date)
+    orders, billed = extracts.distinct_orders(sources, report_date), linkage.billed_days(sources, report_date)
     return linkage.facility_crosswalk_lift(orders, billed, materialize(_mapping_decisions(sources, report_date)))
 
 

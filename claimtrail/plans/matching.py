@@ -19,10 +19,6 @@ def _orders_and_lines(sources: Sources, report_date: date) -> tuple[DataFrame, D
     return extracts.distinct_orders(sources, report_date), extracts.claim_extract(sources, report_date)
 
 
-def _orders_and_days(sources: Sources, report_date: date) -> tuple[DataFrame, DataFrame]:
-    return extracts.distinct_orders(sources, report_date), extracts.billed_days(sources, report_date)
-
-
 def order_extract(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Extract 18 months of equipment orders with their patient, facility and link key."""
     return extracts.order_extract(Sources(spark, source_dir), report_date).select(*extracts.ORDER_EXTRACT_COLUMNS)
@@ -126,7 +122,8 @@ def exclusive_claim_attribution(spark: SparkSession, source_dir: str, report_dat
 def link_strategy_comparison(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Compare the match rate under four ways of linking patients across the two systems."""
     sources = Sources(spark, source_dir)
-    return linkage.link_strategy_comparison(*_orders_and_days(sources, report_date), sources.patient_crosswalk)
+    orders, billed = extracts.distinct_orders(sources, report_date), linkage.billed_days(sources, report_date)
+    return linkage.link_strategy_comparison(orders, billed, sources.patient_crosswalk)
 
 
 def identifier_conflicts(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -136,4 +133,4 @@ def identifier_conflicts(spark: SparkSession, source_dir: str, report_date: date
 
 def cross_state_fulfillment(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Count the orders that look unfilled only because they were billed in another state."""
-    return linkage.cross_state_fulfillment(*_orders_and_days(Sources(spark, source_dir), report_date))
+    return linkage.cross_state_fulfillment(*_orders_and_lines(Sources(spark, source_dir), report_date))
