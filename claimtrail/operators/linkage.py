@@ -48,12 +48,14 @@ def link_strategy_comparison(orders: DataFrame, billed: DataFrame, crosswalk: Da
         _link("state_normalized_mrn", non_empty("mrn_normalized"), scope=fold("facility_state")),
     ]
     by_chart = [_link("crosswalk", F.col("patient_id"))]
-    account = ["patient_key", "source_system", "facility_state", "link_key", "mrn_normalized"]
-    system = {"source_system": fold("source_system")}
-    days = materialize(billed.withColumns(system).select(*account, "service_date"))
-    mappings = crosswalk.where("is_active").withColumns(system).select("patient_id", "patient_key", "source_system")
+    account, system = ["patient_key", "source_system"], {"source_system": fold("source_system")}
+    days = materialize(
+        billed.withColumns(system).select(*account, "facility_state", "link_key", "mrn_normalized", "service_date")
+    )
+    mappings = crosswalk.where("is_active").withColumns(system).select("patient_id", *account)
+    chart_days = mappings.join(outermost_days(days, account), account)
     linked_days = days.select("service_date", as_rows(by_number)).unionByName(
-        days.join(mappings, ["patient_key", "source_system"]).select("service_date", as_rows(by_chart))
+        chart_days.select("service_date", as_rows(by_chart))
     )
     return _compare_strategies(orders, by_number + by_chart, linked_days).drop("lost_orders")
 

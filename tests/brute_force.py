@@ -1,4 +1,4 @@
-"""Slow and obvious versions of the jobs that plain SQL can't state."""
+"""Slow and obvious versions of the identity, similarity and attribution rules."""
 
 from collections import Counter
 from collections.abc import Hashable, Iterable, Sequence

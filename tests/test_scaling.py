@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from claimtrail.operators import attribution, claim_windows, identity, matching, scoring
+from claimtrail.operators import attribution, claim_windows, identity, linkage, matching, scoring
 from claimtrail.plans import mart, outcomes
 from claimtrail.plans import matching as matching_jobs
 from claimtrail.relational.lookups import lookup, mark_members
@@ -85,6 +85,15 @@ def test_scored_matches_of_a_hot_account_are_judged_without_being_listed(one_key
     assert rows_of(evidence.agg(F.count("*"), F.sum("premature"))) == [(HOT_ROWS, 400 * 400 * sum(range(500)))]
 
 
+def test_an_account_that_every_chart_is_mapped_to_meets_each_mapping_only_a_few_times(one_key):
+    orders, lines = (rows.withColumns({"facility_state": F.lit("VA"), "mrn_normalized": F.lit("")}) for rows in one_key)
+    account = {"patient_key": F.lit(1), "source_system": F.lit("B")}
+    orders = orders.withColumn("patient_id", F.col("order_number").cast("bigint"))
+    crosswalk = orders.select("patient_id").withColumns({**account, "is_active": F.lit(True)})
+    rates = linkage.link_strategy_comparison(orders, lines.withColumns(account), crosswalk)
+    assert dict(rows_of(rates, "strategy", "matched_orders"))["crosswalk"] == HOT_ROWS
+
+
 def test_placeholders_shared_by_everyone_do_not_make_identity_resolution_quadratic(spark):
     def people(salt: str):
         name = F.md5(F.concat(F.lit(salt), F.col("id")))
