@@ -23,6 +23,7 @@ _OPTIONS = {
     "export_dir": {"help": "folder of exported text files"},
     "output_dir": {"help": "folder of the stored tables; use the same one for every run"},
     "table_name": {"help": "a stored table in the output folder"},
+    "sort_by": {"help": "column by which to sort the files, best one that rises with time"},
     "report_date": {**_DAY, "help": "day from which lookbacks are counted"},
     "threshold": {"type": float, "help": "score that a match needs"},
     "thresholds": {"type": json.loads, "metavar": "JSON", "help": "alert thresholds by check name"},

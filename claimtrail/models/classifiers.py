@@ -22,7 +22,9 @@ def _hasher() -> HashingTF:
 
 
 def _weighted(examples: DataFrame) -> DataFrame:
-    return materialize(examples.groupBy("tokens", "label").agg(F.count("*").cast("double").alias("weight")))
+    """Equal examples merged, and sorted so that the fit doesn't depend on the order in which they came."""
+    merged = examples.groupBy("tokens", "label").agg(F.count("*").cast("double").alias("weight"))
+    return materialize(merged.sortWithinPartitions("tokens", "label"))
 
 
 def fit_binary(examples: DataFrame, shrinkage: float = 3.0, max_passes: int = 30) -> PipelineModel:

@@ -10,7 +10,6 @@ from claimtrail.functions.rules import first_label
 from claimtrail.functions.text import fold, standard_spelling
 from claimtrail.operators.constraints import constraint_violations, required, valid_rows
 from claimtrail.relational.lookups import splittable
-from claimtrail.relational.ordering import without_copies
 from claimtrail.relational.versions import latest_versions
 from claimtrail.sources.storage import materialize
 
@@ -59,12 +58,12 @@ def conformed_records(feed: DataFrame) -> DataFrame:
 
 def stage_orders(feed: DataFrame) -> DataFrame:
     """Every valid record once, in the staging schema. All versions of an order stay."""
-    return without_copies(conformed_records(feed), "record_id")
+    return conformed_records(feed).distinct()
 
 
 def rejected_records(feed: DataFrame) -> DataFrame:
     """Every invalid record once, as it arrived, with its ``broken_rules``."""
-    return without_copies(constraint_violations(feed, feed_rules()), "record_id")
+    return constraint_violations(feed, feed_rules()).distinct()
 
 
 def current_orders(feed: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """How many orders become claims, and how quickly.
 
 Pair-level figures count an order once for every line that it pairs with, as the standing study does; they
-are worked out from daily counts, without listing the pairs. Order-level figures count each order once.
+are worked out from daily counts, without listing the pairs. Order-level figures count each order once,
+and take the result of `first_claims` as ``outcomes``.
 """
 
 from collections.abc import Sequence
@@ -163,41 +164,41 @@ def first_claims(sources: Sources, report_date: date, days: int = CLAIM_WINDOW_D
     return with_first_claim(orders, lines, details=["transaction_id", "claim_id", "procedure_code"], days=days)
 
 
-def latency_distribution(claimed_orders: DataFrame) -> DataFrame:
+def latency_distribution(outcomes: DataFrame) -> DataFrame:
     """One row: the order-level match rate and percentiles of the days to the first claim."""
     latencies = day_percentiles("days_to_claim", p50_days=0.5, p90_days=0.9, p95_days=0.95)
-    return claimed_orders.agg(*match_counts(), *latencies)
+    return outcomes.agg(*match_counts(), *latencies)
 
 
-def provider_match_rates(claimed_orders: DataFrame) -> DataFrame:
+def provider_match_rates(outcomes: DataFrame) -> DataFrame:
     """The order-level match rate and latency of each ordering provider."""
-    return claimed_orders.groupBy("provider_name").agg(
+    return outcomes.groupBy("provider_name").agg(
         *match_counts(),
         F.avg("days_to_claim").alias("avg_days"),
         *day_percentiles("days_to_claim", median_days=0.5, p90_days=0.9),
     )
 
 
-def monthly_match_trend(claimed_orders: DataFrame) -> DataFrame:
+def monthly_match_trend(outcomes: DataFrame) -> DataFrame:
     """The order-level match rate and latency of each order month, and its change from the month before."""
     by_month = Window.orderBy("order_month")
     follows_directly = F.add_months(F.lag("order_month").over(by_month), 1) == F.col("order_month")
     change = rate_difference(F.col("match_rate_pct"), F.lag("match_rate_pct").over(by_month))
     return (
-        claimed_orders.groupBy(F.trunc("order_day", "month").alias("order_month"))
+        outcomes.groupBy(F.trunc("order_day", "month").alias("order_month"))
         .agg(*match_counts(), *day_percentiles("days_to_claim", median_days=0.5, p90_days=0.9))
         .withColumn("rate_change", F.when(follows_directly, change))
     )
 
 
-def time_to_claim_curve(claimed_orders: DataFrame, report_date: date, days: int = CLAIM_WINDOW_DAYS) -> DataFrame:
+def time_to_claim_curve(outcomes: DataFrame, report_date: date, days: int = CLAIM_WINDOW_DAYS) -> DataFrame:
     """The Kaplan-Meier estimate of the share of orders billed by each day of the claim window.
 
     An order is followed until its first claim, the report date or the end of its window, so a recent order
     counts for the days that it has had, and not as unfilled.
     """
     span = F.least(F.datediff(F.lit(report_date), "order_day"), F.lit(days))
-    endings = claimed_orders.where(F.col("order_day") <= report_date).select(
+    endings = outcomes.where(F.col("order_day") <= report_date).select(
         F.least("days_to_claim", span).alias("day_number"), flag(F.col("days_to_claim") <= span).alias("claimed")
     )
     all_days = endings.sparkSession.range(days + 1, numPartitions=1).select(F.col("id").cast("int").alias("day_number"))

@@ -63,9 +63,9 @@ def roll_back_order_refresh(spark: SparkSession, output_dir: str) -> DataFrame:
     return table.restore(replaced_version)
 
 
-def compact_table(spark: SparkSession, output_dir: str, table_name: str) -> DataFrame:
-    """Merge the small files that many loads have left in a stored table. Run it between two loads."""
-    return Outputs(spark, output_dir).table(table_name).compact()
+def compact_table(spark: SparkSession, output_dir: str, table_name: str, sort_by: str) -> DataFrame:
+    """Merge and sort the small files that many loads have left in a stored table. Run it between two loads."""
+    return Outputs(spark, output_dir).table(table_name).compact(sort_by)
 
 
 def _unfinished_months(

@@ -27,11 +27,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     return rows.withColumn("place_in_key", place).where("place_in_key = 1").drop("place_in_key")
 
 
-def without_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, for tables in which rows with the same key are exact copies."""
-    return first_per_key(rows, [key], [key])
-
-
 def sorted_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Label each row with its slice. The cuts are sampled, so the labels are materialized to fix them."""
     return materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))

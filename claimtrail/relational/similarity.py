@@ -22,6 +22,11 @@ _TRIGRAM_PATTERN = r"(?s)(?![\x{DC00}-\x{DFFF}])(?=(...))"
 _TOLERANCE = 1e-9
 
 
+def _join_signatures(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Always a shuffle join: Spark sizes a side as it was before its signatures multiplied it."""
+    return left.hint("merge").join(right, list(keys))
+
+
 def _substrings(text: Column, length: Column) -> Column:
     """The distinct substrings of the given length; none if the text is shorter."""
     last_start = F.length(text) - length + 1
@@ -40,12 +45,9 @@ def containment_join(
     def inside(needles: DataFrame, needle: Column, haystacks: DataFrame, haystack: Column) -> DataFrame:
         lengths = F.sequence(F.lit(0), F.lit(_ANCHOR_LENGTH))
         anchors = F.flatten(F.transform(lengths, lambda length: _substrings(haystack, length)))
-        return (
-            needles.withColumn("anchor", F.substring(needle, 1, _ANCHOR_LENGTH))
-            .join(haystacks.withColumn("anchor", F.explode(anchors)), [*keys, "anchor"])
-            .where(haystack.contains(needle))
-            .drop("anchor")
-        )
+        anchored = needles.withColumn("anchor", F.substring(needle, 1, _ANCHOR_LENGTH))
+        candidates = _join_signatures(anchored, haystacks.withColumn("anchor", F.explode(anchors)), ["anchor", *keys])
+        return candidates.where(haystack.contains(needle)).drop("anchor")
 
     first, second = F.col(left_text), F.col(right_text)
     return inside(left, first, right, second).unionByName(inside(right, second, left, first).where(first != second))
@@ -70,9 +72,10 @@ def edit_distance_join(
         if abs(extra - shift) <= max_edits - piece
     ]
     right_probes = [[piece, 0, 0] for piece in range(pieces)]
+    ours = _with_piece_signatures(left, left_text, pieces, left_probes)
+    theirs = _with_piece_signatures(right, right_text, pieces, right_probes)
     return (
-        _with_piece_signatures(left, left_text, pieces, left_probes)
-        .join(_with_piece_signatures(right, right_text, pieces, right_probes), ["signature", *keys])
+        _join_signatures(ours, theirs, ["signature", *keys])
         .withColumn("edits", F.levenshtein(left_text, right_text, max_edits))
         .where(F.col("edits") >= 0)
         .drop("signature")
@@ -115,7 +118,7 @@ def trigram_join(left: DataFrame, right: DataFrame, left_text: str, right_text:
     sizes = F.col("left_size") + F.col("right_size")
     shared = F.size(F.array_intersect(_trigrams(left_text), _trigrams(right_text)))
     similar = (
-        ours.join(theirs, "pair")
+        _join_signatures(ours, theirs, ["pair"])
         .where(F.least("left_room", "right_room") >= sizes * (threshold / (1 + threshold)) - _TOLERANCE)
         .select(left_text, right_text, sizes.alias("sizes"))
         .distinct()
@@ -132,7 +135,7 @@ def _trigrams(text: str) -> Column:
 def _with_trigrams_rarest_first(texts: DataFrame) -> DataFrame:
     grams = texts.withColumn("gram", F.explode(_trigrams("text")))
     return (
-        lookup(grams, grams.groupBy("gram").count(), ["gram"], "inner")
+        lookup(grams, grams.groupBy("gram").count(), ["gram"])
         .groupBy(*texts.columns)
         .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
     )

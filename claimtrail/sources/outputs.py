@@ -117,9 +117,12 @@ class StoredTable(_Versioned):
         of_day = F.col(date_column) == day
         return self.replace_where(rows, of_day, **notes).where(of_day)
 
-    def compact(self) -> DataFrame:
-        """Rewrite the small files that many batches leave behind as a few large ones, and return the table."""
-        return self.replace(self.read().hint("rebalance"), **self._describe()["notes"])
+    def compact(self, sort_by: str) -> DataFrame:
+        """Rewrite the table as large files that each hold one range of a column, and return it.
+
+        If that column rises with time, later upserts of recent rows touch only the last files.
+        """
+        return self.replace(self.read().orderBy(sort_by), **self._describe()["notes"])
 
     def restore(self, version: int) -> DataFrame:
         """Make an earlier version current again without copying rows, and return the table."""

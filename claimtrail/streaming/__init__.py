@@ -5,5 +5,6 @@ release their state. The state therefore lives in stored Parquet tables rather t
 state stores, and every batch updates them in such a way that replaying it changes nothing.
 
 Each job loads the files that are there, returns its table, and continues from that point when called again
-with the same ``output_dir``. With ``poll_interval``, say "4 hours", it keeps running instead.
+with the same ``output_dir``. With ``poll_interval``, say "4 hours", it keeps running instead, with the
+tables that it doesn't stream as they were at its start.
 """

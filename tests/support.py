@@ -40,9 +40,10 @@ def write_tables(folder: Path, **tables: Sequence[dict] | None) -> str:
 
 
 def deliver(source_dir: str, table: str, rows: Sequence[dict]) -> None:
-    """Add one more file to a table that arrives in files."""
+    """Add one more file to a table that arrives in files. It stays hidden until it is whole."""
     folder = Path(source_dir) / f"{table}.parquet"
-    write_file(folder / f"part-{len(list(folder.iterdir()))}.parquet", table, rows)
+    write_file(folder / "_arriving", table, rows)
+    (folder / "_arriving").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
 
 
 def run_sql(source_dir: str | Path, statement: str) -> tuple[list[str], list[tuple]]:

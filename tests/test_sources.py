@@ -123,5 +123,5 @@ def test_append_missing_keeps_the_stored_row(table, pairs):
 def test_compaction_keeps_the_rows_and_the_notes(table, pairs):
     for batch in range(3):
         table.append(pairs((batch, "a")), batch=batch)
-    compacted = table.compact()
+    compacted = table.compact(sort_by="key")
     assert (len(compacted.inputFiles()), compacted.count(), table.note("batch")) == (1, 3, 2)

@@ -1,10 +1,12 @@
 """Every job that has a SQL definition returns exactly its rows, through a plan that scales."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from claimtrail.catalog import JOBS
 from claimtrail.sql_definitions import defined_names
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, plan_of, write_tables
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
 
@@ -14,6 +16,7 @@ JOBS_WITH_FIXED_ROWS = {
     "latency_distribution": 1,
     "volume_rate_correlation": 1,
     "time_to_claim_curve": 181,
+    "claim_window_sensitivity": 6,
     "link_strategy_comparison": 4,
     "unmatched_order_reasons": 5,
     "code_expansion_impact": 1,
@@ -21,6 +24,7 @@ JOBS_WITH_FIXED_ROWS = {
     "name_match_strategies": 1,
     "mapping_enforcement_impact": 1,
     "facility_mapping_coverage": 3,
+    "facility_crosswalk_lift": 3,
     "crosswalk_accuracy_test": 1,
     "scored_match_validation": 1,
     "daily_quality_report": 3,
@@ -32,23 +36,30 @@ JOBS_WITH_FIXED_ROWS = {
 }
 
 
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_sql_on_sample_tables(spark, test_data, name):
-    source_dir = str(test_data / "sf0.001")
-    assert_matches_sql(JOBS[name](spark, source_dir), name, source_dir)
-
-
-@pytest.mark.parametrize("name", DEFINED_JOBS)
-def test_job_matches_its_sql_on_odd_rows(spark, odd_dir, name):
-    result = JOBS[name](spark, odd_dir)
+def check(spark, name: str, tables: str, source_dir: str) -> None:
+    result = JOBS[name](spark, source_dir)
     plan = plan_of(result)
-    assert_matches_sql(result, name, odd_dir)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    assert_matches_sql(result, name, source_dir)
+    if tables == "empty":
+        assert len(result.collect()) == JOBS_WITH_FIXED_ROWS.get(name, 0)
 
 
-@pytest.mark.parametrize(("name", "row_count"), JOBS_WITH_FIXED_ROWS.items())
-def test_summary_keeps_its_rows_without_any_input(spark, make_sources, name, row_count):
-    source_dir = make_sources()
-    result = JOBS[name](spark, source_dir)
-    assert_matches_sql(result, name, source_dir)
-    assert len(result.collect()) == row_count
+@pytest.fixture(scope="module")
+def checks(request, spark, test_data, odd_dir, tmp_path_factory):
+    """Starts the selected cases side by side, since one small job leaves most cores idle."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+    folders = {"sample": str(test_data / "sf0.01"), "odd": odd_dir, "empty": empty_dir}
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(check, spark, **case, source_dir=folders[case["tables"]])
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", DEFINED_JOBS)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_job_matches_its_sql(checks, name, tables):
+    checks[name, tables].result()

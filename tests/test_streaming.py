@@ -1,10 +1,13 @@
 """Every stream ends where its batch definition does, however its rows arrive and wherever it stops."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from claimtrail.catalog import JOBS
+from claimtrail.sources.outputs import Outputs
 from claimtrail.streaming import orders
 from tests.support import assert_matches_sql, deliver, moment, record, rows_of, stopping_before, stored
 
@@ -71,3 +74,20 @@ def test_an_order_falls_overdue_as_the_clock_moves_and_leaves_when_delivered(spa
     assert overdue_after(record(1, expected_delivery_ts=moment("2025-01-20 17:00"))) == []
     assert overdue_after(record(2, order_id=None, load_ts=moment("2025-01-23 08:00"))) == [("O1", 3)]
     assert overdue_after(record(3, order_status="Delivered", load_ts=moment("2025-01-22"))) == []
+
+
+def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, make_sources, output_dir):
+    source_dir = make_sources(order_feed=None)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(orders.incremental_order_load, spark, source_dir, output_dir, poll_interval="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            for key in (1, 2):
+                deliver(source_dir, "order_feed", [record(key, f"O{key}")])
+                while query.isActive and Outputs(spark, output_dir).table("current_orders").version() < key:
+                    query.processAllAvailable()
+        finally:
+            query.stop()
+        assert rows_of(job.result(), "order_id") == [("O1",), ("O2",)]
