@@ -98,7 +98,11 @@ def equipment_claim_lines(sources: Sources, report_date: date, months: int = STU
 
 
 def with_account(lines: DataFrame, sources: Sources) -> DataFrame:
-    """Attach each line's location and billing patient, and its link key. A missing one leaves nulls."""
+    """Attach each line's location and billing patient, and its link key. A missing one leaves nulls.
+
+    The patients grow with the data, so they are joined last and without a hint. The lines of a walk-in
+    account are then on the side of the shuffle that adaptive execution splits.
+    """
     return (
         lines.join(sources.dim_location, "location_key", "left")
         .join(sources.dim_patient, "patient_key", "left")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtrail.relational.lookups import lookup
+from claimtrail.relational.lookups import splittable
 from claimtrail.sources.storage import materialize
 
 SLICE = "sort_slice"
@@ -34,9 +34,13 @@ def sorted_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 def _with_carry(sliced: DataFrame, per_slice: DataFrame, keys: Sequence[str], carry: Column) -> DataFrame:
     """Add ``carry``, an expression over ``per_slice`` that is null in the first slice of each group."""
-    part = F.struct(*keys, SLICE).alias("part_of_group")
-    carried = per_slice.select(part, carry.alias("carry")).where(F.col("carry").isNotNull())
-    return sliced.select("*", part).join(F.broadcast(carried), "part_of_group", "left").drop("part_of_group")
+    group = F.struct(*keys)
+    carried = per_slice.select(SLICE, group.alias("carried_group"), carry.alias("carry")).dropna(subset="carry")
+    return (
+        sliced.join(F.broadcast(carried), SLICE, "left")
+        .withColumn("carry", F.when(group == F.col("carried_group"), F.col("carry")))
+        .drop("carried_group")
+    )
 
 
 def number_rows(rows: DataFrame, name: str, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -75,8 +79,10 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, **fractions:
     Each percentile is named by its keyword. Spark's own exact percentile would gather all distinct values
     of a group in one task; this picks the two values around each percentile by their row numbers.
     """
-    values = rows.select(F.struct(*keys).alias("group"), value).where(F.col(value).isNotNull())
-    numbered = number_rows(values, "place", ["group"], [value])
+    values = materialize(rows.select(*keys, value).dropna(subset=value))
+    group = F.struct(*keys).alias("group")
+    numbered = number_rows(values, "place", keys, [value]).select(group, value, "place")
+    sizes = materialize(values.groupBy(*keys).count()).select(group, "count")
 
     def percentile(fraction: float) -> Column:
         position = (F.col("count") - 1) * fraction
@@ -85,7 +91,7 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, **fractions:
         return below + (above - below) * (position - F.floor(position))
 
     return (
-        lookup(numbered, numbered.groupBy("group").count(), ["group"], "inner")
+        splittable(numbered.join(sizes, "group", "left"))
         .groupBy("group", "count")
         .agg(F.avg(value).alias("mean"), *(percentile(share).alias(name) for name, share in fractions.items()))
         .select("group.*", "count", "mean", *fractions)

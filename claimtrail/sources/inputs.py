@@ -1,5 +1,7 @@
 """Reading the source tables, in batch or as streams, against their declared schemas."""
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail.sources.schemas import SCHEMAS
@@ -16,7 +18,7 @@ class MissingColumnsError(ValueError):
 def conform(rows: DataFrame, name: str) -> DataFrame:
     """Give ``rows`` the declared columns and types of table ``name``, dropping any others.
 
-    Handing the schema to the Parquet reader instead would fill a missing column with nulls, and the
+    Handing the schema to the Parquet reader unchecked would fill a missing column with nulls, and the
     reports would come out empty rather than fail.
     """
     declared = SCHEMAS[name]
@@ -37,6 +39,10 @@ def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
         return conform(spark.table(location.removeprefix(CATALOG_PREFIX)), name)
     if location.endswith(".csv"):
         return spark.read.schema(SCHEMAS[name]).options(**reader_options(spark, location)).csv(location)
+    folder, entry = posixpath.split(location)
+    if Folder(spark, folder or ".").is_parquet_file_with(entry, SCHEMAS[name].names):
+        # Spares the Spark job that would otherwise read the same footer.
+        return spark.read.schema(SCHEMAS[name]).parquet(location)
     return conform(spark.read.parquet(location), name)
 
 

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property, partial
 from typing import TypeVar
@@ -86,6 +86,14 @@ class Folder:
         finally:
             stream.close()
 
+    def is_parquet_file_with(self, name: str, columns: Sequence[str]) -> bool:
+        """Whether the entry is a single Parquet file whose footer lists all the columns."""
+        if not self.is_file(name):
+            return False
+        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._file_system.getConf(), self._hadoop_path(name))
+        return all(map(footer.getFileMetaData().getSchema().containsField, columns))
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all. It must not exist yet."""
         draft, target = self._hadoop_path(f"{name}.{uuid.uuid4().hex}.draft"), self._hadoop_path(name)
@@ -98,7 +106,7 @@ class Folder:
             raise FileExistsError(f"{self.location(name)} was published by another writer")
 
     def _hadoop_path(self, name: str) -> JavaObject:
-        return self._spark._jvm.org.apache.hadoop.fs.Path(self.location(name))
+        return getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.location(name))
 
     @cached_property
     def _file_system(self) -> JavaObject:
