@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtrail.relational.lookups import splittable
+from claimtrail.functions.rules import any_of
 from claimtrail.sources.storage import materialize
 
 SLICE = "sort_slice"
@@ -80,19 +80,20 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, **fractions:
     of a group in one task; this picks the two values around each percentile by their row numbers.
     """
     values = materialize(rows.select(*keys, value).dropna(subset=value))
-    group = F.struct(*keys).alias("group")
-    numbered = number_rows(values, "place", keys, [value]).select(group, value, "place")
-    sizes = materialize(values.groupBy(*keys).count()).select(group, "count")
+    summaries = materialize(values.groupBy(*keys).agg(F.count("*").alias("count"), F.avg(value).alias("mean")))
+    index = F.col("place") - 1
+    positions = {name: (F.col("count") - 1) * fraction for name, fraction in fractions.items()}
 
-    def percentile(fraction: float) -> Column:
-        position = (F.col("count") - 1) * fraction
-        below = F.max(F.when(F.col("place") - 1 == F.floor(position), F.col(value)))
-        above = F.max(F.when(F.col("place") - 1 == F.ceil(position), F.col(value)))
+    def interpolated(position: Column) -> Column:
+        below, above = (F.max(F.when(index == nearest(position), F.col(value))) for nearest in (F.floor, F.ceil))
         return below + (above - below) * (position - F.floor(position))
 
+    group = F.struct(*keys).alias("group")
     return (
-        splittable(numbered.join(sizes, "group", "left"))
-        .groupBy("group", "count")
-        .agg(F.avg(value).alias("mean"), *(percentile(share).alias(name) for name, share in fractions.items()))
-        .select("group.*", "count", "mean", *fractions)
+        number_rows(values, "place", keys, [value])
+        .select(group, value, "place")
+        .join(summaries.select(group, "*"), "group")
+        .where(any_of(F.abs(index - position) < 1 for position in positions.values()))
+        .groupBy(*summaries.columns)
+        .agg(*(interpolated(position).alias(name) for name, position in positions.items()))
     )

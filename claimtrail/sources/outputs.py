@@ -7,7 +7,7 @@ A stopped job publishes nothing, readers never see half a table, and nothing is
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 from typing import Any
@@ -24,8 +24,17 @@ def _data_file(uri: str) -> str:
     return uri.rpartition("/data/")[2]
 
 
+def _sharing_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with the keys of ``rows``. Files outside the range of the first key are skipped."""
+    least, greatest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
+    return stored.where(F.col(keys[0]).between(least, greatest)).join(rows, list(keys), "left_semi")
+
+
 class _Versioned:
-    """A folder with one writer, in which numbered files under ``versions`` describe what lies under ``data``."""
+    """A folder in which numbered files under ``versions`` describe what lies under ``data``.
+
+    It is meant for one writer. A change fails, rather than undo another, if that one was published meanwhile.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
@@ -49,8 +58,8 @@ class _Versioned:
             raise FileNotFoundError(f"Nothing is stored as {self._folder.location(name)}")
         return json.loads(self._folder.read_bytes(name))
 
-    def _publish(self, description: dict[str, Any]) -> None:
-        self._folder.publish_text(f"versions/{self.version() + 1:010d}.json", json.dumps(description))
+    def _publish(self, base: int, description: dict[str, Any]) -> None:
+        self._folder.publish_text(f"versions/{base + 1:010d}.json", json.dumps(description))
 
 
 class StoredTable(_Versioned):
@@ -76,17 +85,18 @@ class StoredTable(_Versioned):
 
     def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table, and return the stored copy."""
-        return self._store(rows, [], notes)
+        return self._store(self.version(), rows, [], notes)
 
     def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
         """Add ``rows``, and return the table."""
-        return self._store(rows, self._describe()["files"] if self.exists() else [], notes)
+        base = self.version()
+        return self._store(base, rows, self._describe(base)["files"] if base else [], notes)
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those ``rows`` whose keys aren't stored."""
         if not self.exists():
             return rows
-        return rows.join(self._sharing_keys(rows, keys), list(keys), "left_anti").select(*rows.columns)
+        return rows.join(_sharing_keys(self.read(), rows, keys), list(keys), "left_anti").select(*rows.columns)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add those ``rows`` whose keys aren't stored yet, and return the table."""
@@ -99,18 +109,18 @@ class StoredTable(_Versioned):
         ``rows`` is read more than once, so materialize it first if it is costly.
         """
         touched, other_files = initial_rows, []
-        if self.exists():
-            touched, other_files = self._split(self._sharing_keys(rows, keys))
-        if touched is not None:
-            rows = rows.unionByName(touched.join(rows, list(keys), "left_anti"))
-        return self._store(rows, other_files, {})
+        if base := self.version():
+            touched, other_files = self._split(base, lambda stored: _sharing_keys(stored, rows, keys))
+        merged = rows if touched is None else rows.unionByName(touched.join(rows, list(keys), "left_anti"))
+        return self._store(base, merged, other_files, {})
 
     def replace_where(self, rows: DataFrame, condition: Column, **notes: Any) -> DataFrame:
         """Put ``rows`` in place of the stored rows that meet ``condition``, and return the table."""
-        if not self.exists():
-            return self.replace(rows, **notes)
-        touched, other_files = self._split(self._with_file().where(condition))
-        return self._store(rows.unionByName(touched.where(~condition.eqNullSafe(True))), other_files, notes)
+        other_files = []
+        if base := self.version():
+            touched, other_files = self._split(base, lambda stored: stored.where(condition))
+            rows = rows.unionByName(touched.where(~condition.eqNullSafe(True)))
+        return self._store(base, rows, other_files, notes)
 
     def record(self, rows: DataFrame, date_column: str, day: date, **notes: Any) -> DataFrame:
         """Make ``rows`` the entries of one day in a history that keeps other days, and return them as stored."""
@@ -122,32 +132,27 @@ class StoredTable(_Versioned):
 
         If that column rises with time, later upserts of recent rows touch only the last files.
         """
-        return self.replace(self.read().orderBy(sort_by), **self._describe()["notes"])
+        base = self.version()
+        return self._store(base, self.read(base).orderBy(sort_by), [], self._describe(base)["notes"])
 
     def restore(self, version: int) -> DataFrame:
         """Make an earlier version current again without copying rows, and return the table."""
-        self._publish(self._describe(version))
+        self._publish(self.version(), self._describe(version))
         return self.read()
 
-    def _with_file(self) -> DataFrame:
-        return self.read().withColumn("stored_file", F.col("_metadata.file_path"))
-
-    def _sharing_keys(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The stored rows with the keys of ``rows``. Files outside the range of the first key are skipped."""
-        least, greatest = rows.agg(F.min(keys[0]), F.max(keys[0])).first()
-        return self._with_file().where(F.col(keys[0]).between(least, greatest)).join(rows, list(keys), "left_semi")
-
-    def _split(self, affected: DataFrame) -> tuple[DataFrame, list[str]]:
+    def _split(self, version: int, find_affected: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
         """All rows of the files that hold an affected row, and the names of the other files."""
-        description = self._describe()
+        stored = self.read(version)
+        affected = find_affected(stored.withColumn("stored_file", F.col("_metadata.file_path")))
+        # Only file names reach this process, and no more of them than the version file lists.
         touched = {_data_file(uri) for (uri,) in affected.select("stored_file").distinct().collect()}
-        other_files = [name for name in description["files"] if name not in touched]
-        return self._scan(sorted(touched), StructType.fromJson(description["schema"])), other_files
+        other_files = [name for name in self._describe(version)["files"] if name not in touched]
+        return self._scan(sorted(touched), stored.schema), other_files
 
     def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
         return self._spark.read.schema(schema).parquet(*map(self._data, names), recursiveFileLookup=True)
 
-    def _store(self, rows: DataFrame, kept_files: Sequence[str], notes: dict[str, Any]) -> DataFrame:
+    def _store(self, base: int, rows: DataFrame, kept_files: Sequence[str], notes: dict[str, Any]) -> DataFrame:
         fresh, writer = uuid.uuid4().hex, rows.write
         if self._folder_column:
             # A copy of the column names the folders, so that each file stays complete on its own.
@@ -156,7 +161,7 @@ class StoredTable(_Versioned):
         writer.parquet(self._data(fresh))
         written = self._scan([fresh], rows.schema)
         files = [*kept_files, *sorted(map(_data_file, written.inputFiles()))]
-        self._publish({"files": files, "schema": rows.schema.jsonValue(), "notes": notes})
+        self._publish(base, {"files": files, "schema": rows.schema.jsonValue(), "notes": notes})
         return self._scan(files, rows.schema) if kept_files else written
 
 
@@ -167,7 +172,7 @@ class StoredModel(_Versioned):
         """Store ``model`` as the current one, and return it."""
         fresh = uuid.uuid4().hex
         model.save(self._data(fresh))
-        self._publish({"folder": fresh})
+        self._publish(self.version(), {"folder": fresh})
         return model
 
     def load(self) -> PipelineModel:

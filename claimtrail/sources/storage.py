@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cached_property, partial
 from typing import TypeVar
 
@@ -15,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 T = TypeVar("T")
 
+_SCRATCH_REMOVALS: ContextVar[ExitStack | None] = ContextVar("scratch_removals", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared working folder. Only a local session may fall back to a temporary one."""
@@ -28,10 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to a new scratch table in the shared folder, which lasts until the application ends.
+    """Write ``rows`` to a new scratch table in the shared folder, and read them back.
 
     The rows then outlive the loss of any executor and carry no lineage. Unlike with a checkpoint, Spark
-    also knows their true size, so it broadcasts them if, and only if, they are small.
+    also knows their true size, so it broadcasts them if, and only if, they are small. The table lasts
+    until the application ends, or the enclosing `scratch_scope` does.
     """
     spark = rows.sparkSession
     scratch = Folder(spark, shared_folder(spark)).new_scratch_folder()
@@ -39,10 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(scratch.location("rows"))
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends, for applications that run for long."""
+    with ExitStack() as removals:
+        removals.callback(_SCRATCH_REMOVALS.reset, _SCRATCH_REMOVALS.set(removals))
+        yield
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
 
@@ -63,10 +76,14 @@ class Folder:
         return f"{self.path}/{name}"
 
     def new_scratch_folder(self) -> "Folder":
-        """Make a subfolder with a fresh name, which is removed when the application ends."""
+        """Make a subfolder with a fresh name, which is removed with its `scratch_scope` or the application."""
         name = f"claimtrail-scratch-{uuid.uuid4().hex}"
-        self._file_system.mkdirs(self._hadoop_path(name))
-        self._file_system.deleteOnExit(self._hadoop_path(name))
+        made = self._hadoop_path(name)
+        self._file_system.mkdirs(made)
+        if removals := _SCRATCH_REMOVALS.get():
+            removals.callback(self._file_system.delete, made, True)
+        else:
+            self._file_system.deleteOnExit(made)
         return Folder(self._spark, self.location(name))
 
     def is_file(self, name: str) -> bool:

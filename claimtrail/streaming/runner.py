@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from claimtrail.sources.outputs import Outputs
+from claimtrail.sources.storage import scratch_scope
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -22,9 +23,14 @@ def run_stream(
     the unfinished batch again, with the same id and rows. If no file has ever arrived, an empty batch
     creates the tables.
     """
+
+    def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            apply_batch(batch, batch_id)
+
     trigger = {"processingTime": poll_interval} if poll_interval else {"availableNow": True}
     query = (
-        stream.writeStream.foreachBatch(apply_batch)
+        stream.writeStream.foreachBatch(apply_and_tidy_up)
         .option("checkpointLocation", outputs.folder.location(f"stream_progress/{result}"))
         .trigger(**trigger)
         .start()

@@ -1,15 +1,17 @@
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from claimtrail.plans import mart, reports
 from claimtrail.sources.inputs import MissingColumnsError, Sources
 from claimtrail.sources.outputs import Outputs
-from claimtrail.sources.storage import Folder, shared_folder
+from claimtrail.sources.storage import Folder, materialize, materialize_together, scratch_scope, shared_folder
 from claimtrail.sources.text_exports import write_export
 from claimtrail.streaming import orders
 from tests.support import assert_matches_sql, frame, rows_of, stopping_before
@@ -62,6 +64,14 @@ def test_default_outputs_lie_apart_in_the_shared_folder(spark):
     assert first != second and first.startswith(shared_folder(spark))
 
 
+def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
+    lasting = materialize(spark.range(3))
+    with scratch_scope():
+        made = [file for rows in materialize_together(spark.range(1), spark.range(2)) for file in rows.inputFiles()]
+    assert made and not any(Path(urlparse(file).path).exists() for file in made)
+    assert lasting.count() == 3
+
+
 def test_a_published_file_is_never_replaced(spark, output_dir):
     folder = Folder(spark, output_dir)
     folder.publish_text("note", "première")
@@ -102,6 +112,20 @@ def test_a_failed_or_stopped_write_leaves_the_table_as_it_was(spark, table, pair
     assert rows_of(table.read()) == [(1, "old")]
 
 
+def test_a_change_fails_rather_than_undo_one_that_overtook_it(table, pairs, monkeypatch):
+    write = DataFrameWriter.parquet
+
+    def overtaken(writer, path):
+        monkeypatch.undo()
+        table.append(pairs((1, "quick")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", overtaken)
+    with pytest.raises(FileExistsError, match="another writer"):
+        table.append(pairs((2, "slow")))
+    assert rows_of(table.read()) == [(1, "quick")]
+
+
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, pairs):
     untouched = table.append(pairs((1, "a"), (2, "b"))).inputFiles()
     table.append(pairs((3, "c"), (4, "d")))
