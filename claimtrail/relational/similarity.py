@@ -111,20 +111,22 @@ def trigram_join(left: DataFrame, right: DataFrame, left_text: str, right_text:
         .agg(F.bool_or("is_left").alias("on_left"), F.bool_or(~F.col("is_left")).alias("on_right"))
     )
     ranked = materialize(_with_trigrams_rarest_first(texts))
-    ours, theirs = (
-        _trigram_signatures(ranked.where(f"on_{side}"), threshold).toDF(text, f"{side}_size", f"{side}_room", "pair")
-        for side, text in (("left", left_text), ("right", right_text))
-    )
-    sizes = F.col("left_size") + F.col("right_size")
-    shared = F.size(F.array_intersect(_trigrams(left_text), _trigrams(right_text)))
-    similar = (
-        _join_signatures(ours, theirs, ["pair"])
-        .where(F.least("left_room", "right_room") >= sizes * (threshold / (1 + threshold)) - _TOLERANCE)
-        .select(left_text, right_text, sizes.alias("sizes"))
+    ours = _trigram_signatures(ranked.where("on_left"), threshold).alias("ours")
+    theirs = _trigram_signatures(ranked.where("on_right"), threshold).alias("theirs")
+    sizes = F.col("ours.size") + F.col("theirs.size")
+    # Each bit in which two masks differ stands for a trigram that only one of the texts has.
+    unshared = F.bit_count(F.col("ours.mask").bitwiseXOR(F.col("theirs.mask")))
+    most_shared = F.least("ours.room", "theirs.room", F.shiftright(sizes - unshared, 1))
+    # Materializing keeps Spark from moving the costly exact test into the join, where a pair recurs.
+    candidates = materialize(
+        _join_signatures(ours, theirs, ["signature"])
+        .where(most_shared >= sizes * (threshold / (1 + threshold)) - _TOLERANCE)
+        .select(F.col("ours.text").alias(left_text), F.col("theirs.text").alias(right_text), sizes.alias("sizes"))
         .distinct()
-        .select(left_text, right_text, (shared / (F.col("sizes") - shared)).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
+        .withColumn("shared", F.size(F.array_intersect(_trigrams(left_text), _trigrams(right_text))))
     )
+    similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
+    similar = candidates.where(similarity >= threshold).select(left_text, right_text, similarity.alias("similarity"))
     return similar.join(left, left_text).join(right, right_text)
 
 
@@ -133,26 +135,31 @@ def _trigrams(text: str) -> Column:
 
 
 def _with_trigrams_rarest_first(texts: DataFrame) -> DataFrame:
+    """Add each text's ``grams`` from the rarest up, and a 64-bit ``mask`` in which each of them sets one bit."""
     grams = texts.withColumn("gram", F.explode(_trigrams("text")))
     return (
         lookup(grams, grams.groupBy("gram").count(), ["gram"])
         .groupBy(*texts.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
+            F.bit_or(F.expr("shiftleft(1L, pmod(hash(gram), 64))")).alias("mask"),
+        )
     )
 
 
 def _trigram_signatures(ranked: DataFrame, threshold: float) -> DataFrame:
-    """Rows of text, trigram count, room and signature, for each way to pick its two rarest shared trigrams.
+    """One row per text and ``signature``, a pair of trigrams that could be the two rarest that it shares.
 
-    The room is the greatest overlap that is still possible given that pick. A text that is so short that
-    one shared trigram may be enough also signs with each trigram alone.
+    ``room`` is the greatest overlap that is still possible given that pair. A text that is so short that one
+    shared trigram may be enough also signs with each trigram alone.
     """
     size = F.size("grams")
     least_overlap = F.ceil(size * threshold - _TOLERANCE).cast("int")
     rarest = F.slice("grams", 1, size - least_overlap + 2)
     partners = F.slice("grams", 1, F.col("place") + (least_overlap <= 1).cast("int"))
     return (
-        ranked.select("text", "grams", F.posexplode(rarest).alias("place", "second"))
-        .select("*", F.explode(partners).alias("first"))
-        .select("text", size, size - F.col("place") + 1, F.xxhash64("first", "second"))
+        ranked.select("text", "mask", "grams", F.posexplode(rarest).alias("place", "second"))
+        .withColumn("first", F.explode(partners))
+        .withColumns({"size": size, "room": size - F.col("place") + 1, "signature": F.xxhash64("first", "second")})
+        .select("text", "mask", "size", "room", "signature")
     )
