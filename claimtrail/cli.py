@@ -26,6 +26,7 @@ _OPTIONS = {
     "sort_by": {"help": "column by which to sort the files, best one that rises with time"},
     "report_date": {**_DAY, "help": "day from which lookbacks are counted"},
     "threshold": {"type": float, "help": "score that a match needs"},
+    "require_timing": {"action": "store_true", "help": "keep only matches served within the claim window"},
     "thresholds": {"type": json.loads, "metavar": "JSON", "help": "alert thresholds by check name"},
     "reload_months": {**_DAY, "nargs": "+", "help": "a day of each month to load again"},
     "months_per_pass": {"type": int, "help": "months to load and publish at a time"},

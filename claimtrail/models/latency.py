@@ -57,8 +57,7 @@ def latency_anomalies(
 
 
 def _monthly_latency(first_claims: DataFrame, report_date: date) -> DataFrame:
-    """Per facility and month, the ``observed`` mean and, given how long its orders were followed, the
-    ``expected`` mean and its ``variance``."""
+    """Per facility and month, the ``observed`` mean, and the one ``expected`` of orders followed that long."""
     orders = materialize(first_claims.select("facility_id", "order_day", "days_to_claim"))
     by_day = Window.orderBy("day_number")
     log_day = F.log1p("day_number")

@@ -140,8 +140,9 @@ def match_evidence(mapped: DataFrame, charges: DataFrame, threshold: float = MAT
         .dropna(subset=keys)
         .select("order_id", *keys, "mapping_points", F.col("first_day").alias("order_day"), "last_day")
     )
-    # A charge without a date is neither in time nor premature, just like one at the end of time.
-    dated = charges.withColumn("service_date", F.coalesce("service_date", F.lit(date.max)))
+    # A charge without a date is neither in time nor premature, just like one that follows every window.
+    after_all_windows = F.date_add(F.lit(date.max), CLAIM_WINDOW_DAYS + 1)
+    dated = charges.withColumn("service_date", F.coalesce("service_date", after_all_windows))
     scoped = dated.withColumn("scope", _scopes("billed_code", any_code=F.lit(True)))
     counted = with_window_totals(
         probes,

@@ -24,10 +24,16 @@ def _match_verdicts(sources: Sources, threshold: float) -> DataFrame:
     return scoring.with_match_verdict(orders, scoring.match_evidence(mapped, charges, threshold))
 
 
-def scored_order_matches(spark: SparkSession, source_dir: str, threshold: float = scoring.MATCH_THRESHOLD) -> DataFrame:
-    """Link current orders to charges through both crosswalks, keeping every pair that scores high enough."""
+def scored_order_matches(
+    spark: SparkSession, source_dir: str, threshold: float = scoring.MATCH_THRESHOLD, require_timing: bool = False
+) -> DataFrame:
+    """Link current orders to charges through both crosswalks, keeping every pair that scores high enough.
+
+    With ``require_timing``, a service outside the claim window never counts, whatever its score.
+    """
     sources = Sources(spark, source_dir)
-    return _matches(feed.current_orders(sources.order_feed), sources, threshold).drop("line_status")
+    matches = _matches(feed.current_orders(sources.order_feed), sources, threshold).drop("line_status")
+    return matches.where(F.col("valid_timing") == 1) if require_timing else matches
 
 
 def scored_match_validation(

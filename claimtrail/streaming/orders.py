@@ -66,8 +66,9 @@ def streaming_overdue_orders(
         )
         overdue.replace(lifecycle.overdue_orders(orders, F.lit(clock).cast("timestamp_ntz")), clock=clock)
 
-    stream = Sources(spark, source_dir).stream("order_feed", files_per_batch)
-    stream = stream.select(*{*feed.REQUIRED_COLUMNS, *feed.VERSION_COLUMNS, *lifecycle.OVERDUE_COLUMNS, "load_ts"})
+    # Spark can't see which columns a batch will use, so the long texts are left out here.
+    needed = {*feed.REQUIRED_COLUMNS, *feed.VERSION_COLUMNS, *lifecycle.OVERDUE_COLUMNS, "load_ts"}
+    stream = Sources(spark, source_dir).stream("order_feed", files_per_batch).select(*sorted(needed))
     return run_stream(stream, apply_batch, outputs, "overdue_orders", poll_interval)
 
 
@@ -91,7 +92,7 @@ def streaming_quality_metrics(
         all_verdicts, (first_day, last_day) = run_together(
             spark,
             partial(checked.append_missing, verdicts.distinct(), ["record_id"]),
-            records.agg(F.min("load_day"), F.max("load_day")).first,
+            records.agg(F.min("load_day").cast("string"), F.max("load_day").cast("string")).first,
         )
         touched = F.col("load_day").between(first_day, last_day)
         metrics.replace_where(quality.load_day_metrics(all_verdicts.where(touched)), touched)

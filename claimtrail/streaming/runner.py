@@ -41,5 +41,5 @@ def run_stream(
         query.stop()
     table = outputs.table(result)
     if not table.exists():
-        apply_batch(outputs.spark.createDataFrame([], stream.schema), _BEFORE_FIRST_BATCH)
+        apply_batch(outputs.spark.range(0).to(stream.schema.toNullable()), _BEFORE_FIRST_BATCH)
     return table.read()

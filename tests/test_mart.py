@@ -34,6 +34,16 @@ def test_scores_are_exact_at_the_threshold(spark, make_sources):
     matches = rows_of(mart.scored_order_matches(spark, source_dir), "crosswalk_id", "transaction_id", "match_score")
     assert matches == [(1, 1, Decimal("0.700")), (1, 2, Decimal("1.000")), (2, 2, Decimal("0.700"))]
     assert rows_of(mart.scored_match_validation(spark, source_dir)) == [(1, 1, 100.0, 1)]
+    assert rows_of(mart.scored_order_matches(spark, source_dir, require_timing=True), "transaction_id") == [(2,), (2,)]
+
+
+def test_an_undated_charge_is_not_in_time_even_for_an_order_on_the_last_possible_day(spark, make_sources):
+    tables = clinic(
+        order_feed=[record(1, order_date="9999-12-31 00:00:00")],
+        patient_crosswalk=[mapping(1, 1, 1, "0.80")],
+        fact_transactions=[line(1, None)],
+    )
+    assert rows_of(mart.scored_match_validation(spark, make_sources(**tables))) == [(1, 0, 0.0, 0)]
 
 
 @pytest.mark.parametrize("threshold", [0.32, 0.92])

@@ -9,7 +9,7 @@ import pytest
 from claimtrail.catalog import JOBS
 from claimtrail.sources.outputs import Outputs
 from claimtrail.streaming import orders
-from tests.support import assert_matches_sql, deliver, moment, record, rows_of, stopping_before, stored
+from tests.support import assert_matches_sql, day, deliver, moment, record, rows_of, stopping_before, stored
 
 # Each job with the sources that it streams and the tables that a batch writes.
 STREAMS = {
@@ -76,6 +76,12 @@ def test_an_order_falls_overdue_as_the_clock_moves_and_leaves_when_delivered(spa
     assert overdue_after(record(3, order_status="Delivered", load_ts=moment("2025-01-22"))) == []
 
 
+def test_placeholder_load_days_are_counted_like_any_other(spark, make_sources):
+    feed = [record(1, load_ts=moment("0001-01-02")), record(2, load_ts=moment("9999-12-31"))]
+    metrics = orders.streaming_quality_metrics(spark, make_sources(order_feed=feed))
+    assert rows_of(metrics, "load_day", "record_count") == [(day("0001-01-02"), 1), (day("9999-12-31"), 1)]
+
+
 def test_a_polling_stream_picks_up_files_until_it_is_stopped(spark, make_sources, output_dir):
     source_dir = make_sources(order_feed=None)
     with ThreadPoolExecutor(1) as pool:
