@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.defaults import CLAIM_WINDOW_DAYS
+from claimtrail.relational.pairs import pair_join
 
 EVER_BEFORE = Window.unboundedPreceding
 EVER_AFTER = Window.unboundedFollowing
@@ -32,13 +33,13 @@ def line_count(where: Column | None = None, first_day: int = 0, last_day: int =
     return WindowTotal(F.sum, F.lit(1) if where is None else F.when(where, 1), first_day, last_day)
 
 
-def period_of(day: Column | str, days: int = CLAIM_WINDOW_DAYS) -> Column:
+def _period_of(day: Column | str, days: int = CLAIM_WINDOW_DAYS) -> Column:
     """The number of the calendar period that holds a day. A claim window touches at most two periods."""
     return F.floor(F.unix_date(day) / (days + 1))
 
 
 def _periods_between(first_day: Column | str, last_day: Column | str, days: int) -> Column:
-    return F.explode(F.sequence(period_of(first_day, days), period_of(last_day, days)))
+    return F.explode(F.sequence(_period_of(first_day, days), _period_of(last_day, days)))
 
 
 def outermost_days(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +49,7 @@ def outermost_days(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     lines, it holds the last one of the first period or the first one of the second.
     """
     ends = F.array_distinct(F.array(F.min("service_date"), F.max("service_date")))
-    periods = lines.groupBy(*keys, period_of("service_date")).agg(ends.alias("ends"))
+    periods = lines.groupBy(*keys, _period_of("service_date")).agg(ends.alias("ends"))
     return periods.select(*keys, F.explode("ends").alias("service_date"))
 
 
@@ -76,7 +77,7 @@ def with_first_claim(
     ).withColumn("period", _periods_between("span_start", "service_date", days))
     in_span = [
         *(F.col(f"orders.{key}") == F.col(f"spans.{key}") for key in keys),
-        period_of("order_day", days) == F.col("period"),
+        _period_of("order_day", days) == F.col("period"),
         F.col("order_day").between(F.col("span_start"), F.col("service_date")),
     ]
     return (
@@ -124,12 +125,12 @@ def window_pairs(
 ) -> DataFrame:
     """Each order row with every line 0 to ``days`` days later, and their ``days_to_claim``.
 
-    For results that must list the pairs. An order meets only the lines of two periods, and in an inner
-    join adaptive execution can split a hot key on both sides.
+    For results that must list the pairs. An order meets only the lines of two periods, and the pairs of a
+    hot key are spread over many tasks.
     """
+    orders = orders.withColumn("period", _periods_between("order_day", F.date_add("order_day", days), days))
     return (
-        orders.withColumn("period", _periods_between("order_day", F.date_add("order_day", days), days))
-        .join(lines.withColumn("period", period_of("service_date", days)), [*keys, "period"])
+        pair_join(orders, lines.withColumn("period", _period_of("service_date", days)), [*keys, "period"])
         .withColumn("days_to_claim", F.datediff("service_date", "order_day"))
         .where(F.col("days_to_claim").between(0, days))
         .drop("period")

@@ -27,6 +27,7 @@ from claimtrail.operators.claim_windows import (
 )
 from claimtrail.operators.extracts import claim_extract, distinct_orders
 from claimtrail.sources.inputs import Sources
+from claimtrail.sources.storage import materialize_together
 
 FIRST_CLAIM_COLUMNS = (
     "order_number", "order_day", "patient_id", "facility_id", "provider_name", "link_key",
@@ -68,9 +69,11 @@ def compare_with_baseline(verdicts: DataFrame, label: str) -> DataFrame:
 
 def order_claim_pairs(orders: DataFrame, lines: DataFrame, days: int = CLAIM_WINDOW_DAYS) -> DataFrame:
     """Each order row with every line in its window, or once with nulls if there is none."""
-    orders = orders.select("order_number", "order_day", "provider_name", "facility_state", "facility_name", "link_key")
     details = ["transaction_id", "service_date", "procedure_code"]
-    lines = lines.select("link_key", *details)
+    orders, lines = materialize_together(
+        orders.select("order_number", "order_day", "provider_name", "facility_state", "facility_name", "link_key"),
+        lines.select("link_key", *details),
+    )
     unmatched = with_first_claim(orders, lines, days=days).where("NOT matched").select(*orders.columns)
     paired = flag(F.col("days_to_claim").isNotNull())
     return (

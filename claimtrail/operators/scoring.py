@@ -18,19 +18,13 @@ from claimtrail.functions.rates import total
 from claimtrail.functions.rules import first_label, flag
 from claimtrail.functions.statuses import is_charge, is_denied, is_paid, is_window_open
 from claimtrail.functions.text import fold
-from claimtrail.operators.claim_windows import (
-    EVER_AFTER,
-    EVER_BEFORE,
-    WindowTotal,
-    line_count,
-    period_of,
-    with_window_totals,
-)
+from claimtrail.operators.claim_windows import EVER_AFTER, EVER_BEFORE, WindowTotal, line_count, with_window_totals
 from claimtrail.operators.coverage import included_codes
 from claimtrail.operators.extracts import coded_lines
 from claimtrail.operators.matching import match_counts
-from claimtrail.relational.lookups import having_keys, splittable
+from claimtrail.relational.lookups import having_keys
 from claimtrail.relational.ordering import first_per_key
+from claimtrail.relational.pairs import pair_join
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.storage import materialize
 
@@ -87,21 +81,28 @@ def mapped_orders(orders: DataFrame, sources: Sources) -> DataFrame:
     )
 
 
+def _code_scope(code: str) -> Column:
+    return F.concat(F.lit("="), code)
+
+
+def _scopes(code: str, any_code: Column) -> Column:
+    """Generator: the scope of one code and, where ``any_code`` holds, the scope of all codes; else nulls."""
+    return F.explode(F.array(_code_scope(code), F.when(any_code, _ALL_CODES)))
+
+
 def scored_matches(mapped: DataFrame, charges: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Every pair of a mapped order and a charge in its account that reaches the threshold.
 
-    An order first picks the cells of its account, by code and period, in which a charge could pass, and
-    meets only the charges in those. That spreads a busy account and skips the pairs that can't pass.
+    An order meets only the charges with its own code, unless its mapping is confident enough to pass with
+    another. The pairs of a busy account are spread over many tasks.
     """
-    charges = charges.withColumn("cell", F.struct("billed_code", period_of("service_date").alias("period")))
-    same_code = F.col("cell.billed_code") == F.col("hcpcs_code")
-    near_in_time = F.col("cell.period").between(period_of("first_day"), period_of("last_day"))
+    scope = F.when(_passes(False, True, threshold), _ALL_CODES).otherwise(_code_scope("hcpcs_code"))
+    hopeful = materialize(_with_mapping_points(mapped).where(_passes(True, True, threshold)).withColumn("scope", scope))
+    scoped = charges.withColumn("scope", _scopes("billed_code", any_code=F.lit(True)))
+    same_code = F.col("billed_code") == F.col("hcpcs_code")
     in_time = F.col("service_date").between(F.col("first_day"), F.col("last_day"))
     return (
-        _with_mapping_points(mapped)
-        .join(splittable(charges.select(*_ACCOUNT, "cell").distinct()), list(_ACCOUNT))
-        .where(_passes(same_code, near_in_time, threshold))
-        .join(charges, [*_ACCOUNT, "cell"])
+        pair_join(hopeful, scoped, [*_ACCOUNT, "scope"])
         .where(_passes(same_code, in_time, threshold))
         .select(
             "order_id",
@@ -122,11 +123,6 @@ def scored_matches(mapped: DataFrame, charges: DataFrame, threshold: float = MAT
     )
 
 
-def _scopes(code: str, any_code: Column) -> Column:
-    """Generator: the scope of one code and, where ``any_code`` holds, the scope of all codes; else nulls."""
-    return F.explode(F.array(F.concat(F.lit("="), code), F.when(any_code, _ALL_CODES)))
-
-
 def match_evidence(mapped: DataFrame, charges: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Per order with `scored_matches`, how many of them are ``premature``: served before it was placed.
 

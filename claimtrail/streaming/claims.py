@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimtrail.defaults import CLAIM_WINDOW_DAYS, REPORT_DATE
 from claimtrail.operators import changes, extracts
 from claimtrail.operators.claim_windows import window_pairs
+from claimtrail.relational.lookups import having_keys
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.outputs import Outputs
 from claimtrail.sources.storage import materialize, materialize_together, run_together
@@ -70,9 +71,9 @@ def _pairs_with_earlier_rows(
         new_orders.sparkSession, new_orders.agg(F.min("order_day")).first, new_lines.agg(F.min("service_date")).first
     )
     earliest_order_day = first_service_date and first_service_date - timedelta(days=CLAIM_WINDOW_DAYS)
-    return window_pairs(new_orders, old_lines.where(F.col("service_date") >= first_order_day)).unionByName(
-        window_pairs(old_orders.where(F.col("order_day") >= earliest_order_day), new_lines)
-    )
+    open_orders = having_keys(old_orders.where(F.col("order_day") >= earliest_order_day), new_lines, ["link_key"])
+    recent_lines = old_lines.where(F.col("service_date") >= first_order_day)
+    return window_pairs(new_orders, recent_lines).unionByName(window_pairs(open_orders, new_lines))
 
 
 def streaming_order_claim_matches(

@@ -1,13 +1,14 @@
 """The building blocks against brute force, with groups that span many partitions."""
 
 import random
+from collections import Counter
 from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from claimtrail.relational import components, ordering, similarity
+from claimtrail.relational import components, ordering, pairs, similarity
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -57,6 +58,15 @@ def test_distribution_interpolates_like_numpy(spark, skewed):
     assert_same_rows(rows_of(ordering.distribution(rows, ["key"], "value", median=0.5, high=0.93)), expected)
 
 
+def test_pair_join_lists_each_pair_once_and_spreads_those_of_a_hot_key(spark, skewed):
+    ours, theirs = [(key,) for key, _, _ in skewed[:300]] + [("unpaired",)] * 60, skewed[200:]
+    left, right = frame(spark, ours, "key string"), frame(spark, theirs, "key string, value double, id long")
+    result = rows_of(pairs.pair_join(left, right, ["key"], tile_rows=30).withColumn("task", F.spark_partition_id()))
+    expected = [row for (key,) in ours for row in theirs if key is not None and key == row[0]]
+    assert_same_rows([row[:-1] for row in result], expected)
+    assert max(Counter(row[-1] for row in result).values()) < len(expected) / 4
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     dice = random.Random(2)
     nodes = dice.sample(range(-500, 500), 1000)
