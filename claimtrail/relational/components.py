@@ -32,6 +32,22 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     ``nodes`` has an integer column ``node``; ``edges`` has ``node`` and ``neighbour``.
     """
+    labelled, merged = nodes.withColumn("component", F.col("node")), _contract(edges)
+    return labelled if merged is None else _follow(labelled, "component", merged)
+
+
+def least_members(edges: DataFrame) -> DataFrame:
+    """For each ``node`` with an edge to another, the least node that it is connected to, as ``component``."""
+    merged = _contract(edges)
+    if merged is None:
+        return edges.select("node", F.col("neighbour").alias("component")).limit(0)
+    merged = materialize(merged)
+    least = merged.groupBy("target").agg(F.min("source").alias("component"))
+    return materialize(lookup(merged, least, ["target"]).select(F.col("source").alias("node"), "component"))
+
+
+def _contract(edges: DataFrame) -> DataFrame | None:
+    """For each ``source`` node with an edge, the ``target`` that its whole group shrinks to; None without edges."""
     passes = []
     edges = materialize(_proper_edges(edges))
     while not edges.isEmpty():
@@ -39,14 +55,13 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         passes.append(merges)
         edges = materialize(_proper_edges(_follow(_follow(edges, "node", merges), "neighbour", merges)))
 
-    labelled = nodes.withColumn("component", F.col("node"))
     if not passes:
-        return labelled
+        return None
     # Later passes are smaller, so composing backwards touches the full node list only once.
     final = passes.pop()
     for merges in reversed(passes):
         final = _follow(merges, "target", final)
-    return _follow(labelled, "component", final)
+    return final
 
 
 def _proper_edges(edges: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ class _Versioned:
         return json.loads(self._folder.read_bytes(name))
 
     def _publish(self, base: int, description: dict[str, Any]) -> None:
-        self._folder.publish_text(f"versions/{base + 1:010d}.json", json.dumps(description))
+        self._folder.publish(f"versions/{base + 1:010d}.json", json.dumps(description).encode())
 
 
 class StoredTable(_Versioned):

@@ -1,12 +1,14 @@
 """Storage that every executor can reach, for small control files and intermediate results."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cached_property, partial
+from functools import cache, cached_property, partial
 from typing import TypeVar
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 T = TypeVar("T")
 
@@ -27,8 +30,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="claimtrail-"))
-    return context.getCheckpointDir()
+    return _folder_of_local_sessions()
+
+
+@cache
+def _folder_of_local_sessions() -> str:
+    folder = tempfile.mkdtemp(prefix="claimtrail-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -38,10 +47,37 @@ def materialize(rows: DataFrame) -> DataFrame:
     also knows their true size, so it broadcasts them if, and only if, they are small. The table lasts
     until the application ends, or the enclosing `scratch_scope` does.
     """
-    spark = rows.sparkSession
-    scratch = Folder(spark, shared_folder(spark)).new_scratch_folder()
+    return _write_and_read(rows, scratch_folder(rows.sparkSession))
+
+
+def materialize_outcome(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the small outcome of a computation of many steps, and free the disk that the steps took.
+
+    The shuffle files of a step go as soon as it ends, and its scratch tables once the outcome is safe.
+    """
+    scratch = scratch_folder(spark)
+    with ExitStack() as stack:
+        stack.callback(spark.conf.set, _SHUFFLE_CLEANUP_SETTING, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        stack.enter_context(scratch_scope())
+        return _write_and_read(build(), scratch)
+
+
+def _write_and_read(rows: DataFrame, scratch: "Folder") -> DataFrame:
     rows.write.parquet(scratch.location("rows"))
-    return spark.read.schema(rows.schema).parquet(scratch.location("rows"))
+    return rows.sparkSession.read.schema(rows.schema).parquet(scratch.location("rows"))
+
+
+def scratch_folder(spark: SparkSession) -> "Folder":
+    """A new subfolder of the shared folder, which is removed with its `scratch_scope` or the application."""
+    return Folder(spark, shared_folder(spark)).new_scratch_folder(_SCRATCH_REMOVALS.get())
+
+
+def application_file(spark: SparkSession, name: str, content: bytes) -> str:
+    """Store a small file that executors may fetch until the application ends, and return its address."""
+    folder = Folder(spark, shared_folder(spark)).new_scratch_folder(None)
+    folder.publish(name, content)
+    return folder.uri(name)
 
 
 @contextmanager
@@ -75,12 +111,16 @@ class Folder:
         """The full path of an entry."""
         return f"{self.path}/{name}"
 
-    def new_scratch_folder(self) -> "Folder":
-        """Make a subfolder with a fresh name, which is removed with its `scratch_scope` or the application."""
+    def uri(self, name: str) -> str:
+        """The address of an entry, with the scheme of its file system."""
+        return self._file_system.makeQualified(self._hadoop_path(name)).toUri().toASCIIString()
+
+    def new_scratch_folder(self, removals: ExitStack | None) -> "Folder":
+        """Make a subfolder with a fresh name, which is removed when ``removals`` or else the application ends."""
         name = f"claimtrail-scratch-{uuid.uuid4().hex}"
         made = self._hadoop_path(name)
         self._file_system.mkdirs(made)
-        if removals := _SCRATCH_REMOVALS.get():
+        if removals:
             removals.callback(self._file_system.delete, made, True)
         else:
             self._file_system.deleteOnExit(made)
@@ -111,12 +151,12 @@ class Folder:
         footer = reader.readFooter(self._file_system.getConf(), self._hadoop_path(name))
         return all(map(footer.getFileMetaData().getSchema().containsField, columns))
 
-    def publish_text(self, name: str, text: str) -> None:
-        """Create a small text file that appears whole or not at all. It must not exist yet."""
+    def publish(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all. It must not exist yet."""
         draft, target = self._hadoop_path(f"{name}.{uuid.uuid4().hex}.draft"), self._hadoop_path(name)
         stream = self._file_system.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._file_system.exists(target) or not self._file_system.rename(draft, target):

@@ -102,7 +102,7 @@ def plan_of(result: DataFrame) -> str:
 @contextmanager
 def stopping_before(table: str, after_versions: int = 0) -> Iterator[None]:
     """Expect the enclosed job to stop when it has written rows for ``table`` but not yet published them."""
-    publish, allowed = Folder.publish_text, iter(range(after_versions))
+    publish, allowed = Folder.publish, iter(range(after_versions))
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:
         if folder.path.endswith(f"/{table}") and next(allowed, None) is None:
@@ -110,7 +110,7 @@ def stopping_before(table: str, after_versions: int = 0) -> Iterator[None]:
         publish(folder, name, text)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(Folder, "publish_text", publish_or_stop)
+        patch.setattr(Folder, "publish", publish_or_stop)
         yield
 
 

@@ -74,9 +74,9 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
 
 def test_a_published_file_is_never_replaced(spark, output_dir):
     folder = Folder(spark, output_dir)
-    folder.publish_text("note", "première")
+    folder.publish("note", "première".encode())
     with pytest.raises(FileExistsError):
-        folder.publish_text("note", "second")
+        folder.publish("note", b"second")
     assert folder.read_bytes("note").decode() == "première"
 
 
