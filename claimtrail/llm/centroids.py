@@ -5,11 +5,12 @@ All vectors have length 1, and a distance is one minus a cosine, which is half t
 
 import numpy as np
 
+from claimtrail.llm.ragged import Ragged
 from claimtrail.llm.vectors import unit_rows
 
 _BLOCK_ROWS = 256
-_SPLIT_ROUNDS = 6
-_REFINING_ROUNDS = 3
+_SPLIT_PASSES = 6
+_REFINING_PASSES = 5
 _GRAPH_DEGREE = 16
 _BEAM = 16
 # Keeps the ratio of two distances finite for a vector that is a centroid itself.
@@ -21,24 +22,32 @@ def _blocks(rows: np.ndarray) -> list[np.ndarray]:
 
 
 def _split_evenly(vectors: np.ndarray, parts: int) -> list[np.ndarray]:
-    """The means of ``parts`` clusters of equal size, found by two-means splits that must keep the balance."""
+    """The centres of ``parts`` clusters of equal size, found by two-means splits that must keep the balance."""
     if parts == 1:
-        return [vectors.mean(axis=0)]
+        # One stray member would pull a mean out of a tight cluster, and leave that to the other centroids.
+        return [np.median(vectors, axis=0)]
     cut, direction = len(vectors) * (parts // 2) // parts, vectors[-1] - vectors[0]
-    for _ in range(_SPLIT_ROUNDS):
+    for _ in range(_SPLIT_PASSES):
         lower, upper = np.split(vectors[np.argsort(vectors @ direction, kind="stable")], [cut])
         direction = upper.mean(axis=0) - lower.mean(axis=0)
     return _split_evenly(lower, parts // 2) + _split_evenly(upper, parts - parts // 2)
 
 
 def balanced_centroids(sample: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` different centroids, each of which is the nearest for about as many of the ``sample``."""
-    centroids = unit_rows(np.array(_split_evenly(sample, min(count, len(sample)))))
-    for _ in range(_REFINING_ROUNDS):
+    """Up to ``count`` centroids, each of which is the nearest for about as many of the ``sample``.
+
+    As in k-means, each pass regroups the sample by its nearest centroid. It then deals the centroids out anew by
+    the sizes of the groups, so that a group that has grown is split, and one that has dwindled is given up.
+    """
+    count = min(count, len(sample))
+    centroids = unit_rows(np.array(_split_evenly(sample, count)))
+    for _ in range(_REFINING_PASSES):
         homes = np.concatenate([(block @ centroids.T).argmax(axis=1) for block in _blocks(sample)])
-        sums = np.zeros_like(centroids)
-        np.add.at(sums, homes, sample)
-        centroids = unit_rows(sums[np.unique(homes)])
+        groups = Ragged.gathered([(homes, np.arange(len(sample)))], count)
+        shares, remainders = np.divmod(groups.lengths * count, len(sample))
+        shares[np.argsort(-remainders, kind="stable")[: count - shares.sum()]] += 1
+        centres = [_split_evenly(sample[members], share) for members, share in zip(groups, shares) if share]
+        centroids = unit_rows(np.vstack(centres))
     return centroids
 
 

@@ -39,8 +39,8 @@ def words_without_repeats(texts: Texts, width: int) -> dict[int, list[str]]:
 def base_counts(text: str | None) -> tuple[int, int, int, int, int, bool]:
     own = words(text)
     lines = [line for line in (text or "").split("\n") if words(line)]
-    triples = Counter(windows(own, 3))
-    repeated = {start + step for start, triple in enumerate(windows(own, 3)) if triples[triple] > 1 for step in range(3)}
+    found = Counter(windows(own, 3))
+    repeated = {start + step for start, triple in enumerate(windows(own, 3)) if found[triple] > 1 for step in range(3)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     failed = len(own) < 50 or 100 * len(repeated) > 50 * len(own)
     return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated), failed
