@@ -118,11 +118,12 @@ def judge_quality(
         if not profiles:
             return words.counts, *counts, repeat_words, failed, ~failed, *[[None] * len(batch)] * 3
         distances, excess = _compare(words, profiles, limits)
-        nearest = excess.argmin(axis=0)
+        fits = (excess <= 1).all(axis=1)
+        nearest = np.lexsort((excess.sum(axis=1), ~fits), axis=0)[0]
         languages = np.array([profile.language for profile in profiles], object)[nearest]
         to_nearest = distances[nearest, :, np.arange(len(batch))].T
         findings = [pa.array(found, mask=is_short) for found in (languages, *to_nearest)]
-        return words.counts, *counts, repeat_words, failed, ~failed & (excess.min(axis=0) <= 1), *findings
+        return words.counts, *counts, repeat_words, failed, ~failed & fits.any(axis=0), *findings
 
     return add_columns(documents, judge, _VERDICTS, text_column())
 
@@ -138,7 +139,7 @@ def jensen_shannon_distance(shares: np.ndarray, other_shares: np.ndarray) -> np.
 
 
 def _compare(words: Words, profiles: Sequence[LanguageProfile], limits: QualityLimits) -> tuple[np.ndarray, np.ndarray]:
-    """The distances by profile, kind and text; and by profile and text, the worse of their ratios to the limits."""
+    """The distances, and their ratios to the limits, by profile, kind of histogram and text."""
     vocabulary = sorted({word for profile in profiles for word in profile.word_shares})
     places = pc.index_in(pc.ascii_lower(words.strings()), pa.array(vocabulary, pa.string())).fill_null(len(vocabulary))
     word_counts = Ragged(places.to_numpy(), words.offsets).histograms(len(vocabulary) + 1)
@@ -157,7 +158,7 @@ def _compare(words: Words, profiles: Sequence[LanguageProfile], limits: QualityL
             by_chance = (len(usual) - 1) / (8 * np.log(2) * np.maximum(counts.sum(axis=1), 1))
             distances[number, kind] = jensen_shannon_distance(_shares(counts), np.array(usual))
             excess[number, kind] = distances[number, kind] / np.sqrt(limit**2 + by_chance)
-    return distances, excess.max(axis=1)
+    return distances, excess
 
 
 def _base_counts(words: Words) -> tuple[np.ndarray, np.ndarray, list[int], np.ndarray]:
