@@ -99,6 +99,8 @@ def write_token_files(
     spark = documents.sparkSession
     definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
     target = Folder(spark, folder)
+    if target.last_match("manifest"):
+        raise FileExistsError(f"{target.location('manifest')} already exists")
     files_uri = target.uri("sequences")
 
     def file_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
