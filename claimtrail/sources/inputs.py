@@ -1,12 +1,12 @@
 """Reading the source tables, in batch or as streams, against their declared schemas."""
 
-import posixpath
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtrail.sources.schemas import SCHEMAS
-from claimtrail.sources.storage import Folder
-from claimtrail.sources.text_exports import reader_options
+from claimtrail.sources.schemas import READABLE, SCHEMAS
+from claimtrail.sources.storage import Folder, parquet_columns
+from claimtrail.sources.text_exports import read_strictly
 
 CATALOG_PREFIX = "catalog:"
 
@@ -15,35 +15,42 @@ class MissingColumnsError(ValueError):
     """A source table lacks columns that its declared schema requires."""
 
 
+def _require_columns(name: str, found: Collection[str], place: str = "") -> None:
+    if missing := [column for column in READABLE[name].names if column not in found]:
+        raise MissingColumnsError(f"Source table {name} lacks the columns: {', '.join(missing)}{place}")
+
+
 def conform(rows: DataFrame, name: str) -> DataFrame:
-    """Give ``rows`` the declared columns and types of table ``name``, dropping any others.
+    """Give ``rows`` the declared columns and types of table ``name``, dropping any others."""
+    if rows.schema == READABLE[name]:
+        return rows
+    _require_columns(name, {column.lower() for column in rows.columns})
+    return rows.to(READABLE[name])
+
 
-    Handing the schema to the Parquet reader unchecked would fill a missing column with nulls, and the
-    reports would come out empty rather than fail.
+def _check_files(spark: SparkSession, name: str, uris: Sequence[str]) -> None:
+    """Fail unless each Parquet file has every declared column, in its footer or as a partition folder.
+
+    The reader would fill a missing column with nulls, and the file's rows would drop out of the reports unnoticed.
     """
-    declared = SCHEMAS[name]
-    if rows.schema == declared:
-        return rows
-    found = {column.lower() for column in rows.columns}
-    if missing := [column for column in declared.names if column not in found]:
-        raise MissingColumnsError(f"Source table {name} lacks the columns: {', '.join(missing)}")
-    return rows.to(declared)
+    for uri, columns in zip(uris, parquet_columns(spark, uris)):
+        partitions = {folder.partition("=")[0].lower() for folder in uri.split("/") if "=" in folder}
+        _require_columns(name, columns | partitions, f" (in {uri})")
 
 
 def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Read the source table ``name`` from ``catalog:<table>``, a path that ends in ``.csv``, or Parquet.
 
-    Text files are checked as they are read: a wrong header or an unparsable record fails the job.
+    A column that any file lacks fails the job. Text files are checked as they are read.
     """
+    declared = READABLE[name]
     if location.startswith(CATALOG_PREFIX):
         return conform(spark.table(location.removeprefix(CATALOG_PREFIX)), name)
     if location.endswith(".csv"):
-        return spark.read.schema(SCHEMAS[name]).options(**reader_options(spark, location)).csv(location)
-    folder, entry = posixpath.split(location)
-    if Folder(spark, folder or ".").is_parquet_file_with(entry, SCHEMAS[name].names):
-        # Spares the Spark job that would otherwise read the same footer.
-        return spark.read.schema(SCHEMAS[name]).parquet(location)
-    return conform(spark.read.parquet(location), name)
+        return read_strictly(spark.read, location, declared)
+    rows = spark.read.schema(declared).parquet(location)
+    _check_files(spark, name, rows.inputFiles())
+    return conform(rows, name)
 
 
 class Sources:
@@ -58,6 +65,7 @@ class Sources:
         self.spark = spark
         self._folder = Folder(spark, place)
         self._tables = {name: conform(rows, name) for name, rows in tables.items()}
+        self._checked_files: dict[str, set[str]] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -66,8 +74,12 @@ class Sources:
             self._tables[name] = read_source(self.spark, name, self._location(name))
         return self._tables[name]
 
+    def with_tables(self, **tables: DataFrame) -> "Sources":
+        """The same sources, in which these DataFrames stand in for their tables."""
+        return Sources(self.spark, self._folder.path, **{**self._tables, **tables})
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A table as a stream of its arriving files. Its columns are checked if any file is there yet."""
+        """A table as a stream of its arriving files. Call `check_arrivals` before each of its batches."""
         location, reader = self._location(name), self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -79,11 +91,18 @@ class Sources:
         # A file stream watches a folder or a pattern, so a lone file is given as a pattern.
         watched = self._folder.location(f"{{{entry}}}") if is_lone_file else location
         if entry.endswith(".csv"):
-            return reader.schema(SCHEMAS[name]).options(**reader_options(self.spark, location)).csv(watched)
-        if is_lone_file or self._folder.last_match(f"{entry}/[^_.]*"):
-            read_source(self.spark, name, location)
+            return read_strictly(reader, watched, SCHEMAS[name])
+        self._checked_files[name] = set()
+        self.check_arrivals()
         return reader.schema(SCHEMAS[name]).parquet(watched).select(*SCHEMAS[name].names)
 
+    def check_arrivals(self) -> None:
+        """Fail if a Parquet file that a streamed table has gained since the last call lacks a column."""
+        for name, checked in self._checked_files.items():
+            present = set(self.spark.read.schema(SCHEMAS[name]).parquet(self._location(name)).inputFiles())
+            _check_files(self.spark, name, sorted(present - checked))
+            self._checked_files[name] = present
+
     def _location(self, name: str) -> str:
         if self._folder.path.startswith(CATALOG_PREFIX):
             return f"{self._folder.path}.{name}"

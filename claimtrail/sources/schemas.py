@@ -200,3 +200,9 @@ SCHEMAS = {
     "patient_crosswalk": PATIENT_CROSSWALK,
     "code_reference": CODE_REFERENCE,
 }
+
+# Decisions by staff on a pair of records. They come in files of their own, not as source tables.
+PATIENT_DECISIONS = _schema(decision_id=ID, patient_id=ID, patient_key=ID, confirmed=BOOL, decided_ts=MOMENT)
+FACILITY_DECISIONS = _schema(decision_id=ID, facility_id=ID, location_key=ID, confirmed=BOOL, decided_ts=MOMENT)
+
+READABLE = {**SCHEMAS, "patient_decisions": PATIENT_DECISIONS, "facility_decisions": FACILITY_DECISIONS}

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FOOTER_READERS = 32
 
 T = TypeVar("T")
 
@@ -90,7 +91,7 @@ def scratch_scope() -> Iterator[None]:
 
 def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks don't idle the cluster."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
 
@@ -100,6 +101,26 @@ def materialize_together(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, *(partial(materialize, frame) for frame in frames))
 
 
+def parquet_columns(spark: SparkSession, uris: Sequence[str]) -> list[frozenset[str]]:
+    """The lower-case column names in the footer of each Parquet file. Many footers are read at once."""
+    java = partial(getattr, spark._jvm)
+    path, address = java("org.apache.hadoop.fs.Path"), java("java.net.URI")
+    read_footer = java("org.apache.parquet.hadoop.ParquetFileReader").readFooter
+    schema_only = java("org.apache.parquet.format.converter.ParquetMetadataConverter").SKIP_ROW_GROUPS
+    settings, layouts = spark._jsc.hadoopConfiguration(), {}
+
+    def columns(uri: str) -> frozenset[str]:
+        schema = read_footer(settings, path(address(uri)), schema_only).getFileMetaData().getSchema()
+        if (layout := schema.toString()) not in layouts:
+            layouts[layout] = frozenset(schema.getFieldName(place).lower() for place in range(schema.getFieldCount()))
+        return layouts[layout]
+
+    if len(uris) < 2:
+        return list(map(columns, uris))
+    with ThreadPoolExecutor(_FOOTER_READERS) as pool:
+        return list(pool.map(columns, uris))
+
+
 class Folder:
     """A folder on any file system that Spark can reach."""
 
@@ -130,27 +151,23 @@ class Folder:
         """Whether the entry exists and is a file."""
         return self._file_system.isFile(self._hadoop_path(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in an entry, with all that lies below it."""
+        return self._file_system.getContentSummary(self._hadoop_path(name)).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The name of the alphabetically last entry that matches a glob pattern, if any does."""
         matches = self._file_system.globStatus(self._hadoop_path(pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
-    def read_bytes(self, name: str, limit: int | None = None) -> bytes:
-        """The content of a small file, or the first ``limit`` bytes of any file."""
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file."""
         stream = self._file_system.open(self._hadoop_path(name))
         try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def is_parquet_file_with(self, name: str, columns: Sequence[str]) -> bool:
-        """Whether the entry is a single Parquet file whose footer lists all the columns."""
-        if not self.is_file(name):
-            return False
-        reader = getattr(self._spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        footer = reader.readFooter(self._file_system.getConf(), self._hadoop_path(name))
-        return all(map(footer.getFileMetaData().getSchema().containsField, columns))
-
     def publish(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all. It must not exist yet."""
         draft, target = self._hadoop_path(f"{name}.{uuid.uuid4().hex}.draft"), self._hadoop_path(name)

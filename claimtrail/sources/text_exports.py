@@ -1,66 +1,75 @@
 """Comma-separated export files that keep every value exactly.
 
 The files are UTF-8 with a header line. Quotes inside a value are doubled, an unquoted empty field is null,
-and a quoted one is empty text.
+and a quoted one is empty text. Any line may end with or without a carriage return.
+
+Spark's CSV reader needs one line end for all files, and lets an unclosed quote swallow the rest of a file. So the
+executors first cut each file into records, and then parse these one by one. A file must fit in a task's memory.
 """
 
 import uuid
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from claimtrail.sources.storage import Folder, materialize
+from claimtrail.sources.storage import materialize
 
-_HEADER_BYTES = 1 << 16
-_FORMAT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
+_FIELD = r'(?>"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
 
 
-def write_export(rows: DataFrame, folder: str, records_per_file: int = 1_000_000) -> None:
+def write_export(rows: DataFrame, folder: str, records_per_file: int = 100_000) -> None:
     """Write ``rows`` to a new folder. A file with line breaks in values can't be split, so each stays small."""
     rows.write.options(**_FORMAT).options(
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=records_per_file
-    ).csv(folder, lineSep="\n")
+    ).csv(folder, header=True, encoding="UTF-8")
 
 
-def _line_end(spark: SparkSession, folder: str) -> str:
-    """How the header line of an export ends. Left to detect it, Spark would rewrite line ends inside values."""
-    files = spark.read.text(folder).inputFiles()
-    if not files:
-        return "\n"
-    parent, _, name = unquote(files[0]).rpartition("/")
-    header, _, _ = Folder(spark, parent).read_bytes(name, _HEADER_BYTES).partition(b"\n")
-    return "\r\n" if header.endswith(b"\r") else "\n"
+def read_export(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+    """The records of a folder of export files that fit ``schema``, and the text and file of the others.
 
+    Fails if the header of a file doesn't list the schema's columns in order.
+    """
+    records = materialize(_records(spark.read, folder, schema))
+    parsed, unparsable = records.where("is_parsed"), records.where("NOT is_parsed")
+    return parsed.select(*_values(schema)), unparsable.select("export_file", "raw_record")
 
-def reader_options(spark: SparkSession, folder: str) -> dict[str, str | bool]:
-    """The options with which Spark reads the export files of a folder exactly, and fails on any fault."""
-    return {
-        **_FORMAT,
-        "multiLine": True,
-        "lineSep": _line_end(spark, folder),
-        "enforceSchema": False,
-        "mode": "FAILFAST",
-        # Spark reads any value that equals this as null. With its default, empty text would be lost.
-        "nullValue": uuid.uuid4().hex,
-    }
 
+def read_strictly(reader: DataFrameReader | DataStreamReader, location: str, schema: StructType) -> DataFrame:
+    """The records of export files, in batch or as a stream. A wrong header or an unparsable record fails the job."""
+    checked = _require(F.col("is_parsed"), "There is an unparsable record in ")
+    return _records(reader, location, schema).where(checked).select(*_values(schema))
 
-def read_export(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
-    """The records of a folder of export files that fit ``schema``, and the text and file of the others.
 
-    Fails if the header of a file doesn't list the schema's columns in order, or if the files mix line ends.
+def _values(schema: StructType) -> list[Column]:
+    return [F.col("fields")[name].alias(name) for name in schema.names]
+
+
+def _require(condition: Column, complaint: str) -> Column:
+    return F.assert_true(condition, F.concat(F.lit(complaint), "export_file")).isNull()
+
+
+def _records(reader: DataFrameReader | DataStreamReader, location: str, schema: StructType) -> DataFrame:
+    """Each record's ``export_file``, ``raw_record``, ``fields`` and whether it ``is_parsed``. Empty lines are skipped.
+
+    Where no well-formed record with the right number of fields starts, just that line is taken as a bad record.
     """
-    reader = spark.read.schema(StructType([*schema, StructField("raw_record", StringType())]))
-    lenient = {**reader_options(spark, folder), "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "raw_record"}
-    # Spark parses only the columns that a query needs, so a record's faults show only if all are read at once.
-    records = materialize(reader.options(**lenient).csv(folder).withColumn("export_file", F.col("_metadata.file_name")))
-    is_parsed = F.col("raw_record").isNull()
-    return records.where(is_parsed).select(*schema.names), records.where(~is_parsed).select("export_file", "raw_record")
+    well_formed = rf"(?:{_FIELD},){{{len(schema) - 1}}}{_FIELD}"
+    header = r"(?i)\A﻿?" + ",".join(rf'"?\Q{name}\E"?' for name in schema.names) + r"\r?(\n|\z)"
+    pieces = F.regexp_extract_all("value", F.lit(rf"\G({well_formed}\r?|[^\n]*+)(?:\n|\z)"))
+    # Spark reads any value that equals nullValue as null. With its default, empty text would be lost.
+    options = {**_FORMAT, "nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": "unparsed"}
+    with_fault = StructType([*schema, StructField("unparsed", StringType())])
+    raw_record = F.col("raw_record")
+    return (
+        reader.text(location, wholetext=True)
+        .withColumn("export_file", F.col("_metadata.file_name"))
+        .where(_require(F.col("value").rlike(header), "The header doesn't list the declared columns in "))
+        .select("export_file", F.posexplode(pieces).alias("place", "piece"))
+        .withColumn("raw_record", F.regexp_replace("piece", r"\r\z", ""))
+        .where((F.col("place") > 0) & (raw_record != ""))
+        .select("export_file", raw_record, F.from_csv(raw_record, with_fault.toDDL(), options).alias("fields"))
+        .withColumn("is_parsed", raw_record.rlike(rf"\A{well_formed}\z") & F.col("fields.unparsed").isNull())
+    )

@@ -20,9 +20,9 @@ def export_line(**values: str) -> str:
     return ",".join(values.get(name, "") for name in ORDER_FEED.names)
 
 
-def write_by_hand(folder: Path, *lines: str, line_end: str = "\n") -> str:
-    folder.mkdir()
-    (folder / "orders.csv").write_bytes("".join(line + line_end for line in lines).encode())
+def write_by_hand(folder: Path, *lines: str, line_end: str = "\n", name: str = "orders.csv") -> str:
+    folder.mkdir(exist_ok=True)
+    (folder / name).write_bytes("".join(line + line_end for line in lines).encode())
     return str(folder)
 
 
@@ -57,6 +57,29 @@ def test_a_file_with_windows_line_ends_is_read(spark, tmp_path, output_dir):
     assert rows_of(imported, "record_id", "mrn", "source_file") == [(1, "a\r\nb", "last")]
 
 
+def test_line_ends_may_differ_between_files_and_within_one(spark, tmp_path, output_dir):
+    header, folder = ",".join(ORDER_FEED.names), tmp_path / "order_feed.csv"
+    write_by_hand(folder, header, export_line(record_id="1", source_file="x"), name="windows.csv", line_end="\r\n")
+    mixed = [export_line(record_id="2", source_file="x") + "\r", "", export_line(record_id="3") + "\r"]
+    write_by_hand(folder, header, *mixed, export_line(record_id="4", mrn='5" wheel', source_file='"y\r"'))
+    expected = [(1, None, "x"), (2, None, "x"), (3, None, None), (4, '5" wheel', "y\r")]
+    for records in (import_order_export(spark, str(folder), output_dir), Sources(spark, str(tmp_path)).order_feed):
+        assert rows_of(records, "record_id", "mrn", "source_file") == expected
+
+
+def test_an_unclosed_quote_costs_only_its_own_record(spark, tmp_path, output_dir):
+    # A record corrupted on purpose.
+    corrupt = export_line(record_id="0", clinical_notes='"never closed')
+    notes = {"plain": "plain", '"a, b"': "a, b", '""': "", '"two\nlines"': "two\nlines"}
+    good = [export_line(record_id=str(key), clinical_notes=note) for key, note in enumerate(list(notes) * 25)]
+    folder = write_by_hand(tmp_path / "order_feed.csv", ",".join(ORDER_FEED.names), corrupt, *good, corrupt)
+    imported = import_order_export(spark, folder, output_dir)
+    assert rows_of(imported, "record_id", "clinical_notes") == list(enumerate(list(notes.values()) * 25))
+    assert rows_of(stored(spark, output_dir, "unparsable_orders"), "raw_record") == [(corrupt,)] * 2
+    with pytest.raises(Exception, match="unparsable record in orders.csv"):
+        Sources(spark, str(tmp_path)).order_feed.count()
+
+
 def test_a_file_with_other_columns_is_refused(spark, tmp_path, output_dir):
     folder = write_by_hand(tmp_path / "export", ",".join(reversed(ORDER_FEED.names)), export_line(record_id="1"))
     with pytest.raises(Exception, match="header"):
