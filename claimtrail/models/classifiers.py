@@ -5,6 +5,8 @@ into one weighted row before fitting, so the optimizer's passes grow with the va
 with its size.
 """
 
+import warnings
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, SQLTransformer, StringIndexer
@@ -27,11 +29,12 @@ def _weighted(examples: DataFrame) -> DataFrame:
     return materialize(merged.sortWithinPartitions("tokens", "label"))
 
 
-def fit_binary(examples: DataFrame, shrinkage: float = 3.0, max_passes: int = 30) -> PipelineModel:
+def fit_binary(examples: DataFrame, shrinkage: float = 3.0, max_passes: int = 1000) -> PipelineModel:
     """Fit a logistic regression to labels of 0 and 1.
 
     ``shrinkage`` pulls rare tokens toward no effect, and fades as their examples grow. One blank example of
     each label is added as a prior, which keeps the fit defined if a label, or all data, is missing.
+    The fit ends when its loss settles. ``max_passes`` is only a safety limit, and reaching it gives a warning.
     """
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.array().cast("array<string>").alias("tokens"), F.col("id").cast("int").alias("label")
@@ -41,7 +44,10 @@ def fit_binary(examples: DataFrame, shrinkage: float = 3.0, max_passes: int = 30
     regression = LogisticRegression(
         weightCol="weight", regParam=shrinkage / size, standardization=False, maxIter=max_passes, tol=1e-4
     )
-    return Pipeline(stages=[_hasher(), regression]).fit(weighted)
+    model = Pipeline(stages=[_hasher(), regression]).fit(weighted)
+    if model.stages[-1].summary.totalIterations >= max_passes:
+        warnings.warn(f"The logistic regression had not converged after {max_passes} passes", stacklevel=2)
+    return model
 
 
 def with_probability(rows: DataFrame, model: PipelineModel, name: str) -> DataFrame:

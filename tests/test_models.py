@@ -6,9 +6,12 @@ import random
 import numpy as np
 import pytest
 
+from claimtrail.models.classifiers import fit_binary
 from claimtrail.plans import predictions
 from claimtrail.sql_definitions import sql_definition
-from tests.support import assert_same_rows, clinic, day, line, moment, order, record, rows_of, run_sql
+from tests.support import assert_same_rows, clinic, day, frame, line, moment, order, record, rows_of, run_sql
+
+pytestmark = pytest.mark.filterwarnings("error:The logistic regression had not converged")
 
 # For each classifier, SQL for all its columns but the last, which is the probability.
 LABELLED_ROWS = {
@@ -130,3 +133,9 @@ def test_every_billed_month_of_odd_rows_gets_a_finite_score(spark, odd_dir):
     months = rows_of(predictions.latency_anomaly_detection(spark, odd_dir))
     assert_same_rows([row[:3] for row in months], run_sql(odd_dir, billed_months)[1])
     assert all(math.isfinite(value) for row in months for value in row[3:6])
+
+
+def test_a_fit_that_its_safety_limit_ends_says_so(spark):
+    examples = [([f"t{key % 7}"], int(key % 7 < 2)) for key in range(99)]
+    with pytest.warns(UserWarning, match="not converged after 1 passes"):
+        fit_binary(frame(spark, examples, "tokens array<string>, label int"), max_passes=1)
