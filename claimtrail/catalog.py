@@ -18,12 +18,13 @@ from claimtrail.plans import (
     quality,
     reports,
 )
-from claimtrail.streaming import claims, orders
+from claimtrail.streaming import claims, live_mart, orders
 
 Job = Callable[..., DataFrame]
 
 _MODULES = (
     reports, matching, outcomes, coverage, facilities, identity, loads, mart, quality, predictions, orders, claims,
+    live_mart,
 )
 
 

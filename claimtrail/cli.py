@@ -15,6 +15,7 @@ _COMMANDS = {
     "import_order_export": loads.import_order_export,
     "compact_table": loads.compact_table,
     "roll_back_order_refresh": loads.roll_back_order_refresh,
+    "roll_back_order_correction": loads.roll_back_order_correction,
 }
 
 _DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
@@ -22,6 +23,8 @@ _OPTIONS = {
     "source_dir": {"help": "folder of the source tables"},
     "export_dir": {"help": "folder of exported text files"},
     "output_dir": {"help": "folder of the stored tables; use the same one for every run"},
+    "patient_decisions": {"help": "Parquet or .csv file of further decisions on patient pairs"},
+    "facility_decisions": {"help": "Parquet or .csv file of decisions on facility pairs"},
     "table_name": {"help": "a stored table in the output folder"},
     "sort_by": {"help": "column by which to sort the files, best one that rises with time"},
     "report_date": {**_DAY, "help": "day from which lookbacks are counted"},

@@ -82,7 +82,7 @@ def order_outcomes(sources: Sources, report_date: date, holdout_from: date) -> D
     that it depends on the facility and on the product, as some products are billed under excluded codes.
     """
     orders = extracts.distinct_orders(sources, report_date, extra_details=["order_name"])
-    orders = with_first_claim(orders, extracts.claim_extract(sources, report_date))
+    orders = with_first_claim(orders, extracts.claim_days(sources, report_date))
     orders = mark_members(orders, "mrn_known", fold("mrn"), sources.dim_patient.select(fold("patient_number")))
     billing_cities = sources.dim_location.select(F.array(F.upper("location_state"), fold_name("location_city")))
     orders = mark_members(orders, "city_known", F.array(F.upper("facility_state"), fold_name("city")), billing_cities)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions.rates import total
 from claimtrail.functions.text import fold
-from claimtrail.relational.versions import newer_versions
+from claimtrail.relational.versions import latest_versions, newer_versions
 from claimtrail.sources.schemas import FACT_TRANSACTIONS
 
 KEY = "transaction_id"
@@ -34,9 +34,14 @@ def changed_lines(changes: DataFrame) -> DataFrame:
     )
 
 
-def effective_changes(stored: DataFrame, changed: DataFrame) -> DataFrame:
-    """Those `changed_lines` that win: the last change of each line, unless a later one is stored already."""
-    return newer_versions(changed, stored.where(F.col("last_change_seq").isNotNull()), KEY, ["last_change_seq"])
+def last_changes(changed: DataFrame) -> DataFrame:
+    """The last of each line's `changed_lines`."""
+    return latest_versions(changed, KEY, ["last_change_seq"])
+
+
+def effective_changes(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """Those `last_changes` that win, because no later change of their line is stored already."""
+    return newer_versions(offered, stored, KEY, ["last_change_seq"])
 
 
 def status_amounts(lines: DataFrame) -> DataFrame:

@@ -33,6 +33,11 @@ def line_count(where: Column | None = None, first_day: int = 0, last_day: int =
     return WindowTotal(F.sum, F.lit(1) if where is None else F.when(where, 1), first_day, last_day)
 
 
+def window_sum(counts: str, first_day: int = 0, last_day: int = CLAIM_WINDOW_DAYS) -> WindowTotal:
+    """The sum of a column of daily counts over a window; null rather than 0 if there is nothing to count."""
+    return WindowTotal(F.sum, F.nullifzero(counts), first_day, last_day)
+
+
 def _period_of(day: Column | str, days: int = CLAIM_WINDOW_DAYS) -> Column:
     """The number of the calendar period that holds a day. A claim window touches at most two periods."""
     return F.floor(F.unix_date(day) / (days + 1))
@@ -115,11 +120,26 @@ def daily_window_totals(orders: DataFrame, lines: DataFrame, keys: Sequence[str]
 
 
 def with_window_totals(orders: DataFrame, lines: DataFrame, keys: Sequence[str], **totals: WindowTotal) -> DataFrame:
-    """Add the named window totals to each order row."""
+    """Add the named window totals to each order row. ``orders`` is read twice, so materialize it first."""
     daily = daily_window_totals(orders, lines, keys, **totals).drop("order_rows")
     return orders.join(daily, [*keys, "order_day"], "left")
 
 
+def window_days(order_days: DataFrame, service_days: DataFrame, days: int = CLAIM_WINDOW_DAYS) -> DataFrame:
+    """Each order day with every service day of its link key 0 to ``days`` days later, or once with nulls.
+
+    Both sides have one row per key and day, and meet only within a period.
+    """
+    periods = _periods_between(F.date_sub("service_date", days), "service_date", days)
+    reachable = service_days.withColumnRenamed("link_key", "line_key").withColumn("period", periods)
+    in_window = [
+        F.col("link_key") == F.col("line_key"),
+        _period_of("order_day", days) == F.col("period"),
+        F.datediff("service_date", "order_day").between(0, days),
+    ]
+    return order_days.join(reachable, in_window, "left")
+
+
 def window_pairs(
     orders: DataFrame, lines: DataFrame, keys: Sequence[str] = ("link_key",), days: int = CLAIM_WINDOW_DAYS
 ) -> DataFrame:

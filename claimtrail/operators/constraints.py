@@ -19,9 +19,9 @@ def required(*columns: str) -> dict[str, Column]:
     return {f"missing_{column}": F.col(column).isNull() for column in columns}
 
 
-def valid_rows(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    """The rows that break no rule."""
-    return rows.where(~any_of(map(holds, rules.values())))
+def breaks_none(rules: Mapping[str, Column]) -> Column:
+    """Whether a row keeps all the rules."""
+    return ~any_of(map(holds, rules.values()))
 
 
 def constraint_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:

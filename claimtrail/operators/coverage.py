@@ -5,17 +5,21 @@ Shares and ranks are taken over one row per catalogued code, however many lines
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from claimtrail.defaults import STUDY_MONTHS
 from claimtrail.functions import codes
-from claimtrail.functions.rates import percent, share_of_total
-from claimtrail.functions.rules import any_of, first_label, flag, holds
+from claimtrail.functions.dates import lookback_start
+from claimtrail.functions.rates import percent, rate_difference, share_of_total, total
+from claimtrail.functions.rules import any_of, as_rows, first_label, flag, holds
 from claimtrail.functions.text import fold
-from claimtrail.operators.claim_windows import line_count, with_window_totals
+from claimtrail.operators.claim_windows import WindowTotal, with_window_totals
 from claimtrail.operators.constraints import constraint_violations
-from claimtrail.operators.matching import compare_with_baseline
+from claimtrail.operators.extracts import account_days, claim_lines, distinct_orders
+from claimtrail.operators.matching import compare_with_baseline, monthly_match_trend
 from claimtrail.relational.lookups import mark_members, stacked
+from claimtrail.sources.inputs import Sources
 from claimtrail.sources.storage import materialize
 
 CODE_SETS = ("current", "expanded", "governed")
@@ -23,25 +27,30 @@ CODE_SETS = ("current", "expanded", "governed")
 _CODE_VOLUME = ("procedure_code", "procedure_description", "claim_count", "unique_patients")
 
 
-def code_inventory(
-    lines: DataFrame, patients: DataFrame | None = None, locations: DataFrame | None = None
-) -> DataFrame:
+def code_usage(lines: DataFrame, patients: DataFrame | None = None, locations: DataFrame | None = None) -> DataFrame:
+    """The number and the first and last day of the lines of each code and description.
+
+    They are kept apart by ``patient_number`` and by ``location_name`` if the dimension that holds it is given.
+    """
+    wanted = {"patient_key": (patients, "patient_number"), "location_key": (locations, "location_name")}
+    dimensions = {key: table.select(key, name) for key, (table, name) in wanted.items() if table is not None}
+    usage = lines.groupBy("procedure_code", "procedure_description", *dimensions).agg(
+        F.count("*").alias("lines"), F.min("service_date").alias("first"), F.max("service_date").alias("last")
+    )
+    for key, dimension in dimensions.items():
+        usage = usage.join(dimension, key, "left").drop(key)
+    return usage
+
+
+def code_inventory(usage: DataFrame) -> DataFrame:
     """Per code and description: its lines, dates, family, and whether it currently counts as equipment.
 
-    The costly distinct counts, ``unique_patients`` and ``unique_facilities``, are made only if the
-    dimension that they need is given.
+    The costly ``unique_patients`` and ``unique_facilities`` are counted only if the `code_usage` tells them apart.
     """
-    counted = {}
-    if patients is not None:
-        lines = lines.join(patients.select("patient_key", "patient_number"), "patient_key", "left")
-        counted["unique_patients"] = "patient_number"
-    if locations is not None:
-        lines = lines.join(locations.select("location_key", "location_name"), "location_key", "left")
-        counted["unique_facilities"] = "location_name"
+    countable = {"unique_patients": "patient_number", "unique_facilities": "location_name"}
+    counted = {name: column for name, column in countable.items() if column in usage.columns}
     return (
-        lines.groupBy("procedure_code", "procedure_description", *counted.values())
-        .agg(F.count("*").alias("lines"), F.min("service_date").alias("first"), F.max("service_date").alias("last"))
-        .groupBy(fold("procedure_code").alias("procedure_code"), "procedure_description")
+        usage.groupBy(fold("procedure_code").alias("procedure_code"), "procedure_description")
         .agg(
             F.sum("lines").alias("claim_count"),
             *(F.count_distinct(fold(column)).alias(name) for name, column in counted.items()),
@@ -102,16 +111,13 @@ def mobility_codes(inventory: DataFrame, min_lines: int = 5) -> DataFrame:
     return inventory.where(codes.in_families("K") & (F.col("claim_count") >= min_lines)).select(*_CODE_VOLUME, category)
 
 
-def code_expansion_impact(lines: DataFrame, patients: DataFrame) -> DataFrame:
+def code_expansion_impact(usage: DataFrame) -> DataFrame:
     """One row: how many patients have equipment claims under the current and the expanded code set."""
     current, expanded = F.count_if("has_current"), F.count("*")
     return (
-        lines.where(codes.is_expanded_code())
-        .groupBy("patient_key")
-        .agg(F.bool_or(codes.is_current_code()).alias("has_current"))
-        .join(patients.where(F.col("patient_number").isNotNull()), "patient_key")
+        usage.where(codes.is_expanded_code() & F.col("patient_number").isNotNull())
         .groupBy(fold("patient_number"))
-        .agg(F.bool_or("has_current").alias("has_current"))
+        .agg(F.bool_or(codes.is_current_code()).alias("has_current"))
         .agg(
             current.alias("patients_with_current_codes"),
             expanded.alias("patients_with_expanded_codes"),
@@ -198,27 +204,86 @@ def governed_claims(lines: DataFrame, code_reference: DataFrame) -> DataFrame:
     )
 
 
-def lines_of_any_code_set(lines: DataFrame, code_reference: DataFrame) -> DataFrame:
-    """The lines that belong to any of the `CODE_SETS`, with a flag for each."""
-    members = codes.is_current_code(), codes.is_expanded_code(), F.col("reference_id").isNotNull()
-    return with_governing_entry(lines, code_reference).where(any_of(members)).withColumns(dict(zip(CODE_SETS, members)))
+def governed_coverage(lines: DataFrame, code_reference: DataFrame, target_pct: float = 95) -> DataFrame:
+    """Per code family and overall, the lines and codes that the governed list captures, and why it misses the rest.
 
+    A missed line has a code that the list lacks, or that it excludes on the day of service, or else it was served
+    outside the code's periods. Lines are counted per code and day before they meet the list.
+    """
+    day, included = F.col("service_date"), F.col("include_in_analysis")
+    in_effect = (F.col("effective_date") <= day) & ~holds(F.col("expiration_date") < day)
+    verdicts = [
+        ("captured", F.bool_or(in_effect & included)),
+        ("unlisted", F.count("reference_id") == 0),
+        ("excluded", F.bool_or(in_effect & ~included)),
+    ]
+    daily = lines.groupBy(fold("procedure_code").alias("procedure_code"), day).count()
+    judged = (
+        daily.join(code_reference, F.col("procedure_code") == fold("hcpcs_code"), "left")
+        .groupBy(*daily.columns)
+        .agg(first_label(verdicts, "out_of_period").alias("verdict"))
+    )
+    kinds = ("captured", "unlisted", "excluded", "out_of_period")
+    per_code = judged.groupBy("procedure_code").agg(
+        total("count").alias("lines"), *(total("count", where=F.col("verdict") == kind).alias(kind) for kind in kinds)
+    )
 
-def code_set_fulfillment_lift(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The order-level match rate under each code set, in one pass over the `lines_of_any_code_set`."""
-    counts = with_window_totals(orders, lines, ["link_key"], **{name: line_count(F.col(name)) for name in CODE_SETS})
-    verdicts = counts.select(*(F.col(name).isNotNull().alias(name) for name in CODE_SETS))
-    return compare_with_baseline(verdicts, "code_set")
+    def family_row(prefix: str, belongs: Column) -> dict[str, Column | str]:
+        all_codes, captured_codes = F.count_if(belongs), F.count_if(belongs & (F.col("captured") > 0))
+        line_rate = percent(total("captured", where=belongs), total("lines", where=belongs))
+        return {
+            "code_prefix": prefix,
+            "line_count": total("lines", where=belongs),
+            **{f"{kind}_lines": total(kind, where=belongs) for kind in kinds},
+            "code_count": all_codes,
+            "captured_codes": captured_codes,
+            "line_coverage_pct": line_rate,
+            "code_coverage_pct": percent(captured_codes, all_codes),
+            "meets_target": holds(line_rate >= target_pct),
+        }
+
+    families = {letter: codes.in_families(letter) for letter in codes.CODE_FAMILIES} | {"all": F.lit(True)}
+    return per_code.agg(as_rows(family_row(prefix, belongs) for prefix, belongs in families.items()))
+
+
+def days_to_claim_by_code_set(sources: Sources, report_date: date) -> DataFrame:
+    """Each order's day and, for each of the `CODE_SETS`, the days to its first claim in that set; null if none."""
+    members = dict(zip(CODE_SETS, (codes.is_current_code(), codes.is_expanded_code(), F.isnotnull("reference_id"))))
+    lines = claim_lines(sources, lookback_start(report_date, STUDY_MONTHS), codes=None)
+    relevant = with_governing_entry(lines, sources.code_reference).where(any_of(members.values()))
+    billed = account_days(relevant, sources, **{name: F.bool_or(member) for name, member in members.items()})
+    orders = materialize(distinct_orders(sources, report_date).select("link_key", "order_day"))
+    first_days = {name: WindowTotal(F.min, F.when(F.col(name), F.col("service_date"))) for name in CODE_SETS}
+    found = with_window_totals(orders, billed, ["link_key"], **first_days)
+    return found.select("order_day", *(F.datediff(name, "order_day").alias(name) for name in CODE_SETS))
+
+
+def code_set_fulfillment_lift(latencies: DataFrame) -> DataFrame:
+    """The order-level match rate under each code set, from the `days_to_claim_by_code_set`."""
+    return compare_with_baseline(latencies.select(*(F.isnotnull(name).alias(name) for name in CODE_SETS)), "code_set")
+
+
+def code_set_trends(latencies: DataFrame) -> DataFrame:
+    """The monthly trend under each code set, and the points by which it restates that of the current codes."""
+    outcomes = latencies.unpivot("order_day", list(CODE_SETS), "code_set", "days_to_claim")
+    trends = monthly_match_trend(outcomes.withColumn("matched", F.isnotnull("days_to_claim")), within=["code_set"])
+    rate = F.col("match_rate_pct")
+    current_rate = F.max(F.when(F.col("code_set") == "current", rate)).over(Window.partitionBy("order_month"))
+    return trends.withColumn("restatement", rate_difference(rate, current_rate))
 
 
 def code_list_review(code_reference: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The codes whose entries overlap or leave gaps, or that are billed or ordered without any entry."""
+    """The codes whose entries overlap or leave gaps, or that are billed or ordered without any entry.
+
+    ``lines`` may have any code, and all are counted. Only a code that may be equipment needs an entry for being billed.
+    """
     by_start = Window.partitionBy(fold("hcpcs_code")).orderBy("effective_date", "reference_id")
     last_day = F.coalesce("expiration_date", F.lit(date.max))
     covered_until = F.max(last_day).over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    may_be_equipment = codes.is_candidate_code().alias("may_be_equipment")
     mentions = [
         code_reference.select("hcpcs_code", "reference_id", F.datediff("effective_date", covered_until).alias("step")),
-        lines.select(F.col("procedure_code").alias("hcpcs_code"), "transaction_id"),
+        lines.select(F.col("procedure_code").alias("hcpcs_code"), "transaction_id", may_be_equipment),
         orders.select("hcpcs_code", "order_id"),
     ]
     per_code = (
@@ -230,13 +295,14 @@ def code_list_review(code_reference: DataFrame, lines: DataFrame, orders: DataFr
             F.count("order_id").alias("order_count"),
             F.bool_or(F.col("step") < 1).alias("has_overlap"),
             F.bool_or(F.col("step") > 1).alias("has_gap"),
+            F.bool_or("may_be_equipment").alias("is_billed_equipment"),
         )
     )
     unlisted = F.col("entries") == 0
     rules = {
         "overlapping_periods": F.col("has_overlap"),
         "gap_between_periods": F.col("has_gap"),
-        "billed_but_unlisted": unlisted & (F.col("billed_lines") > 0),
+        "billed_but_unlisted": unlisted & F.col("is_billed_equipment"),
         "ordered_but_unlisted": unlisted & (F.col("order_count") > 0),
     }
-    return constraint_violations(per_code, rules).drop("has_overlap", "has_gap")
+    return constraint_violations(per_code, rules).drop("has_overlap", "has_gap", "is_billed_equipment")

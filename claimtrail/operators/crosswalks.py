@@ -18,6 +18,10 @@ from claimtrail.sources.storage import materialize
 
 MATCH_METHODS = (*CONFIDENCE, "Manual")
 
+KEY = "crosswalk_id"
+PAIR = ["patient_id", "patient_key"]
+FIRST_OWN_ID = -(1 << 62)
+
 
 def crosswalk_entries(
     resolution: DataFrame, patients: DataFrame, billing_patients: DataFrame, report_date: date
@@ -37,11 +41,31 @@ def crosswalk_entries(
     )
 
 
+def source_updates(source: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows of the source crosswalk that are new or have changed since they were copied, with their digest."""
+    rows = source.withColumn("source_digest", F.xxhash64(*source.columns))
+    return rows if stored is None else rows.join(stored, [KEY, "source_digest"], "left_anti").select(*rows.columns)
+
+
+def deactivated(rows: DataFrame, report_date: date) -> DataFrame:
+    """These crosswalk rows, switched off on the report date."""
+    return rows.withColumns({"is_active": F.lit(False), "updated_ts": midnight(report_date)})
+
+
+def with_new_ids(entries: DataFrame, stored: DataFrame) -> DataFrame:
+    """`crosswalk_entries` as rows of the stored crosswalk. Their ids lie far below any that the source hands out."""
+    own_ids = stored.where(F.col("source_digest").isNull()).select(KEY)
+    last_id = own_ids.agg(F.coalesce(F.max(KEY), F.lit(FIRST_OWN_ID - 1))).scalar()
+    numbered = number_rows(entries, "serial", [], ["patient_id", "patient_key"])
+    identified = numbered.withColumns({KEY: last_id + F.col("serial"), "source_digest": F.lit(None).cast("bigint")})
+    return identified.select(*stored.columns)
+
+
 def patient_crosswalk_changes(stored: DataFrame, proposals: DataFrame, report_date: date) -> DataFrame:
     """The crosswalk rows that a refresh writes, with the ``action`` ``deactivated`` or ``inserted``.
 
     ``proposals`` are `crosswalk_entries`. Decisions by staff always win: a proposal is dropped if the chart
-    has a confirmed mapping, or if that very mapping was rejected. New rows continue the stored ids.
+    has a confirmed mapping, or if that very mapping was rejected.
     """
     proposed = materialize(proposals.withColumnRenamed("patient_key", "proposed_key"))
     active, same_pair = F.col("is_active"), F.col("patient_key") == F.col("proposed_key")
@@ -58,16 +82,22 @@ def patient_crosswalk_changes(stored: DataFrame, proposals: DataFrame, report_da
     judged = proposed.join(history, "patient_id", "left").fillna(False, list(findings))
     accepted = materialize(judged.where("NOT overruled AND (replaces OR NOT present)"))
 
-    deactivated = (
-        stored.join(accepted.select("patient_id", "proposed_key"), "patient_id")
-        .where(findings["replaces"])
-        .withColumns({"is_active": F.lit(False), "updated_ts": midnight(report_date), "action": F.lit("deactivated")})
-    )
-    last_id = stored.agg(F.coalesce(F.max("crosswalk_id"), F.lit(0))).scalar()
-    inserted = number_rows(accepted.where("NOT present"), "serial", [], ["patient_id"]).withColumns(
-        {"crosswalk_id": last_id + F.col("serial"), "patient_key": F.col("proposed_key"), "action": F.lit("inserted")}
-    )
-    return deactivated.select(*stored.columns, "action").union(inserted.select(*stored.columns, "action"))
+    replaced = stored.join(accepted.select("patient_id", "proposed_key"), "patient_id").where(findings["replaces"])
+    inserted = with_new_ids(accepted.where("NOT present").withColumnRenamed("proposed_key", "patient_key"), stored)
+    return with_action(deactivated(replaced, report_date).select(*stored.columns).unionByName(inserted))
+
+
+def with_action(changed: DataFrame) -> DataFrame:
+    """Add the ``action`` to changed crosswalk rows. A stored row is only ever switched off, so active ones are new."""
+    return changed.withColumn("action", F.when(F.col("is_active"), "inserted").otherwise("deactivated"))
+
+
+def overruled_mappings(stored: DataFrame) -> DataFrame:
+    """The active rows that an earlier refresh added, and that staff have overruled since."""
+    added = stored.where(F.col("source_digest").isNull() & F.col("is_active") & ~is_manual_mapping())
+    manual = stored.where(is_manual_mapping())
+    unchallenged = added.join(manual.where("is_active"), "patient_id", "left_anti").join(manual, PAIR, "left_anti")
+    return added.join(unchallenged.select(KEY), KEY, "left_anti").select(*stored.columns)
 
 
 def facility_crosswalk_decisions(
@@ -108,15 +138,26 @@ def with_site_names(decisions: DataFrame, facilities: DataFrame, locations: Data
     return facilities.select("facility_id", "facility_name", "facility_state").join(named, "facility_id")
 
 
-def with_first_mapped_date(decisions: DataFrame, stored: DataFrame) -> DataFrame:
-    """Let a mapping that an earlier refresh has already added keep the date on which it did."""
-    earlier = stored.select("facility_id", "location_key", F.col("mapped_date").alias("stored_date"))
+def facility_mappings(decisions: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The rows that a refresh writes to the facility crosswalk: its mappings, and the stored ones that it withdraws.
+
+    A mapping that an earlier refresh has already added keeps the date on which it did.
+    """
+    mappings = decisions.where(F.col("location_key").isNotNull()).withColumn("is_active", F.lit(True))
+    if stored is None:
+        return mappings.drop("action")
+    active = stored.where("is_active")
+    earlier = active.select("facility_id", "location_key", F.col("mapped_date").alias("stored_date"))
     mapped_date = F.coalesce(F.when(F.col("action") == "added", F.col("stored_date")), "mapped_date")
-    return (
-        decisions.join(earlier, ["facility_id", "location_key"], "left")
-        .withColumn("mapped_date", mapped_date)
-        .select(*decisions.columns)
-    )
+    dated = mappings.join(earlier, ["facility_id", "location_key"], "left").withColumn("mapped_date", mapped_date)
+    withdrawn = active.join(mappings, "facility_id", "left_anti").withColumn("is_active", F.lit(False))
+    return dated.select(*stored.columns).unionByName(withdrawn)
+
+
+def with_stored_mappings(facilities: DataFrame, stored: DataFrame) -> DataFrame:
+    """The facilities with the active mappings of the stored crosswalk in place of the hand-kept ones."""
+    active = stored.where("is_active").select("facility_id", F.col("location_key").alias("mapped_location_key"))
+    return facilities.drop("mapped_location_key").join(active, "facility_id", "left")
 
 
 def needing_staff(decisions: DataFrame) -> DataFrame:

@@ -120,3 +120,18 @@ def with_account(lines: DataFrame, sources: Sources) -> DataFrame:
 def claim_extract(sources: Sources, report_date: date, months: int = STUDY_MONTHS) -> DataFrame:
     """Every equipment claim line of the lookback, with its account."""
     return with_account(equipment_claim_lines(sources, report_date, months), sources)
+
+
+def account_days(lines: DataFrame, sources: Sources, **aggregates: Column) -> DataFrame:
+    """One row per patient, location and ``service_date``, with its ``line_rows``, the aggregates and its account.
+
+    The lines are reduced before they meet the patients, so a walk-in account sends few rows into that join.
+    """
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    days = lines.groupBy("patient_key", "location_key", "service_date").agg(F.count("*").alias("line_rows"), *named)
+    return with_account(days, sources)
+
+
+def claim_days(sources: Sources, report_date: date, **aggregates: Column) -> DataFrame:
+    """The `account_days` of the equipment claim lines of the lookback."""
+    return account_days(equipment_claim_lines(sources, report_date), sources, **aggregates)

@@ -44,23 +44,18 @@ def ordering_facilities(sources: Sources, report_date: date, months: int = REPOR
     return sites.join(volumes, "facility_id")
 
 
-def billing_facilities(
-    sources: Sources, report_date: date, months: int = REPORT_MONTHS, count_patients: bool = True
-) -> DataFrame:
-    """Each billing location with equipment claims in the lookback, with its address and volume.
+def billing_facilities(lines: DataFrame, locations: DataFrame) -> DataFrame:
+    """Each billing location with some of these claim lines, with its address and volume.
 
-    Without ``count_patients`` there is no ``unique_patients`` column, which spares a large join.
+    ``unique_patients`` is counted only if the lines have their ``patient_number``, which takes a large join.
     """
-    lines = equipment_claim_lines(sources, report_date, months)
     counts = [F.count_distinct("claim_id").alias("dme_claim_count")]
-    if count_patients:
-        numbers = sources.dim_patient.select("patient_key", fold("patient_number").alias("number"))
-        lines = lines.join(numbers, "patient_key", "left")
-        counts.append(F.count_distinct("number").alias("unique_patients"))
+    if "patient_number" in lines.columns:
+        counts.append(F.count_distinct(fold("patient_number")).alias("unique_patients"))
     volumes = lines.groupBy("location_key").agg(
         *counts, F.min("service_date").alias("earliest_claim"), F.max("service_date").alias("latest_claim")
     )
-    sites = sources.dim_location.select(
+    sites = locations.select(
         "location_key", "location_name", "location_state", "location_city", "location_zip", "region_operations"
     )
     return sites.join(volumes, "location_key")
@@ -69,8 +64,8 @@ def billing_facilities(
 def site_catalogs(sources: Sources, report_date: date) -> list[DataFrame]:
     """``ordering`` and ``billing``, materialized, as they are costly to make and each comparison rereads them."""
     ordering = ordering_facilities(sources, report_date).select(*_ORDERING_SITE, "unique_patients")
-    billing = billing_facilities(sources, report_date, count_patients=False).select(*_BILLING_SITE)
-    return materialize_together(ordering, billing)
+    billing = billing_facilities(equipment_claim_lines(sources, report_date, REPORT_MONTHS), sources.dim_location)
+    return materialize_together(ordering, billing.select(*_BILLING_SITE))
 
 
 def _comparable(sites: DataFrame, prefix: str) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from claimtrail.functions.dates import exact_timestamp, midnight
 from claimtrail.functions.rules import first_label
 from claimtrail.functions.text import fold, standard_spelling
-from claimtrail.operators.constraints import constraint_violations, required, valid_rows
+from claimtrail.operators.constraints import breaks_none, constraint_violations, required
 from claimtrail.relational.lookups import splittable
+from claimtrail.relational.ordering import first_per_key
 from claimtrail.relational.versions import latest_versions
 from claimtrail.sources.storage import materialize
 
@@ -53,17 +54,22 @@ def conformed_records(feed: DataFrame) -> DataFrame:
         "updated_ts": F.coalesce("updated_ts", "load_ts"),
         "processed": F.lit(False),
     }
-    return valid_rows(feed, feed_rules()).withColumns(staged).withColumnRenamed("order_date", "order_ts")
+    return feed.where(breaks_none(feed_rules())).withColumns(staged).withColumnRenamed("order_date", "order_ts")
+
+
+def _once(records: DataFrame) -> DataFrame:
+    """Records with equal ids are copies. Going by the id alone lets Spark skip the columns that a job doesn't use."""
+    return first_per_key(records, ["record_id"], ["load_ts"])
 
 
 def stage_orders(feed: DataFrame) -> DataFrame:
     """Every valid record once, in the staging schema. All versions of an order stay."""
-    return conformed_records(feed).distinct()
+    return _once(conformed_records(feed))
 
 
 def rejected_records(feed: DataFrame) -> DataFrame:
     """Every invalid record once, as it arrived, with its ``broken_rules``."""
-    return constraint_violations(feed, feed_rules()).distinct()
+    return _once(constraint_violations(feed, feed_rules()))
 
 
 def current_orders(feed: DataFrame) -> DataFrame:
@@ -71,6 +77,19 @@ def current_orders(feed: DataFrame) -> DataFrame:
     return latest_versions(conformed_records(feed), "order_id", VERSION_COLUMNS)
 
 
+def fed_orders(feed: DataFrame) -> DataFrame:
+    """Every order id of the feed with the patient, facility and code of its current order; nulls if it has none."""
+    is_valid = breaks_none(feed_rules())
+    values = {"patient_id": F.col("patient_id"), "facility_id": F.col("facility_id"), "hcpcs_code": fold("hcpcs_code")}
+    versions = feed.dropna(subset="order_id").select(
+        "order_id",
+        *(F.when(is_valid, value).alias(name) for name, value in values.items()),
+        F.when(is_valid, F.coalesce("updated_ts", "load_ts")).alias("updated_ts"),
+        "record_id",
+    )
+    return latest_versions(versions, "order_id", VERSION_COLUMNS).drop(*VERSION_COLUMNS)
+
+
 def orders_loaded_since(feed: DataFrame, day: date) -> DataFrame:
     """The current orders whose record arrived on or after ``day``.
 

@@ -5,9 +5,10 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.functions.rules import first_label
+from claimtrail.functions.rules import as_rows, first_label
 from claimtrail.functions.text import fold_name, joined, non_empty
-from claimtrail.relational.lookups import lookup
+from claimtrail.relational.lookups import having_keys, lookup
+from claimtrail.relational.ordering import first_per_key, number_rows
 from claimtrail.relational.similarity import edit_distance_join, trigram_join
 from claimtrail.sources.storage import materialize
 
@@ -67,17 +68,60 @@ def resolve_patients(patients: DataFrame, billing_patients: DataFrame, max_edits
 
     remaining = exact.where(F.col("match").isNull()).drop("match")
     fuzzy = lookup(remaining, _fuzzy_matches(remaining, billing_patients, max_edits), ["date_of_birth", "name"])
+    return _with_outcome(exact.where(F.col("match").isNotNull()).unionByName(fuzzy).select("patient_id", "match.*"))
+
+
+def resolve_without(
+    barred: DataFrame, patients: DataFrame, billing_patients: DataFrame, max_edits: int = 2
+) -> DataFrame:
+    """`resolve_patients` for just the charts of the ``barred`` pairs, none of which may be matched.
+
+    The records that share an identifier are numbered. A chart that bars ``n`` of them needs only the first ``n + 1``,
+    so a placeholder isn't expanded into pairs here either.
+    """
+    pair, rule = ["patient_id", "patient_key"], ["precedence", "identifier"]
+    barred = barred.select(*pair)
+    charts = materialize(patients.join(barred, "patient_id", "left_semi").withColumn("name", full_name()))
+    fuzzy_key = {FUZZY_METHOD: joined(F.col("date_of_birth").cast("string"), " ", "name")}
+    asked = _by_rule(charts, "patient_id", {**_exact_keys("mrn"), **fuzzy_key})
+    names = billing_patients.select("patient_key", "date_of_birth", full_name().alias("billing_name"))
+    chart_names = charts.select("date_of_birth", "name").distinct()
+    near = edit_distance_join(chart_names, names, "name", "billing_name", ["date_of_birth"], max_edits)
+    exact = having_keys(_by_rule(billing_patients, "patient_key", _exact_keys("patient_number")), asked, rule)
+    offers = materialize(exact.unionByName(_by_rule(near, "patient_key", fuzzy_key)))
+
+    struck = asked.join(barred, "patient_id").join(offers, [*rule, "patient_key"]).groupBy("patient_id", *rule).count()
+    open_rules = (
+        lookup(asked, offers.groupBy(*rule).agg(F.count("*").alias("offered")), rule, "inner")
+        .join(struck, ["patient_id", *rule], "left")
+        .withColumn("candidates", F.col("offered") - F.zeroifnull("count"))
+        .where(F.col("candidates") > 0)
+    )
+    allowed = (
+        first_per_key(open_rules, ["patient_id"], ["precedence"])
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.zeroifnull("count") + 1)))
+        .join(number_rows(offers, "place", rule, ["patient_key"]), [*rule, "place"])
+        .join(barred, pair, "left_anti")
+    )
+    method, confidence = (F.lit(list(values))[F.col("precedence")] for values in (CONFIDENCE, CONFIDENCE.values()))
+    found = first_per_key(allowed, ["patient_id"], ["patient_key"]).select(
+        *pair, method.alias("match_method"), confidence.cast("decimal(3,2)").alias("match_confidence"), "candidates"
+    )
+    return _with_outcome(charts.select("patient_id").join(found, "patient_id", "left"))
+
+
+def _by_rule(people: DataFrame, key: str, identifiers: dict[str, Column]) -> DataFrame:
+    """One row per person and rule that applies, with the rule's ``precedence`` and the ``identifier`` it compares."""
+    rules = ({"precedence": list(CONFIDENCE).index(name), "identifier": value} for name, value in identifiers.items())
+    return people.select(key, as_rows(rules)).dropna()
+
+
+def _with_outcome(matches: DataFrame) -> DataFrame:
     outcomes = [
         ("exception", F.col("candidates") == 0),
         ("review", (F.col("candidates") > 1) | (F.col("match_method") == FUZZY_METHOD)),
     ]
-    return (
-        exact.where(F.col("match").isNotNull())
-        .unionByName(fuzzy)
-        .select("patient_id", "match.*")
-        .fillna(0, ["candidates"])
-        .withColumn("outcome", first_label(outcomes, "linked"))
-    )
+    return matches.fillna(0, ["candidates"]).withColumn("outcome", first_label(outcomes, "linked"))
 
 
 def _fuzzy_matches(charts: DataFrame, billing_patients: DataFrame, max_edits: int) -> DataFrame:

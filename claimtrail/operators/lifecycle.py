@@ -76,7 +76,12 @@ def order_stage_durations(records: DataFrame) -> DataFrame:
     return hours.withColumnsRenamed({"count": "moves", "mean": "avg_hours"})
 
 
+def awaits_delivery() -> Column:
+    """Whether an order is open and has a date by which it is expected."""
+    return F.col("order_status").isin(*OPEN_STATUSES) & F.col("expected_delivery_ts").isNotNull()
+
+
 def overdue_orders(orders: DataFrame, clock: Column) -> DataFrame:
     """The open orders whose delivery was expected before ``clock``, with the calendar days since."""
-    overdue = orders.where(F.col("order_status").isin(*OPEN_STATUSES) & (F.col("expected_delivery_ts") < clock))
+    overdue = orders.where(awaits_delivery() & (F.col("expected_delivery_ts") < clock))
     return overdue.select(*OVERDUE_COLUMNS, F.datediff(clock, "expected_delivery_ts").alias("days_overdue"))

@@ -2,7 +2,7 @@
 
 Pair-level figures count an order once for every line that it pairs with, as the standing study does; they
 are worked out from daily counts, without listing the pairs. Order-level figures count each order once,
-and take the result of `first_claims` as ``outcomes``.
+and take the result of `claim_latencies` as ``outcomes``.
 """
 
 from collections.abc import Sequence
@@ -21,13 +21,15 @@ from claimtrail.operators.claim_windows import (
     WindowTotal,
     daily_window_totals,
     line_count,
+    window_days,
     window_pairs,
+    window_sum,
     with_first_claim,
     with_window_totals,
 )
-from claimtrail.operators.extracts import claim_extract, distinct_orders
+from claimtrail.operators.extracts import claim_days, distinct_orders
 from claimtrail.sources.inputs import Sources
-from claimtrail.sources.storage import materialize_together
+from claimtrail.sources.storage import materialize, materialize_together
 
 FIRST_CLAIM_COLUMNS = (
     "order_number", "order_day", "patient_id", "facility_id", "provider_name", "link_key",
@@ -86,11 +88,10 @@ def order_claim_pairs(orders: DataFrame, lines: DataFrame, days: int = CLAIM_WIN
 def match_rate_summary(orders: DataFrame, lines: DataFrame, days: int = CLAIM_WINDOW_DAYS) -> DataFrame:
     """One row: the pair-level match rate, and the rounded-down mean, median and 90th percentile of the gaps."""
     order_days = orders.groupBy("link_key", "order_day").count().toDF("link_key", "order_day", "order_rows")
-    service_days = lines.groupBy("link_key", "service_date").count().toDF("line_key", "service_date", "line_rows")
-    gap = F.datediff("service_date", "order_day")
+    service_days = lines.groupBy("link_key", "service_date").count().toDF("link_key", "service_date", "line_rows")
     gaps = (
-        order_days.join(service_days, (F.col("link_key") == F.col("line_key")) & gap.between(0, days), "left")
-        .groupBy(gap.alias("gap"))
+        window_days(order_days, service_days, days)
+        .groupBy(F.datediff("service_date", "order_day").alias("gap"))
         .agg(F.sum(F.col("order_rows") * F.coalesce("line_rows", F.lit(1))).alias("pairs"))
     )
     matched = total("pairs", where=F.col("gap").isNotNull())
@@ -104,15 +105,18 @@ def match_rate_summary(orders: DataFrame, lines: DataFrame, days: int = CLAIM_WI
 
 
 def daily_pair_counts(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per link key and order day, its order rows and the key's lines: in all, before, and in each half window."""
+    """Per link key and order day, its order rows and the key's lines: in all, before, and in each half window.
+
+    A row of ``lines`` is one line, or as many as its ``line_rows`` says.
+    """
     return daily_window_totals(
         orders,
-        lines,
+        lines if "line_rows" in lines.columns else lines.withColumn("line_rows", F.lit(1)),
         ["link_key"],
-        ever=line_count(first_day=EVER_BEFORE, last_day=EVER_AFTER),
-        before=line_count(first_day=EVER_BEFORE, last_day=-1),
-        early=line_count(first_day=0, last_day=90),
-        late=line_count(first_day=91, last_day=180),
+        ever=window_sum("line_rows", EVER_BEFORE, EVER_AFTER),
+        before=window_sum("line_rows", EVER_BEFORE, -1),
+        early=window_sum("line_rows", 0, 90),
+        late=window_sum("line_rows", 91, 180),
     )
 
 
@@ -163,8 +167,14 @@ def volume_rate_correlation(rates: DataFrame) -> DataFrame:
 
 def first_claims(sources: Sources, report_date: date, days: int = CLAIM_WINDOW_DAYS) -> DataFrame:
     """Each order with its earliest window line, ties going to the least id. A line may serve many orders."""
-    orders, lines = distinct_orders(sources, report_date), claim_extract(sources, report_date)
-    return with_first_claim(orders, lines, details=["transaction_id", "claim_id", "procedure_code"], days=days)
+    first_line = F.min(F.struct("transaction_id", "claim_id", "procedure_code"))
+    orders, billed = distinct_orders(sources, report_date), claim_days(sources, report_date, line=first_line)
+    return with_first_claim(orders, billed, details=["line"], days=days).select("*", "line.*").drop("line")
+
+
+def claim_latencies(sources: Sources, report_date: date) -> DataFrame:
+    """The `first_claims` without the details of the line, which are the costly part."""
+    return with_first_claim(distinct_orders(sources, report_date), claim_days(sources, report_date))
 
 
 def latency_distribution(outcomes: DataFrame) -> DataFrame:
@@ -182,13 +192,13 @@ def provider_match_rates(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def monthly_match_trend(outcomes: DataFrame) -> DataFrame:
+def monthly_match_trend(outcomes: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The order-level match rate and latency of each order month, and its change from the month before."""
-    by_month = Window.orderBy("order_month")
+    by_month = Window.partitionBy(*within).orderBy("order_month")
     follows_directly = F.add_months(F.lag("order_month").over(by_month), 1) == F.col("order_month")
     change = rate_difference(F.col("match_rate_pct"), F.lag("match_rate_pct").over(by_month))
     return (
-        outcomes.groupBy(F.trunc("order_day", "month").alias("order_month"))
+        outcomes.groupBy(*within, F.trunc("order_day", "month").alias("order_month"))
         .agg(*match_counts(), *day_percentiles("days_to_claim", median_days=0.5, p90_days=0.9))
         .withColumn("rate_change", F.when(follows_directly, change))
     )
@@ -226,12 +236,14 @@ def claim_window_sensitivity(
     return compare_with_baseline(verdicts, "window_days").withColumn("window_days", F.col("window_days").cast("int"))
 
 
-def match_rate_history(orders: DataFrame, lines: DataFrame, report_date: date, months: int = 12) -> DataFrame:
+def match_rate_history(sources: Sources, report_date: date, months: int = 12) -> DataFrame:
     """Per facility and past month end, the match rate of the orders then open: as known then, and now."""
     month_ends = [start - timedelta(days=1) for start in month_starts(report_date, months - 1)]
-    first_posted = WindowTotal(F.min, F.col("posted_ts").cast("date"))
+    orders = materialize(distinct_orders(sources, report_date).select("link_key", "order_day", "facility_id"))
+    billed = claim_days(sources, report_date, posted=F.min(F.col("posted_ts").cast("date")))
+    first_posted = WindowTotal(F.min, F.col("posted"))
     return (
-        with_window_totals(orders, lines, ["link_key"], lines_now=line_count(), first_posted=first_posted)
+        with_window_totals(orders, billed, ["link_key"], lines_now=line_count(), first_posted=first_posted)
         .withColumn("month_end", F.explode(F.lit(month_ends)))
         .where(F.datediff("month_end", "order_day").between(0, CLAIM_WINDOW_DAYS))
         .groupBy("month_end", "facility_id")

@@ -6,27 +6,31 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimtrail.defaults import STUDY_MONTHS
 from claimtrail.functions.codes import is_current_code, is_excluded_code
+from claimtrail.functions.dates import lookback_start
 from claimtrail.functions.rates import exact_count, percent
 from claimtrail.functions.rules import any_of, as_rows, first_label, holds
 from claimtrail.functions.statuses import is_denied, is_paid, is_undecided, is_window_open
 from claimtrail.functions.text import is_one_of, non_empty
-from claimtrail.operators.claim_windows import EVER_AFTER, EVER_BEFORE, line_count, with_window_totals
+from claimtrail.operators.claim_windows import EVER_AFTER, EVER_BEFORE, window_sum, with_window_totals
+from claimtrail.operators.extracts import account_days, claim_days, claim_lines, distinct_orders
 from claimtrail.operators.facilities import with_known_facility
 from claimtrail.operators.matching import match_counts
+from claimtrail.sources.inputs import Sources
 from claimtrail.sources.storage import materialize
 
 TRACKED = "tracked"
 LOSS_REASONS = ("facility_mapping", "patient_matching", "code_coverage", "timing")
 
 
-def order_status(orders: DataFrame, lines: DataFrame, report_date: date) -> DataFrame:
+def order_status(sources: Sources, report_date: date) -> DataFrame:
     """Each order as filled, pending, denied or not filled, judged by all the lines in its window."""
-    counts = {
-        "paid_lines": line_count(is_paid()),
-        "pending_lines": line_count(is_undecided()),
-        "denied_lines": line_count(is_denied()),
-    }
+    details = ["order_number", "order_day", "patient_id", "facility_id"]
+    orders = materialize(distinct_orders(sources, report_date).select("link_key", *details))
+    kinds = {"paid_lines": is_paid(), "pending_lines": is_undecided(), "denied_lines": is_denied()}
+    billed = claim_days(sources, report_date, **{name: F.count_if(kind) for name, kind in kinds.items()})
+    counts = {name: window_sum(name) for name in kinds}
     statuses = [
         ("filled", F.col("paid_lines") > 0),
         ("pending", F.col("pending_lines") > 0),
@@ -34,8 +38,8 @@ def order_status(orders: DataFrame, lines: DataFrame, report_date: date) -> Data
         ("pending", is_window_open(F.col("order_day"), report_date)),
     ]
     return (
-        with_window_totals(orders, lines, ["link_key"], **counts)
-        .select("order_number", "order_day", "patient_id", "facility_id", *counts)
+        with_window_totals(orders, billed, ["link_key"], **counts)
+        .select(*details, *counts)
         .fillna(0, list(counts))
         .withColumn("fulfillment_status", first_label(statuses, "not_filled"))
     )
@@ -59,15 +63,16 @@ def unfilled_order_followup(statuses: DataFrame, patients: DataFrame) -> DataFra
     return contacts.join(unfilled, "patient_id")
 
 
-def unmatched_reasons(orders: DataFrame, lines: DataFrame, locations: DataFrame) -> DataFrame:
-    """The number and share of orders tracked, and lost for each reason. ``lines`` may have any code."""
+def unmatched_reasons(sources: Sources, report_date: date) -> DataFrame:
+    """The number and share of orders tracked, and lost for each reason, judged by claim lines of any code."""
+    lines = claim_lines(sources, lookback_start(report_date, STUDY_MONTHS), codes=None)
     evidence = with_window_totals(
-        orders,
-        lines,
+        materialize(distinct_orders(sources, report_date).select("link_key", "order_day", "facility_name")),
+        account_days(lines, sources, current=F.count_if(is_current_code()), excluded=F.count_if(is_excluded_code())),
         ["link_key"],
-        current_lines=line_count(is_current_code()),
-        excluded_lines=line_count(is_excluded_code()),
-        any_lines=line_count(first_day=EVER_BEFORE, last_day=EVER_AFTER),
+        current_lines=window_sum("current"),
+        excluded_lines=window_sum("excluded"),
+        any_lines=window_sum("line_rows", EVER_BEFORE, EVER_AFTER),
     )
     reasons = [
         (TRACKED, F.col("current_lines").isNotNull()),
@@ -75,7 +80,8 @@ def unmatched_reasons(orders: DataFrame, lines: DataFrame, locations: DataFrame)
         ("patient_matching", F.col("any_lines").isNull()),
         ("code_coverage", F.col("excluded_lines").isNotNull()),
     ]
-    verdicts = with_known_facility(evidence, locations).select(first_label(reasons, "timing").alias("verdict"))
+    verdict = first_label(reasons, "timing").alias("verdict")
+    verdicts = with_known_facility(evidence, sources.dim_location).select(verdict)
     counts = {reason: F.count_if(F.col("verdict") == reason) for reason in (TRACKED, *LOSS_REASONS)}
     return verdicts.agg(
         as_rows(

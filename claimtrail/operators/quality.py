@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.functions.rates import percent, total
-from claimtrail.functions.rules import as_rows, holds
+from claimtrail.functions.rules import as_rows, first_label, holds
 from claimtrail.operators.coverage import included_codes
 from claimtrail.operators.outcomes import LOSS_REASONS, TRACKED
 from claimtrail.relational.lookups import mark_members
@@ -44,6 +44,13 @@ CHECKS = {
     "monthly_shift": Check(operator.gt, 10),
 }
 
+# The percentage of orders that should be at each level of visibility.
+VISIBILITY_TARGETS = {
+    TRACKED: Check(operator.lt, 92),
+    "pending_review": Check(operator.gt, 5),
+    "system_exception": Check(operator.gt, 3),
+}
+
 
 def with_code_check(orders: DataFrame, code_reference: DataFrame) -> DataFrame:
     """Add ``code_included``: whether the governed list includes the ordered code, at any time."""
@@ -79,6 +86,38 @@ def load_day_metrics(checked_records: DataFrame) -> DataFrame:
     return checked_records.groupBy("load_day").agg(F.count("*").alias("record_count"), *rates)
 
 
+def visibility_split(orders: DataFrame, resolution: DataFrame, facility_decisions: DataFrame) -> DataFrame:
+    """Three rows: the number and share of orders at each level of visibility, against its target.
+
+    An order is an exception if its code isn't included, or its patient or facility is unknown or can't be mapped.
+    It is pending if either mapping waits for staff. The tracked share must reach its target; the others are limits.
+    """
+    outcome, action = F.col("outcome"), F.col("action")
+    mappable = F.col("code_included") & (outcome != "exception") & ~action.isin("exception", "dormant")
+    levels = [
+        ("system_exception", ~holds(mappable)),
+        ("pending_review", (outcome == "review") | action.isin("review", "conflict")),
+    ]
+
+    def level_row(level: str, check: Check) -> dict[str, Column | str | float]:
+        count = F.count_if(F.col("visibility") == level)
+        share = percent(count, F.count("*"))
+        return {
+            "visibility": level,
+            "order_count": count,
+            "order_pct": share,
+            "target_pct": float(check.threshold),
+            "meets_target": holds(~check.breached(share, F.lit(check.threshold))),
+        }
+
+    return (
+        orders.join(facility_decisions.select("facility_id", action), "facility_id", "left")
+        .join(resolution.select("patient_id", outcome), "patient_id", "left")
+        .select(first_label(levels, TRACKED).alias("visibility"))
+        .agg(as_rows(level_row(level, check) for level, check in VISIBILITY_TARGETS.items()))
+    )
+
+
 def quality_snapshot(reasons: DataFrame, report_date: date) -> DataFrame:
     """One dated row of match totals, with the orders lost for each reason as a JSON object."""
     counts = {name: total("order_count", where=F.col("reason") == name) for name in (TRACKED, *LOSS_REASONS)}

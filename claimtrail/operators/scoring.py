@@ -18,7 +18,14 @@ from claimtrail.functions.rates import total
 from claimtrail.functions.rules import first_label, flag
 from claimtrail.functions.statuses import is_charge, is_denied, is_paid, is_window_open
 from claimtrail.functions.text import fold
-from claimtrail.operators.claim_windows import EVER_AFTER, EVER_BEFORE, WindowTotal, line_count, with_window_totals
+from claimtrail.operators.claim_windows import (
+    EVER_AFTER,
+    EVER_BEFORE,
+    WindowTotal,
+    line_count,
+    with_first_claim,
+    with_window_totals,
+)
 from claimtrail.operators.coverage import included_codes
 from claimtrail.operators.extracts import coded_lines
 from claimtrail.operators.matching import match_counts
@@ -36,7 +43,7 @@ MATCH_THRESHOLD = 0.7
 
 ORDER_COLUMNS = ("order_id", "patient_id", "facility_id", "order_ts", "hcpcs_code", "dme_category")
 
-_ACCOUNT = ("patient_key", "location_key")
+ACCOUNT = ("patient_key", "location_key")
 _ALL_CODES = "*"
 _POINT = Decimal("0.001")
 
@@ -49,6 +56,10 @@ def _points(same_code: Column, in_time: Column) -> Column:
     return F.col("mapping_points") + flag(same_code) * CODE_POINTS + flag(in_time) * TIMING_POINTS
 
 
+def _score(same_code: Column, in_time: Column) -> Column:
+    return (_points(same_code, in_time) * _POINT).cast("decimal(5,3)")
+
+
 def _passes(same_code: Column | bool, in_time: Column | bool, threshold: float) -> Column:
     return _points(F.lit(same_code), F.lit(in_time)) >= math.ceil(Decimal(str(threshold)) / _POINT)
 
@@ -58,7 +69,7 @@ def billed_charges(sources: Sources) -> DataFrame:
     return (
         coded_lines(sources, since=None, codes=None)
         .where(is_charge())
-        .select("transaction_id", *_ACCOUNT, "service_date", "line_status", fold("procedure_code").alias("billed_code"))
+        .select("transaction_id", *ACCOUNT, "service_date", "line_status", fold("procedure_code").alias("billed_code"))
     )
 
 
@@ -90,6 +101,11 @@ def _scopes(code: str, any_code: Column) -> Column:
     return F.explode(F.array(_code_scope(code), F.when(any_code, _ALL_CODES)))
 
 
+def _scoped_charges(charges: DataFrame, mapped: DataFrame) -> DataFrame:
+    """The charges of the accounts that have an order: once in the scope of their code, and once in that of all."""
+    return having_keys(charges, mapped, ACCOUNT).withColumn("scope", _scopes("billed_code", any_code=F.lit(True)))
+
+
 def scored_matches(mapped: DataFrame, charges: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Every pair of a mapped order and a charge in its account that reaches the threshold.
 
@@ -98,18 +114,18 @@ def scored_matches(mapped: DataFrame, charges: DataFrame, threshold: float = MAT
     """
     scope = F.when(_passes(False, True, threshold), _ALL_CODES).otherwise(_code_scope("hcpcs_code"))
     hopeful = materialize(_with_mapping_points(mapped).where(_passes(True, True, threshold)).withColumn("scope", scope))
-    scoped = charges.withColumn("scope", _scopes("billed_code", any_code=F.lit(True)))
+    scoped = _scoped_charges(charges, hopeful)
     same_code = F.col("billed_code") == F.col("hcpcs_code")
     in_time = F.col("service_date").between(F.col("first_day"), F.col("last_day"))
     return (
-        pair_join(hopeful, scoped, [*_ACCOUNT, "scope"])
+        pair_join(hopeful, scoped, [*ACCOUNT, "scope"])
         .where(_passes(same_code, in_time, threshold))
         .select(
             "order_id",
             "crosswalk_id",
             "transaction_id",
             "patient_id",
-            *_ACCOUNT,
+            *ACCOUNT,
             "order_ts",
             "hcpcs_code",
             "dme_category",
@@ -117,32 +133,52 @@ def scored_matches(mapped: DataFrame, charges: DataFrame, threshold: float = MAT
             "match_confidence",
             flag(in_time).alias("valid_timing"),
             flag(same_code).alias("exact_code_match"),
-            (_points(same_code, in_time) * _POINT).cast("decimal(5,3)").alias("match_score"),
+            _score(same_code, in_time).alias("match_score"),
             "line_status",
         )
     )
 
 
+def timely_matches(mapped: DataFrame, charges: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """The few `scored_matches` within the claim window among which each order's best one is.
+
+    No other pair is listed. Each mapping looks up the first charge with the order's code and, if it is confident
+    enough to pass with another code, the first of all.
+    """
+    keys = [*ACCOUNT, "scope"]
+    probes = materialize(_probes(mapped, threshold))
+    same_code = F.col("scope") != _ALL_CODES
+    return (
+        with_first_claim(probes, _scoped_charges(charges, probes), keys, details=["transaction_id", "line_status"])
+        .where((F.col("service_date") <= F.col("last_day")) & _passes(same_code, True, threshold))
+        .withColumns({"match_score": _score(same_code, F.lit(True)), "valid_timing": F.lit(1)})
+    )
+
+
+def _probes(mapped: DataFrame, threshold: float) -> DataFrame:
+    """Each mapped order once for every scope in which it may find a match, with its window."""
+    return (
+        _with_mapping_points(mapped)
+        .withColumn("scope", _scopes("hcpcs_code", any_code=_passes(False, True, threshold)))
+        .dropna(subset=[*ACCOUNT, "scope"])
+        .select("order_id", *ACCOUNT, "scope", "mapping_points", F.col("first_day").alias("order_day"), "last_day")
+    )
+
+
 def match_evidence(mapped: DataFrame, charges: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Per order with `scored_matches`, how many of them are ``premature``: served before it was placed.
 
     No pair is listed. Each mapping looks at daily counts of its account's charges: those with the order's
     code, and, if it is confident enough to pass with another code, all of them.
     """
-    keys = [*_ACCOUNT, "scope"]
-    probes = materialize(
-        _with_mapping_points(mapped)
-        .withColumn("scope", _scopes("hcpcs_code", any_code=_passes(False, True, threshold)))
-        .dropna(subset=keys)
-        .select("order_id", *keys, "mapping_points", F.col("first_day").alias("order_day"), "last_day")
-    )
+    keys = [*ACCOUNT, "scope"]
+    probes = materialize(_probes(mapped, threshold))
     # A charge without a date is neither in time nor premature, just like one that follows every window.
     after_all_windows = F.date_add(F.lit(date.max), CLAIM_WINDOW_DAYS + 1)
     dated = charges.withColumn("service_date", F.coalesce("service_date", after_all_windows))
-    scoped = dated.withColumn("scope", _scopes("billed_code", any_code=F.lit(True)))
     counted = with_window_totals(
         probes,
-        having_keys(scoped, probes, keys),
+        _scoped_charges(dated, probes),
         keys,
         charged=line_count(first_day=EVER_BEFORE, last_day=EVER_AFTER),
         earlier=line_count(first_day=EVER_BEFORE, last_day=-1),
@@ -183,26 +219,48 @@ def timing_violations(verdicts: DataFrame) -> DataFrame:
     )
 
 
-def order_details(checked_orders: DataFrame, matches: DataFrame, report_date: date) -> DataFrame:
-    """Each order with its mapping checks, its best match that is in time, and the resulting status."""
+def with_best_match(orders: DataFrame, matches: DataFrame, report_date: date) -> DataFrame:
+    """Add each order's best match that is in time, and the resulting ``fulfillment_status``."""
     preference = [F.desc("match_score"), "service_date", "transaction_id"]
     best = first_per_key(matches.where(F.col("valid_timing") == 1), ["order_id"], preference)
     match = ["transaction_id", "service_date", "match_score"]
     may_yet_fill = F.col("transaction_id").isNotNull() | is_window_open(F.col("order_ts").cast("date"), report_date)
     status = first_label([("filled", is_paid()), ("denied", is_denied()), ("pending", may_yet_fill)], "not_filled")
-    return checked_orders.join(best.select("order_id", "line_status", *match), "order_id", "left").select(
-        "order_id",
-        "order_ts",
-        "facility_id",
-        "dme_category",
-        "patient_mapped",
-        "facility_mapped",
-        "code_included",
-        *match,
-        status.alias("fulfillment_status"),
-    )
+    matched = orders.join(best.select("order_id", "line_status", *match), "order_id", "left")
+    return matched.select(*orders.columns, *match, status.alias("fulfillment_status"))
+
+
+def order_details(checked_orders: DataFrame, matches: DataFrame, report_date: date) -> DataFrame:
+    """Each order with its mapping checks, its best match and its status."""
+    checks = ["patient_mapped", "facility_mapped", "code_included"]
+    orders = checked_orders.select("order_id", "order_ts", "facility_id", "dme_category", *checks)
+    return with_best_match(orders, matches, report_date)
 
 
 def status_counts(details: DataFrame) -> DataFrame:
     """The number of `order_details` per facility and status."""
     return details.groupBy("facility_id", "fulfillment_status").agg(F.count("*").alias("order_count"))
+
+
+def adjusted_status_counts(counts: DataFrame, old_details: DataFrame, new_details: DataFrame) -> DataFrame:
+    """The `status_counts` after ``new_details`` have taken the place of ``old_details``. Emptied groups disappear."""
+    taken_back = status_counts(old_details).withColumn("order_count", -F.col("order_count"))
+    return (
+        counts.unionByName(taken_back)
+        .unionByName(status_counts(new_details))
+        .groupBy("facility_id", "fulfillment_status")
+        .agg(F.sum("order_count").alias("order_count"))
+        .where(F.col("order_count") > 0)
+    )
+
+
+def match_changes(details: DataFrame, previous: DataFrame) -> DataFrame:
+    """Each order's match and status beside the ``previous`` ones, and whether its match was gained, lost or moved."""
+    new, old = F.col("transaction_id"), F.col("previous_transaction_id")
+    kinds = [("same", new.eqNullSafe(old)), ("gained", old.isNull()), ("lost", new.isNull())]
+    earlier = previous.select("order_id", "transaction_id", "fulfillment_status")
+    return (
+        details.select("order_id", "patient_mapped", "facility_mapped", new, "match_score", "fulfillment_status")
+        .join(earlier.toDF("order_id", "previous_transaction_id", "previous_status"), "order_id")
+        .withColumn("match_change", first_label(kinds, "moved"))
+    )

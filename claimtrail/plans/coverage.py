@@ -4,22 +4,24 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from claimtrail.defaults import REPORT_DATE, REPORT_MONTHS, STUDY_MONTHS
+from claimtrail.defaults import REPORT_DATE, REPORT_MONTHS
 from claimtrail.functions import codes
 from claimtrail.functions.dates import lookback_start
 from claimtrail.operators import coverage, estimates
-from claimtrail.operators.extracts import claim_lines, distinct_orders, with_account
+from claimtrail.operators.extracts import claim_lines
 from claimtrail.operators.feed import current_orders
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.outputs import Outputs
+from claimtrail.sources.storage import materialize
 
 
-def _year_of_lines(sources: Sources, report_date: date, code_set: Column) -> DataFrame:
+def _year_of_lines(sources: Sources, report_date: date, code_set: Column | None) -> DataFrame:
     return claim_lines(sources, lookback_start(report_date, REPORT_MONTHS), code_set)
 
 
 def _inventory_with_patients(sources: Sources, report_date: date, code_set: Column) -> DataFrame:
-    return coverage.code_inventory(_year_of_lines(sources, report_date, code_set), sources.dim_patient)
+    lines = _year_of_lines(sources, report_date, code_set)
+    return coverage.code_inventory(coverage.code_usage(lines, sources.dim_patient))
 
 
 def code_coverage_analysis(
@@ -31,9 +33,9 @@ def code_coverage_analysis(
     """
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
     lines = _year_of_lines(sources, report_date, codes.is_candidate_code())
+    usage = materialize(coverage.code_usage(lines, sources.dim_patient, sources.dim_location))
     inventory, _ = outputs.replace_all(
-        code_inventory=coverage.code_inventory(lines, sources.dim_patient, sources.dim_location),
-        code_expansion_impact=coverage.code_expansion_impact(lines, sources.dim_patient),
+        code_inventory=coverage.code_inventory(usage), code_expansion_impact=coverage.code_expansion_impact(usage)
     )
     outputs.replace_all(
         excluded_code_volume=coverage.excluded_code_volume(inventory),
@@ -57,7 +59,7 @@ def top_excluded_codes(spark: SparkSession, source_dir: str, report_date: date =
 def excluded_codes_by_category(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Break the missed code volume down by kind of equipment."""
     lines = _year_of_lines(Sources(spark, source_dir), report_date, codes.is_excluded_code())
-    return coverage.excluded_by_category(coverage.code_inventory(lines))
+    return coverage.excluded_by_category(coverage.code_inventory(coverage.code_usage(lines)))
 
 
 def supply_code_confidence(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -75,15 +77,15 @@ def mobility_codes(spark: SparkSession, source_dir: str, report_date: date = REP
 def code_expansion_impact(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Count how many more patients show equipment claims under the expanded code set."""
     sources = Sources(spark, source_dir)
-    lines = _year_of_lines(sources, report_date, codes.is_candidate_code())
-    return coverage.code_expansion_impact(lines, sources.dim_patient)
+    lines = _year_of_lines(sources, report_date, codes.is_expanded_code())
+    return coverage.code_expansion_impact(coverage.code_usage(lines, sources.dim_patient))
 
 
 def code_addition_priority(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Recommend which excluded codes to add to the governed list first."""
     sources = Sources(spark, source_dir)
-    inventory = coverage.code_inventory(_year_of_lines(sources, report_date, codes.is_excluded_code()))
-    return coverage.code_addition_priority(inventory, sources.code_reference, report_date)
+    usage = coverage.code_usage(_year_of_lines(sources, report_date, codes.is_excluded_code()))
+    return coverage.code_addition_priority(coverage.code_inventory(usage), sources.code_reference, report_date)
 
 
 def governed_claim_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,16 +96,26 @@ def governed_claim_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def code_set_fulfillment_lift(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Restate the order-level match rate under the current, expanded and governed code sets."""
+    latencies = coverage.days_to_claim_by_code_set(Sources(spark, source_dir), report_date)
+    return coverage.code_set_fulfillment_lift(latencies)
+
+
+def code_set_trend_restatement(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Show how the expanded and governed code sets would restate each past month's match rate and latency."""
+    return coverage.code_set_trends(coverage.days_to_claim_by_code_set(Sources(spark, source_dir), report_date))
+
+
+def governed_volume_coverage(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Measure the share of the year's equipment lines that the governed list captures, against its 95% target."""
     sources = Sources(spark, source_dir)
-    lines = claim_lines(sources, lookback_start(report_date, STUDY_MONTHS), codes=None)
-    relevant = with_account(coverage.lines_of_any_code_set(lines, sources.code_reference), sources)
-    return coverage.code_set_fulfillment_lift(distinct_orders(sources, report_date), relevant)
+    lines = _year_of_lines(sources, report_date, codes.is_candidate_code())
+    return coverage.governed_coverage(lines, sources.code_reference)
 
 
 def code_list_review(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Prepare the periodic review of the governed list: overlaps, gaps, and codes in use that it lacks."""
     sources = Sources(spark, source_dir)
-    lines = _year_of_lines(sources, report_date, codes.is_current_code())
+    lines = _year_of_lines(sources, report_date, code_set=None)
     return coverage.code_list_review(sources.code_reference, lines, current_orders(sources.order_feed))
 
 

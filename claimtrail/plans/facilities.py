@@ -4,28 +4,33 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimtrail.defaults import REPORT_DATE, REPORT_MONTHS
 from claimtrail.functions.codes import is_current_code
 from claimtrail.functions.dates import lookback_start
-from claimtrail.operators import crosswalks, extracts, facilities, linkage, master_data
+from claimtrail.operators import crosswalks, extracts, facilities, linkage, master_data, reviews
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.outputs import Outputs
 from claimtrail.sources.storage import materialize, run_together
 
 
-def _enforcement_impact(sources: Sources, report_date: date) -> DataFrame:
-    # A line older than the lookback can't follow any of its orders.
-    lines = extracts.coded_lines(sources, lookback_start(report_date, REPORT_MONTHS), is_current_code())
+def _year_of_equipment(sources: Sources, report_date: date) -> DataFrame:
+    """The equipment lines, claimed or not. One older than the lookback can't follow any of its orders."""
+    return extracts.coded_lines(sources, lookback_start(report_date, REPORT_MONTHS), is_current_code())
+
+
+def _enforcement_impact(sources: Sources, billed: DataFrame, report_date: date) -> DataFrame:
     orders = extracts.order_extract(sources, report_date, REPORT_MONTHS)
-    return facilities.mapping_enforcement_impact(orders, extracts.with_account(lines, sources), sources.dim_location)
+    return facilities.mapping_enforcement_impact(orders, billed, sources.dim_location)
 
 
-def _mapping_decisions(sources: Sources, report_date: date) -> DataFrame:
+def mapping_decisions(sources: Sources, report_date: date, by_staff: DataFrame | None = None) -> DataFrame:
+    """Each facility's mapping after a refresh and the action taken, with any standing decisions ``by_staff``."""
     ordering, billing = facilities.site_catalogs(sources, report_date)
-    candidates = facilities.facility_crosswalk(ordering, billing)
-    return crosswalks.facility_crosswalk_decisions(sources.facility, ordering, candidates, report_date)
+    sites, candidates = sources.facility, materialize(facilities.facility_crosswalk(ordering, billing))
+    if by_staff is not None:
+        sites, candidates = reviews.with_facility_decisions(sites, candidates, by_staff)
+    return crosswalks.facility_crosswalk_decisions(sites, ordering, candidates, report_date)
 
 
 def ordering_facilities(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -35,7 +40,9 @@ def ordering_facilities(spark: SparkSession, source_dir: str, report_date: date
 
 def billing_facilities(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Catalog the billing locations that had equipment claims in the last year."""
-    return facilities.billing_facilities(Sources(spark, source_dir), report_date)
+    sources = Sources(spark, source_dir)
+    lines = extracts.equipment_claim_lines(sources, report_date, REPORT_MONTHS)
+    return facilities.billing_facilities(lines.join(sources.dim_patient, "patient_key", "left"), sources.dim_location)
 
 
 def facility_mapping_audit(
@@ -47,17 +54,22 @@ def facility_mapping_audit(
     of name strategies and the exception report.
     """
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
-    ordering, billing, _ = outputs.replace_all(
-        ordering_facilities=facilities.ordering_facilities(sources, report_date),
-        billing_facilities=facilities.billing_facilities(sources, report_date),
-        mapping_enforcement_impact=_enforcement_impact(sources, report_date),
+    grain = ["location_key", "claim_id", "service_date"]
+    days = _year_of_equipment(sources, report_date).select("patient_key", *grain).distinct()
+    ordering, billed = run_together(
+        spark,
+        partial(outputs.table("ordering_facilities").replace, facilities.ordering_facilities(sources, report_date)),
+        partial(materialize, extracts.with_account(days, sources).select(*grain, "patient_number", "link_key")),
+    )
+    billing, _ = outputs.replace_all(
+        billing_facilities=facilities.billing_facilities(billed.dropna(subset="claim_id"), sources.dim_location),
+        mapping_enforcement_impact=_enforcement_impact(sources, billed, report_date),
     )
-    candidates = facilities.facility_crosswalk(ordering, billing)
-    proposed, _, _ = outputs.replace_all(
-        proposed_facility_crosswalk=candidates,
+    proposed, _ = outputs.replace_all(
+        proposed_facility_crosswalk=facilities.facility_crosswalk(ordering, billing),
         name_match_strategies=facilities.name_match_strategies(ordering, billing),
-        unmatched_facilities=facilities.unmatched_facilities(ordering, candidates),
     )
+    outputs.table("unmatched_facilities").replace(facilities.unmatched_facilities(ordering, proposed))
     return proposed
 
 
@@ -74,7 +86,9 @@ def unmatched_facilities(spark: SparkSession, source_dir: str, report_date: date
 
 def mapping_enforcement_impact(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Show what requiring a known facility name would do to order counts and the match rate."""
-    return _enforcement_impact(Sources(spark, source_dir), report_date)
+    sources = Sources(spark, source_dir)
+    billed = extracts.account_days(_year_of_equipment(sources, report_date), sources)
+    return _enforcement_impact(sources, billed, report_date)
 
 
 def facility_mapping_coverage(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -103,20 +117,16 @@ def facility_crosswalk_refresh(
 ) -> DataFrame:
     """Add confident mappings to the hand-kept facility crosswalk, and route the rest to staff.
 
-    Upserts into ``facility_crosswalk`` and replaces ``facility_work_queue``. Returns each facility's
-    mapping and the action taken.
+    Upserts into ``facility_crosswalk``, where a mapping that no longer holds stays with ``is_active`` false, and
+    replaces ``facility_work_queue``. Loaded decisions by staff win. Returns each facility's mapping and action.
     """
     sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
-    decisions = _mapping_decisions(sources, report_date)
-    named = materialize(crosswalks.with_site_names(decisions, sources.facility, sources.dim_location))
-
     table = outputs.table("facility_crosswalk")
-    mappings = named.where(F.col("location_key").isNotNull())
-    if table.exists():
-        mappings = crosswalks.with_first_mapped_date(mappings, table.read())
+    decisions = mapping_decisions(sources, report_date, outputs.table("facility_decisions").read_if_stored())
+    named = materialize(crosswalks.with_site_names(decisions, sources.facility, sources.dim_location))
     run_together(
         spark,
-        partial(table.upsert, mappings.drop("action"), ["facility_id"]),
+        partial(table.upsert, crosswalks.facility_mappings(named, table.read_if_stored()), ["facility_id"]),
         partial(outputs.table("facility_work_queue").replace, crosswalks.needing_staff(named)),
     )
     return named.select(*decisions.columns)
@@ -126,7 +136,7 @@ def facility_crosswalk_lift(spark: SparkSession, source_dir: str, report_date: d
     """Measure how many more orders match at their own site through the crosswalk than through equal names."""
     sources = Sources(spark, source_dir)
     orders, billed = extracts.distinct_orders(sources, report_date), linkage.billed_days(sources, report_date)
-    return linkage.facility_crosswalk_lift(orders, billed, materialize(_mapping_decisions(sources, report_date)))
+    return linkage.facility_crosswalk_lift(orders, billed, materialize(mapping_decisions(sources, report_date)))
 
 
 def facility_registry(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,17 +1,73 @@
 """Resolving patient identities across the two systems, and keeping the patient crosswalk sound."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.defaults import REPORT_DATE
-from claimtrail.operators import crosswalks, identity, master_data
-from claimtrail.sources.inputs import Sources
-from claimtrail.sources.outputs import Outputs
+from claimtrail.operators import crosswalks, identity, master_data, reviews
+from claimtrail.plans import facilities
+from claimtrail.relational.lookups import stacked
+from claimtrail.relational.versions import overlaid
+from claimtrail.sources.inputs import Sources, read_source
+from claimtrail.sources.outputs import Outputs, StoredTable
 from claimtrail.sources.storage import materialize
 
 
+def store_resolution(resolution: DataFrame, sources: Sources, outputs: Outputs, report_date: date) -> DataFrame:
+    """Store the proposals and the queues that remain after the loaded decisions, and return that resolution."""
+    charts, accounts = sources.patient, sources.dim_patient
+    decisions = outputs.table("patient_decisions").read_if_stored()
+    if decisions is not None:
+        resolution = materialize(reviews.reviewed_resolution(resolution, decisions, charts, accounts))
+    outputs.replace_all(
+        proposed_patient_crosswalk=crosswalks.crosswalk_entries(resolution, charts, accounts, report_date),
+        patient_validation_queue=identity.work_queue(resolution, "review", charts),
+        patient_exception_queue=identity.work_queue(resolution, "exception", charts),
+    )
+    return resolution
+
+
+def _updated_copy(
+    sources: Sources, table: StoredTable, decisions: DataFrame | None, report_date: date
+) -> tuple[DataFrame, DataFrame]:
+    """The stored crosswalk after the source's changes and the standing decisions, and the rows that differ in it."""
+    held = table.read_if_stored()
+    updates = crosswalks.source_updates(sources.patient_crosswalk, held).withColumn("action", F.lit("kept"))
+
+    def updated() -> DataFrame:
+        return updates.drop("action") if held is None else overlaid(held, updates.drop("action"), crosswalks.KEY)
+
+    def with_changes(changed: DataFrame) -> DataFrame:
+        return materialize(overlaid(updates, materialize(crosswalks.with_action(changed)), crosswalks.KEY))
+
+    if held is not None:
+        updates = materialize(updates)
+    if decisions is not None:
+        updates = with_changes(reviews.enforcing_changes(updated(), decisions, sources, report_date))
+    if held is not None:
+        updates = with_changes(crosswalks.deactivated(crosswalks.overruled_mappings(updated()), report_date))
+    return updated(), updates
+
+
+def refresh_patient_crosswalk(
+    resolution: DataFrame, sources: Sources, outputs: Outputs, report_date: date
+) -> tuple[DataFrame, DataFrame]:
+    """Upsert the matches of ``resolution``. Returns the stored crosswalk, and the ids and actions of its changes."""
+    table, key = outputs.table("patient_crosswalk"), crosswalks.KEY
+    proposals = crosswalks.crosswalk_entries(resolution, sources.patient, sources.dim_patient, report_date)
+    decisions = outputs.table("patient_decisions").read_if_stored()
+    if decisions is not None:
+        decisions = outputs.table("patient_decisions").replace(reviews.patient_decisions(sources, decisions).standing)
+        proposals = proposals.join(decisions.where("NOT confirmed"), crosswalks.PAIR, "left_anti")
+    stored, updates = _updated_copy(sources, table, decisions, report_date)
+    changes = materialize(crosswalks.patient_crosswalk_changes(stored, proposals, report_date))
+    refreshed = table.upsert(overlaid(updates, changes, key).drop("action"), [key])
+    return refreshed, changes.unionByName(updates.where("action <> 'kept'")).select(key, "action")
+
+
 def patient_identity_resolution(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, report_date: date = REPORT_DATE
 ) -> DataFrame:
@@ -19,15 +75,11 @@ def patient_identity_resolution(
 
     Stores the matches as ``proposed_patient_crosswalk``, the doubtful ones also as
     ``patient_validation_queue``, and the charts without a match as ``patient_exception_queue``.
+    These tables respect any loaded decisions by staff; the returned rows are what the rules alone find.
     """
     sources = Sources(spark, source_dir)
-    charts, accounts = sources.patient, sources.dim_patient
-    resolution = materialize(identity.resolve_patients(charts, accounts))
-    Outputs(spark, output_dir).replace_all(
-        proposed_patient_crosswalk=crosswalks.crosswalk_entries(resolution, charts, accounts, report_date),
-        patient_validation_queue=identity.work_queue(resolution, "review", charts),
-        patient_exception_queue=identity.work_queue(resolution, "exception", charts),
-    )
+    resolution = materialize(identity.resolve_patients(sources.patient, sources.dim_patient))
+    store_resolution(resolution, sources, Outputs(spark, output_dir), report_date)
     return resolution
 
 
@@ -50,17 +102,15 @@ def patient_crosswalk_refresh(
 ) -> DataFrame:
     """Add newly resolved mappings to the patient crosswalk and deactivate those that they replace.
 
-    Upserts into the table ``patient_crosswalk``, which the first run copies from the source. Returns all
-    its rows with the action taken; ``stored_id`` is the id that a row had before, so null for new ones.
+    Upserts into the table ``patient_crosswalk``, a copy of the source that each run first brings up to date. Decisions
+    by staff win, whenever they were made. Returns all its rows with the action taken; ``stored_id`` is the id that a
+    row had before, so null for new ones.
     """
-    sources, table = Sources(spark, source_dir), Outputs(spark, output_dir).table("patient_crosswalk")
-    charts, accounts = sources.patient, sources.dim_patient
-    stored = table.read() if table.exists() else sources.patient_crosswalk
-    proposals = crosswalks.crosswalk_entries(identity.resolve_patients(charts, accounts), charts, accounts, report_date)
-    changes = materialize(crosswalks.patient_crosswalk_changes(stored, proposals, report_date))
-    refreshed = table.upsert(changes.drop("action"), ["crosswalk_id"], initial_rows=stored)
+    sources = Sources(spark, source_dir)
+    resolution = identity.resolve_patients(sources.patient, sources.dim_patient)
+    refreshed, actions = refresh_patient_crosswalk(resolution, sources, Outputs(spark, output_dir), report_date)
     return (
-        refreshed.join(changes.select("crosswalk_id", "action"), "crosswalk_id", "left")
+        refreshed.join(actions, crosswalks.KEY, "left")
         .fillna("kept", ["action"])
         .select(
             F.when(F.col("action") != "inserted", F.col("crosswalk_id")).alias("stored_id"),
@@ -76,6 +126,43 @@ def patient_crosswalk_refresh(
     )
 
 
+def review_decision_load(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    report_date: date = REPORT_DATE,
+    patient_decisions: str | None = None,
+    facility_decisions: str | None = None,
+) -> DataFrame:
+    """Take staff's confirmations and rejections into the crosswalks, and clear or reopen the queues.
+
+    Decisions are the source crosswalk's manual rows, and those in the two optional files. The latest on each pair
+    stands, and is kept in the table of the file's name, where later refreshes find it. Those that name an unknown
+    record go to ``decision_quarantine``. Returns each chart's match without its rejected records, and what that does
+    to its place in the queues.
+    """
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+    files = {"patient_decisions": patient_decisions, "facility_decisions": facility_decisions}
+
+    def load(name: str, sort_out: Callable[..., reviews.Decisions]) -> DataFrame:
+        given = read_source(spark, name, files[name]) if files[name] else None
+        standing, unknown = sort_out(sources, outputs.table(name).read_if_stored(), given)
+        quarantine = outputs.table("decision_quarantine")
+        quarantine.replace(stacked([quarantine.read(), unknown] if quarantine.exists() else [unknown]).distinct())
+        return outputs.table(name).replace(standing)
+
+    table = outputs.table("patient_crosswalk")
+    _, updates = _updated_copy(sources, table, load("patient_decisions", reviews.patient_decisions), report_date)
+    table.upsert(updates.drop("action"), [crosswalks.KEY])
+    if facility_decisions:
+        load("facility_decisions", reviews.facility_decisions)
+        facilities.facility_crosswalk_refresh(spark, source_dir, outputs.folder.path, report_date)
+
+    resolution = materialize(identity.resolve_patients(sources.patient, sources.dim_patient))
+    reviewed = store_resolution(resolution, sources, outputs, report_date)
+    return reviews.queue_changes(resolution, reviewed, outputs.table("patient_decisions").read())
+
+
 def crosswalk_accuracy_test(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, report_date: date = REPORT_DATE
 ) -> DataFrame:

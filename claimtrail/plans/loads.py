@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from claimtrail.defaults import REPORT_DATE
 from claimtrail.functions.dates import midnight, month_end, month_starts, months_before
-from claimtrail.operators import changes, feed, order_history
+from claimtrail.operators import changes, corrections, feed, order_history
+from claimtrail.relational.versions import latest_versions, newer_versions, overlaid
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.outputs import Outputs
 from claimtrail.sources.schemas import ORDER_FEED
@@ -44,27 +45,86 @@ def nightly_order_refresh(
 ) -> DataFrame:
     """Rebuild the current orders from the whole feed, and report what changed since the day before.
 
-    ``current_orders`` is first stored as it stood before the report date, then replaced as a whole;
-    `roll_back_order_refresh` undoes the replacement. The report is stored as ``order_changes``.
+    ``current_orders`` is replaced as a whole, in one step. The orders as they stood before the report date are
+    stored too, for `roll_back_order_refresh`, but displace no live table. The report is stored as ``order_changes``.
     """
     records, outputs = Sources(spark, source_dir).order_feed, Outputs(spark, output_dir)
-    table = outputs.table("current_orders")
-    old = table.replace(feed.current_orders(records.where(F.col("load_ts") < midnight(report_date))))
-    new = table.replace(feed.current_orders(records), replaced_version=table.version())
-    return outputs.table("order_changes").replace(feed.order_changes(new, old))
+    table, releases = outputs.table("current_orders"), outputs.table("released_records")
+    if releases.exists():
+        records = records.unionByName(releases.read())
+    old = table.write_aside(feed.current_orders(records.where(F.col("load_ts") < midnight(report_date))))
+    if not table.exists():
+        table.restore(old)
+    new = table.replace(feed.current_orders(records), day_before=old)
+    return outputs.table("order_changes").replace(feed.order_changes(new, table.read(old)))
 
 
 def roll_back_order_refresh(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Restore the current orders that the last nightly refresh replaced."""
+    """Restore the current orders as they stood before the day of the last nightly refresh."""
     table = Outputs(spark, output_dir).table("current_orders")
-    replaced_version = table.note("replaced_version")
-    if replaced_version is None:
+    day_before = table.note("day_before")
+    if day_before is None:
         raise ValueError("The last change to the current orders was not a nightly refresh")
-    return table.restore(replaced_version)
+    return table.restore(day_before)
+
+
+def quarantined_order_correction(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Mend the invalid feed records that can be mended, and release them into the staged and the current orders.
+
+    Each changed value is logged in ``order_corrections``, and the records that are still invalid replace
+    ``remaining_quarantine``. Released records are also kept in ``released_records``, so that a nightly refresh doesn't
+    lose them. `roll_back_order_correction` undoes all this. Returns every invalid record with what became of it.
+    """
+    records, outputs = Sources(spark, source_dir).order_feed, Outputs(spark, output_dir)
+    current = materialize(feed.current_orders(records).select(*corrections.SUPPLIER_COLUMNS))
+    corrected = materialize(corrections.corrected_records(feed.rejected_records(records), current))
+    mended = corrections.mended_records(corrected)
+    released = feed.conformed_records(mended)
+    first_rows = {
+        "staged_orders": feed.stage_orders(records),
+        "current_orders": feed.current_orders(records),
+        "released_records": mended.limit(0),
+        "order_corrections": corrections.correction_log(corrected).limit(0),
+        "remaining_quarantine": feed.rejected_records(records),
+    }
+    tables = {name: outputs.table(name) for name in first_rows}
+    outputs.replace_all(**{name: rows for name, rows in first_rows.items() if not tables[name].exists()})
+    staged, orders, releases, log, quarantine = tables.values()
+
+    # The restore point is set before the first change. It stays through a stop, and through a run with nothing new.
+    new_entries = materialize(log.missing(corrections.correction_log(corrected), ["record_id", "column_name"]))
+    report = outputs.table("correction_report")
+    restore_point = report.note("restore_point")
+    if not restore_point or (report.note("finished") and not new_entries.isEmpty()):
+        restore_point = {name: table.version() for name, table in tables.items()}
+    outcomes = report.replace(corrections.correction_outcomes(corrected, current), restore_point=restore_point)
+    newest = latest_versions(released, "order_id", feed.VERSION_COLUMNS)
+    winners = newer_versions(newest, orders.matching(released, ["order_id"]), "order_id", feed.VERSION_COLUMNS)
+    run_together(
+        spark,
+        lambda: staged.append(staged.missing(released, ["record_id"])),
+        partial(orders.upsert, winners, ["order_id"]),
+        partial(releases.append_missing, mended, ["record_id"]),
+        partial(log.append, new_entries),
+        partial(quarantine.replace, corrections.held_records(corrected)),
+    )
+    report.annotate(finished=True)
+    return outcomes
+
+
+def roll_back_order_correction(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Restore all tables to how they were before the last correction, and return the current orders."""
+    outputs = Outputs(spark, output_dir)
+    restore_point = outputs.table("correction_report").note("restore_point")
+    if restore_point is None:
+        raise ValueError("No records were corrected in this folder")
+    for name, version in restore_point.items():
+        outputs.table(name).restore(version)
+    return outputs.table("current_orders").read()
 
 
 def compact_table(spark: SparkSession, output_dir: str, table_name: str, sort_by: str) -> DataFrame:
-    """Merge and sort the small files that many loads have left in a stored table. Run it between two loads."""
+    """Fold a stored table's changes into it and sort it, which speeds up its readers. Run it between two loads."""
     return Outputs(spark, output_dir).table(table_name).compact(sort_by)
 
 
@@ -132,10 +192,11 @@ def import_order_export(spark: SparkSession, export_dir: str, output_dir: str |
 def transaction_change_merge(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the billing change feed into the stored ``transactions``, keeping deletes as tombstones.
 
-    The first run copies the source transactions as it merges; later runs rewrite only the files that hold
-    a changed line. Returns the merged table.
+    The first run copies the source transactions as it merges; later runs write only the changed lines.
+    Returns the merged table.
     """
     sources, table = Sources(spark, source_dir), Outputs(spark, output_dir).table("transactions")
-    stored = table.read() if table.exists() else changes.unchanged_lines(sources.fact_transactions)
-    effective = materialize(changes.effective_changes(stored, changes.changed_lines(sources.transaction_changes)))
-    return table.upsert(effective, [changes.KEY], initial_rows=stored)
+    offered = materialize(changes.last_changes(changes.changed_lines(sources.transaction_changes)))
+    if not table.exists():
+        return table.replace(overlaid(changes.unchanged_lines(sources.fact_transactions), offered, changes.KEY))
+    return table.upsert(changes.effective_changes(table.matching(offered, [changes.KEY]), offered), [changes.KEY])

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.defaults import REPORT_DATE
 from claimtrail.functions.dates import midnight
-from claimtrail.operators import feed, lifecycle, quality, scoring
+from claimtrail.operators import crosswalks, feed, lifecycle, quality, reviews, scoring
+from claimtrail.operators.identity import resolve_patients
+from claimtrail.plans import facilities, identity
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.outputs import Outputs
 from claimtrail.sources.storage import materialize, run_together
@@ -89,6 +92,65 @@ def fulfillment_mart_build(
     return details
 
 
+def weekly_crosswalk_cycle(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    report_date: date = REPORT_DATE,
+    threshold: float = scoring.MATCH_THRESHOLD,
+) -> DataFrame:
+    """Refresh both crosswalks, link the orders through the refreshed mappings, and republish the mart.
+
+    Only active mappings that staff haven't rejected link anything. Replaces ``mart_details`` and
+    ``mart_status_counts``, and stores and returns ``mart_match_changes``: each order's match and status beside
+    those that the source's own mappings give.
+    """
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+
+    def refresh_patients() -> DataFrame:
+        resolution = materialize(resolve_patients(sources.patient, sources.dim_patient))
+        crosswalk, _ = identity.refresh_patient_crosswalk(resolution, sources, outputs, report_date)
+        identity.store_resolution(resolution, sources, outputs, report_date)
+        decisions = reviews.patient_decisions(sources, outputs.table("patient_decisions").read_if_stored())
+        return materialize(reviews.trusted_mappings(crosswalk, decisions.standing))
+
+    patient_mappings, _, orders, charges = run_together(
+        spark,
+        refresh_patients,
+        partial(facilities.facility_crosswalk_refresh, spark, source_dir, outputs.folder.path, report_date),
+        partial(materialize, feed.current_orders(sources.order_feed).select(*scoring.ORDER_COLUMNS)),
+        partial(materialize, scoring.billed_charges(sources)),
+    )
+    sites = crosswalks.with_stored_mappings(sources.facility, outputs.table("facility_crosswalk").read())
+
+    def details_through(mappings: Sources) -> DataFrame:
+        matches = scoring.timely_matches(scoring.mapped_orders(orders, mappings), charges, threshold)
+        return scoring.order_details(quality.with_mapping_checks(orders, mappings), matches, report_date)
+
+    # Both tables are written before either is published, so a cycle that stops while it computes changes neither.
+    details, counts = outputs.table("mart_details"), outputs.table("mart_status_counts")
+    refreshed = sources.with_tables(patient_crosswalk=patient_mappings, facility=sites)
+    new_details = details.write_aside(details_through(refreshed))
+    new_counts = counts.write_aside(scoring.status_counts(details.read(new_details)))
+    changes = scoring.match_changes(details.read(new_details), details_through(sources))
+    report = outputs.table("mart_match_changes").replace(changes)
+    details.restore(new_details)
+    counts.restore(new_counts)
+    return report
+
+
+def order_visibility_split(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """Split all fed orders into tracked, pending manual review and system exceptions, against their targets."""
+    sources = Sources(spark, source_dir)
+    charts, sites = run_together(
+        spark,
+        partial(resolve_patients, sources.patient, sources.dim_patient),
+        partial(facilities.mapping_decisions, sources, report_date),
+    )
+    orders = quality.with_code_check(feed.fed_orders(sources.order_feed), sources.code_reference)
+    return quality.visibility_split(orders, charts, sites)
+
+
 def vendor_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare equipment vendors by deliveries, punctuality and days from order to delivery."""
     return lifecycle.vendor_performance(feed.current_orders(Sources(spark, source_dir).order_feed))

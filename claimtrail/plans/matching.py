@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from claimtrail.defaults import REPORT_DATE
-from claimtrail.operators import extracts, linkage, matching
+from claimtrail.operators import compliance, extracts, linkage, matching
 from claimtrail.operators.attribution import attribute_claims
 from claimtrail.sources.inputs import Sources
 from claimtrail.sources.outputs import Outputs
+from claimtrail.sources.storage import materialize
 
 
 def _order_rows_and_lines(sources: Sources, report_date: date) -> tuple[DataFrame, DataFrame]:
@@ -59,14 +60,17 @@ def order_claim_pairs(spark: SparkSession, source_dir: str, report_date: date =
 
 def match_window_breakdown(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Split order-claim pairs into 0-90 days, 91-180 days and claims that precede their order."""
-    orders, lines = _order_rows_and_lines(Sources(spark, source_dir), report_date)
-    return matching.match_window_breakdown(matching.daily_pair_counts(orders, lines))
+    sources = Sources(spark, source_dir)
+    orders, billed = extracts.order_extract(sources, report_date), extracts.claim_days(sources, report_date)
+    return matching.match_window_breakdown(matching.daily_pair_counts(orders, billed))
 
 
 def facility_match_rates(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Rank the facilities from the worst match rate up, and mark the first ten for review."""
-    orders, lines = _order_rows_and_lines(Sources(spark, source_dir), report_date)
-    return matching.facility_match_rates(orders, matching.daily_pair_counts(orders, lines))
+    sources, needed = Sources(spark, source_dir), ["link_key", "order_day", "facility_state", "facility_name"]
+    orders = materialize(extracts.order_extract(sources, report_date).select(*needed))
+    daily = matching.daily_pair_counts(orders, extracts.claim_days(sources, report_date))
+    return matching.facility_match_rates(orders, daily)
 
 
 def facilities_for_review(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -86,32 +90,34 @@ def first_claim_per_order(spark: SparkSession, source_dir: str, report_date: dat
 
 def latency_distribution(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Give the order-level match rate, and percentiles of the days from order to first claim."""
-    return matching.latency_distribution(first_claim_per_order(spark, source_dir, report_date))
+    return matching.latency_distribution(matching.claim_latencies(Sources(spark, source_dir), report_date))
 
 
 def provider_match_rates(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Compare ordering providers by match rate and time to first claim."""
-    return matching.provider_match_rates(first_claim_per_order(spark, source_dir, report_date))
+    return matching.provider_match_rates(matching.claim_latencies(Sources(spark, source_dir), report_date))
 
 
 def monthly_match_trend(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Show match rate and latency by order month, with the change from the month before."""
-    return matching.monthly_match_trend(first_claim_per_order(spark, source_dir, report_date))
+    return matching.monthly_match_trend(matching.claim_latencies(Sources(spark, source_dir), report_date))
 
 
 def time_to_claim_curve(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Estimate the share of orders billed by each day, without counting recent orders as unfilled."""
-    return matching.time_to_claim_curve(first_claim_per_order(spark, source_dir, report_date), report_date)
+    return matching.time_to_claim_curve(matching.claim_latencies(Sources(spark, source_dir), report_date), report_date)
 
 
 def claim_window_sensitivity(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Show how many orders a shorter or longer claim window would lose or gain."""
-    return matching.claim_window_sensitivity(*_orders_and_lines(Sources(spark, source_dir), report_date))
+    sources = Sources(spark, source_dir)
+    orders, billed = extracts.distinct_orders(sources, report_date), extracts.claim_days(sources, report_date)
+    return matching.claim_window_sensitivity(orders, billed)
 
 
 def match_rate_history(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Rebuild each facility's match rate as known at past month ends, to show how late billing revises it."""
-    return matching.match_rate_history(*_orders_and_lines(Sources(spark, source_dir), report_date), report_date)
+    return matching.match_rate_history(Sources(spark, source_dir), report_date)
 
 
 def exclusive_claim_attribution(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
@@ -134,3 +140,10 @@ def identifier_conflicts(spark: SparkSession, source_dir: str, report_date: date
 def cross_state_fulfillment(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Count the orders that look unfilled only because they were billed in another state."""
     return linkage.cross_state_fulfillment(*_orders_and_lines(Sources(spark, source_dir), report_date))
+
+
+def claims_without_orders(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+    """List the year's equipment claims that no order precedes within 180 days, for the compliance audit."""
+    sources = Sources(spark, source_dir)
+    claims = compliance.linked_claims(sources, report_date)
+    return compliance.claims_without_orders(claims, extracts.distinct_orders(sources, report_date))

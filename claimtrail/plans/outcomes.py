@@ -4,40 +4,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimtrail.defaults import REPORT_DATE, STUDY_MONTHS
-from claimtrail.functions.dates import lookback_start
+from claimtrail.defaults import REPORT_DATE
 from claimtrail.operators import denials, estimates, extracts, outcomes
-from claimtrail.operators.matching import first_claims
+from claimtrail.operators.matching import claim_latencies
 from claimtrail.sources.inputs import Sources
 
 
-def _statuses(sources: Sources, report_date: date) -> DataFrame:
-    orders, lines = extracts.distinct_orders(sources, report_date), extracts.claim_extract(sources, report_date)
-    return outcomes.order_status(orders, lines, report_date)
-
-
 def order_fulfillment_status(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Class every order as filled, pending, denied or not filled."""
-    return _statuses(Sources(spark, source_dir), report_date)
+    return outcomes.order_status(Sources(spark, source_dir), report_date)
 
 
 def unfilled_order_followup(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Make a call list of the patients whose equipment was denied or never billed."""
     sources = Sources(spark, source_dir)
-    return outcomes.unfilled_order_followup(_statuses(sources, report_date), sources.patient)
+    return outcomes.unfilled_order_followup(outcomes.order_status(sources, report_date), sources.patient)
 
 
 def unmatched_order_reasons(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Count the orders tracked, and lost to facility mapping, patient matching, code coverage or timing."""
-    sources = Sources(spark, source_dir)
-    lines = extracts.claim_lines(sources, lookback_start(report_date, STUDY_MONTHS), codes=None)
-    orders = extracts.distinct_orders(sources, report_date)
-    return outcomes.unmatched_reasons(orders, extracts.with_account(lines, sources), sources.dim_location)
+    return outcomes.unmatched_reasons(Sources(spark, source_dir), report_date)
 
 
 def unmatched_order_patterns(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Search facility, provider, month and MRN form for groups of orders that match far worse than average."""
-    return outcomes.unmatched_patterns(first_claims(Sources(spark, source_dir), report_date))
+    return outcomes.unmatched_patterns(claim_latencies(Sources(spark, source_dir), report_date))
 
 
 def denial_breakdown(spark: SparkSession, source_dir: str, report_date: date = REPORT_DATE) -> DataFrame:

@@ -41,7 +41,7 @@ def quality_snapshot(
 def _match_readings(sources: Sources, report_date: date) -> list[DataFrame]:
     order_rows, lines = materialize_together(
         extracts.order_extract(sources, report_date).select("link_key", "order_day", "facility_state", "facility_name"),
-        extracts.claim_extract(sources, report_date).select("link_key", "service_date"),
+        extracts.claim_days(sources, report_date).select("link_key", "service_date", "line_rows"),
     )
     first_claims = with_first_claim(extracts.distinct_orders(sources, report_date), lines)
     latencies, daily = materialize_together(

@@ -1,13 +1,7 @@
--- uses: distinct_orders, described_lines, governed_claim_lines, window_lines
-WITH members AS (
-    SELECT 'current' AS code_set, * FROM described_lines WHERE is_current
-    UNION ALL
-    SELECT 'expanded', * FROM described_lines WHERE is_current OR is_addition
-    UNION ALL
-    SELECT 'governed', * FROM described_lines SEMI JOIN governed_claim_lines USING (transaction_id)
-), hits AS (
+-- uses: distinct_orders, code_set_lines, window_lines
+WITH hits AS (
     SELECT DISTINCT code_set, order_number, order_number IN (SELECT order_number FROM window_lines) AS had
-    FROM distinct_orders JOIN members USING (link_key)
+    FROM distinct_orders JOIN code_set_lines USING (link_key)
     WHERE claim_id IS NOT NULL AND service_date - order_day BETWEEN 0 AND 180
 ), counts AS (
     SELECT code_set, (SELECT count(*) FROM distinct_orders) AS total_orders, count(order_number) AS matched_orders,

@@ -21,18 +21,20 @@ def pair_join(
 ) -> DataFrame:
     """The inner join on ``keys``, with every key that has over ``busy_rows`` left rows spread over tiles.
 
-    Only the left side is read to find those keys, so it should be the cheaper one.
+    Only the left side is read to find those keys, so it should be the cheaper one. The right is read once.
     """
     keys = list(keys)
     busy_keys = materialize(left.groupBy(*keys).count().where(F.col("count") > busy_rows).dropna())
     if busy_keys.isEmpty():
         return left.join(right, keys)
-    salt = F.monotonically_increasing_id()
-    busy_left, busy_right = materialize_together(
-        *(side.join(busy_keys, keys, "left_semi").withColumn("salt", salt) for side in (left, right))
+    marks = busy_keys.select(*keys, F.lit(True).alias("is_busy"))
+    salt = F.when(F.col("is_busy"), F.monotonically_increasing_id())
+    sides = materialize_together(
+        *(side.join(marks, keys, "left").withColumn("salt", salt).drop("is_busy") for side in (left, right))
     )
-    quiet_pairs = left.join(busy_keys, keys, "left_anti").join(right, keys)
-    return quiet_pairs.unionByName(_tiled_join(busy_left, busy_right, keys, tile_rows))
+    quiet_left, quiet_right = (side.where(F.col("salt").isNull()).drop("salt") for side in sides)
+    busy_left, busy_right = (side.where(F.col("salt").isNotNull()) for side in sides)
+    return quiet_left.join(quiet_right, keys).unionByName(_tiled_join(busy_left, busy_right, keys, tile_rows))
 
 
 def _tiled_join(left: DataFrame, right: DataFrame, keys: list[str], tile_rows: int) -> DataFrame:

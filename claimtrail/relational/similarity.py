@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.relational.lookups import lookup
+from claimtrail.relational.pairs import pair_join
 from claimtrail.sources.storage import materialize
 
 _ANCHOR_LENGTH = 8
@@ -127,7 +128,7 @@ def trigram_join(left: DataFrame, right: DataFrame, left_text: str, right_text:
     )
     similarity = F.col("shared") / (F.col("sizes") - F.col("shared"))
     similar = candidates.where(similarity >= threshold).select(left_text, right_text, similarity.alias("similarity"))
-    return similar.join(left, left_text).join(right, right_text)
+    return pair_join(similar.join(left, left_text), right, [right_text])
 
 
 def _trigrams(text: str) -> Column:

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.relational.lookups import having_keys
 from claimtrail.relational.ordering import first_per_key
 
 
@@ -18,15 +17,18 @@ def latest_versions(rows: DataFrame, key: str, version: Sequence[str]) -> DataFr
 
 
 def newer_versions(offered: DataFrame, stored: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """The latest offered row of each key, where it is newer than the stored row or there is none.
+    """Those offered rows, of which each key has one, that are newer than the stored row or have none.
 
-    A null in a stored version counts as older than any value. The stored table is first narrowed to the
-    offered keys, so that a small batch doesn't shuffle it.
+    A null in a stored version counts as older than any value.
     """
-    held = having_keys(stored, offered, [key]).select(key, F.struct(*version).alias("held_version"))
+    held = stored.select(key, F.struct(*version).alias("held_version"))
     return (
-        latest_versions(offered, key, version)
-        .join(held, key, "left")
+        offered.join(held, key, "left")
         .where(F.col("held_version").isNull() | (F.struct(*version) > F.col("held_version")))
         .select(*offered.columns)
     )
+
+
+def overlaid(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The ``stored`` table with ``rows`` in place of its rows of the same key."""
+    return stored.join(rows, key, "left_anti").unionByName(rows).select(*stored.columns)

@@ -1,27 +1,35 @@
 """Stored result tables and models.
 
 Overwriting a Parquet folder destroys the old rows before the new ones are safe. So Spark always writes
-to a fresh folder here, and a small version file, published last, names the files that make up the table.
+to a fresh folder here, and a small version file, published last, names the folders that make up the table.
 A stopped job publishes nothing, readers never see half a table, and nothing is ever deleted.
 """
 
 import json
+import posixpath
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from claimtrail.relational.ordering import first_per_key
 from claimtrail.sources.storage import Folder, run_together, shared_folder
 
+MAX_PARTS = 16
 
-def _data_file(uri: str) -> str:
-    return uri.rpartition("/data/")[2]
+# What a version file says of a table: its parts from the oldest on, its schema, its keys and its notes.
+Snapshot = dict[str, Any]
+
+
+def _part_of(uri: str) -> str:
+    return posixpath.dirname(unquote(uri).rpartition("/data/")[2])
 
 
 def _sharing_keys(stored: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -65,6 +73,9 @@ class _Versioned:
 class StoredTable(_Versioned):
     """A Parquet table that changes all at once or not at all.
 
+    An append or upsert writes only its own rows, as one more part. Beyond `MAX_PARTS`, the newest and smallest
+    parts are merged, so the large first part is rewritten only once the changes have grown to half its size.
+
     Every change takes ``notes``: small values, such as the last batch applied, that are published
     together with the rows and let a restarted job see how far it got. With ``folder_column``, each
     value of that column is written to a folder of its own.
@@ -78,49 +89,71 @@ class StoredTable(_Versioned):
         """A note of the current version, or None."""
         return self._describe()["notes"].get(name) if self.exists() else None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the current or an earlier version. Later changes don't affect the result."""
-        description = self._describe(version)
-        return self._scan(description["files"], StructType.fromJson(description["schema"]))
+    def read(self, version: int | Snapshot | None = None) -> DataFrame:
+        """The rows of the current or another version. Later changes don't affect the result."""
+        snapshot = self._snapshot(version)
+        parts, keys = snapshot["parts"], snapshot.get("keys")
+        if not keys or len(parts) < 2:
+            return self._live(self._scan(snapshot, parts), snapshot)
+        first, later = self._scan(snapshot, parts[:1]), self._scan(snapshot, parts[1:])
+        return self._live(first.join(later, keys, "left_anti").unionByName(self._newest(later, keys)), snapshot)
 
-    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Make ``rows`` the whole table, and return the stored copy."""
-        return self._store(self.version(), rows, [], notes)
+    def read_if_stored(self) -> DataFrame | None:
+        """The current rows, or None if the table has no version yet."""
+        return self.read() if self.exists() else None
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
-        """Add ``rows``, and return the table."""
-        base = self.version()
-        return self._store(base, rows, self._describe(base)["files"] if base else [], notes)
+    def matching(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The stored rows with the keys of a small batch, found without shuffling the table.
+
+        ``keys`` are those of the table's upserts, if any. ``rows`` is read twice, so materialize it first.
+        """
+        snapshot = self._describe()
+        found = _sharing_keys(self._scan(snapshot, snapshot["parts"]), rows, keys)
+        return self._live(self._newest(found, snapshot.get("keys")), snapshot)
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Those ``rows`` whose keys aren't stored."""
+        """Those rows of a small, materialized batch whose keys aren't stored."""
         if not self.exists():
             return rows
-        return rows.join(_sharing_keys(self.read(), rows, keys), list(keys), "left_anti").select(*rows.columns)
+        return rows.join(self.matching(rows, keys), list(keys), "left_anti").select(*rows.columns)
+
+    def replace(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Make ``rows`` the whole table, and return the stored copy."""
+        return self._commit(self.version(), self.write_aside(rows), notes)
+
+    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
+        """Add ``rows``, and return the table."""
+        return self._add_part(rows, {}, notes)
 
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Add those ``rows`` whose keys aren't stored yet, and return the table."""
-        return self.append(self.missing(rows, keys))
+        """Add those ``rows`` whose keys aren't stored yet, and return the table. ``rows`` is read once."""
+        if self.exists():
+            rows = rows.join(self.read(), list(keys), "left_anti").select(*rows.columns)
+        return self.append(rows)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], initial_rows: DataFrame | None = None) -> DataFrame:
-        """Put ``rows`` in place of the stored rows with their keys, and return the table.
+    def upsert(self, rows: DataFrame, keys: Sequence[str], live_column: str | None = None, **notes: Any) -> DataFrame:
+        """Put ``rows`` in place of the stored rows with their keys, which mustn't be null, and return the table.
 
-        Only files that hold such a key are rewritten. A new table starts from ``initial_rows``, if given.
-        ``rows`` is read more than once, so materialize it first if it is costly.
+        A row whose ``live_column`` is false only removes the stored one.
         """
-        touched, other_files = initial_rows, []
-        if base := self.version():
-            touched, other_files = self._split(base, lambda stored: _sharing_keys(stored, rows, keys))
-        merged = rows if touched is None else rows.unionByName(touched.join(rows, list(keys), "left_anti"))
-        return self._store(base, merged, other_files, {})
+        return self._add_part(rows, {"keys": list(keys), "live_column": live_column}, notes)
 
     def replace_where(self, rows: DataFrame, condition: Column, **notes: Any) -> DataFrame:
-        """Put ``rows`` in place of the stored rows that meet ``condition``, and return the table."""
-        other_files = []
+        """Put ``rows`` in place of the stored rows that meet ``condition``, and return the table.
+
+        Only the parts that hold such a row are rewritten. It is not for tables that take upserts.
+        """
+        others = []
         if base := self.version():
-            touched, other_files = self._split(base, lambda stored: stored.where(condition))
-            rows = rows.unionByName(touched.where(~condition.eqNullSafe(True)))
-        return self._store(base, rows, other_files, notes)
+            snapshot = self._describe(base)
+            affected = self._scan(snapshot, snapshot["parts"]).where(condition)
+            folders = affected.select(F.regexp_replace("stored_file", "[^/]*$", "")).distinct()
+            touched = {_part_of(uri) for (uri,) in folders.collect()}
+            others = [part for part in snapshot["parts"] if part not in touched]
+            staying = self._scan(snapshot, sorted(touched)).where(~condition.eqNullSafe(True))
+            rows = rows.unionByName(self._live(staying, snapshot))
+        written = self.write_aside(rows)
+        return self._commit(base, {**written, "parts": others + written["parts"]}, notes)
 
     def record(self, rows: DataFrame, date_column: str, day: date, **notes: Any) -> DataFrame:
         """Make ``rows`` the entries of one day in a history that keeps other days, and return them as stored."""
@@ -128,41 +161,71 @@ class StoredTable(_Versioned):
         return self.replace_where(rows, of_day, **notes).where(of_day)
 
     def compact(self, sort_by: str) -> DataFrame:
-        """Rewrite the table as large files that each hold one range of a column, and return it.
-
-        If that column rises with time, later upserts of recent rows touch only the last files.
-        """
+        """Rewrite the table as one part of large files that each hold one range of a column, and return it."""
         base = self.version()
-        return self._store(base, self.read(base).orderBy(sort_by), [], self._describe(base)["notes"])
-
-    def restore(self, version: int) -> DataFrame:
-        """Make an earlier version current again without copying rows, and return the table."""
-        self._publish(self.version(), self._describe(version))
+        return self._commit(base, self.write_aside(self.read(base).orderBy(sort_by)), self._describe(base)["notes"])
+
+    def write_aside(self, rows: DataFrame) -> Snapshot:
+        """Store ``rows`` without changing the table. The snapshot can be read, or restored later."""
+        # Parts sort by their age, which tells the versions of a row apart.
+        fresh = f"{self.version() + 1:010d}-{uuid.uuid4().hex}"
+        snapshot = {"parts": [fresh], "schema": rows.schema.jsonValue(), "notes": {}}
+        if not self._folder_column:
+            rows.write.parquet(self._data(fresh))
+            return snapshot
+        # A copy of the column names the folders, so that each file stays complete on its own.
+        foldered = rows.withColumn("part", F.col(self._folder_column))
+        foldered.hint("rebalance", "part").write.partitionBy("part").parquet(self._data(fresh))
+        return {**snapshot, "parts": sorted(set(map(_part_of, self.read(snapshot).inputFiles())))}
+
+    def restore(self, version: int | Snapshot) -> DataFrame:
+        """Make another version current without copying rows, and return the table."""
+        self._publish(self.version(), self._snapshot(version))
         return self.read()
 
-    def _split(self, version: int, find_affected: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, list[str]]:
-        """All rows of the files that hold an affected row, and the names of the other files."""
-        stored = self.read(version)
-        affected = find_affected(stored.withColumn("stored_file", F.col("_metadata.file_path")))
-        # Only file names reach this process, and no more of them than the version file lists.
-        touched = {_data_file(uri) for (uri,) in affected.select("stored_file").distinct().collect()}
-        other_files = [name for name in self._describe(version)["files"] if name not in touched]
-        return self._scan(sorted(touched), stored.schema), other_files
-
-    def _scan(self, names: Sequence[str], schema: StructType) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(*map(self._data, names), recursiveFileLookup=True)
-
-    def _store(self, base: int, rows: DataFrame, kept_files: Sequence[str], notes: dict[str, Any]) -> DataFrame:
-        fresh, writer = uuid.uuid4().hex, rows.write
-        if self._folder_column:
-            # A copy of the column names the folders, so that each file stays complete on its own.
-            foldered = rows.withColumn("part", F.col(self._folder_column))
-            writer = foldered.hint("rebalance", "part").write.partitionBy("part")
-        writer.parquet(self._data(fresh))
-        written = self._scan([fresh], rows.schema)
-        files = [*kept_files, *sorted(map(_data_file, written.inputFiles()))]
-        self._publish(base, {"files": files, "schema": rows.schema.jsonValue(), "notes": notes})
-        return self._scan(files, rows.schema) if kept_files else written
+    def annotate(self, **notes: Any) -> None:
+        """Add notes to the current version, leaving its rows as they are."""
+        snapshot = self._describe()
+        self.restore({**snapshot, "notes": snapshot["notes"] | notes})
+
+    def _snapshot(self, version: int | Snapshot | None) -> Snapshot:
+        return version if isinstance(version, dict) else self._describe(version)
+
+    def _scan(self, snapshot: Snapshot, parts: Sequence[str]) -> DataFrame:
+        reader = self._spark.read.schema(StructType.fromJson(snapshot["schema"]))
+        rows = reader.parquet(*map(self._data, parts), recursiveFileLookup=True)
+        return rows.withColumn("stored_file", F.col("_metadata.file_path"))
+
+    @staticmethod
+    def _newest(scanned: DataFrame, keys: Sequence[str] | None) -> DataFrame:
+        return first_per_key(scanned, keys, [F.desc("stored_file")]) if keys else scanned
+
+    @staticmethod
+    def _live(scanned: DataFrame, snapshot: Snapshot) -> DataFrame:
+        rows = scanned.select(*StructType.fromJson(snapshot["schema"]).names)
+        return rows.where(F.col(snapshot["live_column"])) if snapshot.get("live_column") else rows
+
+    def _add_part(self, rows: DataFrame, settings: dict[str, Any], notes: dict[str, Any]) -> DataFrame:
+        base = self.version()
+        earlier, written = self._describe(base) if base else {"parts": []}, self.write_aside(rows)
+        return self._commit(base, earlier | written | settings | {"parts": earlier["parts"] + written["parts"]}, notes)
+
+    def _commit(self, base: int, snapshot: Snapshot, notes: dict[str, Any]) -> DataFrame:
+        if len(snapshot["parts"]) > MAX_PARTS and not self._folder_column:
+            snapshot = self._with_newest_parts_merged(snapshot)
+        self._publish(base, {**snapshot, "notes": notes})
+        return self.read(snapshot)
+
+    def _with_newest_parts_merged(self, snapshot: Snapshot) -> Snapshot:
+        """Merge the last two parts, and each one before them that is at most twice as large as all after it."""
+        parts = snapshot["parts"]
+        sizes, first = [self._folder.size(f"data/{part}") for part in parts], len(parts) - 2
+        while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+            first -= 1
+        # Rows that remove others are needed until they are merged with the first part.
+        later = self._newest(self._scan(snapshot, parts[first:]), snapshot.get("keys")).drop("stored_file")
+        merged = self.write_aside((later if first else self.read(snapshot)).hint("rebalance"))
+        return {**snapshot, "parts": parts[:first] + merged["parts"]}
 
 
 class StoredModel(_Versioned):

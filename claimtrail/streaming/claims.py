@@ -42,22 +42,22 @@ def streaming_claim_status_totals(
         totals.replace(changes.status_totals(changes.status_amounts(initial)))
 
     def apply_batch(changed: DataFrame, batch_id: int) -> None:
-        stored = states.read()
-        effective = materialize(changes.effective_changes(stored, changed))
+        offered = materialize(changes.last_changes(changed))
+        stored = materialize(states.matching(offered, [changes.KEY]))
+        effective = changes.effective_changes(stored, offered)
         # The totals go first, since they need the old states. Their note keeps a replay from adding twice.
         if totals.note("batch") != batch_id:
             totals.replace(changes.adjusted_status_totals(totals.read(), stored, effective), batch=batch_id)
         states.upsert(effective, [changes.KEY])
 
     stream = changes.changed_lines(sources.stream("transaction_changes", files_per_batch)).select(*_STATUS_COLUMNS)
-    return run_stream(stream, apply_batch, outputs, "claim_status_totals", poll_interval)
+    return run_stream(sources, stream, apply_batch, outputs, "claim_status_totals", poll_interval)
 
 
-def _arrivals(spark: SparkSession, source_dir: str, report_date: date, files_per_batch: int | None) -> DataFrame:
+def _arrivals(files: Sources, report_date: date, files_per_batch: int | None) -> DataFrame:
     """One stream of both the linkable orders and the linkable claim lines, each with nulls for the other."""
-    files = Sources(spark, source_dir)
     streams = {name: files.stream(name, files_per_batch) for name in ("order_log", "fact_transactions")}
-    sources = Sources(spark, source_dir, **streams)
+    sources = files.with_tables(**streams)
     orders = extracts.order_extract(sources, report_date).select(*_ORDER_COLUMNS).dropna()
     lines = extracts.claim_extract(sources, report_date).select(*_LINE_COLUMNS).dropna()
     return orders.unionByName(lines, allowMissingColumns=True)
@@ -107,5 +107,6 @@ def streaming_order_claim_matches(
             matches.append(pairs.select(*_MATCH_COLUMNS), batch=batch_id)
         run_together(spark, partial(orders.append, new_orders), partial(lines.append, new_lines))
 
-    stream = _arrivals(spark, source_dir, report_date, files_per_batch)
-    return run_stream(stream, apply_batch, outputs, "order_claim_matches", poll_interval)
+    sources = Sources(spark, source_dir)
+    stream = _arrivals(sources, report_date, files_per_batch)
+    return run_stream(sources, stream, apply_batch, outputs, "order_claim_matches", poll_interval)

@@ -13,12 +13,18 @@ from claimtrail.sources.storage import materialize, run_together
 from claimtrail.streaming.runner import run_stream
 
 
-def _upsert_orders(table: StoredTable, records: DataFrame) -> DataFrame:
-    """Store those conformed records that are the newest of their order, and return the table."""
+def newer_orders(table: StoredTable, records: DataFrame) -> DataFrame:
+    """Those conformed records of a batch that are the newest of their order, also compared with ``table``."""
+    offered = latest_versions(records, "order_id", feed.VERSION_COLUMNS)
     if not table.exists():
-        return table.replace(latest_versions(records, "order_id", feed.VERSION_COLUMNS))
-    newer = newer_versions(records, table.read(), "order_id", feed.VERSION_COLUMNS)
-    return table.upsert(materialize(newer), ["order_id"])
+        return offered
+    offered = materialize(offered)
+    return newer_versions(offered, table.matching(offered, ["order_id"]), "order_id", feed.VERSION_COLUMNS)
+
+
+def add_new_records(table: StoredTable, records: DataFrame) -> DataFrame:
+    """Append those records of a batch whose ids aren't stored yet, and return the table. They are computed once."""
+    return table.append(table.missing(materialize(records), ["record_id"]) if table.exists() else records)
 
 
 def incremental_order_load(
@@ -29,18 +35,18 @@ def incremental_order_load(
     poll_interval: str | None = None,
 ) -> DataFrame:
     """Keep ``current_orders`` up to date as feed files arrive, and put bad records in ``order_quarantine``."""
-    outputs = Outputs(spark, output_dir)
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
     orders, quarantine = outputs.table("current_orders"), outputs.table("order_quarantine")
 
     def apply_batch(records: DataFrame, _batch_id: int) -> None:
         run_together(
             spark,
-            partial(_upsert_orders, orders, feed.conformed_records(records)),
-            partial(quarantine.append_missing, feed.rejected_records(records), ["record_id"]),
+            lambda: orders.upsert(newer_orders(orders, feed.conformed_records(records)), ["order_id"]),
+            partial(add_new_records, quarantine, feed.rejected_records(records)),
         )
 
-    stream = Sources(spark, source_dir).stream("order_feed", files_per_batch)
-    return run_stream(stream, apply_batch, outputs, "current_orders", poll_interval)
+    stream = sources.stream("order_feed", files_per_batch)
+    return run_stream(sources, stream, apply_batch, outputs, "current_orders", poll_interval)
 
 
 def streaming_overdue_orders(
@@ -53,23 +59,29 @@ def streaming_overdue_orders(
     """Keep ``overdue_orders``, the open orders past their expected delivery, current as feed files arrive.
 
     The clock is the latest arrival of any record, so a replay gives the same list. Closed orders stay in
-    ``order_deadlines``, so that an older version that arrives late can't reopen them.
+    ``order_deadlines``, so that an older version that arrives late can't reopen them. The list is drawn from
+    ``open_orders``, which holds only the orders that can still fall overdue.
     """
-    outputs = Outputs(spark, output_dir)
-    deadlines, overdue = outputs.table("order_deadlines"), outputs.table("overdue_orders")
+    sources, outputs = Sources(spark, source_dir), Outputs(spark, output_dir)
+    deadlines, waiting, overdue = map(outputs.table, ("order_deadlines", "open_orders", "overdue_orders"))
 
     def apply_batch(records: DataFrame, _batch_id: int) -> None:
         versions = feed.conformed_records(records).select(*lifecycle.OVERDUE_COLUMNS, *feed.VERSION_COLUMNS)
-        latest_arrival = F.greatest(F.max("load_ts"), F.lit(overdue.note("clock")).cast("timestamp_ntz"))
-        orders, (clock,) = run_together(
-            spark, partial(_upsert_orders, deadlines, versions), records.agg(latest_arrival.cast("string")).first
+        latest_arrival = F.greatest(F.max("load_ts"), F.lit(overdue.note("clock")).cast("timestamp_ntz")).cast("string")
+        newer, (clock,) = run_together(
+            spark, lambda: materialize(newer_orders(deadlines, versions)), records.agg(latest_arrival).first
+        )
+        # The open orders go first, while the versions still count as newer.
+        still_open = waiting.upsert(newer.withColumn("is_open", lifecycle.awaits_delivery()), ["order_id"], "is_open")
+        listed = lifecycle.overdue_orders(still_open, F.lit(clock).cast("timestamp_ntz"))
+        run_together(
+            spark, partial(deadlines.upsert, newer, ["order_id"]), partial(overdue.replace, listed, clock=clock)
         )
-        overdue.replace(lifecycle.overdue_orders(orders, F.lit(clock).cast("timestamp_ntz")), clock=clock)
 
     # Spark can't see which columns a batch will use, so the long texts are left out here.
     needed = {*feed.REQUIRED_COLUMNS, *feed.VERSION_COLUMNS, *lifecycle.OVERDUE_COLUMNS, "load_ts"}
-    stream = Sources(spark, source_dir).stream("order_feed", files_per_batch).select(*sorted(needed))
-    return run_stream(stream, apply_batch, outputs, "overdue_orders", poll_interval)
+    stream = sources.stream("order_feed", files_per_batch).select(*sorted(needed))
+    return run_stream(sources, stream, apply_batch, outputs, "overdue_orders", poll_interval)
 
 
 def streaming_quality_metrics(
@@ -91,7 +103,7 @@ def streaming_quality_metrics(
         verdicts = quality.with_mapping_checks(records, sources).select("record_id", "load_day", *quality.METRIC_NAMES)
         all_verdicts, (first_day, last_day) = run_together(
             spark,
-            partial(checked.append_missing, verdicts.distinct(), ["record_id"]),
+            partial(add_new_records, checked, verdicts.distinct()),
             records.agg(F.min("load_day").cast("string"), F.max("load_day").cast("string")).first,
         )
         touched = F.col("load_day").between(first_day, last_day)
@@ -100,4 +112,4 @@ def streaming_quality_metrics(
     stream = feed.conformed_records(sources.stream("order_feed", files_per_batch)).select(
         "record_id", "patient_id", "facility_id", "hcpcs_code", F.col("load_ts").cast("date").alias("load_day")
     )
-    return run_stream(stream, apply_batch, outputs, "load_day_metrics", poll_interval)
+    return run_stream(sources, stream, apply_batch, outputs, "load_day_metrics", poll_interval)

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from claimtrail.sources.inputs import Sources
 from claimtrail.sources.outputs import Outputs
 from claimtrail.sources.storage import scratch_scope
 
@@ -11,6 +12,7 @@ _BEFORE_FIRST_BATCH = -1
 
 
 def run_stream(
+    sources: Sources,
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
     outputs: Outputs,
@@ -21,10 +23,11 @@ def run_stream(
 
     Progress is kept in the output folder, beside the tables that it describes. After a stop, Spark offers
     the unfinished batch again, with the same id and rows. If no file has ever arrived, an empty batch
-    creates the tables.
+    creates the tables. ``sources`` is where the stream came from, and checks each new file before it is loaded.
     """
 
     def apply_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        sources.check_arrivals()
         with scratch_scope():
             apply_batch(batch, batch_id)
 

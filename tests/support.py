@@ -1,7 +1,7 @@
 """Building small source tables, and comparing results. Every person and record in the tests is made up."""
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from decimal import Decimal
@@ -11,21 +11,21 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from claimtrail.sources.outputs import Outputs
-from claimtrail.sources.schemas import SCHEMAS
+from claimtrail.sources.schemas import READABLE, SCHEMAS
 from claimtrail.sources.storage import Folder
 from claimtrail.sql_definitions import sql_definition
 
 
 def write_file(path: Path, table: str, rows: Sequence[dict]) -> None:
     """Write rows of a source table; columns that a row leaves out are null."""
-    assert all(set(row) <= set(SCHEMAS[table].names) for row in rows)
+    assert all(set(row) <= set(READABLE[table].names) for row in rows)
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), path)
+    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(READABLE[table])), path)
 
 
 def write_tables(folder: Path, **tables: Sequence[dict] | None) -> str:
@@ -99,15 +99,29 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def watching_writes(inspect: Callable[[str], object]) -> Iterator[None]:
+    """Hand ``inspect`` the plan of every stored or scratch table that is written inside the block."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, path: str) -> None:
+        inspect(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
+
+
 @contextmanager
 def stopping_before(table: str, after_versions: int = 0) -> Iterator[None]:
     """Expect the enclosed job to stop when it has written rows for ``table`` but not yet published them."""
     publish, allowed = Folder.publish, iter(range(after_versions))
 
-    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+    def publish_or_stop(folder: Folder, name: str, content: bytes) -> None:
         if folder.path.endswith(f"/{table}") and next(allowed, None) is None:
             raise InterruptedError("stopped by the test")
-        publish(folder, name, text)
+        publish(folder, name, content)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Folder, "publish", publish_or_stop)
@@ -186,6 +200,27 @@ def line(key: int, served: date | None, code: str = "E0601", patient: int = 1, s
     }
 
 
+def change(sequence: int, kind: str, row: dict) -> dict:
+    now = moment("2025-08-20")
+    return {"change_seq": sequence, "change_type": kind, "changed_ts": now, "received_ts": now, **row}
+
+
+def appointment(key: int, patient: int, when: str, category: str, **others) -> dict:
+    return {
+        "appointment_id": key,
+        "patient_key": patient,
+        "location_key": VA,
+        "appt_date": day(when),
+        "provider_name": f"Provider {key}",
+        "encounter_type": "FU",
+        "appt_status": "Booked",
+        "status_category": category,
+        "no_auth_status": True,
+        "cancel_reason_key": 1,
+        **others,
+    }
+
+
 def record(key: int, order_id: str | None = "O1", **others) -> dict:
     return {
         "record_id": key,

@@ -40,7 +40,7 @@ def test_a_refresh_routes_each_facility_and_a_later_one_changes_nothing(spark, s
     assert rows_of(decisions, "facility_id", "action") == list(enumerate(actions))
     assert rows_of(stored(spark, output_dir, "facility_work_queue"), "facility_id") == [(2,), (3,), (4,)]
     crosswalk = rows_of(stored(spark, output_dir, "facility_crosswalk"))
-    assert crosswalk[0] == (0, "North", "VA", 0, day("2025-08-19"), "NORTH") and len(crosswalk) == 3
+    assert crosswalk[0] == (0, "North", "VA", 0, day("2025-08-19"), "NORTH", True) and len(crosswalk) == 3
 
     facilities.facility_crosswalk_refresh(spark, sites, output_dir, day("2025-08-26"))
     assert rows_of(stored(spark, output_dir, "facility_crosswalk")) == crosswalk

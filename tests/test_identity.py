@@ -5,6 +5,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
+from claimtrail.operators.crosswalks import FIRST_OWN_ID
 from claimtrail.plans import identity
 from tests import brute_force
 from tests.brute_force import clean, compact, full_name
@@ -132,8 +133,8 @@ def test_a_refresh_respects_staff_survives_a_stop_and_then_changes_nothing(spark
         (5, 5, "inserted"),
     ]
     refreshed = rows_of(stored(spark, output_dir, "patient_crosswalk"))
-    assert [row[0] for row in refreshed] == [10, 11, 12, 13, 14, 15]
-    assert refreshed[-1][:9] == (15, 5, "M5", 5, "M5", "Exact_MRN", Decimal("1.00"), "B", True)
+    assert [row[0] for row in refreshed] == [FIRST_OWN_ID, FIRST_OWN_ID + 1, 10, 11, 12, 13]
+    assert refreshed[1][1:9] == (5, "M5", 5, "M5", "Exact_MRN", Decimal("1.00"), "B", True)
 
     assert identity.patient_crosswalk_refresh(spark, source_dir, output_dir).where("action <> 'kept'").isEmpty()
     assert rows_of(stored(spark, output_dir, "patient_crosswalk")) == refreshed

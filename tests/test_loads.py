@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 
 from claimtrail.plans import loads
+from claimtrail.streaming.orders import incremental_order_load
 from tests.support import assert_matches_sql, day, moment, order, record, rows_of, stopping_before, stored
 
 
@@ -46,6 +47,55 @@ def test_a_nightly_refresh_is_all_or_nothing_and_can_be_rolled_back(spark, make_
         loads.roll_back_order_refresh(spark, output_dir)
 
 
+@pytest.mark.parametrize("table", ["current_orders", "order_changes"])
+def test_a_stopped_refresh_never_takes_todays_orders_from_the_live_table(spark, make_sources, output_dir, table):
+    source_dir = make_sources(order_feed=[record(1, "old"), record(2, "today", load_ts=moment("2025-08-19 08:00"))])
+    incremental_order_load(spark, source_dir, output_dir)
+    with stopping_before(table):
+        loads.nightly_order_refresh(spark, source_dir, output_dir)
+    assert rows_of(stored(spark, output_dir, "current_orders"), "record_id") == [(1,), (2,)]
+
+
+def test_mended_records_are_released_and_logged_once_and_can_be_rolled_back(spark, make_sources, output_dir):
+    feed = [
+        record(1, "A", order_date="02/30/2025", order_status="sent "),
+        record(2, "B", mrn=None),
+        record(3, "B", mrn="M7"),
+        record(4, "B", mrn=None, order_status="FULFILLED"),
+        record(5, "C", order_date="02/28/2025"),
+        record(6, "C", patient_id=None),
+    ]
+    source_dir = make_sources(order_feed=feed + feed)
+
+    def records_in(name: str) -> list[int]:
+        return [key for (key,) in rows_of(stored(spark, output_dir, name), "record_id")]
+
+    with stopping_before("current_orders", after_versions=1):
+        loads.quarantined_order_correction(spark, source_dir, output_dir)
+    for _ in range(2):
+        outcomes = loads.quarantined_order_correction(spark, source_dir, output_dir)
+    assert rows_of(outcomes, "record_id", "remaining_rules", "order_ts", "order_status", "outcome") == [
+        (1, ["bad_order_date"], None, None, "held"),
+        (2, [], moment("2025-01-10 09:00"), "Placed", "superseded"),
+        (4, [], moment("2025-01-10 09:00"), "Delivered", "current"),
+        (5, [], moment("2025-02-28"), "Placed", "current"),
+        (6, ["missing_patient_id"], None, None, "held"),
+    ]
+    assert rows_of(stored(spark, output_dir, "order_corrections")) == [
+        (1, "order_status", "sent ", "Sent_to_Vendor"),
+        (2, "mrn", None, "M7"),
+        (4, "mrn", None, "M7"),
+        (4, "order_status", "FULFILLED", "Delivered"),
+        (5, "order_date", "02/28/2025", "2025-02-28 00:00:00"),
+    ]
+    tables = ["staged_orders", "current_orders", "remaining_quarantine"]
+    assert list(map(records_in, tables)) == [[2, 3, 4, 5], [4, 5], [1, 6]]
+    assert rows_of(loads.nightly_order_refresh(spark, source_dir, output_dir), "record_id") == [(4,), (5,)]
+
+    loads.roll_back_order_correction(spark, output_dir)
+    assert list(map(records_in, tables)) == [[3], [3], [1, 2, 4, 5, 6]]
+
+
 def history_files(spark, output_dir) -> set[str]:
     return set(stored(spark, output_dir, "order_history").inputFiles())
 

@@ -3,7 +3,7 @@
 import pytest
 
 from claimtrail.plans import reports
-from tests.support import MD, VA, clinic, day, line, order, rows_of, stopping_before, stored
+from tests.support import MD, VA, appointment, clinic, day, line, order, rows_of, stopping_before, stored
 
 
 def filled(spark, source_dir):
@@ -59,22 +59,6 @@ def test_publishing_again_replaces_the_views(spark, make_sources, output_dir):
         assert rows_of(spark.sql("SELECT count(*) FROM fulfillment_summary_report")) == [(len(orders),)]
 
 
-def appointment(key, patient, when, category, **others):
-    return {
-        "appointment_id": key,
-        "patient_key": patient,
-        "location_key": VA,
-        "appt_date": day(when),
-        "provider_name": f"Provider {key}",
-        "encounter_type": "FU",
-        "appt_status": "Booked",
-        "status_category": category,
-        "no_auth_status": True,
-        "cancel_reason_key": 1,
-        **others,
-    }
-
-
 @pytest.fixture
 def activity(spark, make_sources):
     appointments = [

@@ -1,13 +1,18 @@
 """The plans keep the properties that the jobs rely on for large and skewed data."""
 
+import re
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from claimtrail.catalog import JOBS
 from claimtrail.operators import attribution, claim_windows, identity, linkage, matching, scoring
-from claimtrail.plans import mart, outcomes
+from claimtrail.plans import loads, mart, outcomes
 from claimtrail.plans import matching as matching_jobs
 from claimtrail.relational.lookups import lookup, mark_members
-from tests.support import day, plan_of, rows_of
+from tests.support import change, day, deliver, line, moment, plan_of, record, rows_of, watching_writes
 
 HOT_ROWS = 200_000
 
@@ -128,3 +133,84 @@ def test_long_texts_and_unneeded_tables_are_not_read(spark, odd_dir):
 
 def test_versions_of_an_order_are_reduced_before_the_shuffle(spark, odd_dir):
     assert "row_number(), 1, Partial" in plan_of(mart.vendor_performance(spark, odd_dir))
+
+
+def test_feed_violations_are_listed_without_reading_the_notes(spark, odd_dir):
+    assert "clinical_notes" not in plan_of(loads.order_feed_violations(spark, odd_dir))
+
+
+def test_lines_are_reduced_to_days_before_they_meet_the_patients(spark, odd_dir):
+    plan = plan_of(outcomes.order_fulfillment_status(spark, odd_dir))
+    assert re.search(r"keys=\[patient_key#\w+, location_key#\w+, service_date#\w+\], functions=\[partial_", plan)
+
+
+@pytest.fixture
+def scans(spark, configure, output_dir):
+    """Runs a job, and counts the scans of a source table in everything that it writes and returns."""
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+
+    def count(job: str, source_dir: str, table: str) -> int:
+        plans = []
+        with watching_writes(plans.append):
+            plans.append(plan_of(JOBS[job](spark, source_dir, **({"output_dir": output_dir} if stores(job) else {}))))
+        return "".join(plans).count(f"/{table}.parquet]")
+
+    def stores(job: str) -> bool:
+        return "output_dir" in JOBS[job].__annotations__
+
+    return count
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        ("order_fulfillment_status", "order_log"),
+        ("unmatched_order_reasons", "order_log"),
+        ("match_rate_history", "order_log"),
+        ("facility_match_rates", "order_log"),
+        ("facility_mapping_audit", "fact_transactions"),
+        ("code_coverage_analysis", "fact_transactions"),
+        ("scored_order_matches", "fact_transactions"),
+    ],
+)
+def test_a_large_table_is_scanned_once(scans, odd_dir, job, table):
+    assert scans(job, odd_dir, table) == 1
+
+
+def test_a_second_staging_load_scans_the_feed_no_more_often_than_the_first(scans, odd_dir):
+    assert [scans("order_staging_load", odd_dir, "order_feed") for _ in range(2)] == [2, 2]
+
+
+def test_each_batch_of_the_quality_stream_meets_the_crosswalk_once(scans, make_sources):
+    source_dir = make_sources(order_feed=None)
+    for key in range(2):
+        deliver(source_dir, "order_feed", [record(key)])
+        assert scans("streaming_quality_metrics", source_dir, "patient_crosswalk") == 1
+
+
+@pytest.mark.parametrize(
+    ("job", "most_rows"),
+    [
+        ("incremental_order_load", 50),
+        ("streaming_overdue_orders", 100),
+        ("transaction_change_merge", 50),
+        ("streaming_claim_status_totals", 52),
+    ],
+)
+@pytest.mark.usefixtures("many_partitions")
+def test_fifty_scattered_changes_write_only_their_own_rows(spark, make_sources, output_dir, job, most_rows):
+    served = day("2025-01-20")
+    lines = [line(key, served) for key in range(5000)]
+    source_dir = make_sources(fact_transactions=lines, order_feed=None, transaction_changes=None)
+    deliver(source_dir, "order_feed", [record(key, f"O{key}") for key in range(5000)])
+    deliver(source_dir, "transaction_changes", [])
+    JOBS[job](spark, source_dir, output_dir)
+    earlier = set(Path(output_dir).rglob("*.parquet"))
+
+    scattered, later = range(0, 5000, 100), moment("2025-02-01")
+    deliver(source_dir, "order_feed", [record(5000 + key, f"O{key}", load_ts=later) for key in scattered])
+    denials = [change(key, "U", line(key, served, line_status="Denied")) for key in scattered]
+    deliver(source_dir, "transaction_changes", denials)
+    JOBS[job](spark, source_dir, output_dir)
+    written = [pq.read_metadata(path).num_rows for path in set(Path(output_dir).rglob("*.parquet")) - earlier]
+    assert 50 <= sum(written) <= most_rows

@@ -14,7 +14,8 @@ from claimtrail.sources.outputs import Outputs
 from claimtrail.sources.storage import Folder, materialize, materialize_together, scratch_scope, shared_folder
 from claimtrail.sources.text_exports import write_export
 from claimtrail.streaming import orders
-from tests.support import assert_matches_sql, frame, rows_of, stopping_before
+from claimtrail.streaming.runner import run_stream
+from tests.support import assert_matches_sql, deliver, frame, record, rows_of, stopping_before
 
 
 def test_a_missing_column_fails_batch_and_stream_reads(spark, make_sources):
@@ -27,6 +28,25 @@ def test_a_missing_column_fails_batch_and_stream_reads(spark, make_sources):
         Sources(spark, source_dir).stream("order_log")
 
 
+def test_a_column_that_only_a_later_file_lacks_fails_the_batch_and_the_running_stream(spark, make_sources, output_dir):
+    source_dir = make_sources(order_feed=None)
+    deliver(source_dir, "order_feed", [record(1)])
+    sources = Sources(spark, source_dir)
+    stream = sources.stream("order_feed")
+    folder = Path(source_dir, "order_feed.parquet")
+    pq.write_table(pq.read_table(folder).drop_columns(["order_type"]), folder / "z-later.parquet")
+    with pytest.raises(MissingColumnsError, match="order_type .in .*z-later"):
+        mart.vendor_performance(spark, source_dir)
+    with pytest.raises(Exception, match="lacks the columns: order_type"):
+        run_stream(sources, stream, lambda *_: None, Outputs(spark, output_dir), "result")
+
+
+def test_a_column_may_be_held_by_partition_folders(spark, odd_dir, tmp_path):
+    procedures = Sources(spark, odd_dir).dim_procedure
+    procedures.write.partitionBy("procedure_key").parquet(str(tmp_path / "dim_procedure.parquet"))
+    assert rows_of(Sources(spark, str(tmp_path)).dim_procedure) == rows_of(procedures)
+
+
 def test_sources_are_conformed_to_the_declared_names_order_and_types(spark, make_sources):
     source_dir = make_sources()
     columns = {"extra": [0], "PROCEDURE_CODE": ["E1"], "procedure_description": ["Bed"]}
@@ -126,14 +146,35 @@ def test_a_change_fails_rather_than_undo_one_that_overtook_it(table, pairs, monk
     assert rows_of(table.read()) == [(1, "quick")]
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(table, pairs):
-    untouched = table.append(pairs((1, "a"), (2, "b"))).inputFiles()
-    table.append(pairs((3, "c"), (4, "d")))
+def test_an_upsert_rewrites_no_file(table, pairs):
+    table.append(pairs((1, "a"), (2, "b")))
+    untouched = table.append(pairs((3, "c"), (4, "d"))).inputFiles()
     result = table.upsert(pairs((4, None), (5, "e")), ["key"])
     assert rows_of(result) == [(1, "a"), (2, "b"), (3, "c"), (4, None), (5, "e")]
+    assert rows_of(table.matching(pairs((4, ""), (6, "")), ["key"])) == [(4, None)]
     assert set(untouched) < set(result.inputFiles())
 
 
+def test_many_upserts_and_removals_keep_few_files_and_leave_the_large_part_alone(spark, table, monkeypatch):
+    monkeypatch.setattr("claimtrail.sources.outputs.MAX_PARTS", 4)
+    expected = {key: (key, f"{key:x}" * 9, True) for key in range(20_000)}
+    columns = "key long, value string, is_live boolean"
+    (large,) = table.replace(frame(spark, list(expected.values()), columns).coalesce(1)).inputFiles()
+    for batch in range(10):
+        rows = [(batch * 1999, "removed", False), (7, str(batch), True), (-1 - batch, "new", True)]
+        expected |= {row[0]: row for row in rows}
+        files = table.upsert(frame(spark, rows, columns).coalesce(1), ["key"], "is_live").inputFiles()
+        assert large in files and len(files) <= 4
+    assert rows_of(table.read()) == sorted(row for row in expected.values() if row[2])
+
+
+def test_changes_that_outgrow_the_first_part_are_folded_into_it(table, pairs, monkeypatch):
+    monkeypatch.setattr("claimtrail.sources.outputs.MAX_PARTS", 2)
+    for batch in range(3):
+        result = table.upsert(pairs((0, str(batch)), (batch + 1, "own")), ["key"])
+    assert rows_of(result) == [(0, "2"), (1, "own"), (2, "own"), (3, "own")] and len(result.inputFiles()) == 1
+
+
 def test_replace_where_keeps_rows_for_which_the_condition_is_null(table, pairs):
     table.replace(pairs((1, "a"), (2, "b"), (None, "c")))
     assert rows_of(table.replace_where(pairs(), F.col("key") == 1)) == [(None, "c"), (2, "b")]

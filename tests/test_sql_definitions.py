@@ -6,7 +6,7 @@ import pytest
 
 from claimtrail.catalog import JOBS
 from claimtrail.sql_definitions import defined_names
-from tests.support import assert_matches_sql, plan_of, write_tables
+from tests.support import assert_matches_sql, plan_of, watching_writes, write_tables
 
 DEFINED_JOBS = [name for name in JOBS if name in defined_names()]
 
@@ -21,6 +21,8 @@ JOBS_WITH_FIXED_ROWS = {
     "unmatched_order_reasons": 5,
     "code_expansion_impact": 1,
     "code_set_fulfillment_lift": 3,
+    "governed_volume_coverage": 6,
+    "order_visibility_split": 3,
     "name_match_strategies": 1,
     "mapping_enforcement_impact": 1,
     "facility_mapping_coverage": 3,
@@ -36,10 +38,13 @@ JOBS_WITH_FIXED_ROWS = {
 }
 
 
+def assert_scales(plan: str) -> None:
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+
 def check(spark, name: str, tables: str, source_dir: str) -> None:
     result = JOBS[name](spark, source_dir)
-    plan = plan_of(result)
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    assert_scales(plan_of(result))
     assert_matches_sql(result, name, source_dir)
     if tables == "empty":
         assert len(result.collect()) == JOBS_WITH_FIXED_ROWS.get(name, 0)
@@ -52,11 +57,12 @@ def checks(request, spark, test_data, odd_dir, tmp_path_factory):
     folders = {"sample": str(test_data / "sf0.01"), "odd": odd_dir, "empty": empty_dir}
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["tables"]): pool.submit(check, spark, **case, source_dir=folders[case["tables"]])
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with watching_writes(assert_scales):
+        yield {
+            (case["name"], case["tables"]): pool.submit(check, spark, **case, source_dir=folders[case["tables"]])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED_JOBS)

@@ -14,13 +14,17 @@ from tests.support import assert_matches_sql, day, deliver, moment, record, rows
 # Each job with the sources that it streams and the tables that a batch writes.
 STREAMS = {
     "incremental_order_load": (["order_feed"], ["current_orders", "order_quarantine"]),
-    "streaming_overdue_orders": (["order_feed"], ["order_deadlines", "overdue_orders"]),
+    "streaming_overdue_orders": (["order_feed"], ["open_orders", "order_deadlines", "overdue_orders"]),
     "streaming_quality_metrics": (["order_feed"], ["checked_records", "load_day_metrics"]),
     "streaming_claim_status_totals": (["transaction_changes"], ["claim_status_totals", "claim_line_states"]),
     "streaming_order_claim_matches": (
         ["order_log", "fact_transactions"],
         ["order_claim_matches", "seen_orders", "seen_claim_lines"],
     ),
+    "continuous_mart_maintenance": (
+        ["order_feed", "transaction_changes"],
+        ["live_mart_details", "live_mart_orders", "live_mart_lines"],
+    ),
 }
 
 
@@ -47,6 +51,9 @@ def test_a_stream_survives_disorder_redeliveries_and_stops(spark, odd, odd_dir,
         result = run()
     assert_matches_sql(result, name, odd_dir)
     assert rows_of(run()) == rows_of(result)
+    if name == "continuous_mart_maintenance":
+        counts = result.groupBy("facility_id", "fulfillment_status").count()
+        assert rows_of(stored(spark, output_dir, "live_mart_status_counts")) == rows_of(counts)
 
 
 @pytest.mark.parametrize("name", STREAMS)
