@@ -1,6 +1,6 @@
 """Running numpy code on the executors, over Arrow batches that are small enough to bound its memory."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -111,10 +111,11 @@ def add_columns(
 def attach(rows: DataFrame, table: DataFrame, key: Column) -> tuple[DataFrame, str]:
     """Add to each row, as a struct, the row of ``table`` whose first column equals ``key``; null if none does.
 
-    Returns the extended rows and the name of the struct, which clashes with no column of ``rows``.
+    Returns the extended rows and the name of the struct, which clashes with no column of ``rows``. The table is
+    far narrower than the rows but grows with them, so it is hashed per partition rather than broadcast.
     """
     name = unused_name(rows)
-    packed = table.select(F.struct("*").alias(name))
+    packed = table.select(F.struct("*").alias(name)).hint("shuffle_hash")
     return rows.join(packed, key == F.col(name)[table.columns[0]], "left"), name
 
 
@@ -123,27 +124,33 @@ def unused_name(rows: DataFrame) -> str:
     return "working".ljust(max(map(len, rows.columns)) + 1, "_")
 
 
-def count_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Columns], key_schema: str) -> DataFrame:
+def count_keys(
+    rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Columns], schema: str, least: Sequence[str] = ()
+) -> DataFrame:
     """The exact ``count`` of every key that ``keys_of`` finds in the slices of ``rows``.
 
-    A task adds up its keys in bounded memory before it hands them to Spark, so a hot key costs it few rows.
+    The columns named in ``least`` are no part of the key, and their minimum is kept. A task adds up its keys in
+    bounded memory before it hands them to Spark, so a hot key costs it few rows.
     """
-    make, names = batch_maker(key_schema), StructType.fromDDL(key_schema).names
+    make = batch_maker(schema)
+    keys = [name for name in StructType.fromDDL(schema).names if name not in least]
 
-    def added_up(tallies: list[pa.Table]) -> Iterator[Columns]:
-        total = pa.concat_tables(tallies).group_by(names, use_threads=False).aggregate([("count_all", "sum")])
-        return (batch.columns for batch in total.select([*names, "count_all_sum"]).to_batches())
+    def added_up(table: pa.Table, count: tuple[str | list[str], str]) -> pa.Table:
+        totals = table.group_by(keys, use_threads=False).aggregate([*((name, "min") for name in least), count])
+        return totals.rename_columns([*keys, *least, "count"])
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         tallies = []
         for part in slices(batches):
-            keys = pa.Table.from_batches([make(keys_of(part))])
-            tallies.append(keys.group_by(names, use_threads=False).aggregate([([], "count_all")]))
+            tallies.append(added_up(pa.Table.from_batches([make(keys_of(part))]), ([], "count_all")))
             if sum(map(len, tallies)) >= _TALLY_ROWS:
-                yield from added_up(tallies)
+                yield added_up(pa.concat_tables(tallies), ("count", "sum"))
                 tallies = []
         if tallies:
-            yield from added_up(tallies)
+            yield added_up(pa.concat_tables(tallies), ("count", "sum"))
+
+    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return (batch.columns for table in tally(batches) for batch in table.to_batches())
 
-    partial_counts = map_partitions(rows, tally, f"{key_schema}, count long")
-    return partial_counts.groupBy(*names).agg(F.sum("count").alias("count"))
+    grouped = map_partitions(rows, partial_counts, f"{schema}, count long").groupBy(*keys)
+    return grouped.agg(*(F.min(name).alias(name) for name in least), F.sum("count").alias("count"))

@@ -9,19 +9,19 @@
 """
 
 import math
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.llm.batches import (
     Columns,
     add_columns,
     attach,
+    count_keys,
     ids_and_texts,
     map_groups,
     map_slices,
@@ -36,6 +36,8 @@ from claimtrail.sources.storage import materialize, materialize_outcome
 
 _PASSAGE_WINDOWS = 1 << 15
 _SUBTREES_PER_GROUP = 4
+_GROUPS_PER_TASK = 4
+_PREFIX_BYTES = (1, 2, 4, 8)
 
 
 def repeated_spans(documents: DataFrame, min_words: int = 50, group_suffixes: int = 1 << 19) -> DataFrame:
@@ -51,7 +53,7 @@ def repeated_spans(documents: DataFrame, min_words: int = 50, group_suffixes: in
     def find() -> DataFrame:
         passages = materialize(_candidate_passages(ids_and_texts(documents).dropna(), min_words))
         (suffixes,) = passages.agg(F.coalesce(F.sum("windows"), F.lit(0))).first()
-        groups = max(math.ceil(suffixes / group_suffixes), shuffle_partitions(documents))
+        groups = max(math.ceil(suffixes / group_suffixes), _GROUPS_PER_TASK * shuffle_partitions(documents))
         table = _prefix_table(passages, min_words, max(group_suffixes // _SUBTREES_PER_GROUP, 1))
         prefixes = spark.sparkContext.broadcast(table)
 
@@ -67,7 +69,9 @@ def repeated_spans(documents: DataFrame, min_words: int = 50, group_suffixes: in
 
         dealt_leaves = map_slices(passages, deal, "group long, leaves binary")
         windows = map_groups(dealt_leaves, ["group"], search, "doc_id long, start int")
-        return _chained(windows.withColumn("end", F.col("start") + min_words))
+        starts = F.sort_array(F.collect_list("start"))
+        covered = F.transform(starts, lambda start: F.struct(start.alias("start"), (start + min_words).alias("end")))
+        return _chained(windows, covered)
 
     return materialize_outcome(spark, find)
 
@@ -90,8 +94,9 @@ def _candidate_passages(texts: DataFrame, min_words: int) -> DataFrame:
     stretches = materialize(map_slices(texts, partial(_anchored_stretches, min_words=min_words), schema))
     holders = stretches.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("is_shared"))
     shared = lookup(stretches, holders.where("is_shared"), ["anchor"], "left_semi")
+    spans = _chained(shared, F.sort_array(F.collect_list(F.struct("start", "end")))).hint("shuffle_hash")
     cut = partial(_cut_passages, min_words=min_words)
-    return map_slices(texts.join(_chained(shared), "doc_id"), cut, "doc_id long, start int, windows int, text string")
+    return map_slices(texts.join(spans, "doc_id"), cut, "doc_id long, start int, windows int, text string")
 
 
 def _anchored_stretches(batch: pa.RecordBatch, min_words: int) -> Columns:
@@ -106,14 +111,13 @@ def _anchored_stretches(batch: pa.RecordBatch, min_words: int) -> Columns:
     return anchors[runs[:-1]].view(np.int64), batch["doc_id"].take(owners), start, start + np.diff(runs)
 
 
-def _chained(pieces: DataFrame) -> DataFrame:
-    """Per document, the ``spans`` that its touching ranges form. No range may lie inside another."""
+def _chained(pieces: DataFrame, ranges_in_order: Column) -> DataFrame:
+    """Per document, the ``spans`` that the touching ranges of an aggregate form. None may lie inside another."""
     ordered = F.col("ordered")
     opening = F.filter(ordered, lambda piece, at: F.coalesce(F.get(ordered, at - 1).end < piece.start, F.lit(True)))
     closing = F.filter(ordered, lambda piece, at: F.coalesce(piece.end < F.get(ordered, at + 1).start, F.lit(True)))
-    spans = F.zip_with(opening, closing, lambda first, last: F.struct(first.start.alias("start"), last.end.alias("end")))
-    per_document = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("ordered"))
-    return per_document.select("doc_id", spans.alias("spans"))
+    spans = F.arrays_zip(opening.start.alias("start"), closing.end.alias("end"))
+    return pieces.groupBy("doc_id").agg(ranges_in_order.alias("ordered")).select("doc_id", spans.alias("spans"))
 
 
 def _flat_spans(spans: pa.Array, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -136,26 +140,16 @@ def _cut_passages(batch: pa.RecordBatch, min_words: int) -> Columns:
     return batch["doc_id"].take(rows), start, windows, texts.view(pa.string())
 
 
-def _prefix_lengths(path_bytes: int) -> Iterator[int]:
-    yield from (1 << power for power in range((path_bytes - 1).bit_length()))
-    yield path_bytes
-
-
 def _prefix_table(passages: DataFrame, min_words: int, subtree_suffixes: int) -> PrefixTable:
     """Count ever longer prefixes of the suffixes whose shorter ones are crowded.
 
     Only crowded prefixes are collected. There are at most `_SUBTREES_PER_GROUP` of a length for each group.
     """
-    table = PrefixTable()
-    for length in _prefix_lengths(leaf_type(min_words)["path"].itemsize):
-        tally = partial(_tally_prefixes, min_words=min_words, table=table, length=length)
-        crowded = sorted(
-            map_slices(passages, tally, "prefix binary, suffixes long, doc_id long")
-            .groupBy("prefix")
-            .agg(F.sum("suffixes").alias("suffixes"), F.min("doc_id").alias("doc_id"))
-            .where(F.col("suffixes") > subtree_suffixes)
-            .collect()
-        )
+    table, path_bytes = PrefixTable(), leaf_type(min_words)["path"].itemsize
+    for length in (*_PREFIX_BYTES, path_bytes):
+        longer = partial(_longer_prefixes, min_words=min_words, table=table, length=length)
+        counts = count_keys(passages, longer, "prefix binary, doc_id long", least=["doc_id"])
+        crowded = sorted(counts.where(F.col("count") > subtree_suffixes).collect())
         prefixes = np.frombuffer(b"".join(row.prefix for row in crowded), f"S{length}")
         table = PrefixTable({**table.crowded, length: prefixes}, np.array([row.doc_id for row in crowded], np.int64))
         if not crowded:
@@ -163,14 +157,11 @@ def _prefix_table(passages: DataFrame, min_words: int, subtree_suffixes: int) ->
     return table
 
 
-def _tally_prefixes(batch: pa.RecordBatch, min_words: int, table: PrefixTable, length: int) -> Columns:
+def _longer_prefixes(batch: pa.RecordBatch, min_words: int, table: PrefixTable, length: int) -> Columns:
     leaves = leaves_of(batch, min_words)
     _, pending, _ = table.locate(leaves)
     prefixes = as_bytes(leaves["path"][pending].astype(f"S{length}"))
-    found = {"prefix": Ragged(prefixes.reshape(-1), np.arange(len(pending) + 1) * length).to_binary()}
-    grouped = pa.table({**found, "doc_id": leaves["doc_id"][pending]}).group_by("prefix", use_threads=False)
-    tally = grouped.aggregate([([], "count_all"), ("doc_id", "min")])
-    return [tally[name].combine_chunks() for name in ("prefix", "count_all", "doc_id_min")]
+    return Ragged(prefixes.reshape(-1), np.arange(len(pending) + 1) * length).to_binary(), leaves["doc_id"][pending]
 
 
 def _cut_spans(batch: pa.RecordBatch) -> Columns:
