@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from claimtrail.llm.frames import unused_name
 from claimtrail.llm.ragged import offsets_of, run_offsets
 from claimtrail.shipping import ship_package
 
@@ -22,21 +23,6 @@ Columns = Iterable[object]
 _TALLY_ROWS = 1 << 19
 
 
-def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with the types that the operators expect."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), text_column())
-
-
-def text_column() -> Column:
-    """The ``text`` of a document, as a string even if it is null throughout."""
-    return F.col("text").cast("string").alias("text")
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def slices(batches: Iterable[pa.RecordBatch], sized: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut batches to `SLICE_ROWS` rows, and to `SLICE_SIZE` bytes or items in the column ``sized`` plus one row."""
     for batch in batches:
@@ -108,22 +94,6 @@ def add_columns(
     return extended.withColumns({field: F.col(name)[field] for field in fields.names}).drop(name)
 
 
-def attach(rows: DataFrame, table: DataFrame, key: Column) -> tuple[DataFrame, str]:
-    """Add to each row, as a struct, the row of ``table`` whose first column equals ``key``; null if none does.
-
-    Returns the extended rows and the name of the struct, which clashes with no column of ``rows``. The table is
-    far narrower than the rows but grows with them, so it is hashed per partition rather than broadcast.
-    """
-    name = unused_name(rows)
-    packed = table.select(F.struct("*").alias(name)).hint("shuffle_hash")
-    return rows.join(packed, key == F.col(name)[table.columns[0]], "left"), name
-
-
-def unused_name(rows: DataFrame) -> str:
-    """A name that no column of ``rows`` has, being longer than all of them."""
-    return "working".ljust(max(map(len, rows.columns)) + 1, "_")
-
-
 def count_keys(
     rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Columns], schema: str, least: Sequence[str] = ()
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import attach, text_column, unused_name
+from claimtrail.llm.frames import attach, text_column, unused_name
 from claimtrail.relational.lookups import lookup
 from claimtrail.sources.storage import materialize, materialize_outcome
 

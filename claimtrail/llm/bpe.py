@@ -14,12 +14,13 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import Columns, add_columns, count_keys, text_column
+from claimtrail.llm.batches import Columns, add_columns, count_keys
 from claimtrail.llm.byte_level import encode_by_pretokens, read_definition, split_texts
+from claimtrail.llm.frames import text_column
 from claimtrail.llm.merges import SHORT_WORD_BYTES, MergeRules, merge_rules
 from claimtrail.llm.ragged import Ragged
 from claimtrail.llm.transducer import Lexicon, compile_lexicon
-from claimtrail.sources.storage import application_file
+from claimtrail.sources.storage import application_file, materialize, materialize_outcome
 
 
 def lexicon_of(words: Sequence[bytes], rules: MergeRules) -> bytes:
@@ -29,8 +30,13 @@ def lexicon_of(words: Sequence[bytes], rules: MergeRules) -> bytes:
     return compile_lexicon(entries | {special: (number,) for special, number in rules.specials.items()})
 
 
-def build_lexicon(documents: DataFrame, tokenizer_path: str | None = None, max_words: int = 1 << 16) -> bytes:
-    """Count the pre-tokens of all texts, and compile the ``max_words`` most frequent short ones; ties by bytes."""
+def build_lexicon(
+    documents: DataFrame, tokenizer_path: str | None = None, max_words: int = 1 << 16, min_share: float = 2e-7
+) -> bytes:
+    """Count the pre-tokens of all texts, and compile the ``max_words`` most frequent short ones; ties by bytes.
+
+    A pre-token needs ``min_share`` of all occurrences, so at most ``1 / min_share`` of them are ranked.
+    """
     rules = merge_rules(read_definition(tokenizer_path))
     specials = rules.specials
 
@@ -38,9 +44,12 @@ def build_lexicon(documents: DataFrame, tokenizer_path: str | None = None, max_w
         pretokens, _ = split_texts(batch["text"], specials)
         return [pretokens.filter(pc.less_equal(pc.binary_length(pretokens), SHORT_WORD_BYTES))]
 
-    counts = count_keys(documents.select(text_column()), short_pretokens, "word binary")
-    frequent = counts.orderBy(F.desc("count"), "word").limit(max_words).toArrow()
-    return lexicon_of(frequent["word"].to_pylist(), rules)
+    def most_frequent() -> DataFrame:
+        counts = materialize(count_keys(documents.select(text_column()), short_pretokens, "word binary"))
+        least_count = counts.agg(F.sum("count") * min_share).scalar()
+        return counts.where(F.col("count") >= least_count).orderBy(F.desc("count"), "word").limit(max_words)
+
+    return lexicon_of(materialize_outcome(documents.sparkSession, most_frequent).toArrow()["word"].to_pylist(), rules)
 
 
 def encode_batch(texts: pa.Array, lexicon: Lexicon, rules: MergeRules) -> Ragged:

@@ -7,7 +7,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import Columns, add_columns, ids_and_texts, map_slices, text_column, unused_name
+from claimtrail.llm.batches import Columns, add_columns, map_slices
+from claimtrail.llm.frames import ids_and_texts, text_column, unused_name
 from claimtrail.llm.ragged import Ragged
 from claimtrail.llm.vectors import unit_rows
 from claimtrail.llm.words import CHARACTER_CLASSES, Words

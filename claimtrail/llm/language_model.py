@@ -15,8 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import Columns, count_keys, ids_and_texts, map_slices, text_column
+from claimtrail.llm.batches import Columns, count_keys, map_slices
 from claimtrail.llm.context_trees import BOUNDARY, ContextTree
+from claimtrail.llm.frames import ids_and_texts, text_column
 from claimtrail.llm.ragged import Ragged, offsets_of
 from claimtrail.llm.words import Words
 from claimtrail.sources.storage import materialize, materialize_outcome

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import Columns, attach, ids_and_texts, map_groups, map_slices
+from claimtrail.llm.batches import Columns, map_groups, map_slices
+from claimtrail.llm.frames import attach, ids_and_texts
 from claimtrail.llm.ragged import Ragged
 from claimtrail.llm.sketches import band_buckets, shingle_sets
 from claimtrail.relational.components import least_members

@@ -55,18 +55,17 @@ class VectorIndex:
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
-    """The ``vec_id`` and ``embedding`` of the rows that have an id and a finite vector other than zero.
-
-    Of rows that share an id, the one with the least vector counts.
-    """
+    """The ``vec_id`` and ``embedding`` of the rows that have an id and a finite vector other than zero."""
     vectors = rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").dropna(subset="vec_id")
     is_finite = F.forall("embedding", lambda value: value.isNotNull() & (F.abs(value) < math.inf))
-    usable = vectors.where(is_finite & F.exists("embedding", lambda value: value != 0))
-    return first_per_key(usable, ["vec_id"], ["embedding"])
+    return vectors.where(is_finite & F.exists("embedding", lambda value: value != 0))
 
 
 def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex | None:
-    """Index the `usable_vectors` of the most common length, or of the least such; None if there are none."""
+    """Index the `usable_vectors` of the most common length, or of the least such; None if there are none.
+
+    Of rows that share an id, here and among queries, the one with the least vector counts.
+    """
     vectors = usable_vectors(embeddings)
     lengths = vectors.groupBy(F.array_size("embedding").alias("size")).count()
     commonest = lengths.orderBy(F.desc("count"), "size").first()
@@ -84,7 +83,7 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
         nearest, takes = shared.value.assign(units, settings.max_replicas, settings.replica_ratio)
         return *batch.columns, Ragged(nearest[takes], offsets_of(takes.sum(axis=1))).to_lists()
 
-    postings = materialize(map_slices(vectors, post, _with_lists(vectors), "embedding"))
+    postings = materialize(map_slices(_one_per_id(vectors), post, _with_lists(vectors), "embedding"))
     entries = postings.select(F.posexplode("lists").alias("place", "list"))
     sizes = np.zeros((2, len(graph)), np.int64)
     for number, *held in entries.groupBy("list").agg(F.count("*"), F.count_if(F.col("place") == 0)).collect():
@@ -136,6 +135,10 @@ def search_index(index: VectorIndex | None, queries: DataFrame) -> DataFrame:
     return _ranked(map_groups(tiles, ["list", "query_block", "vector_block"], compare, _MATCHES).distinct(), k)
 
 
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return first_per_key(vectors, ["vec_id"], ["embedding"])
+
+
 def _with_lists(vectors: DataFrame) -> str:
     return f"vec_id long, embedding {vectors.schema['embedding'].dataType.simpleString()}, lists array<long>"
 
@@ -148,7 +151,7 @@ def _ranked(matches: DataFrame, k: int) -> DataFrame:
 def _sample(vectors: DataFrame, count: int, size: int) -> pa.RecordBatch:
     """At most ``size`` vectors in a fixed random order. The filter keeps each task's share of the sort small."""
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(count))
-    drawn = vectors.where(draw < 2 * size).orderBy(draw, "vec_id").limit(size).toArrow()
+    drawn = vectors.where(draw < 2 * size).orderBy(draw, *vectors.columns).limit(size).toArrow()
     return pa.concat_batches((drawn if len(drawn) else vectors.orderBy("vec_id").limit(1).toArrow()).to_batches())
 
 
@@ -183,4 +186,4 @@ def _route(queries: DataFrame, index: VectorIndex) -> DataFrame:
         return *batch.columns, [lists_of(query) for query in unit_rows(as_matrix(batch["embedding"]))]
 
     fitting = queries.where(F.array_size("embedding") == index.graph.centroids.shape[1])
-    return map_slices(fitting, route, _with_lists(queries), "embedding")
+    return map_slices(_one_per_id(fitting), route, _with_lists(queries), "embedding")

@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import Columns, ids_and_texts, map_groups
+from claimtrail.llm.batches import Columns, map_groups
 from claimtrail.llm.byte_level import read_definition
+from claimtrail.llm.frames import ids_and_texts
 from claimtrail.llm.ragged import Ragged, offsets_of
 from claimtrail.llm.tokenizing import library_encoder
 

@@ -9,7 +9,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import Columns, add_columns, count_keys, map_slices, text_column
+from claimtrail.llm.batches import Columns, add_columns, count_keys, map_slices
+from claimtrail.llm.frames import text_column
 from claimtrail.llm.ragged import Ragged, covered
 from claimtrail.llm.words import CHARACTER_CLASSES, Words, starts_character
 

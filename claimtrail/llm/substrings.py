@@ -17,17 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import (
-    Columns,
-    add_columns,
-    attach,
-    count_keys,
-    ids_and_texts,
-    map_groups,
-    map_slices,
-    shuffle_partitions,
-    text_column,
-)
+from claimtrail.llm.batches import Columns, add_columns, count_keys, map_groups, map_slices
+from claimtrail.llm.frames import attach, ids_and_texts, shuffle_partitions, text_column
 from claimtrail.llm.ragged import Ragged, offsets_of, ranges, run_offsets
 from claimtrail.llm.suffix_trees import PrefixTable, Subtrees, as_bytes, leaf_type, leaves_of
 from claimtrail.llm.words import Words, over_windows, window_hashes

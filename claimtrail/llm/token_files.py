@@ -17,8 +17,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import Columns, ids_and_texts, map_partitions, shuffle_partitions, slices
+from claimtrail.llm.batches import Columns, map_partitions, slices
 from claimtrail.llm.byte_level import read_definition
+from claimtrail.llm.frames import ids_and_texts, shuffle_partitions
 from claimtrail.llm.ragged import Ragged
 from claimtrail.llm.tokenizing import library_encoder
 from claimtrail.sources.storage import Folder
