@@ -90,7 +90,8 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
         sketches = materialize(map_slices(texts, similarity.sketch, schema))
         linkable = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("original"))
-        copies = materialize(lookup(linkable, firsts, ["digest"]).where("doc_id > original").select("doc_id", "original"))
+        paired = lookup(linkable, firsts, ["digest"]).select("doc_id", "original")
+        copies = materialize(paired.where("doc_id > original"))
         components = _link_originals(linkable.join(copies, "doc_id", "left_anti"), texts, similarity)
 
         own = sketches.select("doc_id", "n_shingles").join(copies.groupBy("doc_id").min("original"), "doc_id", "left")
@@ -116,7 +117,8 @@ def _link_originals(sketches: DataFrame, texts: DataFrame, similarity: Similarit
     members = materialize(lookup(entries, hubs, ["bucket"], "inner").where("doc_id > hub"))
     edges = materialize(members.select("doc_id", "hub").distinct())
     ends = edges.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
-    candidates = materialize(texts.join(ends, "doc_id", "left_semi"))
+    # These ids grow with the corpus, and Spark would size them by the edges before they were split.
+    candidates = materialize(texts.join(ends.hint("shuffle_hash"), "doc_id", "left_semi"))
 
     paired = edges.join(candidates.toDF("hub", "hub_text"), "hub").join(candidates, "doc_id")
     star_links = materialize(map_slices(paired, similarity.confirm, _LINKS))
