@@ -80,6 +80,11 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert found == set(brute_force.groups(nodes, edges).values())
 
 
+def test_each_connected_node_is_labelled_with_the_least_of_its_group(spark):
+    edges = frame(spark, [(9, 4), (4, 7), (7, 8), (8, 2), (5, 6), (3, 3)], "node long, neighbour long")
+    assert dict(rows_of(components.least_members(edges))) == {2: 2, 4: 2, 7: 2, 8: 2, 9: 2, 5: 5, 6: 5}
+
+
 @pytest.fixture(scope="module")
 def texts() -> tuple[list[tuple], list[tuple]]:
     """Two lists of id, block and text, over so few letters that many texts are alike."""

@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from claimtrail.plans import mart, reports
 from claimtrail.sources.inputs import MissingColumnsError, Sources
 from claimtrail.sources.outputs import Outputs
-from claimtrail.sources.storage import Folder, materialize, materialize_together, scratch_scope, shared_folder
+from claimtrail.sources.storage import (
+    Folder,
+    materialize,
+    materialize_outcome,
+    materialize_together,
+    scratch_scope,
+    shared_folder,
+)
 from claimtrail.sources.text_exports import write_export
 from claimtrail.streaming import orders
 from claimtrail.streaming.runner import run_stream
@@ -92,6 +99,17 @@ def test_a_scratch_scope_removes_its_own_tables_and_no_others(spark):
     assert lasting.count() == 3
 
 
+def test_only_the_outcome_of_a_computation_keeps_its_table(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(5)))
+        return steps[0].where("id > 2")
+
+    assert rows_of(materialize_outcome(spark, compute)) == [(3,), (4,)]
+    assert not any(Path(urlparse(file).path).exists() for file in steps[0].inputFiles())
+
+
 def test_a_published_file_is_never_replaced(spark, output_dir):
     folder = Folder(spark, output_dir)
     folder.publish("note", "première".encode())
