@@ -63,8 +63,7 @@ class Similarity:
         sets = shingle_sets(tile["text"], self.shingle_words)
         numbers, shingles = pd.factorize(sets.values)
         numbered, sizes = Ragged(numbers, sets.offsets), sets.lengths
-        given = tile["component"].to_numpy()
-        groups, links = given.copy(), []
+        groups, links = np.array(tile["component"]), []
         for centre in np.flatnonzero(tile["is_centre"]):
             if (groups == groups[centre]).all():
                 break
@@ -120,7 +119,8 @@ def _link_originals(sketches: DataFrame, texts: DataFrame, similarity: Similarit
     # These ids grow with the corpus, and Spark would size them by the edges before they were split.
     candidates = materialize(texts.join(ends.hint("shuffle_hash"), "doc_id", "left_semi"))
 
-    paired = edges.join(candidates.toDF("hub", "hub_text"), "hub").join(candidates, "doc_id")
+    # The edges get their own text first, so that adaptive execution sees how heavy a large star is and splits it.
+    paired = edges.join(candidates, "doc_id").join(candidates.toDF("hub", "hub_text"), "hub")
     star_links = materialize(map_slices(paired, similarity.confirm, _LINKS))
     components = least_members(star_links)
 

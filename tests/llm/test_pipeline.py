@@ -11,7 +11,7 @@ PASSAGE = prose(1000, 60)
 
 
 def write_corpus(spark, folder, texts: list[tuple], labels: list[tuple]) -> str:
-    rows = [(key, text, None, "site", text and len(text), "own", "own") for key, text in texts]
+    rows = [(key, text, None, "site", len(text or ""), "own", "own") for key, text in texts]
     with_clashes(frame(spark, rows, COLUMNS)).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
     return str(folder)
@@ -24,7 +24,7 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     # Junk made up for the test.
     junk = {key: prose(key, 90).upper().replace(" ", "!! ") for key in range(20, 28)}
     with_footer = {key: f"{text}\nw1 w2 w3" for key, text in expected.items()}
-    labels = [(key, 1) for key in range(6)] + [(key, 0) for key in range(20, 26)]
+    labels = [(key, 1) for key in range(10)] + [(key, 0) for key in range(20, 26)]
     folder = write_corpus(spark, tmp_path, [*with_footer.items(), *junk.items(), (30, None), (31, "")], labels)
 
     distinct = {key: text for key, text in expected.items() if key not in (10, 11)}
