@@ -33,18 +33,18 @@ def read_export(spark: SparkSession, folder: str, schema: StructType) -> tuple[D
     Fails if the header of a file doesn't list the schema's columns in order.
     """
     records = materialize(_records(spark.read, folder, schema))
-    parsed, unparsable = records.where("is_parsed"), records.where("NOT is_parsed")
-    return parsed.select(*_values(schema)), unparsable.select("export_file", "raw_record")
+    return _values(records.where("is_parsed")), records.where("NOT is_parsed").select("export_file", "raw_record")
 
 
 def read_strictly(reader: DataFrameReader | DataStreamReader, location: str, schema: StructType) -> DataFrame:
     """The records of export files, in batch or as a stream. A wrong header or an unparsable record fails the job."""
     checked = _require(F.col("is_parsed"), "There is an unparsable record in ")
-    return _records(reader, location, schema).where(checked).select(*_values(schema))
+    return _values(_records(reader, location, schema).where(checked))
 
 
-def _values(schema: StructType) -> list[Column]:
-    return [F.col("fields")[name].alias(name) for name in schema.names]
+def _values(records: DataFrame) -> DataFrame:
+    """Spark pushes no filter below a generator. Otherwise each column in a filter would parse the record again."""
+    return records.select(F.inline(F.array("fields"))).drop("unparsed")
 
 
 def _require(condition: Column, complaint: str) -> Column:

@@ -31,16 +31,12 @@ def _line_states(lines: DataFrame) -> DataFrame:
 
 
 def _arrivals(sources: Sources, files_per_batch: int | None) -> DataFrame:
-    """One stream in which each row is either a feed ``record`` or the ``line`` that a billing change leaves."""
-    records = sources.stream("order_feed", files_per_batch).select(F.struct("*").alias("record"))
+    """One stream in which each row is either a feed record or the ``line`` that a billing change leaves."""
+    records = sources.stream("order_feed", files_per_batch)
     lines = _line_states(changes.changed_lines(sources.stream("transaction_changes", files_per_batch)))
     return records.unionByName(lines.select(F.struct("*").alias("line")), allowMissingColumns=True)
 
 
-def _unpacked(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.col(name).isNotNull()).select(f"{name}.*")
-
-
 def _orders_billed_in(lines: DataFrame, orders: DataFrame, sources: Sources) -> DataFrame:
     """The orders whose patient and facility are mapped to the account of any of the charges among ``lines``."""
     sites = sources.facility.select("facility_id", F.col("mapped_location_key").alias("location_key"))
@@ -94,12 +90,13 @@ def continuous_mart_maintenance(
     rules = [str(report_date), threshold]
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        records = _unpacked(batch, "record")
+        is_record = F.col("line").isNull()
+        records, changed = batch.where(is_record).drop("line"), batch.where(~is_record).select("line.*")
         versions = feed.conformed_records(records).select(*scoring.ORDER_COLUMNS, *feed.VERSION_COLUMNS)
         new_orders, offered, _ = run_together(
             spark,
             lambda: materialize(newer_orders(orders, versions)),
-            partial(materialize, changes.last_changes(_unpacked(batch, "line"))),
+            partial(materialize, changes.last_changes(changed)),
             partial(add_new_records, quarantine, feed.rejected_records(records)),
         )
         old_lines = materialize(lines.matching(offered, [changes.KEY]))
