@@ -4,7 +4,7 @@ The files are UTF-8 with a header line. Quotes inside a value are doubled, an un
 and a quoted one is empty text. Any line may end with or without a carriage return.
 
 Spark's CSV reader needs one line end for all files, and lets an unclosed quote swallow the rest of a file. So the
-executors first cut each file into records, and then parse these one by one. A file must fit in a task's memory.
+executors first cut each section of a file into records, and then parse these one by one.
 """
 
 import uuid
@@ -15,31 +15,35 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from claimtrail.sources.storage import materialize
+from claimtrail.sources.text_sections import PAIRED_QUOTES_ONLY, WHOLE_FILE_BYTES, read_sections
 
 _FORMAT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
-_FIELD = r'(?>"(?:[^"]++|"")*+"|(?!")[^,\n]*+)'
+_FIELD = rf'(?>"{PAIRED_QUOTES_ONLY}"|(?!")[^,\n]*+)'
 
 
 def write_export(rows: DataFrame, folder: str, records_per_file: int = 100_000) -> None:
-    """Write ``rows`` to a new folder. A file with line breaks in values can't be split, so each stays small."""
+    """Write ``rows`` to a new folder. Each file stays small, as those are the cheapest to read back."""
     rows.write.options(**_FORMAT).options(
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=records_per_file
     ).csv(folder, header=True, encoding="UTF-8")
 
 
-def read_export(spark: SparkSession, folder: str, schema: StructType) -> tuple[DataFrame, DataFrame]:
+def read_export(
+    spark: SparkSession, folder: str, schema: StructType, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> tuple[DataFrame, DataFrame]:
     """The records of a folder of export files that fit ``schema``, and the text and file of the others.
 
-    Fails if the header of a file doesn't list the schema's columns in order.
+    Fails if the header of a file doesn't list the schema's columns in order. A file of over ``whole_file_bytes``
+    is spread over many tasks, with the same result.
     """
-    records = materialize(_records(spark.read, folder, schema))
+    records = materialize(_records(read_sections(spark.read, folder, whole_file_bytes), schema))
     return _values(records.where("is_parsed")), records.where("NOT is_parsed").select("export_file", "raw_record")
 
 
 def read_strictly(reader: DataFrameReader | DataStreamReader, location: str, schema: StructType) -> DataFrame:
     """The records of export files, in batch or as a stream. A wrong header or an unparsable record fails the job."""
     checked = _require(F.col("is_parsed"), "There is an unparsable record in ")
-    return _values(_records(reader, location, schema).where(checked))
+    return _values(_records(read_sections(reader, location), schema).where(checked))
 
 
 def _values(records: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def _require(condition: Column, complaint: str) -> Column:
     return F.assert_true(condition, F.concat(F.lit(complaint), "export_file")).isNull()
 
 
-def _records(reader: DataFrameReader | DataStreamReader, location: str, schema: StructType) -> DataFrame:
+def _records(sections: DataFrame, schema: StructType) -> DataFrame:
     """Each record's ``export_file``, ``raw_record``, ``fields`` and whether it ``is_parsed``. Empty lines are skipped.
 
     Where no well-formed record with the right number of fields starts, just that line is taken as a bad record.
@@ -62,14 +66,13 @@ def _records(reader: DataFrameReader | DataStreamReader, location: str, schema:
     # Spark reads any value that equals nullValue as null. With its default, empty text would be lost.
     options = {**_FORMAT, "nullValue": uuid.uuid4().hex, "columnNameOfCorruptRecord": "unparsed"}
     with_fault = StructType([*schema, StructField("unparsed", StringType())])
-    raw_record = F.col("raw_record")
+    raw_record, follows = F.col("raw_record"), ~F.col("starts_file")
+    is_headed = _require(follows | F.col("value").rlike(header), "The header doesn't list the declared columns in ")
     return (
-        reader.text(location, wholetext=True)
-        .withColumn("export_file", F.col("_metadata.file_name"))
-        .where(_require(F.col("value").rlike(header), "The header doesn't list the declared columns in "))
-        .select("export_file", F.posexplode(pieces).alias("place", "piece"))
+        sections.where(is_headed)
+        .select("export_file", "starts_file", F.posexplode(pieces).alias("place", "piece"))
         .withColumn("raw_record", F.regexp_replace("piece", r"\r\z", ""))
-        .where((F.col("place") > 0) & (raw_record != ""))
+        .where((follows | (F.col("place") > 0)) & (raw_record != ""))
         .select("export_file", raw_record, F.from_csv(raw_record, with_fault.toDDL(), options).alias("fields"))
         .withColumn("is_parsed", raw_record.rlike(rf"\A{well_formed}\z") & F.col("fields.unparsed").isNull())
     )
