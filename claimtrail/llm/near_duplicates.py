@@ -5,15 +5,18 @@
    member instead of one per pair, and an edge that several bands propose is compared once.
 3. A star misses a link only if its bucket's other members end up in different groups. Only such buckets are
    searched further, in tiles of bounded size, where each stray member in turn is the centre of a star.
+4. Where the strays of a bucket outgrow one block, their shingles are counted first. That proves of most members
+   that they can't be linked with another group, without comparing any pair.
 """
 
 import hashlib
 from dataclasses import dataclass
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimtrail.llm.batches import Columns, map_groups, map_slices
@@ -26,6 +29,8 @@ from claimtrail.sources.storage import materialize, materialize_outcome
 
 _LINKS = "node long, neighbour long"
 
+Counts = TypeVar("Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -41,7 +46,7 @@ class Similarity:
     band_rows: int = 5
     block_shingles: int = 1 << 18
 
-    def links(self, shared: np.ndarray, sizes: np.ndarray, other_sizes: np.ndarray) -> np.ndarray:
+    def links(self, shared: Counts, sizes: Counts, other_sizes: Counts) -> Counts:
         """Whether sets of these sizes, with ``shared`` shingles in common, are similar enough."""
         return (shared > 0) & (100 * shared >= self.min_percent * (sizes + other_sizes - shared))
 
@@ -58,6 +63,11 @@ class Similarity:
         shared = np.array([len(np.intersect1d(own, hub, assume_unique=True)) for own, hub in zip(sets, hub_sets)])
         return edges.select(["doc_id", "hub"]).filter(self.links(shared, sets.lengths, hub_sets.lengths)).columns
 
+    def list_shingles(self, members: pa.RecordBatch) -> Columns:
+        """One row for each shingle of each document, with the document's id and its group."""
+        sets = shingle_sets(members["text"], self.shingle_words)
+        return *members.select(["doc_id", "component"]).take(sets.owners()).columns, sets.values.view(np.int64)
+
     def search_tile(self, tile: pa.RecordBatch) -> Columns:
         """Compare each centre of a tile with all its members, and keep just the links that join two groups."""
         sets = shingle_sets(tile["text"], self.shingle_words)
@@ -124,33 +134,73 @@ def _link_originals(sketches: DataFrame, texts: DataFrame, similarity: Similarit
     star_links = materialize(map_slices(paired, similarity.confirm, _LINKS))
     components = least_members(star_links)
 
-    tiles = _open_tiles(members.where("size > 2"), components, similarity.block_shingles).join(candidates, "doc_id")
+    unsettled = _open_members(members.where("size > 2"), components, candidates, similarity)
+    # A member is in many tiles, which Spark would overlook when it sizes them for a broadcast.
+    tiles = _tiles(unsettled).hint("merge").join(candidates, "doc_id")
     further_links = materialize(map_groups(tiles, ["bucket", "row", "column"], similarity.search_tile, _LINKS))
     if further_links.isEmpty():
         return components
     return least_members(components.toDF("node", "neighbour").unionByName(further_links))
 
 
-def _open_tiles(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
-    """Deal the members of each bucket that still holds several groups to tiles.
+def _open_members(members: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members of the buckets in which a link between two groups may remain, `_laid_out` for their tiles."""
+    labels, component = components.toDF("doc_id", "component"), F.coalesce("component", "doc_id")
+    labelled = members.join(labels, "doc_id", "left").withColumns({"component": component, "side": component})
+    unsettled = materialize(_laid_out(labelled, similarity.block_shingles))
+    is_crowded = F.col("stray_blocks") > 1
+    crowded = unsettled.where(is_crowded)
+    if crowded.isEmpty():
+        return unsettled
+    thinned = materialize(_within_reach(crowded, texts, similarity))
+    return unsettled.where(~is_crowded).unionByName(_laid_out(thinned, similarity.block_shingles))
+
+
+def _within_reach(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles with all other groups together to be linked with any one of them.
+
+    A shingle that no other group holds adds to a pair's union only. So the end of a link that has fewer of these
+    would also be linked with a twin that differs from it in just those. Members that wouldn't can't be linked with
+    each other, and all get the null ``side``. Pages that have only a template in common thus need no comparison.
+    """
+    holders = members.select("doc_id", "component").distinct().join(texts, "doc_id")
+    held = map_slices(holders, similarity.list_shingles, "doc_id long, component long, shingle long")
+    groups = held.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_shared"))
+    counts = lookup(held, groups.where("is_shared"), ["shingle"], "left_semi").groupBy("doc_id").count()
+    shared, size = F.col("count"), F.col("n_shingles")
+    return (
+        members.join(counts, "doc_id")
+        .where(similarity.links(shared, size, shared))
+        .withColumn("side", F.when(similarity.links(shared, size, size), F.col("component")))
+    )
+
+
+def _laid_out(members: DataFrame, block_shingles: int) -> DataFrame:
+    """The members of the buckets with several sides, with the blocks that their strays and their others fill.
 
-    The strays, which are those outside the bucket's largest group, fill the first blocks and that group the others.
-    Each block of strays is a ``row`` that meets itself and every later block, so the largest group, however large,
-    is never compared with itself.
+    The members of one ``side`` needn't meet each other. The strays are those outside the bucket's largest side.
     """
-    labels = components.toDF("doc_id", "component")
-    labelled = members.join(labels, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    shares = labelled.groupBy("bucket", "component").agg(F.sum("n_shingles").alias("shingles"))
+    shares = members.groupBy("bucket", "side").agg(F.sum("n_shingles").alias("shingles"))
     layouts = shares.groupBy("bucket").agg(
-        F.max(F.struct("shingles", "component"))["component"].alias("largest"),
+        F.max(F.struct("shingles", "side"))["side"].alias("largest"),
         F.ceil((F.sum("shingles") - F.max("shingles")) / block_shingles).alias("stray_blocks"),
         F.ceil(F.max("shingles") / block_shingles).alias("other_blocks"),
     )
+    sided = members.select("bucket", "doc_id", "n_shingles", "component", "side")
+    placed = lookup(sided, layouts.where("stray_blocks > 0"), ["bucket"], "inner")
+    return placed.withColumn("is_stray", ~F.col("side").eqNullSafe(F.col("largest"))).drop("side", "largest")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Deal members that were `_laid_out` to tiles.
+
+    The strays fill the first blocks and the largest side the others. Each block of strays is a ``row`` that meets
+    itself and every later block, so the largest side, however large, is never compared with itself.
+    """
     strays, others, block, partner = map(F.col, ("stray_blocks", "other_blocks", "block", "partner"))
-    is_stray, salt = F.col("component") != F.col("largest"), F.xxhash64("doc_id")
+    is_stray, salt = F.col("is_stray"), F.xxhash64("doc_id")
     return (
-        lookup(labelled, layouts.where(strays > 0), ["bucket"], "inner")
-        .withColumn("block", F.when(is_stray, F.pmod(salt, strays)).otherwise(strays + F.pmod(salt, others)))
+        members.withColumn("block", F.when(is_stray, F.pmod(salt, strays)).otherwise(strays + F.pmod(salt, others)))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.when(is_stray, strays + others).otherwise(strays) - 1)))
         .select(
             "doc_id",

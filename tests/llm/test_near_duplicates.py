@@ -2,7 +2,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from claimtrail.llm import queries
+from claimtrail.llm import near_duplicates, queries
 from claimtrail.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from claimtrail.llm.ragged import Ragged, offsets_of
 from claimtrail.llm.sketches import shingle_sets, signatures
@@ -60,6 +60,30 @@ def test_tiles_find_the_links_that_the_star_of_a_crowded_bucket_misses(spark):
     assert result == plain_rows(texts) and sum(kept for *_, kept in result) == 12
 
 
+@pytest.mark.parametrize("own_words", [60, 20])
+def test_pages_that_share_only_a_template_meet_in_no_tile(spark, monkeypatch, own_words):
+    dealt, deal = [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda members: dealt.append(members.count()) or deal(members))
+    texts = {key: f"{counted(0, 104)} {counted(1000 * key, 1000 * key + own_words)}" for key in range(1, 60)}
+    similarity = Similarity(bands=6, band_rows=1, block_shingles=200)
+    result = near_duplicate_groups(documents(spark, texts.items()), similarity)
+    assert rows_of(result) == plain_rows(texts) and dealt == [0]
+
+
+def test_counting_shingles_keeps_the_links_that_lie_exactly_on_its_bounds(spark):
+    # A template has 120 shingles, so two of its pages are linked if their own words add up to 40 at most.
+    own_words = {0: [50] * 8 + [41, 40, 30, 0], 1: [50] * 8 + [21, 21, 21, 20, 20], 2: [50] * 8 + [26, 25, 25, 15]}
+    pages = [(template, words) for template, lengths in own_words.items() for words in lengths]
+    texts = {
+        key: f"{counted(200 * template, 200 * template + 124)} {counted(1000 * key, 1000 * key + words)}"
+        for key, (template, words) in enumerate(pages, 1)
+    }
+    similarity = Similarity(bands=6, band_rows=1, block_shingles=100)
+    result = rows_of(near_duplicate_groups(documents(spark, texts.items()), similarity))
+    assert result == plain_rows(texts)
+    assert {key: group for key, _, group, kept in result if not kept} == {11: 10, 12: 10, 25: 24, 36: 35, 37: 35}
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [(1, "a b"), (1, "a b"), (2, "a b"), (2, "a b"), (None, "a b"), (3, None), (4, None)]
     kept = drop_near_duplicates(documents(spark, rows)).collect()
