@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.llm.batches import Columns, map_groups, map_slices
@@ -22,6 +22,7 @@ from claimtrail.sources.storage import materialize
 
 _MATCHES = "query_id long, vec_id long, score double"
 _SAMPLE_ROWS_PER_LIST = 8
+_OVERFULL_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,6 @@ class VectorIndex:
     settings: IndexSettings
     postings: DataFrame
     graph: CentroidGraph
-    list_sizes: np.ndarray
     home_sizes: np.ndarray
     pruning_ratio: float
 
@@ -84,12 +84,9 @@ def build_index(embeddings: DataFrame, settings: IndexSettings = IndexSettings()
         return *batch.columns, Ragged(nearest[takes], offsets_of(takes.sum(axis=1))).to_lists()
 
     postings = materialize(map_slices(_one_per_id(vectors), post, _with_lists(vectors), "embedding"))
-    entries = postings.select(F.posexplode("lists").alias("place", "list"))
-    sizes = np.zeros((2, len(graph)), np.int64)
-    for number, *held in entries.groupBy("list").agg(F.count("*"), F.count_if(F.col("place") == 0)).collect():
-        sizes[:, number] = held
+    home_sizes = _rows_per_list(postings, F.col("lists")[0], len(graph))
     ratio = _pruning_ratio(postings, graph, sample.take(np.arange(min(settings.probes, len(sample)))), settings)
-    return VectorIndex(settings, postings, graph, *sizes, ratio)
+    return VectorIndex(settings, postings, graph, home_sizes, ratio)
 
 
 def search_index(index: VectorIndex | None, queries: DataFrame) -> DataFrame:
@@ -103,12 +100,12 @@ def search_index(index: VectorIndex | None, queries: DataFrame) -> DataFrame:
     if index is None:
         return _ranked(spark.createDataFrame([], _MATCHES), 0)
     k, block_rows = index.settings.k, index.settings.block_rows
-    routed = materialize(_route(usable_vectors(queries), index))
-    reads = routed.select(F.explode("lists").alias("list")).groupBy("list").count().collect()
+    routed, contenders = materialize(_route(usable_vectors(queries), index)), _contenders(index)
+    sizes = (_rows_per_list(rows, F.explode("lists"), len(index.graph)) for rows in (routed, contenders))
     grids = [
-        (number, math.ceil(readers / block_rows), math.ceil(index.list_sizes[number] / block_rows))
-        for number, readers in reads
-        if index.list_sizes[number]
+        (number, math.ceil(readers / block_rows), math.ceil(held / block_rows))
+        for number, (readers, held) in enumerate(zip(*sizes))
+        if readers and held
     ]
     # This has one row per centroid at most.
     grid = F.broadcast(spark.createDataFrame(grids, "list long, query_blocks long, vector_blocks long"))
@@ -131,10 +128,31 @@ def search_index(index: VectorIndex | None, queries: DataFrame) -> DataFrame:
         query_ids, places, cosines = nearest_rows(ids[asks], vectors[asks], ids[~asks], vectors[~asks], k)
         return query_ids, ids[~asks][places], cosines
 
-    tiles = tiled(routed, "query", "vector").unionByName(tiled(index.postings, "vector", "query"))
+    tiles = tiled(routed, "query", "vector").unionByName(tiled(contenders, "vector", "query"))
     return _ranked(map_groups(tiles, ["list", "query_block", "vector_block"], compare, _MATCHES).distinct(), k)
 
 
+def _contenders(index: VectorIndex) -> DataFrame:
+    """The postings that can be among the ``k`` nearest of any query.
+
+    No centroid parts equal vectors, so many copies of one overfill its list. They tie for every query, which leaves
+    a chance only to their ``k`` least ids, and to one more if the query is among these. Each task applies that limit
+    before the shuffle, and the queries among the copies don't meet all the others.
+    """
+    overfull = np.flatnonzero(index.home_sizes > _OVERFULL_RATIO * index.home_sizes.mean())
+    is_in_overfull = F.col("lists")[0].isin(overfull.tolist())
+    place = F.row_number().over(Window.partitionBy("lists", "embedding").orderBy("vec_id"))
+    firsts = index.postings.where(is_in_overfull).withColumn("place", place).where(f"place <= {index.settings.k + 1}")
+    return index.postings.where(~is_in_overfull).unionByName(firsts.drop("place"))
+
+
+def _rows_per_list(rows: DataFrame, number: Column, lists: int) -> np.ndarray:
+    sizes = np.zeros(lists, np.int64)
+    for own, count in rows.select(number.alias("list")).groupBy("list").count().collect():
+        sizes[own] = count
+    return sizes
+
+
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     return first_per_key(vectors, ["vec_id"], ["embedding"])
 

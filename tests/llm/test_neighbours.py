@@ -5,11 +5,11 @@ import pytest
 
 from claimtrail.llm import queries
 from claimtrail.llm.centroids import CentroidGraph, balanced_centroids
-from claimtrail.llm.neighbours import IndexSettings, build_index, search_index
+from claimtrail.llm.neighbours import IndexSettings, _contenders, build_index, search_index
 from claimtrail.llm.vectors import unit_rows
 from tests.llm import plain
 from tests.llm.corpus import table_rows, with_clashes
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def embeddings(spark, rows):
@@ -55,6 +55,8 @@ def test_clustered_vectors_with_a_hot_copy_are_found_from_small_tiles(spark):
     found = rows_of(search_index(index, table.where("vec_id % 50 = 0")))
     assert index.home_sizes.sum() == 1500 and recall(found, vectors) >= 0.9
     assert [vec_id for query_id, _, vec_id, _ in found if query_id == 150] == [0, 3, 6, 9, 12]
+    assert [vec_id for query_id, _, vec_id, _ in found if query_id == 0] == [3, 6, 9, 12, 15]
+    assert _contenders(index).count() == 1000 + 6 and "WindowGroupLimit" in plan_of(_contenders(index))
 
 
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
