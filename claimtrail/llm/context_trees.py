@@ -3,15 +3,17 @@
 The root predicts the next symbol from no context. Each level below it makes frequent contexts one symbol longer,
 towards the past. A context is retained only if its next symbols diverge enough from what its suffix predicts;
 any other predicts as its suffix does. A text is so scored, at each step, by the longest retained suffix of its past.
+
+The levels grow with the corpus, so they are DataFrames. See `symbol_strings` for the form of their strings.
 """
 
 from dataclasses import dataclass
-from functools import cached_property
 
-import numpy as np
-import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from claimtrail.llm.ragged import Ragged
+from claimtrail.llm.symbol_strings import SYMBOL_BYTES, symbol_string
+from claimtrail.sources.storage import materialize
 
 BOUNDARY = 0
 
@@ -20,87 +22,74 @@ BOUNDARY = 0
 class Level:
     """The frequent strings of one length, each a context followed by a symbol.
 
-    A key joins the numbers, in the level above, of the string without its last and without its first symbol.
-    ``probabilities`` are those of each last symbol after its context. After context ``c``, any symbol that is not
-    listed has its probability in the level above, times ``backoffs[c]``.
+    ``listed`` has each ``string`` with its ``context``, its ``count`` and the probability that its last symbol has
+    ``inherited`` from the level above. ``retained`` has each retained ``context``, how often it was ``seen``, and its
+    ``prior`` draws. After it, any symbol that is not listed has its probability in the level above, times ``backoff``.
     """
 
-    keys: np.ndarray
-    counts: np.ndarray
-    probabilities: np.ndarray
-    backoffs: np.ndarray
-    retained: np.ndarray
-
-    @cached_property
-    def _index(self) -> pd.Index:
-        return pd.Index(self.keys)
-
-    def extend(self, shorter: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
-        """The string of this level that ends at each place, or -1, given the same for the level above."""
-        places, keys = candidate_keys(shorter, text_starts)
-        longer = np.full(len(shorter), -1)
-        longer[places] = self._index.get_indexer(keys)
-        return longer
-
+    listed: DataFrame
+    retained: DataFrame
 
-def candidate_keys(strings: np.ndarray, text_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places where two frequent strings of a text overlap to a longer one, and its key. No other is frequent."""
-    is_candidate = (strings >= 0) & (np.roll(strings, 1) >= 0)
-    is_candidate[text_starts] = False
-    places = np.flatnonzero(is_candidate)
-    return places, strings[places - 1] << 32 | strings[places]
+    def predictions(self) -> DataFrame:
+        """The listed strings with their retained contexts, if any, and the ``probability`` of their last symbols."""
+        smoothed = (F.col("count") + F.col("prior") * F.col("inherited")) / (F.col("seen") + F.col("prior"))
+        joined = self.listed.join(self.retained, "context", "left")
+        return joined.withColumn("probability", F.coalesce(smoothed, "inherited"))
 
 
 @dataclass(frozen=True)
 class ContextTree:
-    """The ``counts`` and ``probabilities`` of the single symbols, and the levels below the root.
+    """The ``string``, ``count`` and ``probability`` of each single symbol in ``root``, and the levels below it.
 
-    A text is a row of 64-bit symbols that starts and ends with `BOUNDARY`, of which the first is not predicted.
+    A text is a row of symbols that starts and ends with `BOUNDARY`, of which the first is not predicted.
     """
 
-    counts: np.ndarray
-    probabilities: np.ndarray
+    root: DataFrame
     levels: tuple[Level, ...] = ()
 
-    def next_keys(self, texts: Ragged) -> np.ndarray:
-        """The key of every occurrence of a string that may belong to one more level."""
-        strings = texts.values
-        for level in self.levels:
-            strings = level.extend(strings, texts.offsets[:-1])
-        return candidate_keys(strings, texts.offsets[:-1])[1]
-
-    def deepened(self, keys: np.ndarray, counts: np.ndarray, min_gain: float, smoothing: float) -> "ContextTree":
-        """The tree with one more level, made of the frequent `next_keys` and their counts.
+    def deepened(self, strings: DataFrame, min_gain: float, smoothing: float) -> "ContextTree":
+        """The tree with one more level, made of each frequent ``string`` of the next length and its ``count``.
 
         A context is retained if its count times its Kullback-Leibler divergence from its suffix exceeds ``min_gain``
         nats for each symbol that it lists. Its counts are smoothed with ``smoothing`` draws from the suffix for each.
         """
-        above = self.levels[-1] if self.levels else self
-        context, inherited, seen = keys >> 32, above.probabilities[keys & 0xFFFFFFFF], above.counts
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(context, values, len(seen))
-
-        listed, rest = per_context(None), seen - per_context(counts)
-        inherited_rest = np.maximum(1 - per_context(inherited), 1e-12)
-        gains = per_context(counts * np.log(counts / (seen[context] * inherited)))
-        gains = gains + rest * np.log(np.maximum(rest, 1) / (np.maximum(seen, 1) * inherited_rest))
-        retained = (listed > 0) & (gains > min_gain * listed)
-
-        prior = smoothing * (listed + 1)
-        smoothed = (counts + prior[context] * inherited) / (seen + prior)[context]
-        backoffs = np.where(retained, (rest / inherited_rest + prior) / (seen + prior), 1)
-        level = Level(keys, counts, np.where(retained[context], smoothed, inherited), backoffs, retained)
-        return ContextTree(self.counts, self.probabilities, (*self.levels, level))
-
-    def predict(self, texts: Ragged) -> np.ndarray:
-        """The probability of the symbol at each place, given the symbols of its text before it."""
-        starts, strings = texts.offsets[:-1], texts.values
-        probabilities = self.probabilities[strings]
+        above = self.levels[-1].predictions() if self.levels else self.root
+        size = SYMBOL_BYTES * (len(self.levels) + 1)
+        parts = {"context": F.substring("string", 1, size), "suffix": F.substring("string", SYMBOL_BYTES + 1, size)}
+        suffixes = above.select(F.col("string").alias("suffix"), F.col("probability").alias("inherited"))
+        listed = materialize(strings.withColumns(parts).join(suffixes, "suffix").drop("suffix"))
+
+        count, seen = F.col("count"), F.col("seen")
+        sums = listed.groupBy("context").agg(
+            F.count("*").alias("symbols"),
+            F.sum(count).alias("count"),
+            F.sum("inherited").alias("inherited"),
+            F.sum(count * F.log(count / F.col("inherited"))).alias("log_ratios"),
+        )
+        rest, inherited_rest = seen - count, F.greatest(1 - F.col("inherited"), F.lit(1e-12))
+        gain = F.col("log_ratios") - count * F.log(seen)
+        gain += rest * F.log(F.greatest(rest, F.lit(1)) / (seen * inherited_rest))
+        prior = smoothing * (F.col("symbols") + 1)
+        backoff = (rest / inherited_rest + prior) / (seen + prior)
+        shorter = self.levels[-1].listed if self.levels else self.root
+        retained = (
+            sums.join(shorter.select(F.col("string").alias("context"), count.alias("seen")), "context")
+            .where(gain > min_gain * F.col("symbols"))
+            .select("context", "seen", prior.alias("prior"), backoff.alias("backoff"))
+        )
+        return ContextTree(self.root, (*self.levels, Level(listed, materialize(retained))))
+
+    def weights(self) -> DataFrame:
+        """The ``string``, ``count`` and ``weight`` of the retained contexts and of the strings that they list.
+
+        The weights of all occurrences in a text add up to the log10 of how much likelier the tree finds it than the
+        root does. A context weighs its backoff, which a listed string takes back in favour of its own probability.
+        """
+        weights = self.root.select("string", "count", F.lit(0.0).alias("weight")).limit(0)
+        # A text holds two boundaries, but only the first is followed by anything.
+        share = F.when(F.col("context") == symbol_string(F.lit(BOUNDARY)), 0.5).otherwise(1.0)
+        lift = F.log10(F.col("probability") / (F.col("inherited") * F.col("backoff")))
         for level in self.levels:
-            contexts = np.roll(strings, 1)
-            contexts[starts] = -1
-            strings = level.extend(strings, starts)
-            probabilities[contexts >= 0] *= level.backoffs[contexts[contexts >= 0]]
-            probabilities[strings >= 0] = level.probabilities[strings[strings >= 0]]
-        return probabilities
+            weights = weights.union(level.retained.select("context", "seen", share * F.log10("backoff")))
+            weights = weights.union(level.predictions().dropna(subset="backoff").select("string", "count", lift))
+        return weights.groupBy("string").agg(F.max("count").alias("count"), F.sum("weight").alias("weight"))

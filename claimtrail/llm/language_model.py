@@ -2,16 +2,19 @@
 
 The tokens of a text are its words, with A-Z lowered, and one end token. The root of the model gives each token
 the add-one estimate ``(count + 1) / (tokens + distinct tokens + 1)``, and a `ContextTree` corrects it by what came
-before. To the tree, all rare words are one symbol, within which they keep their own counts. So the vocabulary, which
-grows with the corpus, stays a table that is joined, and only the tree, whose size is bounded, is broadcast.
+before. To the tree, all rare words are one symbol, within which they keep their own counts. The vocabulary and the
+tree grow with the corpus, so both are tables: their most frequent entries are broadcast, and all others are joined.
 """
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,9 @@ from claimtrail.llm.batches import Columns, count_keys, map_slices
 from claimtrail.llm.context_trees import BOUNDARY, ContextTree
 from claimtrail.llm.frames import ids_and_texts, text_column
 from claimtrail.llm.ragged import Ragged, offsets_of
+from claimtrail.llm.symbol_strings import count_strings, encode, split_weights, symbol_string
 from claimtrail.llm.words import Words
+from claimtrail.relational.ordering import number_rows
 from claimtrail.sources.storage import materialize, materialize_outcome
 
 _RARE, _FIRST_WORD = 1, 2
@@ -27,49 +32,93 @@ _RARE, _FIRST_WORD = 1, 2
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Contexts have up to ``max_depth`` words. A word or string of words is frequent if it makes up ``min_share`` of
-    the training tokens and occurs ``min_count`` times, so each level has at most ``1 / min_share`` entries.
-    See `ContextTree.deepened` for ``min_gain`` and ``smoothing``.
+    """Contexts have up to ``max_depth`` words. A word or string of words is frequent if it occurs ``min_count`` times,
+    whatever the size of the corpus. See `ContextTree.deepened` for ``min_gain`` and ``smoothing``.
+
+    At most ``head_size`` words, and as many strings, are broadcast rather than joined. It changes no score.
     """
 
     max_depth: int = 3
-    min_share: float = 1e-6
     min_count: int = 5
     min_gain: float = 4.0
     smoothing: float = 20.0
+    head_size: int = 1_000_000
 
 
 @dataclass(frozen=True)
-class WordTree:
-    """The frequent ``words``, and the tree in which they are the symbols from `_FIRST_WORD` on."""
+class HeadWords:
+    """The most frequent ``words``, which are the symbols from `_FIRST_WORD` on, with ``counts`` and ``hashes``."""
 
     words: pa.Array
-    tree: ContextTree
+    counts: np.ndarray
+    hashes: np.ndarray
+
+    @cached_property
+    def _index(self) -> pd.Index:
+        return pd.Index(self.hashes)
+
+    def symbols(self, strings: pa.Array) -> np.ndarray:
+        """The symbol of each word, or `_RARE` if it is not held here."""
+        if self._index.is_unique:
+            # Arrow's own lookup is far slower, as it indexes all held words anew in each call.
+            coded = strings.dictionary_encode()
+            found = self._index.get_indexer(Words(coded.dictionary).hashes)
+            places = pa.array(found, pa.int32(), mask=found < 0)
+            places = pc.if_else(pc.equal(self.words.take(places), coded.dictionary), places, None).take(coded.indices)
+        else:
+            places = pc.index_in(strings, self.words)
+        return places.fill_null(_RARE - _FIRST_WORD).to_numpy() + _FIRST_WORD
+
 
-    def spell(self, texts: pa.Array) -> tuple[Ragged, pa.Array]:
-        """The symbols of each text between two boundaries, and a list of its rare words."""
-        words = Words(pc.ascii_lower(texts))
-        strings = words.strings()
-        places = pc.index_in(strings, self.words).fill_null(_RARE - _FIRST_WORD).to_numpy()
-        symbols = Ragged(places.astype(np.int64) + _FIRST_WORD, words.offsets)
-        is_rare = symbols.values == _RARE
-        rare_offsets = pa.array(offsets_of(is_rare)[words.offsets], pa.int32())
-        rare_words = pa.ListArray.from_arrays(rare_offsets, strings.filter(is_rare))
-        return symbols.started_with(BOUNDARY).ended_with(BOUNDARY), rare_words
+@dataclass(frozen=True)
+class Alphabet:
+    """The frequent words. ``tail`` has the ``word`` and ``symbol`` of those beyond the ``head``, if there are any."""
+
+    head: Broadcast[HeadWords]
+    tail: DataFrame | None
+
+    def with_tail_words(self, texts: DataFrame) -> DataFrame:
+        """Add to each row the list ``tail_words`` of those entries of the tail that its ``text`` holds."""
+        if self.tail is None:
+            return texts.withColumn("tail_words", F.array().cast("array<struct<word: string, symbol: int>>"))
+        head = self.head
+
+        def outside_head(batch: pa.RecordBatch) -> Columns:
+            words = Words(pc.ascii_lower(batch["text"]))
+            strings = words.strings()
+            found = pa.table({"row": batch["row"].take(words.owners), "word": strings})
+            found = found.filter(head.value.symbols(strings) == _RARE)
+            distinct = found.group_by(["row", "word"], use_threads=False).aggregate([])
+            return [column.combine_chunks() for column in distinct.columns]
+
+        rows = materialize(texts.withColumn("row", F.monotonically_increasing_id()))
+        entries = (
+            map_slices(rows.select("row", "text"), outside_head, "row long, word string")
+            .join(self.tail, "word")
+            .groupBy("row")
+            .agg(F.collect_list(F.struct("word", "symbol")).alias("tail_words"))
+        )
+        return rows.join(entries.hint("shuffle_hash"), "row", "left").drop("row")
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has every training ``word`` and its ``count``. ``denominator`` is that of the add-one estimate."""
+    """``vocabulary`` has every training ``word`` and its ``count``. ``denominator`` is that of the add-one estimate.
+
+    ``weights`` are the `ContextTree.weights` of the tree over the ``alphabet``.
+    """
 
     vocabulary: DataFrame
+    train_texts: int
     train_tokens: int
     denominator: int
-    word_tree: WordTree
+    alphabet: Alphabet
+    weights: DataFrame
+    head_size: int
 
 
 def fit_language_model(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
-    """Learn from every row's whole ``text``, in one pass for the words and one for each level of the tree.
+    """Learn from every row's whole ``text``: count its words, spell it in symbols, and count each level of the tree.
 
     A null text counts as empty, and so as an end token. Without any row, every text has the probability 1.
     """
@@ -78,37 +127,55 @@ def fit_language_model(documents: DataFrame, settings: TreeSettings = TreeSettin
     def words_of(batch: pa.RecordBatch) -> Columns:
         return [Words(pc.ascii_lower(batch["text"])).strings()]
 
+    def number_words() -> DataFrame:
+        frequent = vocabulary.where(F.col("count") >= settings.min_count).withColumn("all", F.lit(0))
+        ranked = number_rows(frequent, "rank", ["all"], [F.desc("count"), "word"])
+        return ranked.select("word", "count", (F.col("rank") - 1 + _FIRST_WORD).cast("int").alias("symbol"))
+
+    totals = F.coalesce(F.sum("count"), F.lit(0)), F.count("*")
     vocabulary = materialize_outcome(spark, lambda: count_keys(texts, words_of, "word string"))
-    words, distinct_words = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+    words, distinct_words = vocabulary.agg(*totals).first()
     ends = texts.count()
     denominator = words + ends + distinct_words + min(ends, 1) + 1
-    is_frequent = F.col("count") >= max(settings.min_count, math.ceil(settings.min_share * (words + ends)))
 
-    frequent = vocabulary.where(is_frequent).toArrow().sort_by("word")
-    word_counts = frequent["count"].to_numpy()
-    counts = np.concatenate([[ends, words - word_counts.sum()], word_counts])
-    weights = counts + 1
-    weights[_RARE] += denominator - weights.sum()
-    word_tree = WordTree(frequent["word"].combine_chunks(), ContextTree(counts, weights / denominator))
-
-    for _ in range(settings.max_depth):
-        strings = materialize_outcome(spark, lambda: _count_next_level(texts, word_tree).where(is_frequent))
-        level = strings.toArrow().sort_by("key")
-        if not len(level):
-            break
-        found = level["key"].to_numpy(), level["count"].to_numpy()
-        word_tree = replace(word_tree, tree=word_tree.tree.deepened(*found, settings.min_gain, settings.smoothing))
-    return LanguageModel(vocabulary, words + ends, denominator, word_tree)
-
-
-def _count_next_level(texts: DataFrame, word_tree: WordTree) -> DataFrame:
-    shared = texts.sparkSession.sparkContext.broadcast(word_tree)
-
-    def keys_of(batch: pa.RecordBatch) -> Columns:
-        symbols, _ = shared.value.spell(batch["text"])
-        return [shared.value.tree.next_keys(symbols)]
-
-    return count_keys(texts, keys_of, "key long")
+    numbered = materialize_outcome(spark, number_words)
+    frequent_words, distinct_frequent = numbered.agg(*totals).first()
+    in_head = F.col("symbol") < _FIRST_WORD + settings.head_size
+    collected = numbered.where(in_head).toArrow().sort_by("symbol")
+    head_words = collected["word"].combine_chunks()
+    head = spark.sparkContext.broadcast(HeadWords(head_words, collected["count"].to_numpy(), Words(head_words).hashes))
+    alphabet = Alphabet(head, numbered.where(~in_head) if distinct_frequent > settings.head_size else None)
+
+    def symbols_of(batch: pa.RecordBatch) -> Columns:
+        return [encode(_spell(batch, head.value)[0])]
+
+    def grow_tree() -> DataFrame:
+        rare_mass = denominator - (ends + 1) - (frequent_words + distinct_frequent)
+        masses = numbered.select("symbol", "count", (F.col("count") + 1).alias("mass"))
+        for row in ((BOUNDARY, ends, ends + 1), (_RARE, words - frequent_words, rare_mass)):
+            masses = masses.union(spark.range(1, numPartitions=1).select(*map(F.lit, row)))
+        probability = (F.col("mass") / denominator).alias("probability")
+        tree = ContextTree(masses.select(symbol_string(F.col("symbol")).alias("string"), "count", probability))
+        spelled = materialize(map_slices(alphabet.with_tail_words(texts), symbols_of, "symbols binary"))
+        for depth in range(1, settings.max_depth + 1):
+            strings = count_strings(spelled, depth + 1, settings.min_count, words + ends)
+            tree = tree.deepened(strings, settings.min_gain, settings.smoothing)
+        return tree.weights()
+
+    weights = materialize_outcome(spark, grow_tree)
+    return LanguageModel(vocabulary, ends, words + ends, denominator, alphabet, weights, settings.head_size)
+
+
+def _spell(batch: pa.RecordBatch, head: HeadWords) -> tuple[Ragged, pa.Array]:
+    """The symbols of each text between two boundaries, and a list of its words that are not in the ``head``."""
+    words = Words(pc.ascii_lower(batch["text"]))
+    strings = words.strings()
+    symbols = head.symbols(strings)
+    is_other = symbols == _RARE
+    others, tail = strings.filter(is_other), batch["tail_words"].flatten()
+    symbols[is_other] = tail.field("symbol").take(pc.index_in(others, tail.field("word"))).fill_null(_RARE).to_numpy()
+    other_words = pa.ListArray.from_arrays(pa.array(offsets_of(is_other)[words.offsets], pa.int32()), others)
+    return Ragged(symbols, words.offsets).started_with(BOUNDARY).ended_with(BOUNDARY), other_words
 
 
 def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -117,38 +184,46 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     The scores are the log10 probabilities of the whole text under the root alone and under the tree. A null text
     counts as empty. Each row is scored on its own, whatever its id.
     """
-    spark = documents.sparkSession
-    shared, log_denominator = spark.sparkContext.broadcast(model.word_tree), math.log10(model.denominator)
-
-    def score_frequent(batch: pa.RecordBatch) -> Columns:
-        """Score each text as if its rare words were unknown."""
-        tree = shared.value.tree
-        symbols, rare_words = shared.value.spell(batch["text"])
-        counts = np.where(symbols.values == _RARE, 0, tree.counts[symbols.values])
+    spark, head, ends = documents.sparkSession, model.alphabet.head, model.train_texts
+    lookup, tail_weights = split_weights(model.weights, model.head_size)
+    shared, log_denominator = spark.sparkContext.broadcast(lookup), math.log10(model.denominator)
+
+    def score_head(batch: pa.RecordBatch) -> Columns:
+        """Score each text as if the model held only what is broadcast, and list what is left to look up."""
+        symbols, other_words = _spell(batch, head.value)
+        counts = np.concatenate([[ends, 0], head.value.counts, [0]]).take(symbols.values, mode="clip")
         counts[symbols.offsets[:-1]] = 0
-        at_root, tokens = tree.probabilities[symbols.values], symbols.lengths - 1
-        lifts = np.divide(tree.predict(symbols), at_root, out=np.ones_like(at_root), where=at_root > 0)
+        tokens, known = symbols.lengths - 1, Ragged(counts > 0, symbols.offsets).sums()
         base_score = Ragged(np.log10(counts + 1), symbols.offsets).sums(np.float64) - tokens * log_denominator
-        lift = Ragged(np.log10(lifts), symbols.offsets).sums(np.float64)
-        return batch["doc_id"], tokens, Ragged(counts > 0, symbols.offsets).sums(), base_score, lift, rare_words
+        return batch["doc_id"], tokens, known, base_score, other_words, *shared.value.weigh(symbols)
 
     def score() -> DataFrame:
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, lift double, rare_words array<string>"
-        scored = map_slices(ids_and_texts(documents), score_frequent, schema)
+        schema = (
+            "doc_id long, n_tokens long, n_known long, base_score double, other_words array<string>, "
+            "lift double, other_strings array<binary>"
+        )
+        scored = map_slices(model.alphabet.with_tail_words(ids_and_texts(documents)), score_head, schema)
         rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
-        rare = (
-            rows.select("row", F.explode("rare_words").alias("word"))
+        words = (
+            rows.select("row", F.explode("other_words").alias("word"))
             .join(model.vocabulary, "word")
             .groupBy("row")
-            .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_score"))
+            .agg(F.count("*").alias("other_known"), F.sum(F.log10(F.col("count") + 1)).alias("other_score"))
+        )
+        strings = (
+            rows.select("row", F.explode("other_strings").alias("string"))
+            .join(tail_weights.hint("shuffle_hash"), "string")
+            .groupBy("row")
+            .agg(F.sum("weight").alias("other_lift"))
         )
-        base_score = F.col("base_score") + F.coalesce("rare_score", F.lit(0.0))
-        return rows.join(rare, "row", "left").select(
+        base_score = F.col("base_score") + F.coalesce("other_score", F.lit(0.0))
+        joined = rows.join(words, "row", "left").join(strings, "row", "left")
+        return joined.select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
+            (F.col("n_known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("lift")).alias("score"),
+            (base_score + F.col("lift") + F.coalesce("other_lift", F.lit(0.0))).alias("score"),
         )
 
     return materialize_outcome(spark, score)

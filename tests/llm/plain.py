@@ -4,6 +4,7 @@ import math
 import re
 import string
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -56,6 +57,44 @@ def add_one_scores(training: list[str | None], texts: Texts) -> dict[int, tuple[
     return scores
 
 
+def tree_scores(training: list[str | None], texts: Texts) -> dict[int, float]:
+    """The log10 probability of each text under a suffix tree with the default settings. "" is any rare word."""
+    counts = Counter(token for text in training for token in [*lower_words(text), None])
+    denominator = counts.total() + len(counts) + 1
+    root = {token: (count + 1) / denominator for token, count in counts.items() if count >= 5 or token is None}
+    root[""] = 1 - sum(root.values())
+
+    def steps(text: str | None) -> list[tuple[tuple, str | None]]:
+        symbols = (None, *(word if word in root else "" for word in lower_words(text)), None)
+        return [(symbols[max(place - 3, 0) : place], symbols[place]) for place in range(1, len(symbols))]
+
+    following = defaultdict(Counter)
+    for past, symbol in (step for text in training for step in steps(text)):
+        for start in range(len(past)):
+            following[past[start:]][symbol] += 1
+
+    @cache
+    def predicted(past: tuple) -> dict[str | None, float]:
+        if not past:
+            return root
+        above, seen = predicted(past[1:]), following[past].total()
+        listed = {symbol: count for symbol, count in following[past].items() if count >= 5}
+        rest, rest_above = seen - sum(listed.values()), max(1 - sum(above[symbol] for symbol in listed), 1e-12)
+        outcomes = [*((count, above[symbol]) for symbol, count in listed.items()), (rest, rest_above)]
+        if sum(count * math.log(count / seen / share) for count, share in outcomes if count) <= 4 * len(listed):
+            return above
+        prior = 20 * (len(listed) + 1)
+        return {
+            symbol: (listed.get(symbol, rest * share / rest_above) + prior * share) / (seen + prior)
+            for symbol, share in above.items()
+        }
+
+    return {
+        doc_id: base + sum(math.log10(predicted(past)[symbol] / root[symbol]) for past, symbol in steps(texts[doc_id]))
+        for doc_id, (*_, base) in add_one_scores(training, texts).items()
+    }
+
+
 def shingles(text: str | None) -> set[tuple[str, ...]]:
     own = lower_words(text)
     return set(windows(own, min(5, len(own)))) if own else set()

@@ -1,14 +1,18 @@
 import math
 import random
 import zlib
+from functools import cache
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from claimtrail.llm import queries
 from claimtrail.llm.context_trees import BOUNDARY, ContextTree
-from claimtrail.llm.language_model import fit_language_model, score_texts
+from claimtrail.llm.language_model import TreeSettings, fit_language_model, score_texts
 from claimtrail.llm.ragged import Ragged, offsets_of
+from claimtrail.llm.symbol_strings import SYMBOL_BYTES, count_strings, encode
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, texts_in
 from tests.support import rows_of
@@ -19,35 +23,56 @@ def spelled(texts: list[list[int]]) -> Ragged:
     return rows.started_with(BOUNDARY).ended_with(BOUNDARY)
 
 
-def grow(texts: list[list[int]], depth: int) -> ContextTree:
-    counts = np.bincount(sum(texts, [BOUNDARY] * len(texts)))
-    tree = ContextTree(counts, counts / counts.sum())
-    for _ in range(depth):
-        keys, found = np.unique(tree.next_keys(spelled(texts)), return_counts=True)
-        tree = tree.deepened(keys[found >= 5], found[found >= 5], min_gain=4, smoothing=1)
-    return tree
+def string_of(*symbols: int) -> bytes:
+    return b"".join(symbol.to_bytes(SYMBOL_BYTES, "big") for symbol in symbols)
 
 
-def next_symbols(tree: ContextTree, past: list[int]) -> list[float]:
-    return [tree.predict(spelled([[*past, symbol]]))[len(past) + 1] for symbol in range(len(tree.counts))]
+def grow(spark, texts: list[list[int]], depth: int) -> ContextTree:
+    counts = np.bincount(sum(texts, [BOUNDARY] * len(texts))).tolist()
+    root = [(string_of(symbol), count, count / sum(counts)) for symbol, count in enumerate(counts)]
+    tree = ContextTree(spark.createDataFrame(root, "string binary, count long, probability double"))
+    rows = spark.createDataFrame(pa.table({"symbols": encode(spelled(texts))}))
+    for length in range(2, depth + 2):
+        tree = tree.deepened(count_strings(rows, length, 5, sum(counts)), min_gain=4, smoothing=1)
+    return tree
 
 
-def test_only_contexts_that_tell_more_than_their_suffix_are_retained():
+def next_symbols(tree: ContextTree, past: list[int]) -> list[float]:
+    probabilities, backoffs, listed = collected(tree)
+    for length in range(1, len(past) + 2):
+        context = string_of(*[BOUNDARY, *past][-length:])
+        probabilities = [
+            listed.get(context + string_of(symbol), above * backoffs.get(context, 1))
+            for symbol, above in enumerate(probabilities)
+        ]
+    return probabilities
+
+
+@cache
+def collected(tree: ContextTree) -> tuple[list[float], dict[bytes, float], dict[bytes, float]]:
+    return (
+        [row.probability for row in sorted(tree.root.collect())],
+        {row.context: row.backoff for level in tree.levels for row in level.retained.collect()},
+        {row.string: row.probability for level in tree.levels for row in level.predictions().collect()},
+    )
+
+
+def test_only_contexts_that_tell_more_than_their_suffix_are_retained(spark):
     dice = random.Random(1)
     # Which of 4 and 5 follows a 3 depends on the symbol before it.
     texts = [sum(dice.choices([[1, 3, 4], [2, 3, 5]], k=dice.randrange(1, 40)), []) for _ in range(60)]
-    tree = grow(texts, 3)
-    assert [int(level.retained.sum()) for level in tree.levels] == [6, 2, 0]
+    tree = grow(spark, texts, 3)
+    assert [level.retained.count() for level in tree.levels] == [6, 2, 0]
     assert next_symbols(tree, [1, 3])[4] > 0.99 > 0.01 > next_symbols(tree, [2, 3])[4]
     assert next_symbols(tree, [5, 3])[4] == pytest.approx(0.5, abs=0.05)
     for past in ([], [1], [1, 3], [4, 2, 3], [3, 3, 3]):
         assert sum(next_symbols(tree, past)) == pytest.approx(1) and min(next_symbols(tree, past)) > 0
 
 
-def test_independent_symbols_leave_just_the_root():
+def test_independent_symbols_leave_just_the_root(spark):
     dice = random.Random(2)
-    tree = grow([dice.choices([1, 2, 3], k=3000)], 2)
-    assert not any(level.retained.any() for level in tree.levels)
+    tree = grow(spark, [dice.choices([1, 2, 3], k=3000)], 2)
+    assert not any(level.retained.count() for level in tree.levels)
 
 
 def test_base_scores_are_the_plain_ones_and_the_tree_prefers_the_learned_order(spark):
@@ -62,6 +87,28 @@ def test_base_scores_are_the_plain_ones_and_the_tree_prefers_the_learned_order(s
     assert reversed_order < base < in_order - 3
 
 
+def test_a_phrase_seen_a_few_times_is_learned_among_millions_of_tokens(spark):
+    filler = spark.range(700).select(F.repeat(F.lit("la di "), 5000).alias("text"))
+    phrases = spark.range(6).select(F.lit("quick brown fox").alias("text"))
+    model = fit_language_model(filler.union(phrases))
+    texts = documents(spark, [(1, "quick brown fox"), (2, "fox brown quick")])
+    (_, in_order), (_, reversed_order) = rows_of(score_texts(texts, model), "doc_id", "score")
+    assert model.train_tokens > 7_000_000 and in_order > reversed_order + 10
+
+
+@pytest.mark.parametrize("head_size", [0, 40, 1_000_000])
+def test_scores_are_the_plain_ones_however_little_is_broadcast(spark, head_size):
+    dice = random.Random(3)
+    phrases = [prose(seed, 4, 80) for seed in range(60)]
+    texts = [f"{' '.join(dice.choices(phrases, k=8))} dear {prose(seed, 1)} bye" for seed in range(330)]
+    training, texts = [*ODD_TEXTS, *texts[:300]], dict(enumerate([*ODD_TEXTS, *texts, prose(0, 200, 90)]))
+    model = fit_language_model(documents(spark, enumerate(training)), TreeSettings(head_size=head_size))
+    rows = rows_of(score_texts(documents(spark, texts.items()), model))
+    base = plain.add_one_scores(training, texts)
+    assert all(row[1:4] == pytest.approx(base[row[0]], rel=1e-12) for row in rows)
+    assert {row[0]: row[4] for row in rows} == pytest.approx(plain.tree_scores(training, texts), rel=1e-9)
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     model = fit_language_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
