@@ -2,17 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.llm.batches import Columns, add_columns, count_keys, map_slices
-from claimtrail.llm.frames import text_column
+from claimtrail.llm.frames import attach, text_column
 from claimtrail.llm.ragged import Ragged, covered
 from claimtrail.llm.words import CHARACTER_CLASSES, Words, starts_character
+from claimtrail.sources.storage import materialize, materialize_outcome
 
 _IS_SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 _REPEAT_WORDS = 3
@@ -31,6 +33,15 @@ class LanguageProfile:
     word_shares: dict[str, float]
 
 
+@dataclass(frozen=True)
+class Profiles:
+    """The profiles of the commonest languages in ``head``, and of all others, if any, in the table ``tail``."""
+
+    head: Sequence[LanguageProfile] = ()
+    tail: DataFrame | None = None
+    language_column: str = "lang"
+
+
 @dataclass(frozen=True)
 class QualityLimits:
     """A histogram of under ``min_words`` words tells too little. The distances are those of Jensen and Shannon."""
@@ -42,29 +53,46 @@ class QualityLimits:
 
 
 def fit_profiles(
-    documents: DataFrame, language: str = "lang", common_words: int = 24, min_words: int = 50, min_share: float = 0.001
-) -> list[LanguageProfile]:
+    documents: DataFrame,
+    language: str = "lang",
+    common_words: int = 24,
+    min_words: int = 50,
+    min_documents: int = 5,
+    head_share: float = 0.001,
+) -> Profiles:
     """Profile each language from all its documents of at least ``min_words`` words; null is one more language.
 
-    Class shares are medians over documents, which a minority of junk can't move. A language needs ``min_share``
-    of the documents, so at most ``1 / min_share`` profiles are collected. Equally common words go by spelling.
+    Class shares are medians over documents, which a minority of junk can't move. A language needs ``min_documents``
+    of them, whatever the size of the corpus. Those with ``head_share`` of the documents are the head, so at most
+    ``1 / head_share`` profiles are collected. Equally common words go by spelling.
     """
-    texts = documents.select(text_column(), F.coalesce(F.col(language).cast("string"), F.lit("")).alias("language"))
-    languages = _class_medians(texts, min_words).where(F.col("share") >= min_share).collect()
-    profiled = texts.where(F.col("language").isin([row.language for row in languages]))
-    common = sorted(_common_words(profiled, min_words, common_words).collect())
-    return [
-        LanguageProfile(
-            row.language,
-            tuple(_shares(np.array(row.medians)).tolist()),
-            {word: count / row.words for name, word, count in common if name == row.language},
-        )
-        for row in sorted(languages)
-    ]
+    texts = documents.select(text_column(), _label(language).alias("language"))
+    languages = materialize(_class_medians(texts, min_words))
+    (total,) = languages.agg(F.coalesce(F.sum("documents"), F.lit(0))).first()
+    common = (
+        _common_words(texts, min_words, common_words)
+        .groupBy("language")
+        .agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("common"))
+    )
+    profiled = languages.where(F.col("documents") >= min_documents)
+    table = materialize_outcome(documents.sparkSession, lambda: profiled.join(common, "language", "left"))
+    in_head = F.col("documents") / max(total, 1) >= head_share
+    head = tuple(map(_profile, table.where(in_head).toArrow().sort_by("language").to_pylist()))
+    tail = table.where(~in_head)
+    return Profiles(head, None if tail.isEmpty() else tail, language)
+
+
+def _label(language: str) -> Column:
+    return F.coalesce(F.col(language).cast("string"), F.lit(""))
+
+
+def _profile(row: dict[str, Any]) -> LanguageProfile:
+    word_shares = {entry["word"]: entry["count"] / row["words"] for entry in row["common"] or ()}
+    return LanguageProfile(row["language"], tuple(_shares(np.array(row["medians"])).tolist()), word_shares)
 
 
 def _class_medians(texts: DataFrame, min_words: int) -> DataFrame:
-    """Per language, the ``medians`` of the class shares, its number of ``words`` and its ``share`` of documents."""
+    """Per language, the ``medians`` of the class shares, and its numbers of ``words`` and ``documents``."""
 
     def class_shares(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"])
@@ -79,7 +107,6 @@ def _class_medians(texts: DataFrame, min_words: int) -> DataFrame:
         map_slices(texts, class_shares, schema)
         .groupBy("language")
         .agg(medians, F.sum("words").alias("words"), F.count("*").alias("documents"))
-        .withColumn("share", F.col("documents") / F.sum("documents").over(Window.partitionBy()))
     )
 
 
@@ -96,37 +123,53 @@ def _common_words(texts: DataFrame, min_words: int, common_words: int) -> DataFr
     return counts.withColumn("rank", rank).where(F.col("rank") <= common_words).drop("rank")
 
 
-def judge_quality(
-    documents: DataFrame, profiles: Sequence[LanguageProfile], limits: QualityLimits = QualityLimits()
-) -> DataFrame:
+def judge_quality(documents: DataFrame, profiles: Profiles, limits: QualityLimits = QualityLimits()) -> DataFrame:
     """Add counts, distances and the verdict ``kept`` to each document.
 
     The counts are ``n_words``, ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines`` (lines with a word
     that equal an earlier one) and ``n_repeat_words`` (words in three-word windows that occur twice). A text that
     is too short or too repetitive is ``base_failed``. Any other is kept if its ``character_distance`` and
     ``word_distance`` to some profile, the ``nearest_language``, are within the limits. Each limit is widened by
-    what chance alone adds at the text's length. The document's own language label is not used.
+    what chance alone adds at the text's length.
+
+    A text is compared with every profile of the head, and with that of its own language. If its language has no
+    profile, the base rules alone decide. Documents without the language column are compared with the head, if any.
 
-    A null text counts as empty. Distances are null for a text that is too short, and without profiles, in which
-    case the base rules alone decide. Of equally near profiles the first is named.
+    A null text counts as empty. Distances are null for a text that is too short or is compared with nothing.
+    Of equally near profiles the first is named, and one of the tail comes last.
     """
+    head = profiles.head
 
     def judge(batch: pa.RecordBatch) -> Columns:
         words = Words(batch["text"])
         *counts, repeat_words = _base_counts(words)
         is_short = words.counts < limits.min_words
         failed = is_short | (100 * repeat_words > limits.max_repeat_percent * words.counts)
-        if not profiles:
-            return words.counts, *counts, repeat_words, failed, ~failed, *[[None] * len(batch)] * 3
-        distances, excess = _compare(words, profiles, limits)
+        compared = _compare(words, head, limits), _compare_with_own(batch, limits)
+        distances, excess = map(np.concatenate, zip(*compared))
         fits = (excess <= 1).all(axis=1)
         nearest = np.lexsort((excess.sum(axis=1), ~fits), axis=0)[0]
-        languages = np.array([profile.language for profile in profiles], object)[nearest]
+        languages = pa.array([*(profile.language for profile in head), None], pa.string()).take(nearest)
+        languages = pc.coalesce(languages, batch["language"]).to_numpy(zero_copy_only=False)
         to_nearest = distances[nearest, :, np.arange(len(batch))].T
-        findings = [pa.array(found, mask=is_short) for found in (languages, *to_nearest)]
-        return words.counts, *counts, repeat_words, failed, ~failed & fits.any(axis=0), *findings
-
-    return add_columns(documents, judge, _VERDICTS, text_column())
+        unprofiled = ~batch["profiled"].to_numpy(zero_copy_only=False)
+        findings = [pa.array(found, mask=is_short | unprofiled) for found in (languages, *to_nearest)]
+        return words.counts, *counts, repeat_words, failed, ~failed & (unprofiled | fits.any(axis=0)), *findings
+
+    def judged(rows: DataFrame, label: Column, profiled: Column, *own: Column) -> DataFrame:
+        inputs = text_column(), label.alias("language"), profiled.alias("profiled"), *own
+        return add_columns(rows, judge, _VERDICTS, *inputs)
+
+    if profiles.language_column.lower() not in map(str.lower, documents.columns):
+        return judged(documents, F.lit(""), F.lit(bool(head)))
+    label = _label(profiles.language_column)
+    in_head = label.isin([profile.language for profile in head])
+    if profiles.tail is None:
+        return judged(documents, label, in_head)
+    # The languages of the head stay out of the join, in which they would be hot keys.
+    others, own = attach(documents.where(~in_head), profiles.tail, label)
+    others = judged(others, label, F.col(own).isNotNull(), F.col(own).alias("own")).drop(own)
+    return judged(documents.where(in_head), label, F.lit(True)).union(others)
 
 
 def jensen_shannon_distance(shares: np.ndarray, other_shares: np.ndarray) -> np.ndarray:
@@ -162,6 +205,18 @@ def _compare(words: Words, profiles: Sequence[LanguageProfile], limits: QualityL
     return distances, excess
 
 
+def _compare_with_own(batch: pa.RecordBatch, limits: QualityLimits) -> tuple[np.ndarray, np.ndarray]:
+    """As `_compare`, for the one profile that is joined to each text as ``own``. Without one, both are infinite."""
+    distances, excess = np.full((2, 1, 2, len(batch)), np.inf)
+    if "own" in batch.column_names:
+        languages = batch["language"].dictionary_encode().indices.to_numpy()
+        for language in np.unique(languages[batch["profiled"].to_numpy(zero_copy_only=False)]):
+            rows = np.flatnonzero(languages == language)
+            profile = _profile(batch["own"][rows[0]].as_py())
+            distances[..., rows], excess[..., rows] = _compare(Words(batch["text"].take(rows)), [profile], limits)
+    return distances, excess
+
+
 def _base_counts(words: Words) -> tuple[np.ndarray, np.ndarray, list[int], np.ndarray]:
     """Per text: the characters in words, the symbols, the duplicate lines and the words in repeated windows."""
     data, offsets = words.texts.values, words.texts.offsets

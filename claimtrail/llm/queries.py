@@ -45,8 +45,8 @@ def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Judge each document by its length, its repetition and its distance to the corpus's languages."""
-    profiles = fit_profiles(read_table(spark, source_dir, "documents"))
-    return judge_quality(_texts(spark, source_dir), profiles).drop("text")
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    return judge_quality(documents, fit_profiles(documents)).drop("text", "lang")
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from claimtrail.llm import queries
-from claimtrail.llm.quality_rules import fit_profiles, jensen_shannon_distance, judge_quality
+from claimtrail.llm.quality_rules import Profiles, fit_profiles, jensen_shannon_distance, judge_quality
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, assert_clashes_survive, documents, table_rows, texts_in
 from tests.support import frame, rows_of
@@ -35,10 +35,10 @@ def test_the_distance_has_its_known_values():
 
 
 def test_each_language_with_long_texts_gets_a_profile_that_junk_does_not_move(profiles):
-    assert {profile.language: set(profile.word_shares) for profile in profiles} == {
+    assert {profile.language: set(profile.word_shares) for profile in profiles.head} == {
         language or "": set(words) for language, words in COMMON_WORDS.items()
     }
-    assert all(profile.class_shares[1] == 0 for profile in profiles)
+    assert all(profile.class_shares[1] == 0 for profile in profiles.head)
 
 
 def test_each_histogram_and_each_guard_can_reject_a_text(spark, profiles):
@@ -69,12 +69,27 @@ def test_the_counts_of_odd_and_repeated_rows_are_the_plain_ones(spark, profiles)
 
 
 def test_without_documents_there_are_no_profiles_and_the_base_rules_decide(spark):
-    assert fit_profiles(frame(spark, [], "text string, lang string")) == []
-    assert judge_quality(documents(spark, []), []).isEmpty()
-    judged = judge_quality(documents(spark, [(1, essay("en", 1)), (2, None)]), [])
+    assert fit_profiles(frame(spark, [], "text string, lang string")) == Profiles()
+    assert judge_quality(documents(spark, []), Profiles()).isEmpty()
+    judged = judge_quality(documents(spark, [(1, essay("en", 1)), (2, None)]), Profiles())
     assert rows_of(judged, "doc_id", "kept", "word_distance") == [(1, True, None), (2, False, None)]
 
 
+def test_a_rare_language_is_judged_by_its_own_profile_or_else_by_the_base_rules(spark, tmp_path):
+    rows = [(seed, essay("en", seed, words=60), "en") for seed in range(8000)]
+    rows += [(-seed, essay("de", seed), "de") for seed in range(1, 7)]
+    # Made up for the test: shouted junk, a language with one text, and a text under a wrong label.
+    rows += [(-7, essay("de", 7).upper(), "de"), (-8, essay(None, 8), "fr"), (-9, essay(None, 9), "en")]
+    rows += [(-10, "le la", "fr"), (-11, None, "de")]
+    frame(spark, rows, "doc_id long, text string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    judged = queries.quality_verdicts(spark, str(tmp_path)).collect()
+    result = {row.doc_id: (row.kept, row.nearest_language) for row in judged}
+    assert len(judged) == len(rows)
+    assert [result[-key] for key in range(1, 12)] == [
+        *[(True, "de")] * 6, (False, "de"), (True, None), (False, "en"), (False, None), (False, None),
+    ]
+
+
 def test_the_query_counts_exactly_and_agrees_with_the_labels(spark, sample_dir):
     texts = texts_in(sample_dir)
     result = {row.doc_id: row for row in queries.quality_verdicts(spark, sample_dir).collect()}
