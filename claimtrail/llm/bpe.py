@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimtrail.llm.batches import Columns, add_columns, count_keys
@@ -81,10 +81,19 @@ def encode_texts(documents: DataFrame, lexicon: bytes, tokenizer_path: str | Non
 
 
 def decode_ids(encoded: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """Add ``decoded``, the text of ``ids`` with its special tokens. Null and unknown ids stand for nothing."""
-    definition = encoded.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    """Add ``decoded``, the text of ``ids`` with its special tokens. Null and unknown ids stand for nothing.
+
+    Broken characters become U+FFFD. The lookup stays in the JVM: as a Python function after `encode_texts`, it
+    would give each task a second worker, with its own copy of the rules and of the batch.
+    """
+    tokens = merge_rules(read_definition(tokenizer_path)).tokens.to_pylist()
+    # A token may hold just a part of a character, so tokens are joined in hexadecimal.
+    in_hex = _hex_literal(encoded.sparkSession, tokens)
+    joined = F.concat_ws("", F.transform("ids", lambda number: F.get(in_hex, number.try_cast("int"))))
+    return encoded.withColumn("decoded", F.make_valid_utf8(F.unhex(joined).cast("string")))
 
-    def decode(batch: pa.RecordBatch) -> Columns:
-        return [merge_rules(definition.value).decode(Ragged.of_lists(batch["ids"]))]
 
-    return add_columns(encoded, decode, "decoded string", F.col("ids"))
+def _hex_literal(spark: SparkSession, values: Sequence[bytes]) -> Column:
+    """One array literal. From a list, `F.lit` would make an expression, and a call to the JVM, for each value."""
+    comma = getattr(spark._jvm, "java.util.regex.Pattern").compile(",")
+    return F.lit(comma.split(",".join(value.hex() for value in values), -1))

@@ -33,7 +33,7 @@ class MergeRules:
         tokens = {number: bytes(map(BYTE_SPELLINGS.index, token)) for token, number in vocabulary.items()}
         tokens |= {number: special for special, number in self.specials.items()}
         # The last entry is empty, and stands for every id that the vocabulary lacks.
-        self._tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.large_binary())
+        self.tokens = pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.large_binary())
 
     def encode(self, words: Ragged) -> Ragged:
         """The ids of each pre-token."""
@@ -48,9 +48,9 @@ class MergeRules:
 
     def decode(self, ids: Ragged) -> list[str]:
         """The text of each row of ids. Unknown ids are skipped, and broken characters become U+FFFD."""
-        unknown = len(self._tokens) - 1
+        unknown = len(self.tokens) - 1
         known = np.where((ids.values >= 0) & (ids.values < unknown), ids.values, unknown).astype(np.int32)
-        texts = Ragged.of_bytes(self._tokens.take(known)).joined(ids.offsets)
+        texts = Ragged.of_bytes(self.tokens.take(known)).joined(ids.offsets)
         return [text.tobytes().decode(errors="replace") for text in texts]
 
     def _ranks_at(self, places: np.ndarray, owners: np.ndarray, ids: np.ndarray) -> np.ndarray:

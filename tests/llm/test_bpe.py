@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -101,6 +102,21 @@ def test_empty_tables_and_null_ids_are_handled(spark):
     assert rows_of(decoded, "decoded") == [("",), ("a",)]
 
 
+def test_a_round_trip_takes_one_python_worker_per_task(spark, definition, capsys):
+    encoded = encode_texts(documents(spark, [(1, "one")]), lexicon_of([], merge_rules(definition)))
+    decode_ids(encoded).explain()
+    assert len(re.findall("EvalPython|InArrow|InPandas", capsys.readouterr().out)) == 1
+
+
+def test_a_table_of_any_ids_decodes_as_in_the_library(spark, tokenizer):
+    dice = random.Random(2)
+    # Made up for the test: single bytes in random order, most of which form broken characters.
+    rows = [dice.choices(range(256), k=dice.randrange(40)) for _ in range(3000)] + [list(range(50_300))]
+    decoded = decode_ids(frame(spark, list(enumerate(rows)), "number int, ids array<int>"))
+    expected = tokenizer.decode_batch(rows, skip_special_tokens=False)
+    assert rows_of(decoded, "number", "decoded") == list(enumerate(expected))
+
+
 def test_the_query_digests_the_library_ids_and_the_original_text(spark, test_data, library_ids):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
