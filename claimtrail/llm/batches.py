@@ -32,6 +32,12 @@ def slices(batches: Iterable[pa.RecordBatch], sized: str = "text") -> Iterator[p
             yield batch.slice(start, end - start)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker otherwise keeps what its earlier steps once needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function that makes a batch of this schema from arrays or lists, given in the schema's order."""
     fields = to_arrow_schema(StructType.fromDDL(schema))

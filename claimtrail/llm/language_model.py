@@ -7,6 +7,7 @@ tree grow with the corpus, so both are tables: their most frequent entries are b
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -18,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import Columns, count_keys, map_slices
+from claimtrail.llm.batches import Columns, count_keys, map_partitions, map_slices, release_memory, slices
 from claimtrail.llm.context_trees import BOUNDARY, ContextTree
 from claimtrail.llm.frames import ids_and_texts, text_column
 from claimtrail.llm.ragged import Ragged, offsets_of
@@ -197,12 +198,17 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
         base_score = Ragged(np.log10(counts + 1), symbols.offsets).sums(np.float64) - tokens * log_denominator
         return batch["doc_id"], tokens, known, base_score, other_words, *shared.value.weigh(symbols)
 
+    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            release_memory()
+            yield from map(score_head, slices([batch]))
+
     def score() -> DataFrame:
         schema = (
             "doc_id long, n_tokens long, n_known long, base_score double, other_words array<string>, "
             "lift double, other_strings array<binary>"
         )
-        scored = map_slices(model.alphabet.with_tail_words(ids_and_texts(documents)), score_head, schema)
+        scored = map_partitions(model.alphabet.with_tail_words(ids_and_texts(documents)), score_batches, schema)
         rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         words = (
             rows.select("row", F.explode("other_words").alias("word"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.llm.batches import Columns, map_groups, map_partitions, map_slices, slices
 from claimtrail.llm.frames import shuffle_partitions
-from claimtrail.llm.ragged import Ragged, offsets_of, ranges, run_offsets
+from claimtrail.llm.ragged import Ragged, run_offsets
 from claimtrail.llm.words import mix
 
 SYMBOL_BYTES = 4
@@ -46,17 +46,45 @@ def decode(texts: pa.Array) -> Ragged:
 
 def strings_in(texts: Ragged, length: int) -> tuple[np.ndarray, np.ndarray]:
     """For every ``length`` consecutive symbols of a text, the number of that text and the symbols."""
-    counts = np.maximum(texts.lengths - length + 1, 0)
-    starts = ranges(texts.offsets[:-1], counts)
-    columns = [texts.values[place:][starts] for place in range(length)]
-    return np.repeat(np.arange(len(texts)), counts), np.array(columns).T
+    owners = texts.owners()
+    size = max(len(owners) - length + 1, 0)
+    inside = owners[:size] == owners[length - 1 :]
+    columns = [texts.values[place : place + size][inside] for place in range(length)]
+    return owners[:size][inside], np.array(columns).T
 
 
 def _hashes(strings: np.ndarray) -> np.ndarray:
-    hashes = np.full(len(strings), strings.shape[1] << 32, np.uint64)
-    for column in strings.T:
-        hashes = mix(hashes + column.astype(np.uint64))
-    return hashes
+    hashes = np.full(len(strings), strings.shape[1], np.int64)
+    for column, factor in zip(strings.T, mix(np.arange(strings.shape[1])).view(np.int64) | 1):
+        hashes += column
+        hashes *= factor
+    return mix(hashes)
+
+
+def _sorted_hashes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The high bits of the strings' hashes in ascending order, and the place of the string that has each."""
+    # The places ride in the low bits, as numpy sorts values several times faster than it finds their order.
+    low_bits = np.uint64((1 << len(strings).bit_length()) - 1)
+    keys = _hashes(strings) & ~low_bits | np.arange(len(strings), dtype=np.uint64)
+    keys.sort()
+    return keys & ~low_bits, (keys & low_bits).view(np.int64)
+
+
+def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Buckets are ranges of hashes, so sorted hashes have sorted buckets."""
+    return ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
+
+
+def _to_blocks(columns: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    """Cut 32-bit columns at ``offsets``. The same byte of all values lies together, so the high ones compress away."""
+    planes = columns.view(np.uint8).reshape(*columns.shape, 4).transpose(0, 2, 1)
+    return [planes[..., start:end].copy().tobytes() for start, end in pairwise(offsets)]
+
+
+def _from_blocks(blocks: pa.Array, width: int) -> np.ndarray:
+    """The ``width`` columns of all blocks, end to end."""
+    planes = np.concatenate([block.reshape(width, 4, -1) for block in Ragged.of_bytes(blocks)], axis=2)
+    return np.stack(list(planes.transpose(1, 0, 2)), axis=2).view(np.int32)[..., 0]
 
 
 def _added_up(columns: np.ndarray) -> np.ndarray:
@@ -67,23 +95,32 @@ def _added_up(columns: np.ndarray) -> np.ndarray:
     return np.array([totals[name].to_numpy() for name in (*names, f"{count}_sum")])
 
 
+def _frequent(tally: np.ndarray, min_count: int) -> np.ndarray:
+    """As `_added_up`, but only the strings that reach ``min_count``."""
+    hashes, order = _sorted_hashes(tally[:-1].T)
+    # A string is at most as frequent as its hash, so only those of frequent hashes need to be compared.
+    by_hash = Ragged(tally[-1][order], run_offsets(hashes))
+    totals = _added_up(tally.take(order[np.repeat(by_hash.sums() >= min_count, by_hash.lengths)], axis=1))
+    return totals[:, totals[-1] >= min_count]
+
+
 def count_strings(texts: DataFrame, length: int, min_count: int, total_symbols: int) -> DataFrame:
     """Every ``string`` of this length that occurs ``min_count`` times in the ``symbols`` of texts, and its ``count``.
 
     Most strings occur once, so they are shuffled in blocks rather than as a row each. The buckets grow in number
-    with ``total_symbols``, not in size, and a string is in a block once however often it occurs.
+    with ``total_symbols``, not in size, and the repeats of a string are added up before they are dealt.
     """
     buckets = max(total_symbols // _TALLY_ROWS + 1, shuffle_partitions(texts))
 
     def blocks_of(found: list[np.ndarray]) -> Columns:
         columns = np.concatenate(found, axis=1)
-        tally = _added_up(np.vstack([columns, np.ones_like(columns[0])])).astype(np.int32)
-        bucket = (_hashes(tally[:-1].T) % buckets).astype(np.min_scalar_type(buckets))
-        order = np.argsort(bucket, kind="stable")
-        bucket, tally = bucket[order], tally.take(order, axis=1)
-        # The same byte of all symbols lies together, which lets the shuffle compress the high bytes away.
-        planes, offsets = tally.view(np.uint8).reshape(*tally.shape, 4).transpose(0, 2, 1), run_offsets(bucket)
-        return bucket[offsets[:-1]], [planes[..., start:end].tobytes() for start, end in pairwise(offsets)]
+        hashes, order = _sorted_hashes(columns.T)
+        columns = columns.take(order, axis=1)
+        runs = run_offsets(*columns)
+        tally = np.vstack([columns.take(runs[:-1], axis=1), np.diff(runs)], dtype=np.int32)
+        bucket = _bucket_of(hashes[runs[:-1]], buckets)
+        offsets = run_offsets(bucket)
+        return bucket[offsets[:-1]], _to_blocks(tally, offsets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         found = []
@@ -96,10 +133,7 @@ def count_strings(texts: DataFrame, length: int, min_count: int, total_symbols:
             yield blocks_of(found)
 
     def add_up(group: pa.RecordBatch) -> Columns:
-        blocks = [block.reshape(length + 1, 4, -1) for block in Ragged.of_bytes(group["block"])]
-        planes = np.concatenate(blocks, axis=2)
-        totals = _added_up(np.stack(list(planes.transpose(1, 0, 2)), axis=2).view(np.int32)[..., 0])
-        totals = totals[:, totals[-1] >= min_count]
+        totals = _frequent(_from_blocks(group["block"], length + 1), min_count)
         return _encode_matrix(totals[:-1].T), totals[-1]
 
     dealt = map_partitions(texts.select("symbols"), deal, "bucket long, block binary")

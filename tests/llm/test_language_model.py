@@ -1,6 +1,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimtrail.llm import queries
+from claimtrail.llm import queries, symbol_strings
 from claimtrail.llm.context_trees import BOUNDARY, ContextTree
 from claimtrail.llm.language_model import TreeSettings, fit_language_model, score_texts
 from claimtrail.llm.ragged import Ragged, offsets_of
@@ -109,6 +110,25 @@ def test_scores_are_the_plain_ones_however_little_is_broadcast(spark, head_size)
     assert {row[0]: row[4] for row in rows} == pytest.approx(plain.tree_scores(training, texts), rel=1e-9)
 
 
+def test_rare_strings_are_ruled_out_before_grouping_and_equal_hashes_change_no_count(monkeypatch):
+    tally = np.array([[1, 2, 3], [1, 2, 2], [2, 1, 6], *([symbol, 9, 4] for symbol in range(1000))], np.int32).T
+    added_up, grouped = symbol_strings._added_up, []
+    monkeypatch.setattr(symbol_strings, "_added_up", lambda part: grouped.append(part.shape[1]) or added_up(part))
+    assert sorted(symbol_strings._frequent(tally, 5).T.tolist()) == [[1, 2, 5], [2, 1, 6]]
+    assert grouped == [3]
+    monkeypatch.setattr(symbol_strings, "_hashes", lambda strings: np.zeros(len(strings), np.uint64))
+    assert sorted(symbol_strings._frequent(tally, 5).T.tolist()) == [[1, 2, 5], [2, 1, 6]]
+
+
+def test_strings_are_counted_exactly_across_partitions(spark):
+    dice = random.Random(5)
+    texts = spelled([dice.choices([1, 2, 300, 70_000, 1 << 30], k=dice.randrange(12)) for _ in range(150)])
+    found = Counter(string_of(*text[start : start + 3].tolist()) for text in texts for start in range(len(text) - 2))
+    rows = spark.createDataFrame(pa.table({"symbols": encode(texts)})).repartition(4)
+    counted = count_strings(rows, 3, 5, len(texts.values)).collect()
+    assert sorted(map(tuple, counted)) == sorted(entry for entry in found.items() if entry[1] >= 5)
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     model = fit_language_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
