@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ SLICE_SIZE = 1 << 20
 SLICE_ROWS = 1 << 11
 
 Columns = Iterable[object]
+T = TypeVar("T")
 
 _TALLY_ROWS = 1 << 19
 
@@ -38,6 +40,11 @@ def release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+def _then_release(results: Iterable[T]) -> Iterator[T]:
+    yield from results
+    release_memory()
+
+
 def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     """A function that makes a batch of this schema from arrays or lists, given in the schema's order."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -55,7 +62,7 @@ def map_partitions(
     """The rows whose columns ``compute`` yields for the batches of each partition."""
     ship_package(rows.sparkSession)
     make = batch_maker(schema)
-    return rows.mapInArrow(lambda batches: map(make, compute(batches)), schema)
+    return rows.mapInArrow(lambda batches: _then_release(map(make, compute(batches))), schema)
 
 
 def map_slices(
@@ -73,7 +80,10 @@ def map_groups(
     make = batch_maker(schema)
 
     def apply(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([make(compute(pa.concat_batches(group.to_batches())))])
+        result = make(compute(pa.concat_batches(group.to_batches())))
+        if group.nbytes >= SLICE_SIZE:
+            release_memory()
+        return pa.Table.from_batches([result])
 
     return rows.groupBy(*keys).applyInArrow(apply, schema)
 
@@ -93,6 +103,7 @@ def add_columns(
         for batch in map(pa.RecordBatch.from_struct_array, structs):
             for part in slices([batch], batch.column_names[0]):
                 yield make(compute(part)).to_struct_array()
+        release_memory()
 
     name = unused_name(rows)
     # Spark would otherwise call the function once more for a filter on one of the new columns.

@@ -14,11 +14,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import Columns, map_groups
+from claimtrail.llm.batches import Columns, map_groups, slices
 from claimtrail.llm.byte_level import read_definition
 from claimtrail.llm.frames import ids_and_texts
 from claimtrail.llm.ragged import Ragged, offsets_of
-from claimtrail.llm.tokenizing import library_encoder
+from claimtrail.llm.tokenizing import SharedTokenizer
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -89,11 +89,12 @@ def pack_documents(
     texts = ids_and_texts(documents)
     (size,) = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()
     pools = math.ceil((size or 1) / pool_bytes)
-    definition = documents.sparkSession.sparkContext.broadcast(read_definition(tokenizer_path))
+    tokenizer = documents.sparkSession.sparkContext.broadcast(SharedTokenizer(read_definition(tokenizer_path)))
 
     def pack(pool: pa.RecordBatch) -> Columns:
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        ids = library_encoder(definition.value).encode(pool["text"]).ended_with(end_id)
+        encoder = tokenizer.value.encoder
+        ids = Ragged.stacked([encoder.encode(part["text"]) for part in slices([pool])]).ended_with(end_id)
         placed = sorted(place_pieces(ids.lengths.tolist(), capacity, attention_parity))
         document, start, length, sequence, offset = np.array(placed).T
         piece_ids = Ragged(ids.values.astype("<u4"), offsets_of(length)).to_binary()

@@ -21,7 +21,7 @@ from claimtrail.llm.batches import Columns, map_partitions, slices
 from claimtrail.llm.byte_level import read_definition
 from claimtrail.llm.frames import ids_and_texts, shuffle_partitions
 from claimtrail.llm.ragged import Ragged
-from claimtrail.llm.tokenizing import library_encoder
+from claimtrail.llm.tokenizing import SharedTokenizer
 from claimtrail.sources.storage import Folder
 
 _BATCH_SEQUENCES = 1024
@@ -98,14 +98,14 @@ def write_token_files(
     text is the end id alone, every repeated row is written, and null ids come first. No rows give no files.
     """
     spark = documents.sparkSession
-    definition = spark.sparkContext.broadcast(read_definition(tokenizer_path))
+    tokenizer = spark.sparkContext.broadcast(SharedTokenizer(read_definition(tokenizer_path)))
     target = Folder(spark, folder)
     if target.last_match("manifest"):
         raise FileExistsError(f"{target.location('manifest')} already exists")
     files_uri = target.uri("sequences")
 
     def file_contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Ragged]]:
-        encoder = library_encoder(definition.value)
+        encoder = tokenizer.value.encoder
         id_type = np.uint16 if max(encoder.id_count - 1, end_id, pad_id) < 1 << 16 else np.uint32
         doc_ids, encoded = [], []
         for part in slices(batches):

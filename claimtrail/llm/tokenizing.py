@@ -3,7 +3,8 @@
 import codecs
 import json
 import os
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -73,7 +74,17 @@ def _ids(encodings: list[Encoding]) -> Ragged:
     return Ragged(ids, offsets_of(np.fromiter(map(len, encodings), np.int64)))
 
 
-@lru_cache(maxsize=1)
-def library_encoder(definition: str) -> LibraryEncoder:
-    """The encoder for the content of a tokenizer file, shared by all tasks that a worker runs."""
-    return LibraryEncoder(definition)
+@dataclass(frozen=True)
+class SharedTokenizer:
+    """The content of a tokenizer file, to be broadcast.
+
+    All tasks of a step that a worker runs share the `encoder`. It is dropped with the broadcast, and so with all the
+    words that it remembers, once the worker moves on to another step.
+    """
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> LibraryEncoder:
+        """The encoder, which is built where it is first used."""
+        return LibraryEncoder(self.definition)

@@ -64,8 +64,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """Pack each row into a struct, where the counts that an operator adds can't replace any of its columns."""
-    return docs.select("doc_id", "text", *needed, F.struct("*").alias("document"))
+    """Pack each row into a struct, where the counts that an operator adds can't replace any of its columns.
+
+    The struct only keeps the place of the text, which would otherwise be shuffled and buffered twice.
+    """
+    document = F.struct("*").withField("text", F.lit(""))
+    return docs.select("doc_id", "text", *needed, document.alias("document"))
 
 
 def _with_edited_text(edited: DataFrame) -> DataFrame:

@@ -1,9 +1,13 @@
+import gc
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
+from claimtrail.llm.batches import map_partitions
+from claimtrail.llm.tokenizing import LibraryEncoder
 from claimtrail.sources.storage import materialize
-from tests.llm.corpus import assert_clashes_survive, prose, with_clashes
+from tests.llm.corpus import assert_clashes_survive, documents, prose, with_clashes
 from tests.support import frame
 
 COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, n_words string, score string"
@@ -47,3 +51,17 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 def test_the_whole_run_takes_an_empty_table_and_odd_rows(spark, tmp_path, texts):
     pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, []))
     assert pieces.where("start = 0").count() == len(texts)
+
+
+def test_a_row_that_is_set_aside_holds_its_text_once(spark):
+    row = corpus_pipeline._set_aside(documents(spark, [(1, PASSAGE)])).first()
+    assert row.text == PASSAGE and str(row).count(PASSAGE) == 1
+
+
+def test_workers_hold_no_tokenizer_in_the_step_after_packing(spark):
+    def count_encoders(batches):
+        return [[[sum(type(held) is LibraryEncoder for held in gc.get_objects())]] for _ in batches]
+
+    assert corpus_pipeline.pack_sequences(spark, documents(spark, [(1, PASSAGE)]), "").collect()
+    counts = map_partitions(spark.range(64, numPartitions=64), count_encoders, "encoders long").collect()
+    assert {row.encoders for row in counts} == {0}
