@@ -3,11 +3,10 @@
 The tokens of a text are its words, with A-Z lowered, and one end token. The root of the model gives each token
 the add-one estimate ``(count + 1) / (tokens + distinct tokens + 1)``, and a `ContextTree` corrects it by what came
 before. To the tree, all rare words are one symbol, within which they keep their own counts. The vocabulary and the
-tree grow with the corpus, so both are tables: their most frequent entries are broadcast, and all others are joined.
+tree grow with the corpus, so both are tables: their most frequent entries are broadcast, and all others shuffled.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,11 +18,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimtrail.llm.batches import Columns, count_keys, map_partitions, map_slices, release_memory, slices
+from claimtrail.llm.batches import Columns, count_keys, map_slices
 from claimtrail.llm.context_trees import BOUNDARY, ContextTree
 from claimtrail.llm.frames import ids_and_texts, text_column
 from claimtrail.llm.ragged import Ragged, offsets_of
-from claimtrail.llm.symbol_strings import count_strings, encode, split_weights, symbol_string
+from claimtrail.llm.symbol_strings import count_strings, encode, sum_weights, symbol_string
 from claimtrail.llm.words import Words
 from claimtrail.relational.ordering import number_rows
 from claimtrail.sources.storage import materialize, materialize_outcome
@@ -36,7 +35,7 @@ class TreeSettings:
     """Contexts have up to ``max_depth`` words. A word or string of words is frequent if it occurs ``min_count`` times,
     whatever the size of the corpus. See `ContextTree.deepened` for ``min_gain`` and ``smoothing``.
 
-    At most ``head_size`` words, and as many strings, are broadcast rather than joined. It changes no score.
+    At most ``head_size`` words, and as many strings, are broadcast rather than shuffled. It changes no score.
     """
 
     max_depth: int = 3
@@ -186,29 +185,22 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
     counts as empty. Each row is scored on its own, whatever its id.
     """
     spark, head, ends = documents.sparkSession, model.alphabet.head, model.train_texts
-    lookup, tail_weights = split_weights(model.weights, model.head_size)
-    shared, log_denominator = spark.sparkContext.broadcast(lookup), math.log10(model.denominator)
+    log_denominator = math.log10(model.denominator)
 
     def score_head(batch: pa.RecordBatch) -> Columns:
-        """Score each text as if the model held only what is broadcast, and list what is left to look up."""
+        """Spell each text, score the words that are broadcast, and list those that are left to look up."""
         symbols, other_words = _spell(batch, head.value)
         counts = np.concatenate([[ends, 0], head.value.counts, [0]]).take(symbols.values, mode="clip")
         counts[symbols.offsets[:-1]] = 0
         tokens, known = symbols.lengths - 1, Ragged(counts > 0, symbols.offsets).sums()
         base_score = Ragged(np.log10(counts + 1), symbols.offsets).sums(np.float64) - tokens * log_denominator
-        return batch["doc_id"], tokens, known, base_score, other_words, *shared.value.weigh(symbols)
-
-    def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for batch in batches:
-            release_memory()
-            yield from map(score_head, slices([batch]))
+        return batch["doc_id"], tokens, known, base_score, other_words, encode(symbols)
 
     def score() -> DataFrame:
         schema = (
-            "doc_id long, n_tokens long, n_known long, base_score double, other_words array<string>, "
-            "lift double, other_strings array<binary>"
+            "doc_id long, n_tokens long, n_known long, base_score double, other_words array<string>, symbols binary"
         )
-        scored = map_partitions(model.alphabet.with_tail_words(ids_and_texts(documents)), score_batches, schema)
+        scored = map_slices(model.alphabet.with_tail_words(ids_and_texts(documents)), score_head, schema)
         rows = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         words = (
             rows.select("row", F.explode("other_words").alias("word"))
@@ -216,20 +208,15 @@ def score_texts(documents: DataFrame, model: LanguageModel) -> DataFrame:
             .groupBy("row")
             .agg(F.count("*").alias("other_known"), F.sum(F.log10(F.col("count") + 1)).alias("other_score"))
         )
-        strings = (
-            rows.select("row", F.explode("other_strings").alias("string"))
-            .join(tail_weights.hint("shuffle_hash"), "string")
-            .groupBy("row")
-            .agg(F.sum("weight").alias("other_lift"))
-        )
+        lifts = sum_weights(rows, model.weights, model.head_size)
         base_score = F.col("base_score") + F.coalesce("other_score", F.lit(0.0))
-        joined = rows.join(words, "row", "left").join(strings, "row", "left")
+        joined = rows.join(words, "row", "left").join(lifts, "row", "left")
         return joined.select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("other_known", F.lit(0))).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("lift") + F.coalesce("other_lift", F.lit(0.0))).alias("score"),
+            (base_score + F.col("weight")).alias("score"),
         )
 
     return materialize_outcome(spark, score)

@@ -6,12 +6,13 @@ rows of a matrix. Hashes only say where to look: strings are always compared by
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ _STORED = np.dtype(f">i{SYMBOL_BYTES}")
 _TALLY_ROWS = 1 << 19
 _MAX_FILTER_CELLS = 1 << 22
 _FILTER_BLOCK_CELLS = 1 << 13
+_LOOKUP_BLOCKS = "bucket int, chunk long, strings binary, rows binary, weights binary"
 
 
 def symbol_string(symbol: Column) -> Column:
@@ -160,9 +162,30 @@ def _filter_bits(hashes: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray
     return (hashes & cells - 1).view(np.int64), bits.view(np.int64)
 
 
+def _padded(strings: np.ndarray, width: int) -> np.ndarray:
+    """Strings as ``width`` columns, so that all lengths fit one block. Symbols count from 1, and 0 fills up."""
+    columns = np.zeros((width, len(strings)), np.int32)
+    columns[: strings.shape[1]] = strings.T + 1
+    return columns
+
+
+def _numbers(blocks: pa.Array, dtype: type) -> Ragged:
+    data = Ragged.of_bytes(blocks)
+    return Ragged(data.values.view(dtype), data.offsets // np.dtype(dtype).itemsize)
+
+
+def _dealt(found: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> tuple[np.ndarray, list[bytes], pa.Array]:
+    """From the buckets, padded strings and values of several parts: each bucket with a block of either."""
+    buckets, columns, values = (np.concatenate(parts, axis=-1) for parts in zip(*found))
+    order = np.argsort(buckets, kind="stable")
+    offsets = run_offsets(buckets[order])
+    strings = _to_blocks(columns.take(order, axis=1), offsets)
+    return buckets[order[offsets[:-1]]], strings, Ragged(values[order], offsets).to_binary()
+
+
 @dataclass(frozen=True)
-class _Head:
-    """The most frequent ``strings`` of one length, and their ``weights``."""
+class _Weighted:
+    """Different ``strings`` of one length, and their ``weights``."""
 
     strings: np.ndarray
     weights: np.ndarray
@@ -173,7 +196,10 @@ class _Head:
 
     def find(self, strings: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places of those ``strings`` that are held here, and their weights."""
-        entries = self._index.get_indexer(hashes)
+        if self._index.is_unique:
+            entries = self._index.get_indexer(hashes)
+        else:
+            entries = pc.index_in(_encode_matrix(strings), _encode_matrix(self.strings)).fill_null(-1).to_numpy()
         places = np.flatnonzero(entries >= 0)
         for held, asked in zip(self.strings.T, strings.T):
             places = places[held[entries[places]] == asked[places]]
@@ -182,15 +208,24 @@ class _Head:
 
 @dataclass(frozen=True)
 class WeightLookup:
-    """What a task holds of a table of weighted strings: its ``heads`` by length, and a Bloom filter of the rest."""
+    """What a task holds of a table of weighted strings: its ``heads`` by length, and a Bloom filter of the rest.
+
+    That rest, the tail, is spread over ``buckets`` by the hashes of its strings.
+    """
 
     lengths: tuple[int, ...]
-    heads: dict[int, _Head]
+    heads: dict[int, _Weighted]
     tail_filter: np.ndarray
+    buckets: int
+
+    @property
+    def width(self) -> int:
+        """The length of the longest string."""
+        return max(self.lengths, default=1)
 
-    def weigh(self, texts: Ragged) -> tuple[np.ndarray, pa.Array]:
-        """For each text, the summed weights of its strings in the head, and a list of all that may be in the tail."""
-        sums, tail_owners, tail = np.zeros(len(texts)), [np.zeros(0, np.int64)], [pa.array([], pa.binary())]
+    def weigh(self, texts: Ragged, rows: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """Each text's summed weights in the head, and the buckets, strings and rows of what may be in the tail."""
+        sums, found = np.zeros(len(texts)), []
         for length in self.lengths:
             owners, strings = strings_in(texts, length)
             hashes = _hashes(strings)
@@ -200,19 +235,95 @@ class WeightLookup:
                 places, weights = self.heads[length].find(strings, hashes)
                 sums += np.bincount(owners[places], weights, len(texts))
                 in_tail[places] = False
-            tail_owners.append(owners[in_tail])
-            tail.append(_encode_matrix(strings[in_tail]))
-        owners = np.concatenate(tail_owners)
-        order = Ragged.gathered([(owners, np.arange(len(owners)))], len(texts))
-        by_text = pa.concat_arrays(tail).take(order.values)
-        return sums, pa.ListArray.from_arrays(pa.array(order.offsets, pa.int32()), by_text)
+            left = np.flatnonzero(in_tail)
+            padded = _padded(strings.T.take(left, axis=1).T, self.width)
+            found.append((_bucket_of(hashes[left], self.buckets), padded, rows[owners[left]]))
+        return sums, found
+
+    def ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """For each chunk of texts, a block of its sums so far, and a block of its open strings for each bucket."""
+
+        def blocks_of(weighed: list[tuple[np.ndarray, ...]], found: list[tuple[np.ndarray, ...]]) -> Iterator[Columns]:
+            rows, sums = map(np.concatenate, zip(*weighed))
+            yield _bucket_of(mix(rows[:1]), self.buckets), rows[:1], [None], [rows.tobytes()], [sums.tobytes()]
+            if any(len(buckets) for buckets, _, _ in found):
+                buckets, strings, askers = _dealt(found)
+                yield buckets, np.full(len(buckets), rows[0]), strings, askers, [None] * len(buckets)
+
+        weighed, found, size = [], [], 0
+        for part in slices(batches, "symbols"):
+            rows = np.array(part["row"])
+            sums, left = self.weigh(decode(part["symbols"]), rows)
+            weighed.append((rows, sums))
+            found += left
+            size += len(rows) + sum(len(buckets) for buckets, _, _ in left)
+            if size >= _TALLY_ROWS:
+                yield from blocks_of(weighed, found)
+                weighed, found, size = [], [], 0
+        if weighed:
+            yield from blocks_of(weighed, found)
+
+
+def _tail_blocks(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[Columns]:
+    """The strings of the tail with their weights, in blocks that belong to no chunk."""
+    for batch in batches:
+        found = [
+            (_bucket_of(_hashes(strings), buckets), _padded(strings, width), batch["weight"].to_numpy()[places])
+            for places, strings in _by_length(batch["string"])
+        ]
+        if found:
+            numbers, strings, weights = _dealt(found)
+            yield numbers, [None] * len(numbers), strings, [None] * len(numbers), weights
+
+
+def _answer(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[Columns]:
+    """Turn the open strings of a bucket into sums by row. Its share of the tail comes first, and alone is held."""
+    columns, weights, tail = [], [], None
+    for part in slices(batches, "strings"):
+        if len(entries := part.filter(part["chunk"].is_null())):
+            columns.append(_from_blocks(entries["strings"], width))
+            weights.append(_numbers(entries["weights"], np.float64).values)
+        if len(settled := part.filter(part["strings"].is_null())):
+            yield settled["chunk"], settled["rows"], settled["weights"]
+        if columns and len(asked := part.filter(part["weights"].is_null())):
+            tail = tail or _Weighted(np.concatenate(columns, axis=1).T, np.concatenate(weights))
+            strings, rows = _from_blocks(asked["strings"], width).T, _numbers(asked["rows"], np.int64)
+            places, found = tail.find(strings, _hashes(strings))
+            hits = Ragged(rows.values[places], np.searchsorted(places, rows.offsets))
+            runs = run_offsets(hits.values, hits.owners())
+            answers = hits.values[runs[:-1]], Ragged(found, runs).sums(np.float64)
+            offsets = np.searchsorted(runs, hits.offsets)
+            yield asked["chunk"], *(Ragged(values, offsets).to_binary() for values in answers)
+
+
+def _sums_by_row(chunk: pa.RecordBatch) -> Columns:
+    places, rows = pd.factorize(_numbers(chunk["rows"], np.int64).values)
+    return rows, np.bincount(places, _numbers(chunk["weights"], np.float64).values)
+
+
+def sum_weights(texts: DataFrame, weights: DataFrame, head_size: int) -> DataFrame:
+    """For each text, its unique ``row`` and the summed ``weight`` of all occurrences of strings in its ``symbols``.
+
+    ``weights`` has each ``string`` once, with its ``count`` and ``weight``. The ``head_size`` most frequent are
+    broadcast. The larger the table, the more occurrences fall to the rest, up to one for each symbol and length. So
+    these are shuffled in blocks rather than as a row each: to the bucket that holds their part of the table, and as
+    sums back to their chunk of texts. Buckets and chunks grow in number with the input, not in the memory they need.
+    """
+    lookup, tail = split_weights(weights, head_size)
+    shared, width, buckets = texts.sparkSession.sparkContext.broadcast(lookup), lookup.width, lookup.buckets
+    asked = map_partitions(texts.select("row", "symbols"), lambda batches: shared.value.ask(batches), _LOOKUP_BLOCKS)
+    deal_tail = partial(_tail_blocks, width=width, buckets=buckets)
+    blocks = asked.union(map_partitions(tail.select("string", "weight"), deal_tail, _LOOKUP_BLOCKS))
+    by_bucket = blocks.repartitionById(buckets, F.col("bucket")).sortWithinPartitions(F.asc_nulls_first("chunk"))
+    answers = map_partitions(by_bucket, partial(_answer, width=width), "chunk long, rows binary, weights binary")
+    return map_groups(answers, ["chunk"], _sums_by_row, "row long, weight double")
 
 
 def split_weights(weights: DataFrame, head_size: int) -> tuple[WeightLookup, DataFrame]:
-    """Split a table of ``string``, ``count`` and ``weight`` into a lookup to broadcast and a tail to join.
+    """Split a table of ``string``, ``count`` and ``weight`` into a lookup to broadcast and a tail to shuffle.
 
     The lookup holds at most ``head_size`` strings. Its filter lets every string of the tail pass, and more others
-    the fuller it is, which costs join rows but changes no sum.
+    the fuller it is, which costs shuffled bytes but changes no sum.
     """
     held, in_head, sizes = 0, F.lit(True), weights.groupBy("count").agg(F.count("*")).collect()
     for count, size in sorted(sizes, reverse=True):
@@ -222,12 +333,14 @@ def split_weights(weights: DataFrame, head_size: int) -> tuple[WeightLookup, Dat
         held += size
     head, tail = weights.where(in_head).select("string", "weight").toArrow(), weights.where(~in_head)
     heads = {
-        strings.shape[1]: _Head(strings, head["weight"].to_numpy()[places])
+        strings.shape[1]: _Weighted(strings, head["weight"].to_numpy()[places])
         for places, strings in _by_length(head["string"].combine_chunks())
     }
     sizes_in_bytes = weights.select(F.length("string")).distinct().collect()
     lengths = tuple(sorted(size // SYMBOL_BYTES for (size,) in sizes_in_bytes))
-    return WeightLookup(lengths, heads, _bloom_filter(tail, sum(size for _, size in sizes) - held)), tail
+    tail_size = sum(size for _, size in sizes) - held
+    buckets = max(tail_size // _TALLY_ROWS + 1, shuffle_partitions(weights))
+    return WeightLookup(lengths, heads, _bloom_filter(tail, tail_size), buckets), tail
 
 
 def _bloom_filter(strings: DataFrame, size: int) -> np.ndarray:

@@ -129,6 +129,35 @@ def test_strings_are_counted_exactly_across_partitions(spark):
     assert sorted(map(tuple, counted)) == sorted(entry for entry in found.items() if entry[1] >= 5)
 
 
+def shuffled_rows(spark, job_group: str) -> int:
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(job_group) for stage in tracker.getJobInfo(job).stageIds}
+    recorded = filter(tracker.getStageInfo, stages)
+    return sum(context.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in recorded)
+
+
+def test_strings_beyond_the_head_are_not_shuffled_as_a_row_for_each_occurrence(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = {key: f"{prose(key, 30, 20)} " * 100 for key in range(10)}
+    rows = documents(spark, texts.items())
+    model = fit_language_model(rows, TreeSettings(head_size=20))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "scoring")
+    try:
+        scores = dict(rows_of(score_texts(rows, model), "doc_id", "score"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert scores == pytest.approx(plain.tree_scores(list(texts.values()), texts), rel=1e-9)
+    assert 0 < shuffled_rows(spark, "scoring") < model.train_tokens / 20
+
+
+def test_strings_with_equal_hashes_keep_their_own_weights(monkeypatch):
+    monkeypatch.setattr(symbol_strings, "_hashes", lambda strings: np.zeros(len(strings), np.uint64))
+    table = symbol_strings._Weighted(np.array([[1, 2], [2, 1]]), np.array([0.5, 2.0]))
+    places, weights = table.find(np.array([[2, 1], [3, 3], [1, 2]]), np.zeros(3, np.uint64))
+    assert (places.tolist(), weights.tolist()) == ([0, 2], [2.0, 0.5])
+
+
 def test_a_model_of_no_documents_still_scores(spark):
     model = fit_language_model(documents(spark, []))
     assert rows_of(score_texts(documents(spark, [(1, "a b")]), model)) == [(1, 3, 0, 0.0, 0.0)]
