@@ -22,7 +22,7 @@ from claimtrail.llm.batches import Columns, count_keys, map_slices
 from claimtrail.llm.context_trees import BOUNDARY, ContextTree
 from claimtrail.llm.frames import ids_and_texts, text_column
 from claimtrail.llm.ragged import Ragged, offsets_of
-from claimtrail.llm.symbol_strings import count_strings, encode, sum_weights, symbol_string
+from claimtrail.llm.symbol_strings import SYMBOL_BYTES, count_strings, encode, sum_weights, symbol_string
 from claimtrail.llm.words import Words
 from claimtrail.relational.ordering import number_rows
 from claimtrail.sources.storage import materialize, materialize_outcome
@@ -118,7 +118,7 @@ class LanguageModel:
 
 
 def fit_language_model(documents: DataFrame, settings: TreeSettings = TreeSettings()) -> LanguageModel:
-    """Learn from every row's whole ``text``: count its words, spell it in symbols, and count each level of the tree.
+    """Learn from every row's whole ``text``: count its words, spell it in symbols, and count all levels of the tree.
 
     A null text counts as empty, and so as an end token. Without any row, every text has the probability 1.
     """
@@ -157,8 +157,11 @@ def fit_language_model(documents: DataFrame, settings: TreeSettings = TreeSettin
         probability = (F.col("mass") / denominator).alias("probability")
         tree = ContextTree(masses.select(symbol_string(F.col("symbol")).alias("string"), "count", probability))
         spelled = materialize(map_slices(alphabet.with_tail_words(texts), symbols_of, "symbols binary"))
-        for depth in range(1, settings.max_depth + 1):
-            strings = count_strings(spelled, depth + 1, settings.min_count, words + ends)
+        longest = settings.max_depth + 1
+        counted = count_strings(spelled, longest, settings.min_count, words + ends, min(2, longest), masses)
+        frequent = materialize(counted)
+        for length in range(2, longest + 1):
+            strings = frequent.where(F.length("string") == SYMBOL_BYTES * length)
             tree = tree.deepened(strings, settings.min_gain, settings.smoothing)
         return tree.weights()
 

@@ -4,6 +4,7 @@ In a DataFrame, a text or string is a binary of `SYMBOL_BYTES` per symbol. In nu
 rows of a matrix. Hashes only say where to look: strings are always compared by their symbols.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -25,6 +26,8 @@ SYMBOL_BYTES = 4
 
 _STORED = np.dtype(f">i{SYMBOL_BYTES}")
 _TALLY_ROWS = 1 << 19
+_BUCKETS_PER_TASK = 4
+_CROWDING_SHARE = 0.25
 _MAX_FILTER_CELLS = 1 << 22
 _FILTER_BLOCK_CELLS = 1 << 13
 _LOOKUP_BLOCKS = "bucket int, chunk long, strings binary, rows binary, weights binary"
@@ -73,7 +76,7 @@ def _sorted_hashes(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """Buckets are ranges of hashes, so sorted hashes have sorted buckets."""
+    """Buckets are ranges of hashes."""
     return ((hashes >> 32) * buckets >> 32).astype(np.min_scalar_type(buckets))
 
 
@@ -106,40 +109,103 @@ def _frequent(tally: np.ndarray, min_count: int) -> np.ndarray:
     return totals[:, totals[-1] >= min_count]
 
 
-def count_strings(texts: DataFrame, length: int, min_count: int, total_symbols: int) -> DataFrame:
+@dataclass(frozen=True)
+class _Prefixes:
+    """How `_padded` strings of ``length`` symbols are dealt, so that their prefixes from ``shortest`` on ride along.
+
+    Strings go to the bucket of their shortest prefix, where all their prefixes can be counted. Only a prefix with no
+    symbol beyond ``last_common`` could crowd that bucket. It is dealt apart, and its strings go by the next prefix.
+    """
+
+    shortest: int
+    length: int
+    last_common: int
+
+    def _is_apart(self, columns: np.ndarray, size: int) -> np.ndarray:
+        return (columns[:size] <= self.last_common + 1).all(axis=0) & (columns[size] > 0)
+
+    def to_deal(self, texts: Ragged) -> Iterator[np.ndarray]:
+        """The longest string at each place of the texts, and then those of their prefixes that are dealt apart."""
+        filled = Ragged(texts.values + 1, texts.offsets)
+        for _ in range(self.shortest, self.length):
+            filled = filled.ended_with(0)
+        columns = strings_in(filled, self.length)[1].T
+        yield columns
+        for size in range(self.shortest, self.length):
+            columns = columns.compress(self._is_apart(columns, size), axis=1)
+            yield _padded(columns[:size].T - 1, self.length)
+
+    def keys(self, columns: np.ndarray) -> np.ndarray:
+        """The prefix by which each string is dealt."""
+        keys = columns.copy()
+        for size in range(self.shortest, self.length):
+            keys[size] *= self._is_apart(columns, size)
+        return keys
+
+    def tallies(self, tally: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length, the prefixes that rode along with the strings of a bucket, and their counts."""
+        for size in range(self.shortest, self.length + 1):
+            is_here = tally[size - 1] > 0
+            if size < self.length:
+                is_here &= ~self._is_apart(tally, size)
+            yield tally[[*range(size), -1]].compress(is_here, axis=1)
+
+
+def count_strings(
+    texts: DataFrame,
+    length: int,
+    min_count: int,
+    total_symbols: int,
+    shortest: int | None = None,
+    symbol_counts: DataFrame | None = None,
+) -> DataFrame:
     """Every ``string`` of this length that occurs ``min_count`` times in the ``symbols`` of texts, and its ``count``.
 
     Most strings occur once, so they are shuffled in blocks rather than as a row each. The buckets grow in number
     with ``total_symbols``, not in size, and the repeats of a string are added up before they are dealt.
+
+    With ``shortest``, the same shuffle counts all lengths from that one on. ``symbol_counts`` should then have the
+    ``count`` of each ``symbol``, numbered from the most frequent on. They keep the buckets even, and change no count.
     """
-    buckets = max(total_symbols // _TALLY_ROWS + 1, shuffle_partitions(texts))
+    shortest, least_buckets = shortest or length, shuffle_partitions(texts)
+    last_common, common_places = -1, 0
+    if symbol_counts is not None:
+        # A prefix is at most as frequent as its rarest symbol.
+        crowding = _CROWDING_SHARE * min(_TALLY_ROWS, total_symbols / least_buckets)
+        common = symbol_counts.where(F.col("count") > crowding).agg(F.max("symbol"), F.sum("count"))
+        last_common, common_places = common.dropna().first() or (last_common, common_places)
+    prefixes = _Prefixes(shortest, length, last_common)
+    buckets = max((total_symbols + (length - shortest) * common_places) // _TALLY_ROWS + 1, least_buckets)
 
     def blocks_of(found: list[np.ndarray]) -> Columns:
         columns = np.concatenate(found, axis=1)
-        hashes, order = _sorted_hashes(columns.T)
-        columns = columns.take(order, axis=1)
+        columns = columns.take(_sorted_hashes(columns.T)[1], axis=1)
         runs = run_offsets(*columns)
         tally = np.vstack([columns.take(runs[:-1], axis=1), np.diff(runs)], dtype=np.int32)
-        bucket = _bucket_of(hashes[runs[:-1]], buckets)
-        offsets = run_offsets(bucket)
-        return bucket[offsets[:-1]], _to_blocks(tally, offsets)
+        bucket = _bucket_of(_hashes(prefixes.keys(tally[:-1]).T), buckets)
+        order = np.argsort(bucket, kind="stable")
+        offsets = run_offsets(bucket[order])
+        return bucket[order[offsets[:-1]]], _to_blocks(tally.take(order, axis=1), offsets)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         found = []
         for part in slices(batches, "symbols"):
-            found.append(strings_in(decode(part["symbols"]), length)[1].T)
-            if sum(columns.shape[1] for columns in found) >= _TALLY_ROWS:
-                yield blocks_of(found)
-                found = []
+            for strings in prefixes.to_deal(decode(part["symbols"])):
+                found.append(strings)
+                if sum(columns.shape[1] for columns in found) >= _TALLY_ROWS:
+                    yield blocks_of(found)
+                    found = []
         if found:
             yield blocks_of(found)
 
     def add_up(group: pa.RecordBatch) -> Columns:
-        totals = _frequent(_from_blocks(group["block"], length + 1), min_count)
-        return _encode_matrix(totals[:-1].T), totals[-1]
+        totals = [_frequent(tally, min_count) for tally in prefixes.tallies(_from_blocks(group["block"], length + 1))]
+        strings = pa.concat_arrays([_encode_matrix(part[:-1].T - 1) for part in totals])
+        return strings, np.concatenate([part[-1] for part in totals])
 
-    dealt = map_partitions(texts.select("symbols"), deal, "bucket long, block binary")
-    return map_groups(dealt, ["bucket"], add_up, "string binary, count long")
+    dealt = map_partitions(texts.select("symbols"), deal, "bucket int, block binary")
+    tasks = max(math.ceil(buckets / _BUCKETS_PER_TASK), least_buckets)
+    return map_groups(dealt.repartitionById(tasks, F.col("bucket")), ["bucket"], add_up, "string binary, count long")
 
 
 def _encode_matrix(strings: np.ndarray) -> pa.Array:

@@ -9,14 +9,14 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimtrail.llm import queries, symbol_strings
+from claimtrail.llm import language_model, queries, symbol_strings
 from claimtrail.llm.context_trees import BOUNDARY, ContextTree
 from claimtrail.llm.language_model import TreeSettings, fit_language_model, score_texts
 from claimtrail.llm.ragged import Ragged, offsets_of
 from claimtrail.llm.symbol_strings import SYMBOL_BYTES, count_strings, encode
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, prose, texts_in
-from tests.support import rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 def spelled(texts: list[list[int]]) -> Ragged:
@@ -129,6 +129,41 @@ def test_strings_are_counted_exactly_across_partitions(spark):
     assert sorted(map(tuple, counted)) == sorted(entry for entry in found.items() if entry[1] >= 5)
 
 
+@pytest.mark.parametrize("last_common", [None, 0, 2, 300, 1 << 30])
+def test_one_shuffle_counts_all_lengths_exactly_whichever_symbols_are_common(spark, last_common):
+    dice = random.Random(6)
+    texts = spelled([dice.choices([1, 2, 300, 70_000, 1 << 30], k=dice.randrange(12)) for _ in range(400)] * 2)
+    found = Counter(
+        string_of(*text[start : start + length].tolist())
+        for text in texts
+        for length in (2, 3, 4)
+        for start in range(len(text) - length + 1)
+    )
+    rows = spark.createDataFrame(pa.table({"symbols": encode(texts)}))
+    common = [] if last_common is None else [(last_common, len(texts.values))]
+    counted = count_strings(rows, 4, 5, len(texts.values), 2, frame(spark, common, "symbol int, count long"))
+    assert sorted(map(tuple, counted.collect())) == sorted(entry for entry in found.items() if entry[1] >= 5)
+    assert plan_of(counted).partition("== Initial Plan ==")[0].count("Exchange") == 1
+
+
+def test_a_pair_of_common_symbols_does_not_crowd_a_bucket():
+    prefixes = symbol_strings._Prefixes(2, 4, last_common=2)
+    columns = np.concatenate(list(prefixes.to_deal(spelled([[1, 2, symbol] for symbol in range(3, 1000)]))), axis=1)
+    keys = prefixes.keys(np.unique(columns, axis=1))
+    assert np.unique(keys, axis=1, return_counts=True)[1].max() == 1
+
+
+def test_the_spelled_texts_are_counted_once_for_all_levels(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(language_model, "count_strings", lambda *given: counted.append(given) or count_strings(*given))
+    training = [*ODD_TEXTS, None, "", "one", "one two", "one two three"] * 6
+    texts = dict(enumerate(training))
+    model = fit_language_model(documents(spark, [(None if key % 3 else 1, text) for key, text in texts.items()]))
+    scores = dict(rows_of(score_texts(documents(spark, texts.items()), model), "doc_id", "score"))
+    assert scores == pytest.approx(plain.tree_scores(training, texts), rel=1e-9)
+    assert len(counted) == 1
+
+
 def shuffled_rows(spark, job_group: str) -> int:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     context.listenerBus().waitUntilEmpty()
