link_strategy_comparison: join one short list of billed days per key

Symptom: Comparing the four link strategies over 0.06 GB wrote and read 104 MB of shuffle.
Evidence: The billed days of all strategies were shuffled three times, a row per day: to drop repeats (13 MB), to order them (14 MB) and, as 1.28 million spans, to meet the orders (22 MB).
Fix: Gather each key's days in one aggregation and keep the first and last of each period, which decide every match. The first-claim join takes these lists and meets them by key alone. The calendar bounds a list, and a hot key is still split. facility_crosswalk_lift shares the change; its cost was not measured.
Effect: at 1 GB of input CPU 408 -> 356 s, shuffle 1.14 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 369 -> 260 MB; at 6 GB of input CPU 1072 -> 859 s, shuffle 6.90 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 537 -> 621 MB; with hot keys, at 1 GB of input CPU 352 -> 342 s, shuffle 1.00 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 369 -> 277 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimtrail.defaults import CLAIM_WINDOW_DAYS
+from claimtrail.relational.lookups import lookup
 from claimtrail.relational.pairs import pair_join
 
 EVER_BEFORE = Window.unboundedPreceding
@@ -58,6 +59,21 @@ def outermost_days(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return periods.select(*keys, F.explode("ends").alias("service_date"))
 
 
+def outermost_day_lists(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `outermost_days` as one row per key, with the list of its ``service_days``.
+
+    The calendar bounds the days that are gathered for a key, so a hot key sends one small row from each task.
+    """
+
+    def is_outermost(_: Column, place: Column) -> Column:
+        before, after = (_period_of(F.get("days", place + step)) for step in (-1, 1))
+        return F.coalesce(before != after, F.lit(True))
+
+    days = F.sort_array(F.collect_set("service_date")).alias("days")
+    gathered = lines.dropna(subset=[*keys, "service_date"]).groupBy(*keys).agg(days)
+    return gathered.select(*keys, F.filter("days", is_outermost).alias("service_days"))
+
+
 def with_first_claim(
     orders: DataFrame,
     lines: DataFrame,
@@ -70,7 +86,28 @@ def with_first_claim(
     Adds ``matched``, ``service_date``, ``days_to_claim`` and the line's ``details``, by which ties within
     a day are broken. A service day is the first one for all orders placed since the key's previous service
     day. These spans don't overlap, so each order joins at most one row.
+
+    Lines without details may come as one row per key with a short list of ``service_days``. Those need no
+    spans, and so two shuffles less.
     """
+    if "service_days" in lines.columns:
+        in_window = F.filter("service_days", lambda day: F.datediff(day, "order_day").between(0, days))
+        joined = lookup(orders.alias("orders"), lines, keys).withColumn("service_date", F.array_min(in_window))
+    else:
+        joined = _with_span(orders, lines, keys, details, days)
+    return joined.select(
+        *(f"orders.{name}" for name in orders.columns),
+        F.col("service_date").isNotNull().alias("matched"),
+        *(f"first_line.{name}" for name in details),
+        "service_date",
+        F.datediff("service_date", "order_day").alias("days_to_claim"),
+    )
+
+
+def _with_span(
+    orders: DataFrame, lines: DataFrame, keys: Sequence[str], details: Sequence[str], days: int
+) -> DataFrame:
+    """Each order row with the ``service_date`` and ``first_line`` of the span that it was placed in, if any."""
     service_days = (
         lines.dropna(subset=[*keys, "service_date"])
         .groupBy(*keys, "service_date")
@@ -85,17 +122,7 @@ def with_first_claim(
         _period_of("order_day", days) == F.col("period"),
         F.col("order_day").between(F.col("span_start"), F.col("service_date")),
     ]
-    return (
-        orders.alias("orders")
-        .join(spans.alias("spans"), in_span, "left")
-        .select(
-            *(f"orders.{name}" for name in orders.columns),
-            F.col("service_date").isNotNull().alias("matched"),
-            *(f"first_line.{name}" for name in details),
-            "service_date",
-            F.datediff("service_date", "order_day").alias("days_to_claim"),
-        )
-    )
+    return orders.alias("orders").join(spans.alias("spans"), in_span, "left")
 
 
 def daily_window_totals(orders: DataFrame, lines: DataFrame, keys: Sequence[str], **totals: WindowTotal) -> DataFrame:

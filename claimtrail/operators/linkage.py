@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from claimtrail.functions.rules import as_rows
 from claimtrail.functions.text import fold, fold_name, non_empty
-from claimtrail.operators.claim_windows import outermost_days, with_first_claim
+from claimtrail.operators.claim_windows import outermost_day_lists, outermost_days, with_first_claim
 from claimtrail.operators.extracts import equipment_claim_lines, with_account
 from claimtrail.operators.facilities import has_active_mapping
 from claimtrail.operators.matching import compare_with_baseline
@@ -31,9 +31,10 @@ def _link(strategy: str, identifier: Column, scope: Column | str = "") -> _Link:
 
 def _compare_strategies(orders: DataFrame, links: Sequence[_Link], linked_days: DataFrame) -> DataFrame:
     """Compare each strategy with the first. Both sides list all their keys, so one as-of join tests them all."""
-    strategies = [link["strategy"] for link in links]
+    strategies, keys = [link["strategy"] for link in links], list(links[0])
+    linked_orders = orders.select("order_number", "order_day", as_rows(links))
     verdicts = (
-        with_first_claim(orders.select("order_number", "order_day", as_rows(links)), linked_days, list(links[0]))
+        with_first_claim(linked_orders, outermost_day_lists(linked_days, keys), keys)
         .groupBy("order_number")
         .agg(*(F.bool_or(F.col("matched") & (F.col("strategy") == name)).alias(name) for name in strategies))
     )

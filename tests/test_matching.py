@@ -1,11 +1,27 @@
 """Hand-worked and brute-force cases for matching orders to claims."""
 
+import random
+
 import pytest
 
+from claimtrail.operators.claim_windows import outermost_day_lists, with_first_claim
+from claimtrail.operators.linkage import link_strategy_comparison
 from claimtrail.plans import matching, outcomes
 from claimtrail.sql_definitions import sql_definition
 from tests import brute_force
-from tests.support import MD, assert_matches_sql, assert_same_rows, clinic, day, line, order, rows_of, run_sql, stored
+from tests.support import (
+    MD,
+    assert_matches_sql,
+    assert_same_rows,
+    clinic,
+    day,
+    frame,
+    line,
+    order,
+    rows_of,
+    run_sql,
+    stored,
+)
 
 
 def lines_after(placed, *gaps, **others):
@@ -42,6 +58,43 @@ def test_care_in_another_state_is_found_only_without_the_state_in_the_key(spark,
     assert rows_of(matching.cross_state_fulfillment(spark, source_dir)) == [("VA", "MD", 1, 1, 26.0)]
 
 
+def test_lists_of_outermost_days_match_the_same_orders_as_all_lines(spark):
+    dice = random.Random(1)
+
+    def dated(column: str, keys: list[str | None], size: int):
+        rows = [(dice.choice(keys), day("2024-01-01", dice.randrange(900))) for _ in range(size)]
+        return frame(spark, [*rows, *rows[:5], ("a", None), (None, None)], f"link_key string, {column} date")
+
+    orders = dated("order_day", [None, "", "unbilled", *"abcdefgh"], 900)
+    lines = dated("service_date", [None, "", *"aaaabbcdefgh"], 70)
+    for billed in (lines, lines.limit(0)):
+        listed = with_first_claim(orders, outermost_day_lists(billed, ["link_key"]))
+        columns = "link_key", "order_day", "matched"
+        assert rows_of(listed, *columns) == rows_of(with_first_claim(orders, billed), *columns)
+
+
+def test_link_strategies_keep_both_window_ends_and_count_a_repeated_order_once(spark):
+    def rows(columns: str, *values: tuple):
+        return frame(spark, values, f"link_key string, mrn_normalized string, facility_state string, {columns}")
+
+    keys = {gap: (f"VA_{gap}", str(gap), "VA") for gap in (-1, 0, 180, 181)}
+    keys |= {1: (None, None, None), 2: (None, "", "VA"), 3: (None, "3", None)}
+    placed = [(*key, gap, f"R{gap}", day("2025-01-01")) for gap, key in keys.items()]
+    billed = [(*key, gap, "B", day("2025-01-01", gap)) for gap, key in keys.items()]
+    mapped = "patient_id long, patient_key long, source_system string, is_active boolean"
+    rates = link_strategy_comparison(
+        rows("patient_id long, order_number string, order_day date", *placed, *placed),
+        rows("patient_key long, source_system string, service_date date", *billed, *billed),
+        frame(spark, [(1, 1, "b ", True)] * 2, mapped),
+    )
+    assert rows_of(rates, "strategy", "total_orders", "matched_orders", "gained_orders") == [
+        ("crosswalk", 7, 1, 1),
+        ("normalized_mrn", 7, 3, 1),
+        ("state_mrn", 7, 2, 0),
+        ("state_normalized_mrn", 7, 2, 0),
+    ]
+
+
 def test_a_recent_order_leaves_the_curve_without_counting_as_unfilled(spark, make_sources):
     orders = [order("R1", "2025-01-01", 1), order("R2", "2025-01-01", 2), order("R3", "2025-08-14", 3)]
     lines = [line(1, day("2025-01-03"), patient=1), line(2, day("2025-01-11"), patient=2)]

@@ -99,6 +99,27 @@ def test_an_account_that_every_chart_is_mapped_to_meets_each_mapping_only_a_few_
     assert dict(rows_of(rates, "strategy", "matched_orders"))["crosswalk"] == HOT_ROWS
 
 
+@pytest.mark.usefixtures("large_data_planning")
+def test_link_strategies_share_one_list_of_days_per_key_and_split_a_hot_one(spark, configure):
+    # Three strategies make three hot keys, which only stand out from the median among more partitions.
+    configure({"spark.sql.shuffle.partitions": "32"})
+    number = F.when(F.col("id") % 4 > 0, "hot").otherwise(F.col("id").cast("string"))
+    keys = {"link_key": number, "mrn_normalized": number, "facility_state": F.lit("VA"), "source_system": F.lit("B")}
+    ids = ["patient_id", "patient_key"]
+    rows = spark.range(20_000, numPartitions=8).withColumns(keys | dict.fromkeys(ids, F.col("id")))
+    dated = F.date_add(F.lit(day("2024-03-01")), (F.col("id") % 500).cast("int"))
+    orders = rows.withColumns({"order_number": F.md5(F.col("id").cast("string")), "order_day": dated})
+    lines, crosswalk = rows.withColumn("service_date", dated), rows.withColumn("is_active", F.lit(True))
+    rates = linkage.link_strategy_comparison(orders, lines, crosswalk)
+    plan = final_plan(rates)
+    assert {row.matched_orders for row in rates.collect()} == {20_000}
+    assert "SortMergeJoin(skew=true) [identifier" in plan
+    assert "Window" not in plan
+    assert plan.count("Exchange hashpartitioning(identifier") == 3
+    lists = claim_windows.outermost_day_lists(lines, ["link_key"])
+    assert rows_of(lists.agg(F.max(F.size("service_days")))) == [(8,)]
+
+
 def test_placeholders_shared_by_everyone_do_not_make_identity_resolution_quadratic(spark):
     def people(salt: str):
         name = F.md5(F.concat(F.lit(salt), F.col("id")))
