@@ -22,19 +22,31 @@ BOUNDARY = 0
 class Level:
     """The frequent strings of one length, each a context followed by a symbol.
 
-    ``listed`` has each ``string`` with its ``context``, its ``count`` and the probability that its last symbol has
-    ``inherited`` from the level above. ``retained`` has each retained ``context``, how often it was ``seen``, and its
-    ``prior`` draws. After it, any symbol that is not listed has its probability in the level above, times ``backoff``.
+    ``listed`` has each ``string`` with its ``count`` and the probability that its last symbol has ``inherited`` from
+    the level above. ``contexts`` has the strings of that level that weigh anything, as a ``context`` with how often it
+    was ``seen`` and its own ``lift``. If it is retained, it has ``prior`` draws too. After it, any symbol that is not
+    listed then has its probability in the level above, times ``backoff``.
     """
 
     listed: DataFrame
-    retained: DataFrame
+    contexts: DataFrame
+
+    @property
+    def retained(self) -> DataFrame:
+        """The retained contexts."""
+        return self.contexts.dropna(subset="backoff").drop("lift")
 
     def predictions(self) -> DataFrame:
-        """The listed strings with their retained contexts, if any, and the ``probability`` of their last symbols."""
+        """The listed strings with the ``probability`` of their last symbols, and a ``lift`` after a retained context.
+
+        That is the log10 of how much likelier the symbol is than if it were not listed.
+        """
+        context = F.substring("string", 1, F.length("string") - SYMBOL_BYTES)
         smoothed = (F.col("count") + F.col("prior") * F.col("inherited")) / (F.col("seen") + F.col("prior"))
-        joined = self.listed.join(self.retained, "context", "left")
-        return joined.withColumn("probability", F.coalesce(smoothed, "inherited"))
+        lift = F.log10(smoothed / (F.col("inherited") * F.col("backoff")))
+        joined = self.listed.join(self.retained, context == F.col("context"), "left")
+        probability = F.coalesce(smoothed, "inherited")
+        return joined.select("string", "count", probability.alias("probability"), lift.alias("lift"))
 
 
 @dataclass(frozen=True)
@@ -53,14 +65,14 @@ class ContextTree:
         A context is retained if its count times its Kullback-Leibler divergence from its suffix exceeds ``min_gain``
         nats for each symbol that it lists. Its counts are smoothed with ``smoothing`` draws from the suffix for each.
         """
-        above = self.levels[-1].predictions() if self.levels else self.root
+        above = materialize(self._deepest()) if self.levels else self._deepest()
         size = SYMBOL_BYTES * (len(self.levels) + 1)
-        parts = {"context": F.substring("string", 1, size), "suffix": F.substring("string", SYMBOL_BYTES + 1, size)}
+        context, suffix = F.substring("string", 1, size), F.substring("string", SYMBOL_BYTES + 1, size)
         suffixes = above.select(F.col("string").alias("suffix"), F.col("probability").alias("inherited"))
-        listed = materialize(strings.withColumns(parts).join(suffixes, "suffix").drop("suffix"))
+        listed = materialize(strings.join(suffixes, suffix == F.col("suffix")).drop("suffix"))
 
         count, seen = F.col("count"), F.col("seen")
-        sums = listed.groupBy("context").agg(
+        sums = listed.groupBy(context.alias("context")).agg(
             F.count("*").alias("symbols"),
             F.sum(count).alias("count"),
             F.sum("inherited").alias("inherited"),
@@ -68,16 +80,24 @@ class ContextTree:
         )
         rest, inherited_rest = seen - count, F.greatest(1 - F.col("inherited"), F.lit(1e-12))
         gain = F.col("log_ratios") - count * F.log(seen)
-        gain += rest * F.log(F.greatest(rest, F.lit(1)) / (seen * inherited_rest))
+        gain += rest * F.log(F.try_divide(F.greatest(rest, F.lit(1)), seen * inherited_rest))
         prior = smoothing * (F.col("symbols") + 1)
         backoff = (rest / inherited_rest + prior) / (seen + prior)
-        shorter = self.levels[-1].listed if self.levels else self.root
-        retained = (
-            sums.join(shorter.select(F.col("string").alias("context"), count.alias("seen")), "context")
-            .where(gain > min_gain * F.col("symbols"))
-            .select("context", "seen", prior.alias("prior"), backoff.alias("backoff"))
+        is_retained = gain > min_gain * F.col("symbols")
+        if_retained = F.when(is_retained, prior).alias("prior"), F.when(is_retained, backoff).alias("backoff")
+        contexts = (
+            above.select(F.col("string").alias("context"), count.alias("seen"), "lift")
+            .join(sums, "context", "left")
+            .where(is_retained | F.col("lift").isNotNull())
+            .select("context", "seen", "lift", *if_retained)
         )
-        return ContextTree(self.root, (*self.levels, Level(listed, materialize(retained))))
+        return ContextTree(self.root, (*self.levels, Level(listed, materialize(contexts))))
+
+    def _deepest(self) -> DataFrame:
+        """The `Level.predictions` of the last level, or the same columns of the root."""
+        if self.levels:
+            return self.levels[-1].predictions()
+        return self.root.withColumn("lift", F.lit(None).cast("double"))
 
     def weights(self) -> DataFrame:
         """The ``string``, ``count`` and ``weight`` of the retained contexts and of the strings that they list.
@@ -85,11 +105,10 @@ class ContextTree:
         The weights of all occurrences in a text add up to the log10 of how much likelier the tree finds it than the
         root does. A context weighs its backoff, which a listed string takes back in favour of its own probability.
         """
-        weights = self.root.select("string", "count", F.lit(0.0).alias("weight")).limit(0)
+        weights = self._deepest().dropna(subset="lift").select("string", "count", F.col("lift").alias("weight"))
         # A text holds two boundaries, but only the first is followed by anything.
         share = F.when(F.col("context") == symbol_string(F.lit(BOUNDARY)), 0.5).otherwise(1.0)
-        lift = F.log10(F.col("probability") / (F.col("inherited") * F.col("backoff")))
+        weight = F.coalesce("lift", F.lit(0.0)) + F.coalesce(share * F.log10("backoff"), F.lit(0.0))
         for level in self.levels:
-            weights = weights.union(level.retained.select("context", "seen", share * F.log10("backoff")))
-            weights = weights.union(level.predictions().dropna(subset="backoff").select("string", "count", lift))
-        return weights.groupBy("string").agg(F.max("count").alias("count"), F.sum("weight").alias("weight"))
+            weights = weights.union(level.contexts.select("context", "seen", weight))
+        return weights

@@ -70,6 +70,16 @@ def test_only_contexts_that_tell_more_than_their_suffix_are_retained(spark):
         assert sum(next_symbols(tree, past)) == pytest.approx(1) and min(next_symbols(tree, past)) > 0
 
 
+def test_the_weights_list_each_string_once_without_joining_the_upper_levels_again(spark):
+    dice = random.Random(1)
+    # The symbols 6 to 8 are never seen, 9 is in no frequent string, and some texts are empty.
+    texts = [sum(dice.choices([[1, 3, 4], [2, 3, 5]], k=dice.randrange(40)), []) for _ in range(60)] + [[9], []] * 3
+    tree = grow(spark, texts, 3)
+    weights, plan = tree.weights().collect(), plan_of(tree.weights())
+    assert len({row.string for row in weights}) == len(weights) > sum(level.retained.count() for level in tree.levels)
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+
+
 def test_independent_symbols_leave_just_the_root(spark):
     dice = random.Random(2)
     tree = grow(spark, [dice.choices([1, 2, 3], k=3000)], 2)
